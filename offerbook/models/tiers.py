@@ -19,18 +19,23 @@ def hardware_tiers(requests: DataFrame, tiers: int = 5, max_iterations: int = 20
     """Each node's ``tier`` by the hardware it last offered, and that tier's centre.
 
     Nodes with equal hardware move together, so the iterations run over the distinct points with
-    their weights. Each iteration is one aggregation that returns a row per tier.
+    their weights. Each iteration is one aggregation that returns a row per tier. A tier without
+    nodes keeps its centre.
     """
     nodes = materialize(current_offers(requests).select("dproc", *HARDWARE_COLUMNS))
     points = materialize(nodes.groupBy(*HARDWARE_COLUMNS).agg(F.count("*").alias("weight")))
+    nearest, mean = _nearest_centre().alias("tier"), _weighted_mean()
     assigned_by = centres = _seeds(points, tiers, nodes.count())
     for _ in range(max_iterations):
-        assigned_by, centres = centres, _moved(points, centres)
+        means = dict(_with_centres(points, centres).groupBy(nearest).agg(mean).collect())
+        assigned_by = centres
+        centres = [means.get(tier, centre) for tier, centre in enumerate(centres)]
         if centres == assigned_by:
             break
-    centre = _as_constant(centres)[F.col("tier")]
-    return nodes.withColumn("tier", _nearest(assigned_by)).select(
-        "dproc", "tier", *[centre[axis].alias(name) for axis, name in enumerate(CENTRE_COLUMNS)]
+    assigned = _with_centres(nodes, assigned_by).select("dproc", nearest)
+    own = F.col("centres")[F.col("tier")]
+    return _with_centres(assigned, centres).select(
+        "dproc", "tier", *[own[axis].alias(name) for axis, name in enumerate(CENTRE_COLUMNS)]
     )
 
 
@@ -43,23 +48,21 @@ def _seeds(points: DataFrame, tiers: int, node_count: int) -> Centres:
     return [seed or [0.0] * len(HARDWARE_COLUMNS) for seed in seeds.first()]
 
 
-def _moved(points: DataFrame, centres: Centres) -> Centres:
-    """Move each centre to the mean of its nodes. A tier without nodes keeps its centre."""
-    mean = [F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in HARDWARE_COLUMNS]
-    means = dict(points.groupBy(_nearest(centres).alias("tier")).agg(F.array(*mean)).collect())
-    return [means.get(tier, centre) for tier, centre in enumerate(centres)]
+def _with_centres(rows: DataFrame, centres: Centres) -> DataFrame:
+    return rows.withColumn("centres", constant_array(centres, ArrayType(DoubleType())))
 
 
-def _nearest(centres: Centres) -> Column:
-    """The number of the nearest centre, the lowest on a tie."""
+def _nearest_centre() -> Column:
+    """The number of the nearest of the ``centres``, the lowest on a tie."""
 
     def squared_distance(centre: Column) -> Column:
         offsets = [F.col(name) - centre[axis] for axis, name in enumerate(HARDWARE_COLUMNS)]
         return total(offset * offset for offset in offsets)
 
-    distances = F.transform(_as_constant(centres), squared_distance)
+    distances = F.transform("centres", squared_distance)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _as_constant(centres: Centres) -> Column:
-    return constant_array(centres, ArrayType(DoubleType()))
+def _weighted_mean() -> Column:
+    weight = F.col("weight")
+    return F.array(*[F.sum(F.col(name) * weight) / F.sum(weight) for name in HARDWARE_COLUMNS])

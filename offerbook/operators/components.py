@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, merges))
     labels = steps.pop()
     for merges in reversed(steps):
-        labels = materialize(_relabel(merges, "component", labels, spread_by="vertex"))
+        labels = _relabel(merges, "component", labels, spread_by="vertex")
     return labels
 
 

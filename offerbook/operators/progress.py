@@ -47,10 +47,12 @@ def resume_point(stored: DataFrame, start_from_zero: bool, lookback_start: Colum
 
     A store resumes at its highest index and is repaired from its lowest. An empty one begins at
     ``lookback_start``. Starting from zero moves the floor, and an empty store's start, to 0.
+    ``first_new`` is the first index from the start on that the store does not hold.
     """
     beginning = F.lit(0) if start_from_zero else lookback_start
     floor = beginning if start_from_zero else F.coalesce("lowest_request", beginning)
     return store_stats(stored).select(
         F.coalesce("highest_request", beginning).alias("start_id"),
         floor.cast("long").alias("gap_floor"),
+        F.coalesce(F.col("highest_request") + 1, beginning).alias("first_new"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType
 from offerbook.functions.numbers import constant_array
 
 _SALT = "_salt"
-_MOST_SALTS = 256
+_MOST_SHARES = 1024
 
 
 def salted_join(
@@ -18,21 +18,30 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` side that has few rows per key.
 
-    The rows of a hot key are dealt out by the hash of ``spread_by``, and its lookup rows are
-    repeated once per share. All other keys join as usual. The salt depends only on the row, so
-    a retried task deals the same way. ``how`` is ``inner``, ``left``, ``left_semi`` or
-    ``left_anti``. Finding the hot keys reads the key columns of ``rows`` once more.
+    If a side is below the broadcast threshold, skew does no harm and this is a plain join.
+    Otherwise one pass over the keys finds the hot ones. Their rows are dealt out by the hash of
+    ``spread_by``, and their lookup rows are repeated once per share; other keys join as usual.
+    The salt depends only on the row, so a retried task deals the same way.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_SALTS)
-    hot_hashes = _frequent_values(rows, F.hash(*keys), steps=4 * salts)
-    if not hot_hashes:
+    if _is_small(lookup) or _is_small(rows):
         return rows.join(lookup, list(keys), how)
-    shares = F.when(F.hash(*keys).isin(hot_hashes), 4 * salts).otherwise(1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_shares = min(4 * partitions, _MOST_SHARES)
+    hot_hashes = _frequent_values(rows, F.hash(*keys), hot_shares)
+    shares = F.when(F.hash(*keys).isin(hot_hashes), hot_shares).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shares))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
+
+
 def _frequent_values(rows: DataFrame, value: Column, steps: int) -> list[int]:
     """The values that fill more than one of ``steps`` evenly spaced quantiles."""
     fractions = constant_array([(step + 0.5) / steps for step in range(steps)], DoubleType())

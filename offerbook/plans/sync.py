@@ -68,8 +68,9 @@ class Sync:
     def commits(self) -> Iterator[int]:
         """`catch_up` one commit at a time, yielding the rows each added. Stop at will."""
         frontier = self.frontier()
-        yield from self._copy(self.ledger.span_from(frontier.first_new))
-        yield from self._repair(frontier.gap_floor)
+        news = self.ledger.span_from(frontier.first_new)
+        yield from self._copy(news)
+        yield from self._repair(range(frontier.gap_floor, max(frontier.first_new, news.stop)))
 
     def incremental_sync(self) -> int:
         """Append the records above the store's highest index, and leave its gaps open."""
@@ -77,30 +78,28 @@ class Sync:
 
     def backfill_gaps(self) -> int:
         """Ask the ledger once for every gap. Those it cannot fill wait for the next run."""
-        return sum(self._repair(0 if self.settings.start_from_zero else None))
+        held = id_span(self.store.read())
+        return sum(self._repair(range(held.stop) if self.settings.start_from_zero else held))
 
     def frontier(self) -> Frontier:
-        """Where this run begins. The ledger is consulted only if the store is empty."""
-        stored = self.store.read()
-        is_empty = stored.isEmpty()
-        lookback = self._lookback_start() if is_empty else 0
-        start, floor = resume_point(stored, self.settings.start_from_zero, F.lit(lookback)).first()
-        return Frontier(start if is_empty else start + 1, floor)
+        """Where this run begins. The ledger is consulted only if the store cannot tell."""
+        point = resume_point(self.store.read(), self.settings.start_from_zero, F.lit(None)).first()
+        if point.first_new is None:
+            start = self._lookback_start()
+            return Frontier(start, start)
+        return Frontier(point.first_new, point.gap_floor)
 
     def _lookback_start(self) -> int:
         settings = self.settings
-        if settings.start_from_zero or settings.hours_back is None:
+        if settings.hours_back is None:
             return 0
         blocks = lookback_blocks(settings.hours_back, settings.block_seconds)
         block = self.ledger.head_block() - blocks
         return self.ledger.length(block) if block >= 0 else 0
 
-    def _repair(self, floor: int | None) -> Iterator[int]:
-        stored = self.store.read()
-        held = id_span(stored)
-        if held:
-            searched = held if floor is None else range(floor, held.stop)
-            due = materialize(self.ledger.unstored_ids(stored, searched))
+    def _repair(self, span: range) -> Iterator[int]:
+        if span:
+            due = materialize(self.ledger.unstored_ids(self.store.read(), span))
             yield from self._copy(id_span(due), due)
 
     def _copy(self, span: range, ids: DataFrame | None = None) -> Iterator[int]:

@@ -105,7 +105,7 @@ def resume_point(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for state, from_zero in product(stores, (True, False))
     ]
-    return reduce(DataFrame.union, cases)
+    return reduce(DataFrame.union, cases).drop("first_new")
 
 
 RESUME_POINT_SQL = f"""

@@ -6,7 +6,7 @@ from offerbook.analytics import fleets, history, profiles
 from offerbook.operators import nodes
 from offerbook.queries import fragments as sql
 from offerbook.queries.setting import REPORT_TIME, new_table, stored_requests
-from offerbook.scratch import scratch_folder
+from offerbook.scratch import scratch_path
 from offerbook.sources import reports
 from offerbook.sources.datasets import read_dataset
 
@@ -90,7 +90,7 @@ NODE_SUMMARY_SQL = f"""
 def daily_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report of every past day as it stood when the day ended, and return them all."""
     days = history.daily_report_history(stored_requests(spark, data_dir))
-    path = reports.write_daily_reports(days, scratch_folder(spark, "documents"))
+    path = reports.write_daily_reports(days, scratch_path(spark, "documents"))
     return reports.read_report(spark, path, reports.DAILY_REPORTS)
 
 
@@ -132,7 +132,7 @@ NODE_OFFER_HISTORY_SQL = f"""
 def node_profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one JSON document per node, and return the documents as read back."""
     documents = profiles.node_documents(stored_requests(spark, data_dir))
-    path = reports.write_node_documents(documents, scratch_folder(spark, "documents"))
+    path = reports.write_node_documents(documents, scratch_path(spark, "documents"))
     return spark.read.schema(profiles.NODE_DOCUMENTS).json(path, mode="FAILFAST")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from offerbook.plans.refresh import Site
-from offerbook.scratch import scratch_folder
+from offerbook.scratch import scratch_path
 from offerbook.sources.datasets import SCHEMAS, dataset_path, read_dataset
 from offerbook.sources.ledger import ArchivedLedger
 from offerbook.sources.tables import KeyedTable, Table
@@ -31,14 +31,14 @@ def archived_ledger(spark: SparkSession, data_dir: str) -> ArchivedLedger:
 
 def new_table(spark: SparkSession, name: str, schema: StructType) -> Table:
     """A table that does not exist yet."""
-    return Table(spark, f"{scratch_folder(spark, 'table')}/{name}", schema)
+    return Table(spark, scratch_path(spark, name), schema)
 
 
 def new_keyed_table(
     spark: SparkSession, name: str, schema: StructType, keys: Sequence[str]
 ) -> KeyedTable:
     """A keyed table that does not exist yet."""
-    return KeyedTable(spark, f"{scratch_folder(spark, 'table')}/{name}", schema, keys)
+    return KeyedTable(spark, scratch_path(spark, name), schema, keys)
 
 
 def table_from(spark: SparkSession, data_dir: str, name: str) -> Table:
@@ -48,7 +48,7 @@ def table_from(spark: SparkSession, data_dir: str, name: str) -> Table:
 
 def new_site(spark: SparkSession) -> Site:
     """An installation that has never run."""
-    return Site.in_folder(spark, scratch_folder(spark, "site"))
+    return Site.in_folder(spark, scratch_path(spark, "site"))
 
 
 def site_from(spark: SparkSession, data_dir: str) -> Site:

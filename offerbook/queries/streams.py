@@ -17,7 +17,7 @@ from offerbook.queries.setting import (
     table_from,
 )
 from offerbook.schemas import NODES, REQUESTS
-from offerbook.scratch import scratch_folder
+from offerbook.scratch import scratch_path
 from offerbook.sources.datasets import SCHEMAS, read_dataset
 from offerbook.streaming import activity, fetcher, store
 from offerbook.streaming.batches import Recording, StreamSettings, replay
@@ -31,7 +31,7 @@ def _recorded(
 
 
 def _new_stream(spark: SparkSession) -> StreamSettings:
-    return StreamSettings(scratch_folder(spark, "checkpoint"))
+    return StreamSettings(scratch_path(spark, "checkpoint"))
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:

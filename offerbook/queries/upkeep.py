@@ -7,7 +7,7 @@ from offerbook.plans import upkeep
 from offerbook.plans.ingest import append_new_requests
 from offerbook.queries import fragments as sql
 from offerbook.queries.setting import new_keyed_table, new_table, stored_requests, table_from
-from offerbook.scratch import scratch_folder
+from offerbook.scratch import scratch_path
 from offerbook.sources.datasets import dataset_path, read_dataset
 
 
@@ -124,7 +124,7 @@ STATUS_TRANSITIONS_SQL = """
 def partition_store_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store as one folder per day, check the copy, and return its manifest."""
     stored = stored_requests(spark, data_dir)
-    return upkeep.partition_store_by_day(stored, scratch_folder(spark, "store"))
+    return upkeep.partition_store_by_day(stored, scratch_path(spark, "store"))
 
 
 PARTITION_STORE_BY_DAY_SQL = f"""

@@ -2,17 +2,22 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerbook.sources.folders import Folder
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new shared path. What is written there lasts until the application or scope ends."""
+    parent = _scoped_folder.get() or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -22,11 +27,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     is known to the planner, which broadcasts it only when it is below the session's threshold.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder and remove it afterwards, as endless jobs must."""
+    with Folder(spark, _application_folder(spark)).draft() as folder:
+        token = _scoped_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scoped_folder.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = (spark.conf.get("spark.app.id"), root)
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, root).new_temporary("offerbook").path
+    return _application_folders[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

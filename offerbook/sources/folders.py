@@ -17,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -33,12 +33,12 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._handle)
 
-    def create_temporary(self) -> None:
-        """Create a folder that must not exist yet, to be removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._files.deleteOnExit(self._handle)
+    def new_temporary(self, purpose: str) -> "Folder":
+        """Create a subfolder with a fresh name, which is removed when the application ends."""
+        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        folder.create()
+        self._files.deleteOnExit(folder._handle)
+        return folder
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it is absent."""
@@ -72,7 +72,6 @@ class Folder:
     def draft(self) -> Iterator["Folder"]:
         """A new hidden subfolder to write into. Unless it is renamed, it is discarded."""
         draft = self / f".draft-{uuid.uuid4().hex}"
-        draft.create()
         try:
             yield draft / "content"
         finally:

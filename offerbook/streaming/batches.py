@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerbook.scratch import scratch_scope
 from offerbook.sources.folders import Folder
 from offerbook.sources.tables import Table
 
@@ -37,7 +38,8 @@ class StreamSettings:
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
             stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-            handle(rows, f"{stream_id}.{batch_id}")
+            with scratch_scope(stream.sparkSession):
+                handle(rows, f"{stream_id}.{batch_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
