@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from offerbook.functions.numbers import floor_div, floor_to
 from offerbook.functions.records import node
 from offerbook.functions.times import DAY, HOUR, falls_on_a_day, utc_date, week_start
+from offerbook.operators import bitsets
 from offerbook.operators.ordering import with_preceding
 from offerbook.scratch import materialize
 
@@ -40,17 +41,18 @@ def daily_summary(requests: DataFrame) -> DataFrame:
 def daily_node_growth(requests: DataFrame) -> DataFrame:
     """Requests and active, new, returning, lapsed and total nodes for every calendar day."""
     pause = F.date_diff("utc_day", F.lag("utc_day").over(_each_node()))
-    days = materialize(
-        node_days(requests)
+    seen = (
+        _active_days(requests)
         .withColumn("pause", pause)
         .groupBy("utc_day")
         .agg(
-            F.sum("requests").alias("requests"),
             F.count("*").alias("active_nodes"),
             F.count_if(F.col("pause").isNull()).alias("new_nodes"),
             F.count_if(F.col("pause") > 1).alias("returned_nodes"),
         )
     )
+    made = dated(requests).groupBy("utc_day").agg(F.count("*").alias("requests"))
+    days = materialize(made.join(seen, "utc_day"))
     day_after = days.select(
         F.date_add("utc_day", 1).alias("utc_day"), F.col("active_nodes").alias("active_before")
     )
@@ -71,7 +73,7 @@ def rolling_active_nodes(requests: DataFrame, spans: Sequence[int] = (1, 7, 30))
     """
     until_next = F.date_diff(F.lead("utc_day").over(_each_node()), "utc_day")
     turns = materialize(
-        node_days(requests)
+        _active_days(requests)
         .withColumn("lasts", F.least(until_next, F.lit(max(spans))))
         .groupBy("utc_day", "lasts")
         .agg(F.count("*").alias("nodes"))
@@ -117,7 +119,7 @@ def node_uptime_streaks(requests: DataFrame) -> DataFrame:
     """Each node's share of active days, and its longest run of them (the earliest on a tie)."""
     day = F.unix_date("utc_day")
     streaks = (
-        node_days(requests)
+        _active_days(requests)
         .withColumn("streak", day - F.row_number().over(_each_node()))
         .groupBy("dproc", "streak")
         .agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("days"))
@@ -150,6 +152,13 @@ def late_rows_missed_by_reports(requests: DataFrame, report_hour: int = 12) -> D
     )
 
 
+def _active_days(requests: DataFrame) -> DataFrame:
+    """Each node's distinct days, partitioned by node. They travel packed, 64 to a row."""
+    numbered = dated(requests).withColumn("day", F.unix_date("utc_day"))
+    days = bitsets.unpacked(bitsets.packed(numbered, "day", "dproc").repartition("dproc"), "day")
+    return days.select("dproc", F.date_from_unix_date("day").alias("utc_day"))
+
+
 def _each_node() -> WindowSpec:
     return Window.partitionBy("dproc").orderBy("utc_day")
 

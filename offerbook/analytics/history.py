@@ -53,72 +53,100 @@ def node_offer_history(requests: DataFrame) -> DataFrame:
     """One row per unbroken run of equal offers in a node's requests, ordered by index.
 
     The requests are cut into slices of equal size, which spreads a busy node over many tasks.
-    Runs are found inside each slice; one summary per node and slice then tells which of them
-    carry on a run from the slice before.
+    Runs are found inside each slice, and then joined up for the few nodes that cross a cut.
     """
     runs = materialize(_runs_in_slices(requests))
-    ending = F.coalesce("next_start", "next_slice_start")
-    return (
-        runs.join(_slice_links(runs), ["dproc", SLICE])
-        .select(
-            "dproc",
-            (F.col("versions_before") + F.col("run_no")).alias("version_no"),
-            "offer.*",
-            "start.*",
-            "requests",
-            ending.alias("ending"),
-        )
-        .groupBy("dproc", "version_no", *OFFER_COLUMNS)
-        .agg(
-            F.min("dpRequestId").alias("from_request"),
-            F.max_by("ending.dpRequestId", "dpRequestId").alias("to_request"),
-            F.min_by("createdAt", "dpRequestId").alias("valid_from"),
-            F.max_by("ending.createdAt", "dpRequestId").alias("valid_to"),
-            F.sum("requests").alias("requests"),
-        )
+    # At most one node crosses each cut, so there are fewer than two links per shuffle partition.
+    links = F.broadcast(_slice_links(runs))
+    linked = runs.join(links, ["dproc", SLICE], "left").fillna(
+        {"carries_on": False, "versions_before": 0, "carried_on_for": 0}
+    )
+    carried_on_for = F.when(F.col("next_start").isNull(), F.col("carried_on_for")).otherwise(0)
+    start, end = F.col("start"), F.coalesce("next_start", "next_version_start")
+    return linked.where((F.col("run_no") > 1) | ~F.col("carries_on")).select(
+        "dproc",
+        (F.col("versions_before") + F.col("run_no")).alias("version_no"),
+        "offer.*",
+        start["dpRequestId"].alias("from_request"),
+        end["dpRequestId"].alias("to_request"),
+        start["createdAt"].alias("valid_from"),
+        end["createdAt"].alias("valid_to"),
+        (F.col("requests") + carried_on_for).alias("requests"),
     )
 
 
 def _runs_in_slices(requests: DataFrame) -> DataFrame:
-    rows = requests.select(node(), "dpRequestId", "createdAt", *OFFER_COLUMNS)
+    rows = requests.select(node(), "dpRequestId", "createdAt", F.struct(*OFFER_COLUMNS).alias("offer"))
     in_order = Window.partitionBy("dproc", SLICE).orderBy("dpRequestId")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offer, start = F.struct(*OFFER_COLUMNS), F.struct("dpRequestId", "createdAt")
-    marked = sliced(rows, ["dproc", "dpRequestId"]).select(
-        "dproc", SLICE, "dpRequestId", "createdAt", offer.alias("offer")
-    )
-    starts = marked.withColumns(
+    start, place = F.struct("dpRequestId", "createdAt"), F.col("place")
+    turns = sliced(rows, ["dproc", "dpRequestId"]).withColumns(
         {
-            "begins": ~F.col("offer").eqNullSafe(F.lag("offer").over(in_order)),
             "place": F.row_number().over(in_order),
-            "end_place": F.count("*").over(whole) + 1,
+            "begins": ~F.col("offer").eqNullSafe(F.lag("offer").over(in_order)),
+            "is_last": F.lead("dpRequestId").over(in_order).isNull(),
         }
-    ).where("begins")
-    next_place = F.coalesce(F.lead("place").over(in_order), "end_place")
-    return starts.select(
-        "dproc",
-        SLICE,
-        "offer",
-        start.alias("start"),
-        F.lead(start).over(in_order).alias("next_start"),
-        F.row_number().over(in_order).alias("run_no"),
-        (next_place - F.col("place")).alias("requests"),
+    )
+    last_place = F.coalesce(F.lead(place - F.col("begins").cast("int")).over(in_order), place)
+    return (
+        turns.where(F.col("begins") | F.col("is_last"))
+        .withColumns(
+            {
+                "run_no": F.row_number().over(in_order),
+                "next_start": F.lead(F.when(F.col("begins"), start)).over(in_order),
+                "requests": last_place - place + 1,
+            }
+        )
+        .where("begins")
+        .select("dproc", SLICE, "run_no", "offer", start.alias("start"), "next_start", "requests")
     )
 
 
 def _slice_links(runs: DataFrame) -> DataFrame:
-    """Per node and slice: the versions completed before it, and the first request after it."""
-    summaries = runs.groupBy("dproc", SLICE).agg(
-        F.count("*").alias("runs"),
-        F.min("start").alias("start"),
-        F.min_by("offer", "run_no").alias("first_offer"),
-        F.max_by("offer", "run_no").alias("last_offer"),
+    """How the runs of a slice relate to those of its neighbours, for nodes in several slices.
+
+    ``carries_on`` says that the first run continues one from before. The last run goes on in
+    later slices for ``carried_on_for`` requests, until ``next_version_start``.
+    """
+    is_first, is_last = F.col("run_no") == 1, F.col("next_start").isNull()
+    run = F.struct("offer", "start", "next_start", "requests")
+    ends = (
+        runs.where(is_first | is_last)
+        .repartition("dproc")
+        .groupBy("dproc", SLICE)
+        .agg(
+            F.max("run_no").alias("runs"),
+            F.min_by(run, "run_no").alias("first"),
+            F.max_by("offer", "run_no").alias("last_offer"),
+        )
     )
-    in_order = Window.partitionBy("dproc").orderBy(SLICE)
-    carries_on = F.col("first_offer").eqNullSafe(F.lag("last_offer").over(in_order))
-    return summaries.withColumn("begun", F.col("runs") - carries_on.cast("long")).select(
-        "dproc",
-        SLICE,
-        (F.sum("begun").over(in_order) - F.col("runs")).alias("versions_before"),
-        F.lead("start").over(in_order).alias("next_slice_start"),
+    forwards = Window.partitionBy("dproc").orderBy(SLICE)
+    carries_on, first = F.col("carries_on"), F.col("first")
+    numbered = ends.withColumn(
+        "carries_on", first["offer"].eqNullSafe(F.lag("last_offer").over(forwards))
+    ).withColumns(
+        {
+            "last_version": F.sum(F.col("runs") - carries_on.cast("int")).over(forwards),
+            "slices": F.count("*").over(Window.partitionBy("dproc")),
+        }
+    )
+    backwards = Window.partitionBy("dproc").orderBy(F.desc(SLICE))
+    same_version = Window.partitionBy("dproc", "last_version").orderBy(F.desc(SLICE))
+    new_version_start = F.when(carries_on, first["next_start"]).otherwise(first["start"])
+    carried_rows = F.when(carries_on, first["requests"])
+    return (
+        numbered.where(F.col("slices") > 1)
+        .withColumns(
+            {
+                "start_in_next": F.lag(new_version_start).over(backwards),
+                "rows_in_next": F.lag(carried_rows).over(backwards),
+            }
+        )
+        .select(
+            "dproc",
+            SLICE,
+            carries_on,
+            (F.col("last_version") - F.col("runs")).alias("versions_before"),
+            F.min("start_in_next").over(same_version).alias("next_version_start"),
+            F.sum("rows_in_next").over(same_version).alias("carried_on_for"),
+        )
     )

@@ -58,6 +58,12 @@ def _follow(options: argparse.Namespace) -> None:
     stream_sync(feed, _site(spark, options).store, settings).awaitTermination()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    site = Site.in_folder(build_session(), options.home)
+    site.store.compact("dpRequestId")
+    print(*site.store.superseded_paths(), *site.nodes.superseded_paths(), sep="\n")
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     site = _site(spark, options)
@@ -117,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = command("follow", _follow, "store records as they land in a folder", _add_home)
     follow.add_argument("--landing", required=True, help="folder in which Parquet files land")
     follow.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
+    command("compact", _compact, "merge the store's files; list those now unused", _add_home)
     sql = command("sql", _sql, "run SQL over the store", _add_home, _add_output)
     sql.add_argument("statement")
     query = command("query", _query, "run a query over a folder of input tables", _add_output)

@@ -38,8 +38,9 @@ def payload_field(payload: Column, name: str) -> Column:
 
 
 def _last_digits(payload: Column, name: str, count: int) -> Column:
+    """Cut as bytes, which takes constant time; text would be walked from its start."""
     word_end = len(PREFIX) + WORD_DIGITS * (VALUE_COLUMNS.index(name) + 1)
-    return F.substring(payload, word_end - count + 1, count)
+    return F.substring(payload.cast("binary"), word_end - count + 1, count).cast("string")
 
 
 def _word_pattern(bits: int) -> str:

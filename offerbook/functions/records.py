@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerbook.schemas import SOURCE_BITS
 
-ADDRESS_PATTERN = r"\A0x[0-9a-fA-F]{40}\z"
+ADDRESS_PATTERN = r"\A0x\p{XDigit}{40}\z"
 
 # The retry rule: a call is repeated only if its error holds this text, and only this often.
 RETRIED_ERROR = "Connection aborted"

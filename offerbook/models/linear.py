@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ def fit_value(training: DataFrame, features: Sequence[Column], label: Column) ->
 def fit_probability(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The logistic probability that ``label`` holds; its smoothed share if it never varies."""
     examples = _examples(training, features, label)
-    positives, count = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    weight = F.col("weight")
+    positives, count = examples.agg(F.sum(weight * F.col("label")), F.sum(weight)).fillna(0).first()
     if positives in (0, count):
         return F.lit((positives + 1) / (count + 2))
     score = _linear_score(LogisticRegression(regParam=1e-3, tol=1e-5), examples, features)
@@ -39,11 +40,14 @@ def log_scaled(value: Column | str) -> Column:
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    values = F.array(*[feature.cast("double") for feature in features])
-    return materialize(training.select(values.alias("values"), label.cast("double").alias("label")))
+    """Equal examples are folded into one with a weight, so iterations see each only once."""
+    inputs = [feature.cast("double").alias(f"x{place}") for place, feature in enumerate(features)]
+    folded = training.groupBy(*inputs, label.cast("double").alias("label"))
+    return materialize(folded.agg(F.count("*").alias("weight")))
 
 
 def _linear_score(estimator: Estimator, examples: DataFrame, features: Sequence[Column]) -> Column:
-    model = estimator.fit(examples.withColumn("features", array_to_vector("values")))
-    weights = model.coefficients.toArray().tolist()
-    return model.intercept + total(weight * feature for weight, feature in zip(weights, features))
+    vectors = VectorAssembler(inputCols=examples.columns[: len(features)], outputCol="features")
+    model = estimator.setWeightCol("weight").fit(vectors.transform(examples))
+    slopes = model.coefficients.toArray().tolist()
+    return model.intercept + total(slope * feature for slope, feature in zip(slopes, features))

@@ -6,9 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.functions.numbers import floor_div, total
+from offerbook.functions.numbers import total
 from offerbook.functions.records import node
-from offerbook.functions.times import HOUR
+from offerbook.functions.times import HOUR, day_number
 from offerbook.models.linear import log_scaled
 from offerbook.operators.ordering import with_rank
 from offerbook.schemas import CAPACITY_COLUMNS, OFFER_COLUMNS
@@ -53,20 +53,23 @@ def unusual_node_scores(requests: DataFrame) -> DataFrame:
 
 def _traits(requests: DataFrame) -> DataFrame:
     """Each node's timing, offers and prices as log-scaled numbers."""
-    hour = F.when(F.col("createdAt") != 0, floor_div(F.col("createdAt"), HOUR)).alias("hour")
-    hours = requests.groupBy(node(), hour).agg(
-        F.count("*").alias("made"), *[F.avg(name).alias(name) for name in OFFER_COLUMNS]
+    time = F.nullif(F.col("createdAt"), F.lit(0))
+    days = requests.groupBy(node(), day_number(time).alias("day")).agg(
+        F.count("*").alias("made"),
+        (F.max(time) - F.min(time)).alias("seconds_spanned"),
+        *[F.avg(name).alias(name) for name in OFFER_COLUMNS],
     )
-    hours_spanned = F.max("hour") - F.min("hour") + 1
+    days_spanned = F.max("day") - F.min("day") + 1
+    per_hour = F.col("made") / (1 + F.col("seconds_spanned") / HOUR)
     traits = {
         "request_volume": log_scaled(F.sum("made")),
-        "busiest_hour": log_scaled(F.max(F.when(F.col("hour").isNotNull(), F.col("made")))),
-        "hours_between_posts": log_scaled(F.try_divide(hours_spanned, F.count("hour"))),
+        "fastest_posting": log_scaled(F.max(per_hour)),
+        "days_between_posts": log_scaled(F.try_divide(days_spanned, F.count("day"))),
         **{f"usual_{name}": F.avg(log_scaled(name)) for name in OFFER_COLUMNS},
         "capacity_changes": total(F.stddev_pop(log_scaled(name)) for name in CAPACITY_COLUMNS),
         "price_changes": F.stddev_pop(log_scaled("minPrice")),
     }
-    return hours.groupBy("dproc").agg(
+    return days.groupBy("dproc").agg(
         F.sum("made").alias("requests"), *[value.alias(name) for name, value in traits.items()]
     )
 

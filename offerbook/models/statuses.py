@@ -22,7 +22,8 @@ def status_change_scores(stored: DataFrame, ledger: DataFrame, cutoff: int) -> D
     features = [
         *[F.col(name) for name in OFFER_COLUMNS],
         *[log_scaled(name) for name in OFFER_COLUMNS],
-        log_scaled(F.col("local_created_at") - F.col("createdAt")),
+        # Coarse steps make most examples equal, so training hardly grows with the store.
+        F.floor(log_scaled(F.col("local_created_at") - F.col("createdAt"))),
     ]
     score = fit_probability(cases.where(F.col("createdAt") < cutoff), features, F.col("changed"))
     return cases.where(F.col("createdAt") >= cutoff).select(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerbook.functions.numbers import clamp
 from offerbook.functions.payloads import payload_error, payload_field
 from offerbook.functions.records import fits_source_type, names_where
-from offerbook.operators.idsets import id_span, within, without_stored
+from offerbook.operators.idsets import id_span, only_unstored, within
 from offerbook.schemas import NARROW_RANGES, NUMBER_COLUMNS, RECORD, REQUESTS, VALUE_COLUMNS
 
 
@@ -24,10 +24,12 @@ def decode_requests(payloads: DataFrame) -> DataFrame:
     return checked.select(*payloads.columns, *fields, valid.alias("valid"), "error")
 
 
-def with_bad_columns(records: DataFrame) -> DataFrame:
-    """Add ``bad_columns``: the record columns that are null or outside the source's types."""
+def split_by_validity(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that fit the source's types, and the others with their ``bad_columns``."""
     faults = {name: ~fits_source_type(name) for name in RECORD.names}
-    return records.withColumn("bad_columns", names_where(faults))
+    is_bad = reduce(or_, faults.values())
+    rejected = records.where(is_bad).withColumn("bad_columns", names_where(faults))
+    return records.where(~is_bad), rejected
 
 
 def conform_requests(records: DataFrame, ingested_at: int | None = None) -> DataFrame:
@@ -69,4 +71,4 @@ def new_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
 
     Only the part of the store that the batch's ids span is read.
     """
-    return without_stored(first_writes(requests), within(stored, id_span(requests)))
+    return only_unstored(requests, within(stored, id_span(requests)), per_id=first_writes)

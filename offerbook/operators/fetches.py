@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerbook.functions.records import MAX_RETRIES, is_aborted
 from offerbook.operators.gaps import gap_count
-from offerbook.operators.idsets import id_span, within, without_stored
+from offerbook.operators.idsets import id_span, only_unstored, within
 from offerbook.operators.ordering import with_preceding
 from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
@@ -40,23 +40,8 @@ def fetch_outcomes(calls: DataFrame, max_retries: int = MAX_RETRIES) -> DataFram
 
 def gap_causes(stored: DataFrame, calls: DataFrame) -> DataFrame:
     """The store's gaps, and the calls spent on them, by what the log says went wrong."""
-    error = F.col("error")
-    distinct_calls = (
-        within(calls, id_span(stored))
-        .select("dpRequestId", "call_id", error.isNull(), is_aborted(error))
-        .toDF("dpRequestId", "call_id", "succeeded", "aborted")
-        .distinct()
-    )
-    cause = (
-        F.when(F.bool_or("succeeded"), "fetched_not_stored")
-        .when(F.max_by("aborted", "call_id"), "aborted")
-        .otherwise("failed")
-    )
-    called = distinct_calls.groupBy("dpRequestId").agg(
-        cause.alias("cause"), F.count("*").alias("calls")
-    )
     explained = (
-        without_stored(called, stored)
+        only_unstored(within(calls, id_span(stored)), stored, per_id=_causes)
         .groupBy("cause")
         .agg(F.count("*").alias("gaps"), F.sum("calls").alias("calls"))
     )
@@ -77,21 +62,7 @@ def gap_causes(stored: DataFrame, calls: DataFrame) -> DataFrame:
 
 def repair_attempts(stored: DataFrame, calls: DataFrame) -> DataFrame:
     """For each gap in the log, its ``tries`` up to the first good fetch, and if it had one."""
-    fetches = materialize(
-        fetch_outcomes(within(calls, id_span(stored))).select(
-            "dpRequestId", "run_no", (F.col("outcome") == "ok").alias("succeeded")
-        )
-    )
-    first_success = fetches.groupBy("dpRequestId").agg(
-        F.min(F.when(F.col("succeeded"), F.col("run_no"))).alias("closing_run")
-    )
-    gaps = without_stored(first_success, stored)
-    return (
-        salted_join(fetches, gaps, ["dpRequestId"], spread_by="run_no")
-        .where(F.col("closing_run").isNull() | (F.col("run_no") <= F.col("closing_run")))
-        .groupBy("dpRequestId")
-        .agg(F.count("*").alias("tries"), F.bool_or("succeeded").alias("recovered"))
-    )
+    return only_unstored(within(calls, id_span(stored)), stored, per_id=_attempts)
 
 
 def repair_passes(stored: DataFrame, attempts: DataFrame) -> DataFrame:
@@ -116,3 +87,33 @@ def repair_passes(stored: DataFrame, attempts: DataFrame) -> DataFrame:
         "recovered",
         (gap_count(stored) - F.col("recovered_before") - F.col("recovered")).alias("remaining"),
     )
+
+
+def _causes(calls: DataFrame) -> DataFrame:
+    error = F.col("error")
+    cause = (
+        F.when(F.bool_or("succeeded"), "fetched_not_stored")
+        .when(F.max_by("aborted", "call_id"), "aborted")
+        .otherwise("failed")
+    )
+    return (
+        calls.withColumns({"succeeded": error.isNull(), "aborted": is_aborted(error)})
+        .select("dpRequestId", "call_id", "succeeded", "aborted")
+        .distinct()
+        .groupBy("dpRequestId")
+        .agg(cause.alias("cause"), F.count("*").alias("calls"))
+    )
+
+
+def _attempts(calls: DataFrame) -> DataFrame:
+    succeeded = (F.col("outcome") == "ok").alias("succeeded")
+    fetches = materialize(fetch_outcomes(calls).select("dpRequestId", "run_no", succeeded))
+    first_success = fetches.groupBy("dpRequestId").agg(
+        F.min(F.when(F.col("succeeded"), F.col("run_no"))).alias("closing_run")
+    )
+    return (
+        salted_join(fetches, first_success, ["dpRequestId"], spread_by="run_no")
+        .where(F.col("closing_run").isNull() | (F.col("run_no") <= F.col("closing_run")))
+        .groupBy("dpRequestId")
+        .agg(F.count("*").alias("tries"), F.bool_or("succeeded").alias("recovered"))
+    )

@@ -1,13 +1,18 @@
-"""Set operations on request ids.
+"""Ranges and sets of request ids.
 
-Ids are dense, so 64 neighbours are packed into the bits of one ``word`` before any shuffle.
-Comparing against a store then moves about a sixty-fourth of its ids, and none of its payload.
+Ids are dense, so sets of them are packed. Comparing against a store then shuffles about a
+sixty-fourth of its ids, and none of its payload.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD_BITS = 64
+from offerbook.operators import bitsets
+from offerbook.operators.bitsets import WORD_BITS
+from offerbook.operators.skew import is_small
+from offerbook.scratch import materialize
 
 
 def id_span(rows: DataFrame) -> range:
@@ -27,22 +32,34 @@ def within(rows: DataFrame, span: range) -> DataFrame:
     return rows.where(F.col("dpRequestId").between(span.start, span.stop - 1))
 
 
-def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose ``dpRequestId`` does not occur in ``stored``."""
-    holds_id = (F.col("word") == _word()) & (F.col("bits").bitwiseAND(_bit()) != 0)
-    return rows.join(_packed(stored), holds_id, "left_anti")
+def only_unstored(
+    rows: DataFrame, stored: DataFrame, per_id: Callable[[DataFrame], DataFrame] = lambda same: same
+) -> DataFrame:
+    """The rows whose id ``stored`` lacks, reduced to one row per id by ``per_id``.
+
+    The set of those ids is written down first, so that its size is known. A small set is
+    broadcast and spares ``per_id`` the other rows. A large one is joined afterwards, when no
+    id is hot any more.
+    """
+    wanted = materialize(bitsets.difference(_marks(rows), _marks(stored)))
+    index = F.col("dpRequestId")
+    is_wanted = (F.col("word") == bitsets.word_of(index)) & bitsets.has_bit_of(index)
+    if is_small(wanted):
+        return per_id(rows.join(wanted, is_wanted, "left_semi"))
+    return per_id(rows).join(wanted, is_wanted, "left_semi")
 
 
 def id_difference(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ids of ``rows`` that do not occur in ``stored``."""
-    return _subtract(_marks(rows), stored)
+    return bitsets.unpacked(bitsets.difference(_marks(rows), _marks(stored)), "dpRequestId")
 
 
 def span_difference(span: range, stored: DataFrame) -> DataFrame:
     """The ids of a range that do not occur in ``stored``."""
     words = stored.sparkSession.range(span.start // WORD_BITS, -(-span.stop // WORD_BITS))
     everything = words.select(F.col("id").alias("word"), F.lit(-1).cast("long").alias("bits"))
-    return within(_subtract(everything, within(stored, span)), span)
+    absent = bitsets.difference(everything, _marks(within(stored, span)))
+    return within(bitsets.unpacked(absent, "dpRequestId"), span)
 
 
 def run_edges(rows: DataFrame) -> DataFrame:
@@ -57,40 +74,12 @@ def run_edges(rows: DataFrame) -> DataFrame:
 
     at = F.try_add(F.col("word") * WORD_BITS, offset)
     return (
-        _packed(rows)
+        bitsets.packed(rows, "dpRequestId")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS))))
         .select(at.alias("at"), (is_set(offset) - is_set(offset - 1)).alias("step"))
         .where((F.col("step") != 0) & F.col("at").isNotNull())
     )
 
 
-def _word() -> Column:
-    return F.shiftright("dpRequestId", WORD_BITS.bit_length() - 1)
-
-
-def _bit() -> Column:
-    offset = F.col("dpRequestId").bitwiseAND(WORD_BITS - 1).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), offset)
-
-
 def _marks(rows: DataFrame) -> DataFrame:
-    known = rows.where(F.col("dpRequestId").isNotNull())
-    return known.select(_word().alias("word"), _bit().alias("bits"))
-
-
-def _packed(rows: DataFrame) -> DataFrame:
-    return _marks(rows).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-
-
-def _subtract(marks: DataFrame, stored: DataFrame) -> DataFrame:
-    held = _marks(stored).withColumnRenamed("bits", "held")
-    not_held = F.bitwise_not(F.coalesce(F.bit_or("held"), F.lit(0)))
-    return (
-        marks.unionByName(held, allowMissingColumns=True)
-        .groupBy("word")
-        .agg(F.bit_or("bits").bitwiseAND(not_held).alias("bits"))
-        .where(F.col("bits") != 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
-        .where(F.getbit("bits", F.col("offset")) == 1)
-        .select((F.col("word") * WORD_BITS + F.col("offset")).alias("dpRequestId"))
-    )
+    return bitsets.marks(rows, "dpRequestId")

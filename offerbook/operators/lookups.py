@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerbook.operators import bitsets
 from offerbook.operators.skew import salted_join
 from offerbook.schemas import RECORD
 
@@ -15,6 +16,8 @@ def request_lookup(records: DataFrame, ids: DataFrame) -> DataFrame:
 
 def request_exists(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     """For every lookup, its ``wanted_id`` as ``found_id`` if the store has that ``id``, else 0."""
-    held = stored.select(F.col("id").alias("wanted_id"), F.col("id").alias("found_id"))
-    answers = salted_join(lookups, held, ["wanted_id"], spread_by="lookup_no", how="left")
-    return answers.select("lookup_no", "wanted_id", "found_id").fillna({"found_id": 0})
+    wanted = F.col("wanted_id")
+    probes = lookups.withColumn("word", bitsets.word_of(wanted))
+    answers = salted_join(probes, bitsets.packed(stored, "id"), ["word"], "lookup_no", "left")
+    found = F.when(bitsets.has_bit_of(wanted), wanted).otherwise(0)
+    return answers.select("lookup_no", wanted, found.alias("found_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from offerbook.functions.numbers import floor_to
 from offerbook.functions.records import node
-from offerbook.operators.idsets import without_stored
+from offerbook.operators.idsets import only_unstored
 from offerbook.operators.ordering import with_previous
 from offerbook.schemas import NARROW_RANGES, OFFER_COLUMNS, REQUESTS, SOURCE_BITS
 
@@ -88,7 +88,7 @@ def merge_stores(main: DataFrame, mirror: DataFrame, ledger: DataFrame) -> DataF
         for name, clipped in was_clipped.items()
     }
     extra = (
-        without_stored(mirror, main)
+        only_unstored(mirror, main)
         .join(originals, "dpRequestId", "left")
         .withColumn("restored", reduce(or_, was_clipped.values()).eqNullSafe(True))
         .withColumns({**unclipped, "origin": F.lit("mirror")})

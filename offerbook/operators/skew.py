@@ -25,7 +25,7 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if _is_small(lookup) or _is_small(rows):
+    if is_small(lookup) or is_small(rows):
         return rows.join(lookup, list(keys), how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_shares = min(4 * partitions, _MOST_SHARES)
@@ -36,7 +36,7 @@ def salted_join(
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()

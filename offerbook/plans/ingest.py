@@ -10,7 +10,7 @@ from offerbook.operators.conform import (
     conform_requests,
     decode_requests,
     new_requests,
-    with_bad_columns,
+    split_by_validity,
 )
 from offerbook.operators.fetches import fetch_outcomes
 from offerbook.scratch import materialize
@@ -39,9 +39,9 @@ def ingest_payloads(
 
 def validate_feed(accepted: Table, quarantine: Table, feed: DataFrame, delivery: str) -> None:
     """Pass on the records that fit the source's types, and quarantine the rest as they came."""
-    checked = with_bad_columns(feed)
-    accepted.append(checked.where(F.size("bad_columns") == 0), delivery)
-    quarantine.append(checked.where(F.size("bad_columns") > 0), delivery)
+    good, bad = split_by_validity(feed)
+    accepted.append(good, delivery)
+    quarantine.append(bad, delivery)
 
 
 def split_fetches(successes: Table, dead_letters: Table, calls: DataFrame, delivery: str) -> None:

@@ -104,7 +104,7 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     windows = new_keyed_table(spark, "windows", activity.WINDOWS, ["window_start"])
     job = partial(
         activity.stream_sliding_activity,
-        counted=new_table(spark, "counted_nodes", activity.WINDOW_NODES),
+        counted=new_table(spark, "counted_windows", activity.COUNTED_WINDOWS),
         windows=windows,
         settings=_new_stream(spark),
     )

@@ -44,7 +44,11 @@ class Folder:
         """The names directly inside the folder, sorted; none if it is absent."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
+        # Joined inside the JVM, because asking for each name in turn is slow for long listings.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._handle))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def rename(self, target: "Folder") -> None:
         if target.exists():

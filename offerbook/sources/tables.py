@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from offerbook.scratch import materialize
 from offerbook.sources.folders import Folder
 
-_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace)(?:-([\w.-]+))?", re.ASCII)
+_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace|compact)(?:-([\w.-]+))?", re.ASCII)
 _ADOPTED_PATH_FILE = "_adopted_path"
 _POSITION_PREFIX = "source-batch-"
 
@@ -126,12 +126,13 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        if self.has(label):
-            return
-        target = self._next_batch("replace", label)
-        with self.folder.draft() as draft:
-            self._write(rows, draft)
-            draft.rename(target)
+        if not self.has(label):
+            self._rewrite(rows, self._next_batch("replace", label))
+
+    def compact(self, *order: str) -> None:
+        """Rewrite the same rows as one batch of sorted files, so that filters can skip most."""
+        in_order = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
+        self._rewrite(in_order, self._next_batch("compact", None))
 
     def batches(self) -> list[Batch]:
         """Every committed write, oldest first."""
@@ -165,6 +166,11 @@ class Table:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*map(self._location, batches))
 
+    def _rewrite(self, rows: DataFrame, target: Folder) -> None:
+        with self.folder.draft() as draft:
+            self._write(rows, draft)
+            draft.rename(target)
+
     def _write(self, rows: DataFrame, folder: Folder) -> None:
         rows.select(*self.schema.names).to(self.schema).write.parquet(folder.path)
 
@@ -219,29 +225,31 @@ class KeyedTable(Table):
         """Bring this table, which is derived from ``source``, level with it.
 
         ``update`` turns the rows appended to the source since the last call into rows to upsert.
-        The first time, and if the source was rewritten, ``build`` turns all of the source into
+        The first time, and if the source was replaced, ``build`` turns all of the source into
         the whole content. The position in the source is committed together with the rows.
         """
         batches = source.batches()
         position = max((batch.number for batch in batches), default=0)
-        reached = self._position_in_source()
-        if reached == position:
-            return
-        label = f"{_POSITION_PREFIX}{position}"
-        news = [batch for batch in batches if reached is None or batch.number > reached]
-        if reached is None or any(batch.kind != "append" for batch in news):
+        label, reached = f"{_POSITION_PREFIX}{position}", self._position_in_source()
+        appends = None if reached is None else _appends_between(batches, reached, position)
+        if appends is None:
             self.replace(build(source.read()), label)
-        else:
-            self.upsert(update(source._read(news)), label)
+        elif appends:
+            self.upsert(update(source._read(appends)), label)
 
     def _position_in_source(self) -> int | None:
-        batches = self.batches()
-        label = batches[-1].label if batches else None
-        if label and label.startswith(_POSITION_PREFIX):
-            return int(label.removeprefix(_POSITION_PREFIX))
+        labels = [batch.label or "" for batch in self.batches() if batch.kind != "compact"]
+        if labels and labels[-1].startswith(_POSITION_PREFIX):
+            return int(labels[-1].removeprefix(_POSITION_PREFIX))
         return None
 
 
+def _appends_between(batches: list[Batch], after: int, until: int) -> list[Batch] | None:
+    """The appends between two positions; ``None`` if rows were replaced or batches expired."""
+    steps = [one for one in batches if one.number > after and one.kind in ("append", "compact")]
+    return [one for one in steps if one.kind == "append"] if len(steps) == until - after else None
+
+
 def _as_glob(path: str) -> str:
     """A pattern for exactly this path. File streams take a single file only as a pattern."""
     return f"{path[:-1]}[{path[-1]}]"

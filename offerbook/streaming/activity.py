@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerbook.analytics.timing import timed
-from offerbook.functions.numbers import floor_div, floor_to
+from offerbook.functions.numbers import floor_div
 from offerbook.functions.records import latest, node
 from offerbook.functions.times import DAY, HOUR
+from offerbook.operators import bitsets
 from offerbook.operators.skew import salted_join
 from offerbook.schemas import HARDWARE_COLUMNS, INT, LONG, TEXT, schema_of
 from offerbook.scratch import materialize
 from offerbook.sources.tables import KeyedTable, Table
 from offerbook.streaming.batches import StreamSettings
 
-WINDOW_NODES = schema_of(window_start=LONG, dproc=TEXT)
+COUNTED_WINDOWS = schema_of(dproc=TEXT, word=LONG, bits=LONG)
 WINDOWS = schema_of(window_start=LONG, requests=LONG, active_nodes=LONG)
 SESSIONS = schema_of(dproc=TEXT, session_start=LONG, session_end=LONG, requests=LONG)
 BASELINES = schema_of(dproc=TEXT, dpRequestId=LONG, **dict.fromkeys(HARDWARE_COLUMNS, INT))
@@ -33,29 +34,29 @@ def stream_sliding_activity(
 ) -> StreamingQuery:
     """Keep exact counts of requests and distinct nodes per sliding window.
 
-    ``counted`` remembers which nodes each window has counted. A batch reads that only for the
-    windows it touches, and adds the difference to them.
+    ``counted`` remembers, as a packed set per node, the windows that have counted the node. A
+    batch reads that only around the windows it touches, and adds the difference to them.
     """
+    slot = F.col("slot")
+    its_windows = F.explode(F.sequence(slot - slides_per_window + 1, slot))
 
     def add_batch(batch: DataFrame, label: str) -> None:
-        slot = F.col("slot")
-        starts = F.sequence(slot - slide * (slides_per_window - 1), slot, F.lit(slide))
-        visits = materialize(
-            batch.groupBy("dproc", floor_to(F.col("createdAt"), slide).alias("slot"))
-            .agg(F.count("*").alias("requests"))
-            .select("dproc", "requests", F.explode(starts).alias("window_start"))
+        per_slot = batch.groupBy("slot").agg(F.count("*").alias("requests"))
+        made = materialize(per_slot.select(its_windows.alias("window"), "requests"))
+        words = made.agg(F.collect_set(bitsets.word_of(F.col("window")))).first()[0]
+        present = bitsets.marks(batch.withColumn("window", its_windows), "window", "dproc")
+        known = counted.read().where(F.col("word").isin(words))
+        counted.append(bitsets.difference(present, known).sortWithinPartitions("word"), label)
+        newcomers = bitsets.unpacked(counted.read_batch(label), "window")
+        gains = (
+            made.unionByName(newcomers, allowMissingColumns=True)
+            .groupBy((F.col("window") * slide).alias("window_start"))
+            .agg(F.sum("requests").alias("requests"), F.count("dproc").alias("active_nodes"))
         )
-        touched = visits.agg(F.collect_set("window_start")).first()[0]
-        known = counted.read().where(F.col("window_start").isin(touched))
-        present = visits.select(*WINDOW_NODES.names).distinct()
-        newcomers = present.join(known, WINDOW_NODES.names, "left_anti")
-        counted.append(newcomers.sortWithinPartitions("window_start"), label)
-        gains = visits.withColumn("active_nodes", F.lit(0)).unionByName(
-            counted.read_batch(label).withColumns({"requests": F.lit(0), "active_nodes": F.lit(1)})
-        )
-        windows.upsert(_window_totals(windows.with_current(_window_totals(gains))), label)
+        windows.upsert(_window_totals(windows.with_current(gains)), label)
 
-    return settings.start(timed(requests).select("dproc", "createdAt"), add_batch)
+    slots = timed(requests).select("dproc", floor_div(F.col("createdAt"), slide).alias("slot"))
+    return settings.start(slots, add_batch)
 
 
 def stream_node_sessions(

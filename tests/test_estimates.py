@@ -240,7 +240,7 @@ def test_planted_outliers_rank_first_for_the_right_reasons(spark):
     ranked = tuples(outliers.unusual_node_scores(frame(spark, rows)))
     assert [row[0] for row in ranked] == list(range(1, 203))
     assert {(row[1], row[-1]) for row in ranked[:2]} in (
-        {("flood", "busiest_hour"), ("dear", reason)}
+        {("flood", "fastest_posting"), ("dear", reason)}
         for reason in ("usual_minPrice", "usual_cpuRequest")
     )
 

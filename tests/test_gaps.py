@@ -37,7 +37,7 @@ def test_gaps_and_stored_ids_partition_the_span(spark, as_if_large, ids):
 def test_packed_difference_is_set_difference(spark, wanted, held):
     rows, stored = store_of(spark, wanted), store_of(spark, held)
     assert column(idsets.id_difference(rows, stored)) == sorted(wanted - held)
-    assert column(idsets.without_stored(rows, stored)) == sorted(wanted - held)
+    assert column(idsets.only_unstored(rows, stored)) == sorted(wanted - held)
 
 
 def test_a_vast_hole_is_never_listed_id_by_id(spark):

@@ -111,7 +111,7 @@ def test_holes_open_split_and_close(rig):
 
 
 def test_sliding_windows_count_a_node_once_across_batches(rig):
-    counted = rig.table("counted", activity.WINDOW_NODES)
+    counted = rig.table("counted", activity.COUNTED_WINDOWS)
     windows = rig.table("windows", activity.WINDOWS, "window_start")
     job = partial(activity.stream_sliding_activity, counted=counted, windows=windows)
     rig.deliver(job, stored(request(2, at=NEW_YEAR + 6 * HOUR), request(3, at=0)))

@@ -88,8 +88,10 @@ def test_a_follower_takes_each_appended_batch_once_and_notices_a_rewrite(spark,
     source.append(pairs(spark, (1, 1), (2, 2)))
     assert followed() == [(1, 1), (2, 2)]
     source.append(pairs(spark, (1, 10)))
+    source.compact("key")
     source.append(pairs(spark, (1, 100)))
-    assert followed() == followed() == [(1, 111), (2, 2)]
+    assert followed() == followed() == tuples(summed(source.read())) == [(1, 111), (2, 2)]
+    assert [batch.kind for batch in totals.batches()] == ["replace", "append"]
     source.replace(pairs(spark, (3, 3)))
     assert followed() == [(3, 3)]
 
