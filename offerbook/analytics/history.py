@@ -76,7 +76,8 @@ def node_offer_history(requests: DataFrame) -> DataFrame:
 
 
 def _runs_in_slices(requests: DataFrame) -> DataFrame:
-    rows = requests.select(node(), "dpRequestId", "createdAt", F.struct(*OFFER_COLUMNS).alias("offer"))
+    offer = F.struct(*OFFER_COLUMNS).alias("offer")
+    rows = requests.select(node(), "dpRequestId", "createdAt", offer)
     in_order = Window.partitionBy("dproc", SLICE).orderBy("dpRequestId")
     start, place = F.struct("dpRequestId", "createdAt"), F.col("place")
     turns = sliced(rows, ["dproc", "dpRequestId"]).withColumns(

@@ -61,7 +61,9 @@ def _follow(options: argparse.Namespace) -> None:
 def _compact(options: argparse.Namespace) -> None:
     site = Site.in_folder(build_session(), options.home)
     site.store.compact("dpRequestId")
-    print(*site.store.superseded_paths(), *site.nodes.superseded_paths(), sep="\n")
+    for table in (site.store, site.nodes, site.rollup):
+        for path in table.superseded_paths():
+            print(path)
 
 
 def _sql(options: argparse.Namespace) -> None:

@@ -13,6 +13,8 @@ HOUR = 3600
 DAY = 86400
 LAST_SECOND = 2 ** SOURCE_BITS["createdAt"] - 1
 
+_FOUR_DIGIT_YEARS = (-62135596800, 253402300799)
+
 
 @dataclass(frozen=True)
 class Day:
@@ -49,7 +51,7 @@ def day_number(seconds: Column) -> Column:
 
 def utc_date(seconds: Column) -> Column:
     """The UTC date of an epoch second."""
-    return F.date_from_unix_date(day_number(seconds).cast("int"))
+    return F.date_from_unix_date(day_number(seconds).try_cast("int"))
 
 
 def falls_on_a_day(seconds: Column) -> Column:
@@ -68,10 +70,14 @@ def month_start(day: Column) -> Column:
 
 
 def iso_time(seconds: Column, zone: str = "UTC") -> Column:
-    """Text like ``2024-01-02T03:04:05`` on the clocks of ``zone``; unknown (0) stays ``0``."""
+    """Text like ``2024-01-02T03:04:05`` on the clocks of ``zone``.
+
+    An unknown time (0) stays a number, and so does one outside the years 1 to 9999.
+    """
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     clock = F.timestamp_add("SECOND", seconds, epoch)
     if zone != "UTC":
         clock = F.convert_timezone(F.lit("UTC"), F.lit(zone), clock)
     text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
-    return F.when(seconds == 0, "0").otherwise(text)
+    has_date = (seconds != 0) & seconds.between(*_FOUR_DIGIT_YEARS)
+    return F.when(has_date, text).otherwise(seconds.cast("string"))

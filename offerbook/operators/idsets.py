@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from offerbook.operators import bitsets
 from offerbook.operators.bitsets import WORD_BITS
-from offerbook.operators.skew import is_small
+from offerbook.operators.sizes import is_small
 from offerbook.scratch import materialize
 
 

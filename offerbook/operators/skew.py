@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from offerbook.functions.numbers import constant_array
+from offerbook.operators.sizes import is_small
 
 _SALT = "_salt"
 _MOST_SHARES = 1024
@@ -36,12 +37,6 @@ def salted_join(
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= plan.conf().autoBroadcastJoinThreshold()
-
-
 def _frequent_values(rows: DataFrame, value: Column, steps: int) -> list[int]:
     """The values that fill more than one of ``steps`` evenly spaced quantiles."""
     fractions = constant_array([(step + 0.5) / steps for step in range(steps)], DoubleType())

@@ -3,10 +3,16 @@
 import logging
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerbook.operators.nodes import active_nodes, merge_nodes, node_rollup, report_rows
+from offerbook.operators.nodes import (
+    active_nodes,
+    combine_rollups,
+    merge_nodes,
+    node_rollup,
+    report_rows,
+)
 from offerbook.operators.progress import sync_progress
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.schemas import NODES, REQUESTS
@@ -20,19 +26,25 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Site:
-    """Where one installation keeps its requests, its node table and its reports."""
+    """Where one installation keeps its requests, its node table and its reports.
+
+    With a ``rollup`` table, which needs a store of files, a run rolls up only the requests that
+    were added since the last one.
+    """
 
     store: Storage
     nodes: Storage
     documents: str
+    rollup: KeyedTable | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, home: str) -> "Site":
         """Parquet tables and reports under one folder."""
         return cls(
             Table(spark, f"{home}/dp_requests", REQUESTS),
-            KeyedTable(spark, f"{home}/dp_unique_requests", NODES, ["dproc"]),
+            Table(spark, f"{home}/dp_unique_requests", NODES),
             f"{home}/documents",
+            KeyedTable(spark, f"{home}/rollup", NODES, ["dproc"]),
         )
 
     @classmethod
@@ -111,4 +123,18 @@ def export_report(site: Site, as_of: int, report: ReportSettings = ReportSetting
 
 def upsert_nodes(site: Site, pick: str = "default") -> None:
     """Merge a fresh rollup of the store into the node table, all at once or not at all."""
-    site.nodes.replace(merge_nodes(site.nodes.read(), node_rollup(site.store.read(), pick)))
+    if site.rollup is not None and pick == "default":
+        follow_store(site.rollup, site.store)
+        fresh = site.rollup.read()
+    else:
+        fresh = node_rollup(site.store.read(), pick)
+    site.nodes.replace(merge_nodes(site.nodes.read(), fresh))
+
+
+def follow_store(rollup: KeyedTable, store: Table) -> None:
+    """Keep a table equal to the store's default rollup, reading only what was added since."""
+
+    def changed_nodes(added: DataFrame) -> DataFrame:
+        return combine_rollups(rollup.with_current(node_rollup(added)))
+
+    rollup.follow(store, node_rollup, changed_nodes)

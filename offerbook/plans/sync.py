@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerbook.operators.chain import BLOCK_SECONDS, HOURS_BACK, lookback_blocks
 from offerbook.operators.conform import clamp_to_storage, conform_requests
+from offerbook.operators.gaps import gap_ranges
 from offerbook.operators.idsets import id_span, split_span
 from offerbook.operators.progress import resume_point
 from offerbook.scratch import materialize
@@ -76,10 +77,16 @@ class Sync:
         """Append the records above the store's highest index, and leave its gaps open."""
         return sum(self._copy(self.ledger.span_from(self.frontier().first_new)))
 
-    def backfill_gaps(self) -> int:
-        """Ask the ledger once for every gap. Those it cannot fill wait for the next run."""
+    def backfill_gaps(self, still_missing: Storage | None = None) -> int:
+        """Ask the ledger once for every gap.
+
+        Those it cannot fill wait for the next run; ``still_missing`` gets them as ranges.
+        """
         held = id_span(self.store.read())
-        return sum(self._repair(range(held.stop) if self.settings.start_from_zero else held))
+        added = sum(self._repair(range(held.stop) if self.settings.start_from_zero else held))
+        if still_missing is not None:
+            still_missing.replace(gap_ranges(self.store.read()))
+        return added
 
     def frontier(self) -> Frontier:
         """Where this run begins. The ledger is consulted only if the store cannot tell."""

@@ -16,7 +16,8 @@ def daily_node_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_NODE_GROWTH_SQL = f"""
     WITH standings AS (
-        SELECT days.utc_day, coalesce(sum(requests) FILTER (seen.utc_day = days.utc_day), 0) AS made,
+        SELECT days.utc_day,
+               coalesce(sum(requests) FILTER (seen.utc_day = days.utc_day), 0) AS made,
                min(seen.utc_day) = days.utc_day AS is_new,
                bool_or(seen.utc_day = days.utc_day - 1) AS was_active
         FROM {sql.CALENDAR} days JOIN {_NODE_DAYS} seen ON seen.utc_day <= days.utc_day

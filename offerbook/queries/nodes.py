@@ -124,7 +124,8 @@ NODE_OFFER_HISTORY_SQL = f"""
         SELECT dproc, version_no, {sql.OFFER}, min(dpRequestId) AS from_request,
                arg_min(createdAt, dpRequestId) AS valid_from, count(*) AS requests
         FROM numbered GROUP BY ALL)
-    SELECT dproc, version_no, {sql.OFFER}, from_request, lead(from_request) OVER later AS to_request,
+    SELECT dproc, version_no, {sql.OFFER}, from_request,
+           lead(from_request) OVER later AS to_request,
            valid_from, lead(valid_from) OVER later AS valid_to, requests
     FROM versions WINDOW later AS (PARTITION BY dproc ORDER BY version_no)"""
 

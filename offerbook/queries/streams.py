@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offerbook.operators.sizes import estimated_bytes
 from offerbook.queries import fragments as sql
 from offerbook.queries.setting import (
     SYNC_TIME,
@@ -22,6 +23,8 @@ from offerbook.sources.datasets import SCHEMAS, read_dataset
 from offerbook.streaming import activity, fetcher, store
 from offerbook.streaming.batches import Recording, StreamSettings, replay
 
+_INPUT_BYTES_PER_PARTITION = 4 * 2**20
+
 
 def _recorded(
     spark: SparkSession, data_dir: str, name: str, arrived_at: str = "local_created_at"
@@ -30,8 +33,14 @@ def _recorded(
     return Recording(read_dataset(spark, data_dir, name), arrived_at, landing)
 
 
-def _new_stream(spark: SparkSession) -> StreamSettings:
-    return StreamSettings(scratch_path(spark, "checkpoint"))
+def _new_stream(spark: SparkSession, state_partitions: int | None = None) -> StreamSettings:
+    return StreamSettings(scratch_path(spark, "checkpoint"), state_partitions=state_partitions)
+
+
+def _partitions_for(rows: DataFrame) -> int:
+    """Spark does not merge the partitions of a stream's state, so a small input asks for fewer."""
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, 1 + estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION)
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +57,9 @@ STREAM_SYNC_SQL = f"SELECT * FROM {sql.first_landed(sql.CONFORMED_FEED)}"
 def running_node_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the node table current as stored requests arrive, and return it."""
     nodes = new_keyed_table(spark, "dp_unique_requests", NODES, ["dproc"])
-    job = partial(store.running_node_state, nodes=nodes, settings=_new_stream(spark))
-    replay(job, _recorded(spark, data_dir, "dp_requests"))
+    requests = _recorded(spark, data_dir, "dp_requests")
+    settings = _new_stream(spark, _partitions_for(requests.rows))
+    replay(partial(store.running_node_state, nodes=nodes, settings=settings), requests)
     return nodes.read()
 
 

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerbook.operators.gaps import gap_ranges
 from offerbook.plans import refresh
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.queries import fragments as sql
@@ -104,8 +103,8 @@ INCREMENTAL_SYNC_SQL = f"""
 def backfill_gaps(spark: SparkSession, data_dir: str, as_of: int = SYNC_TIME) -> DataFrame:
     """Fill the store's gaps from the ledger, list those left open, and return the rows added."""
     store = table_from(spark, data_dir, "dp_requests")
-    Sync(store, archived_ledger(spark, data_dir), as_of).backfill_gaps()
-    new_table(spark, "still_missing", ID_RANGES).replace(gap_ranges(store.read()))
+    still_missing = new_table(spark, "still_missing", ID_RANGES)
+    Sync(store, archived_ledger(spark, data_dir), as_of).backfill_gaps(still_missing)
     return store.read_appended()
 
 

@@ -45,9 +45,8 @@ def peak_online_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_ONLINE_NODES_SQL = f"""
     WITH spells AS (
-        SELECT createdAt AS opens, least(
-            createdAt + 3600, lead(createdAt) OVER (PARTITION BY dproc ORDER BY createdAt)) AS closes
-        FROM {sql.TIMED}),
+        SELECT createdAt AS opens, least(createdAt + 3600, lead(createdAt) OVER node) AS closes
+        FROM {sql.TIMED} WINDOW node AS (PARTITION BY dproc ORDER BY createdAt)),
     steps AS (
         SELECT opens AS moment, 1 AS step FROM spells
         UNION ALL SELECT closes, -1 FROM spells

@@ -2,8 +2,7 @@
 
 A table is a folder of numbered batches such as ``00000003-append``. A batch appears by a single
 rename, so a stopped job leaves the old table or the new one, never a mix. Batches are never
-changed or removed, so a job may read a table while it writes the next batch. A table has one
-writer at a time.
+changed or removed, so a job may read a table while it writes the next batch.
 """
 
 import re
@@ -18,7 +17,8 @@ from pyspark.sql.types import StructType
 from offerbook.scratch import materialize
 from offerbook.sources.folders import Folder
 
-_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace|compact)(?:-([\w.-]+))?", re.ASCII)
+_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace|compact)(?:-(.+))?")
+_LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _ADOPTED_PATH_FILE = "_adopted_path"
 _POSITION_PREFIX = "source-batch-"
 
@@ -28,13 +28,21 @@ Derivation = Callable[[DataFrame], DataFrame]
 class Storage(Protocol):
     """What the sync and report jobs need of a table, be it files or a database."""
 
-    def create(self) -> Self: ...
+    def create(self) -> Self:
+        """Create the table if it is absent. Existing rows stay."""
+
+    def read(self) -> DataFrame:
+        """All rows; none if the table is absent."""
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows, and return how many."""
 
-    def read(self) -> DataFrame: ...
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, all at once."""
 
-    def append(self, rows: DataFrame) -> int: ...
 
-    def replace(self, rows: DataFrame) -> None: ...
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a table after this one had read it. Running again is safe."""
 
 
 class Batch(NamedTuple):
@@ -48,21 +56,23 @@ class Batch(NamedTuple):
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*columns).limit(0)
+    nothing = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+    return nothing.select("row.*").limit(0)
 
 
 class Table:
     """A table with a declared schema. It reads as empty until something is written.
 
     A write may carry a ``label``; a second write under the same label is skipped. That is how
-    a replayed delivery or micro-batch takes effect only once.
+    a replayed delivery or micro-batch takes effect only once. A table is meant to have one writer
+    at a time, and refuses a write that would build on an outdated read.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self._read_up_to: int | None = None
 
     def create(self) -> Self:
         """Create the table if it is absent. Existing rows stay."""
@@ -80,7 +90,7 @@ class Table:
                 raise FileNotFoundError(parquet_path)
             with self.folder.draft() as draft:
                 draft.write_text(_ADOPTED_PATH_FILE, source.absolute_path())
-                draft.rename(self._next_batch("adopt", None))
+                self._commit(draft, "adopt")
         return self
 
     def is_new(self) -> bool:
@@ -89,26 +99,31 @@ class Table:
 
     def has(self, label: str | None) -> bool:
         """Whether a write under this label has been committed."""
-        return label is not None and any(batch.label == label for batch in self.batches())
+        if label is None:
+            return False
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
+        return any(batch.label == label for batch in self.batches())
 
     def read(self) -> DataFrame:
         """The rows committed so far. Later writes do not change the returned frame."""
-        return self._read(self._live_batches())
+        return self._read(self._snapshot())
 
     def read_appended(self) -> DataFrame:
-        """The rows added since the table was adopted or last replaced."""
-        return self._read([batch for batch in self._live_batches() if batch.kind == "append"])
+        """The rows added since the table was adopted or last rewritten."""
+        return self._read([batch for batch in self._snapshot() if batch.kind == "append"])
 
     def read_batch(self, label: str) -> DataFrame:
-        """The rows that were written under a label."""
-        return self._read([batch for batch in self.batches() if batch.label == label])
+        """The rows that were appended under a label."""
+        appends = [batch for batch in self.batches() if batch.kind == "append"]
+        return self._read([batch for batch in appends if batch.label == label])
 
     def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
         """The adopted rows and every appended row, now and later, as a stream."""
-        reader = self.spark.readStream.schema(self.schema)
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-        appended = reader.parquet(f"{self.create().folder.path}/[0-9]*[0-9]-append*")
+        appended = reader.parquet(f"{self.create().folder.path}/{'[0-9]' * 8}-append*")
         adopted = [self._location(batch) for batch in self.batches() if batch.kind == "adopt"]
         return reduce(DataFrame.union, map(reader.parquet, map(_as_glob, adopted)), appended)
 
@@ -116,23 +131,25 @@ class Table:
         """Add rows, and return how many. An empty batch is kept only if it has a label."""
         if self.has(label):
             return 0
-        target = self._next_batch("append", label)
         with self.folder.draft() as draft:
             self._write(rows, draft)
             written = self.spark.read.schema(self.schema).parquet(draft.path).count()
             if written or label:
-                draft.rename(target)
+                self._commit(draft, "append", label)
         return written
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its whole content."""
         if not self.has(label):
-            self._rewrite(rows, self._next_batch("replace", label))
+            self._add_batch(rows, "replace", label)
 
     def compact(self, *order: str) -> None:
-        """Rewrite the same rows as one batch of sorted files, so that filters can skip most."""
+        """Rewrite the same rows as one batch of sorted files, so that filters can skip most.
+
+        The batch takes over the last write's label, which thus outlasts the older batches.
+        """
         in_order = self.read().repartitionByRange(*order).sortWithinPartitions(*order)
-        self._rewrite(in_order, self._next_batch("compact", None))
+        self._add_batch(in_order, "compact", self._last_label())
 
     def batches(self) -> list[Batch]:
         """Every committed write, oldest first."""
@@ -140,21 +157,19 @@ class Table:
         return [Batch(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def superseded_paths(self) -> list[str]:
-        """The batches that readers no longer need, for a retention policy to expire."""
-        live = set(self._live_batches())
-        return [(self.folder / batch.name).path for batch in self.batches() if batch not in live]
+        """The batches that new readers no longer need, for a retention policy to expire."""
+        batches = self.batches()
+        old = batches[: len(batches) - len(_live(batches))]
+        return [f"{self.folder.path}/{batch.name}" for batch in old]
 
-    def _live_batches(self) -> list[Batch]:
+    def _snapshot(self) -> list[Batch]:
         batches = self.batches()
-        fresh_starts = [place for place, batch in enumerate(batches) if batch.kind != "append"]
-        return batches[max(fresh_starts, default=0) :]
+        self._read_up_to = _position(batches)
+        return _live(batches)
 
-    def _next_batch(self, kind: str, label: str | None) -> Folder:
-        number = max((batch.number for batch in self.batches()), default=0) + 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, label]))
-        if not _BATCH_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits, '_', '.' and '-': {label!r}")
-        return self.folder / name
+    def _last_label(self) -> str | None:
+        batches = self.batches()
+        return batches[-1].label if batches else None
 
     def _location(self, batch: Batch) -> str:
         if batch.kind == "adopt":
@@ -164,22 +179,31 @@ class Table:
     def _read(self, batches: Sequence[Batch]) -> DataFrame:
         if not batches:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._location, batches))
+        locations = map(self._location, batches)
+        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _rewrite(self, rows: DataFrame, target: Folder) -> None:
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.select(*self.schema.names).to(self.schema).write.parquet(folder.path)
+
+    def _add_batch(self, rows: DataFrame, kind: str, label: str | None) -> None:
         with self.folder.draft() as draft:
             self._write(rows, draft)
-            draft.rename(target)
+            self._commit(draft, kind, label)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder.path)
+    def _commit(self, draft: Folder, kind: str, label: str | None = None) -> None:
+        position = _position(self.batches())
+        if self._read_up_to not in (None, position):
+            raise ConcurrentWriteError(self.folder.path)
+        draft.rename(self.folder / "-".join(filter(None, [f"{position + 1:08d}", kind, label])))
+        if self._read_up_to is not None:
+            self._read_up_to += 1
 
 
 class KeyedTable(Table):
     """A table whose rows can be replaced by key, at the cost of writing only the changes.
 
     Readers take each key's rows from the last batch that holds the key. The changes are folded
-    into one batch whenever ``max_batches`` of them have piled up.
+    into one batch whenever more than ``max_batches`` of them have piled up.
     """
 
     def __init__(
@@ -196,7 +220,7 @@ class KeyedTable(Table):
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those whose key occurs in that frame."""
-        batches = self._live_batches()
+        batches = self._snapshot()
         if not batches:
             return empty_frame(self.spark, self.schema)
         versions = [self._read([one]).withColumn("batch", F.lit(one.number)) for one in batches]
@@ -206,20 +230,21 @@ class KeyedTable(Table):
         if len(batches) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)
 
     def with_current(self, changes: DataFrame) -> DataFrame:
         """``changes`` together with the current rows of the same keys, ready to be combined."""
+        if self.is_new():
+            return changes
         changes = materialize(changes)
         return self.read(matching=changes).unionByName(changes)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace all rows of every key in ``rows``, and keep those of the other keys."""
-        if len(self._live_batches()) < self.max_batches:
-            self.append(rows, label)
-        else:
-            rows = materialize(rows.select(*self.schema.names))
-            self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows), label)
+        if not self.has(label):
+            self._add_batch(rows, "append", label)
+        if len(_live(self.batches())) > self.max_batches:
+            self.compact(*self.keys)
 
     def follow(self, source: Table, build: Derivation, update: Derivation) -> None:
         """Bring this table, which is derived from ``source``, level with it.
@@ -228,26 +253,37 @@ class KeyedTable(Table):
         The first time, and if the source was replaced, ``build`` turns all of the source into
         the whole content. The position in the source is committed together with the rows.
         """
-        batches = source.batches()
-        position = max((batch.number for batch in batches), default=0)
-        label, reached = f"{_POSITION_PREFIX}{position}", self._position_in_source()
-        appends = None if reached is None else _appends_between(batches, reached, position)
+        batches, reached = source.batches(), self._position_in_source()
+        label = f"{_POSITION_PREFIX}{_position(batches)}"
+        appends = None if reached is None else _appends_after(batches, reached)
         if appends is None:
-            self.replace(build(source.read()), label)
+            self._add_batch(build(source._read(_live(batches))), "replace", label)
         elif appends:
             self.upsert(update(source._read(appends)), label)
 
     def _position_in_source(self) -> int | None:
-        labels = [batch.label or "" for batch in self.batches() if batch.kind != "compact"]
-        if labels and labels[-1].startswith(_POSITION_PREFIX):
-            return int(labels[-1].removeprefix(_POSITION_PREFIX))
+        label = self._last_label()
+        if label and label.startswith(_POSITION_PREFIX):
+            return int(label.removeprefix(_POSITION_PREFIX))
         return None
 
 
-def _appends_between(batches: list[Batch], after: int, until: int) -> list[Batch] | None:
-    """The appends between two positions; ``None`` if rows were replaced or batches expired."""
-    steps = [one for one in batches if one.number > after and one.kind in ("append", "compact")]
-    return [one for one in steps if one.kind == "append"] if len(steps) == until - after else None
+def _position(batches: list[Batch]) -> int:
+    return batches[-1].number if batches else 0
+
+
+def _live(batches: list[Batch]) -> list[Batch]:
+    """The last batch that holds the whole table, and the appends since."""
+    fresh_starts = [place for place, batch in enumerate(batches) if batch.kind != "append"]
+    return batches[max(fresh_starts, default=0) :]
+
+
+def _appends_after(batches: list[Batch], position: int) -> list[Batch] | None:
+    """The appends after a position; ``None`` if rows were replaced or batches have expired."""
+    steps = [one for one in batches if one.number > position and one.kind in ("append", "compact")]
+    if len(steps) != _position(batches) - position:
+        return None
+    return [one for one in steps if one.kind == "append"]
 
 
 def _as_glob(path: str) -> str:

@@ -4,14 +4,23 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerbook.scratch import scratch_scope
+from offerbook.session import configured
 from offerbook.sources.folders import Folder
 from offerbook.sources.tables import Table
 
+# State grows with the nodes, so it is kept in RocksDB rather than on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -21,10 +30,13 @@ class StreamSettings:
         checkpoint: The shared folder from which the job resumes after a stop.
         every: The time between batches, such as ``"1 minute"``. Without it, the job works off
             what has arrived and ends.
+        state_partitions: How many partitions Spark's own state is kept in, if the job has any.
+            It is fixed at the first start; by default, the session's shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
@@ -34,21 +46,29 @@ class StreamSettings:
         A batch that is replayed after a stop has the same label, which tables use to skip the
         writes that it had already made. No other batch of any stream has that label.
         """
-        checkpoint = Folder(stream.sparkSession, self.checkpoint)
+        spark = stream.sparkSession
 
         def labelled(rows: DataFrame, batch_id: int) -> None:
-            stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
-            with scratch_scope(stream.sparkSession):
+            stream_id = json.loads(Folder(spark, self.checkpoint).read_text("metadata"))["id"]
+            with scratch_scope(spark):
                 handle(rows, f"{stream_id}.{batch_id}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.foreachBatch(labelled)
             .outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        with configured(spark, self._state_settings(spark)):
+            return writer.start()
+
+    def _state_settings(self, spark: SparkSession) -> dict[str, str]:
+        """What the stream takes over when it starts. The session's choice of state store wins."""
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return settings
 
 
 @dataclass(frozen=True)

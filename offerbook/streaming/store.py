@@ -7,14 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from offerbook.functions.records import latest, node
 from offerbook.operators.gaps import closed_ranges, uncovered_ranges
 from offerbook.operators.idsets import run_edges
-from offerbook.operators.nodes import (
-    active_addresses,
-    active_nodes,
-    combine_rollups,
-    merge_nodes,
-    node_rollup,
-)
+from offerbook.operators.nodes import active_addresses, active_nodes
 from offerbook.plans.ingest import append_new_requests
+from offerbook.plans.refresh import follow_store
 from offerbook.schemas import LONG, REQUESTS, schema_of
 from offerbook.scratch import materialize
 from offerbook.sources.tables import KeyedTable, Storage, Table
@@ -69,18 +64,16 @@ def stream_active_nodes(
     between any two writes they catch up. Use a new ``active`` table for each reported day.
     """
 
-    def changed_nodes(added: DataFrame) -> DataFrame:
-        return combine_rollups(nodes.with_current(node_rollup(added)))
+    def all_active_nodes(stored: DataFrame) -> DataFrame:
+        return active_nodes(nodes.read(), stored, as_of)
 
     def changed_active_nodes(added: DataFrame) -> DataFrame:
         listed = active.read(matching=added.select(node()).distinct()).select("dproc")
         return nodes.read(matching=materialize(listed.union(active_addresses(added, as_of))))
 
     def catch_up() -> None:
-        nodes.follow(store, lambda rows: merge_nodes(nodes.read(), node_rollup(rows)), changed_nodes)
-        active.follow(
-            store, lambda rows: active_nodes(nodes.read(), rows, as_of), changed_active_nodes
-        )
+        follow_store(nodes, store)
+        active.follow(store, all_active_nodes, changed_active_nodes)
 
     def take_in(records: DataFrame, _label: str) -> None:
         append_new_requests(store, records)

@@ -11,6 +11,7 @@ from offerbook.schemas import RECORD
 from tests.support import DAY, HOUR, NEW_YEAR, address, call, encode, request
 
 ODD_ADDRESSES = ["", " 0xab ", '"0xquoted"', "0xtab\tbed", "0xline\nbreak", "0×ÄB", "back\\slash"]
+NODES = [address(f"{number:02x}c") for number in range(24)] + ODD_ADDRESSES
 WIDE_STATUSES = [255, 256, 2**32 + 5, 2**53 + 1, 2**63 - 1]
 ABORTED = "('Connection aborted.', 'reset')"
 ERRORS = [ABORTED, ABORTED, "connection aborted", "", "refusé\n" * 300]
@@ -45,22 +46,21 @@ def _offer(chance) -> tuple:
 
 def _ledger(chance) -> list[dict]:
     """One busy node, a burst over midnight, a chain of nodes in step, ties and extreme times."""
-    nodes = [address(f"{number:02x}c") for number in range(24)] + ODD_ADDRESSES
-    offers = {node: _offer(chance) for node in nodes}
+    offers = {node: _offer(chance) for node in NODES}
     days = [*range(-30, 8), *range(11, 31), *[23, 24] * 5]
     seconds = [0, 1, 899, 900, 1800, 3601, 12 * HOUR, DAY - HOUR, DAY - 1]
     posts = []
     for _ in range(450):
-        node = nodes[0] if chance.random() < 1 / 3 else chance.choice(nodes)
+        node = NODES[0] if chance.random() < 1 / 3 else chance.choice(NODES)
         if chance.random() < 0.2:
             offers[node] = _offer(chance)
         at = NEW_YEAR + chance.choice(days) * DAY + chance.choice(seconds)
         posts.append((at, node, offers[node]))
-    posts += [(NEW_YEAR - 750 + step // 2 * 100, nodes[1], _offer(chance)) for step in range(30)]
+    posts += [(NEW_YEAR - 750 + step // 2 * 100, NODES[1], _offer(chance)) for step in range(30)]
     for link in range(2, 7):
         shared = _offer(chance)
         for at in [NEW_YEAR + link * DAY + turn for turn in range(2 if link == 5 else 3)]:
-            posts += [(at, nodes[link], shared), (at, nodes[link + 1], shared)]
+            posts += [(at, NODES[link], shared), (at, NODES[link + 1], shared)]
     posts.sort(key=lambda post: post[0] + chance.randrange(DAY))
     rows = [
         request(
@@ -81,11 +81,14 @@ def _ledger(chance) -> list[dict]:
 def _store(chance, ledger, first: int, until: int) -> list[dict]:
     rows = []
     for row in ledger[first:]:
-        in_long_hole = 120 <= row["dpRequestId"] + first < 280
-        if row["local_created_at"] > until or in_long_hole or chance.random() < 0.1:
+        is_planted = row["dproc"].lower() in NODES[1:8]
+        in_long_hole = 64 <= row["dpRequestId"] + first < 213
+        is_lost = in_long_hole or (chance.random() < 0.15 and not is_planted)
+        if is_lost or row["local_created_at"] > until:
             continue
         delay = chance.choice([-120, 0, DAY - 60, DAY - 59, 5 * DAY])
-        damage = chance.choice([{}] * 6 + [{"status": 0}] * 3 + [{"dproc": ""}, {"minPrice": 0}])
+        damages = [{}] * 6 + [{"status": 0}] * 3 + [{"dproc": ""}, {"minPrice": 0}]
+        damage = {} if is_planted else chance.choice(damages)
         rows.append({**row, "local_created_at": row["local_created_at"] + delay, **damage})
     chance.shuffle(rows)
     return rows
@@ -113,6 +116,7 @@ def _feed(chance, ledger) -> list[dict]:
         {"status": -1},
         {"createdAt": -1},
         {"createdAt": 2**32 + 7},
+        {"createdAt": 2**63 - 1},
         {"dproc": address("e") + "\n"},
         {"dproc": address("e") * 60},
     ]
@@ -121,7 +125,8 @@ def _feed(chance, ledger) -> list[dict]:
         for _ in range(chance.choice([1, 1, 2, 5])):
             landed = row["local_created_at"] + chance.choice([0, 0, 1, HOUR, DAY, 9 * DAY])
             damage = chance.choice(damages) if chance.random() < 0.25 else {}
-            rows.append({**row, "status": chance.randrange(3), "local_created_at": landed, **damage})
+            reading = {"status": chance.randrange(3), "local_created_at": landed}
+            rows.append({**row, **reading, **damage})
     return rows + chance.sample(rows, 30)
 
 

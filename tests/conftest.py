@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, Phase, settings
 
-from offerbook.session import build_session
+from offerbook.session import build_session, configured
 from tests.awkward import awkward_tables
-from tests.support import configured, write_tables
+from tests.support import write_tables
 
 # Each example is a Spark job, so there are few of them and failures are not shrunk.
 settings.register_profile(

@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -82,22 +81,6 @@ def column(rows, name="dpRequestId") -> list:
     return [value for (value,) in tuples(rows, name)]
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    """Change some settings of the session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def run_sql(statement: str, data_dir) -> list[dict]:
     return _run_sql(statement, data_dir).to_pylist()
 
@@ -108,7 +91,7 @@ def assert_matches_sql(rows, statement: str, data_dir) -> None:
     assert actual.schema.names == expected.schema.names
     for ours, theirs in zip(actual.schema, expected.schema):
         assert ours.type.id == theirs.type.id, ours.name
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows > 0
     for ours, theirs in zip(_in_order(actual), _in_order(expected)):
         assert all(_same(ours[name], theirs[name]) for name in ours), (ours, theirs)
 

@@ -151,7 +151,8 @@ def test_churn_scores_do_not_see_past_the_cutoff(spark, awkward, awkward_dir):
     stored = frame(spark, awkward["dp_requests"])
     scored = churn.node_churn_scores(stored, TRAINING_CUTOFF)
     past = stored.where(F.col("createdAt").between(1, TRAINING_CUTOFF - 1))
-    assert_same_scores(scored, churn.node_churn_scores(past, TRAINING_CUTOFF), "dproc", "churn_score")
+    blind = churn.node_churn_scores(past, TRAINING_CUTOFF)
+    assert_same_scores(scored, blind, "dproc", "churn_score")
     statement = f"""
         SELECT dproc, -max(since) FILTER (since < 0) AS idle,
                NOT bool_or(since >= 0 AND since < 14 * 86400)
@@ -196,7 +197,7 @@ def test_status_changes_are_ranked_better_than_by_the_offer_alone(spark, sample_
 
 def test_status_scores_do_not_see_the_answers(spark, awkward):
     stored, ledger = frame(spark, awkward["dp_requests"]), awkward["ledger_requests"]
-    hidden = [{**row, "status": 0} if row["createdAt"] >= TRAINING_CUTOFF else row for row in ledger]
+    hidden = [row if row["createdAt"] < TRAINING_CUTOFF else {**row, "status": 0} for row in ledger]
     one, other = (
         statuses.status_change_scores(stored, frame(spark, rows, LEDGER), TRAINING_CUTOFF)
         for rows in (ledger, hidden)
@@ -221,7 +222,8 @@ def test_the_forecast_is_as_good_as_a_flat_one_and_sees_no_future(spark, sample_
     assert (rows.forecast_nodes - rows.actual_nodes).abs().sum() <= 1.1 * flat_error
 
     stored = spark.read.parquet(f"{sample_dir}/dp_requests.parquet")
-    blind = forecast.active_nodes_forecast(stored.where(f"createdAt < {TRAINING_CUTOFF}"), first_day)
+    past = stored.where(F.col("createdAt") < TRAINING_CUTOFF)
+    blind = forecast.active_nodes_forecast(past, first_day)
     assert_same_scores(result, blind, F.struct("cpuRequest", "utc_day"), "forecast_nodes")
 
 

@@ -1,8 +1,7 @@
 """Queries whose busy groups are split, run on data and plans that force the split."""
 
 import random
-
-import pytest
+from itertools import product
 
 from offerbook.analytics.fleets import lockstep_fleets
 from offerbook.queries import nodes
@@ -12,19 +11,19 @@ from tests.support import NEW_YEAR, assert_matches_sql, frame, request, tuples,
 def test_offer_versions_are_joined_up_across_slices(spark, as_if_large, tmp_path):
     prices = [1] * 5 + [2] * 130 + [1, 2] * 30 + [3] * 20
     rows = [request(n, at=n % 7, minPrice=price) for n, price in enumerate(prices)]
-    data_dir = write_tables(tmp_path, {"dp_requests": [*rows, request(900, "0"), request(901, "f")]})
+    rows += [request(900, "0"), request(901, "f")]
+    data_dir = write_tables(tmp_path, {"dp_requests": rows})
     history = nodes.node_offer_history(spark, data_dir)
     assert_matches_sql(history, nodes.NODE_OFFER_HISTORY_SQL, data_dir)
 
 
-@pytest.mark.parametrize("seed", [0])
-def test_fleets_among_crowds_twins_and_several_offers_per_second(spark, tmp_path, seed):
-    chance = random.Random(seed)
+def test_fleets_among_crowds_twins_and_several_offers_per_second(spark, tmp_path):
+    chance = random.Random(0)
     posts = [(node, second, 0) for node in range(60) for second in range(2 + (node < 6))]
     for node in range(6, 50):
         own = [(chance.randrange(1, 14), chance.randrange(25)) for _ in range(3)]
         posts += [(twin, *event) for twin in range(node, 200, 70)[: 1 + node % 3] for event in own]
-    posts += [(node, second, price) for node in (300, 301) for second in (7, 8) for price in (98, 99)]
+    posts += product((300, 301), (7, 8), (98, 99))
     rows = [
         request(index, at=NEW_YEAR + second, minPrice=price, dproc=f"0x{node:03}")
         for index, (node, second, price) in enumerate(posts)

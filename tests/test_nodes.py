@@ -95,7 +95,8 @@ def test_report_file_has_tabs_and_crlf_and_is_replaced_as_a_whole(spark, stored,
 
 def test_odd_addresses_survive_the_report_file(spark, tmp_path):
     # Made-up addresses that are damaged on purpose.
-    odd = [*ODD_ADDRESSES, '"', '""', "\r", "a\r\nb", "\n", " ", "#x", '\\"', "null", "x" * 9000]
+    odd = [*ODD_ADDRESSES, '"', '""', "\r", "a\r\nb", "\n", " ", "#x", "\0", '\\"']
+    odd += ["null", "x" * 9000]
     stored = frame(spark, [request(index, dproc=text) for index, text in enumerate(odd)])
     rows = nodes.report_rows(nodes.node_rollup(stored))
     path = write_report(rows, str(tmp_path), "orders.csv")

@@ -35,16 +35,16 @@ class Rig:
             streams.append(landing.read_stream())
         job(*streams, settings=self.settings).awaitTermination()
 
-    def deliver_with_stop(self, job, table, *deliveries, write="append"):
+    def deliver_with_stop(self, job, table, *deliveries):
         """As `deliver`, but the job dies right after writing to ``table`` and is started again."""
-        commit = getattr(table, write)
+        commit = table._commit
 
         def commit_and_die(*arguments):
             commit(*arguments)
             raise RuntimeError("power cut")
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(table, write, commit_and_die)
+            patch.setattr(table, "_commit", commit_and_die)
             with pytest.raises(StreamingQueryException, match="power cut"):
                 self.deliver(job, *deliveries)
         self.deliver(job, *[(schema, []) for schema, _ in deliveries])
@@ -101,7 +101,7 @@ def test_holes_open_split_and_close(rig):
     rig.deliver(job, feed(request(10), request(12), request(200), request(None)))
     assert tuples(store.open_holes(unknown)) == [(11, 11, 1), (13, 199, 187)]
     late = feed(*map(request, [7, 10, 11, 64, 199, 202]))
-    rig.deliver_with_stop(job, unknown, late, write="replace")
+    rig.deliver_with_stop(job, unknown, late)
     assert tuples(store.open_holes(unknown), "first_id", "last_id") == [
         (8, 9),
         (13, 63),
@@ -115,7 +115,8 @@ def test_sliding_windows_count_a_node_once_across_batches(rig):
     windows = rig.table("windows", activity.WINDOWS, "window_start")
     job = partial(activity.stream_sliding_activity, counted=counted, windows=windows)
     rig.deliver(job, stored(request(2, at=NEW_YEAR + 6 * HOUR), request(3, at=0)))
-    rig.deliver_with_stop(job, counted, stored(request(0, "A", NEW_YEAR), request(1, "b", NEW_YEAR)))
+    late = stored(request(0, "A", NEW_YEAR), request(1, "b", NEW_YEAR))
+    rig.deliver_with_stop(job, counted, late)
     assert [row[1:] for row in tuples(windows.read())] == [(2, 2), (3, 2), (3, 2), (3, 2), (1, 1)]
 
 

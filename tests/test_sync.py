@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from offerbook import cli, schemas
-from offerbook.plans.refresh import Site, export_report, refresh_report
+from offerbook.plans.refresh import Site, export_report, refresh_report, upsert_nodes
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.queries.setting import SYNC_TIME
 from offerbook.queries.sync import sync_restart_after_stop
@@ -134,6 +134,18 @@ def test_an_empty_installation_reports_no_nodes(spark, tmp_path):
     assert (run.total_nodes, run.active_nodes) == (0, 0)
 
 
+def test_later_runs_roll_up_only_new_requests_and_never_add_to_old_rows(spark, tmp_path):
+    site = Site.in_folder(spark, str(tmp_path))
+    old = [request(90 + n, node, updated_at=1, nodes_count=99) for n, node in enumerate("cd")]
+    site.nodes.append(frame(spark, old, schemas.NODES))
+    for added in ([request(0, "a"), request(1, "b")], [request(2, "A"), request(3, "c")]):
+        site.store.append(frame(spark, added))
+        upsert_nodes(site)
+    counts = tuples(site.nodes.read(), "dpRequestId", "nodes_count")
+    assert counts == [(1, 1), (2, 2), (3, 1), (91, 99)]
+    assert column(site.rollup.read_appended()) == [2, 3]
+
+
 def test_the_main_job_runs_on_a_database_and_a_second_run_changes_nothing(spark, tmp_path):
     site = Site.in_database(spark, Database.embedded(spark, str(tmp_path / "db")), str(tmp_path))
     first, second = (refresh_report(site, remote(spark), AS_OF) for _ in range(2))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize, scratch_scope
-from offerbook.sources.tables import KeyedTable, Table
+from offerbook.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from offerbook.streaming.batches import StreamSettings
 from tests.support import frame, tuples
 
@@ -43,6 +43,16 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path, write):
     assert tuples(table.read()) == [(1, 1)]
 
 
+def test_a_write_that_builds_on_an_outdated_read_is_refused(spark, tmp_path):
+    slow, fast = (Table(spark, tmp_path, PAIRS) for _ in range(2))
+    slow.read()
+    fast.append(pairs(spark, (1, 1)))
+    with pytest.raises(ConcurrentWriteError):
+        slow.append(pairs(spark, (1, 2)))
+    assert tuples(slow.read()) == [(1, 1)]
+    assert slow.append(pairs(spark, (2, 2))) == 1
+
+
 def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
     pairs(spark, (1, 1)).write.parquet(str(tmp_path / "export"))
     files = sorted((tmp_path / "export").iterdir())
@@ -71,7 +81,7 @@ def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path):
 
     table.upsert(pairs(spark, (2, 21)))
     assert tuples(table.read()) == [(1, 12), (2, 21), (3, 30), (3, 31)]
-    assert len(table.superseded_paths()) == 2
+    assert [batch.kind for batch in table.batches()] == ["append"] * 3 + ["compact"]
 
 
 def test_a_follower_takes_each_appended_batch_once_and_notices_a_rewrite(spark, tmp_path):
