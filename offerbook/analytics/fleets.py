@@ -1,12 +1,14 @@
 """Fleets: wallets that post identical offers in the same second, again and again.
 
 An *event* is one offer at one second. Pairing up everyone at an event would be quadratic in a
-crowd, so three exact reductions come first:
-
-1. Events with a single node are dropped, and so are nodes left with too few seconds.
-2. Nodes that attend exactly the same events are *twins*, and one stands for them all.
-3. Linked nodes share more events than either can set aside, so each sets aside its most crowded
-   ones and looks for partners only at the others (prefix filtering; Chaudhuri et al., ICDE 2006).
+crowd, so links are found in two ways that together are exact:
+
+* At small events, which give a bounded number of pairs per request. What such a pair shares in
+  crowds is then looked up.
+* In crowds alone. Nodes that attend exactly the same crowds form a *clique*, and one stands for
+  them all. Linked cliques share more seconds than either can set aside, so each sets aside its
+  most crowded seconds and seeks partners only in the rest (prefix filtering; Chaudhuri, Ganti
+  and Kaushik, ICDE 2006).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,37 +21,33 @@ from offerbook.operators.skew import salted_join
 from offerbook.schemas import OFFER_COLUMNS
 from offerbook.scratch import materialize
 
-# Two independent 64-bit hashes of the set of events that a node attends.
+# Two independent 64-bit hashes of the set of crowds that a node attends.
 _HABIT = ["habit_0", "habit_1"]
 
 
-def lockstep_fleets(requests: DataFrame, min_seconds: int = 3) -> DataFrame:
+def lockstep_fleets(requests: DataFrame, min_seconds: int = 3, crowd_size: int = 16) -> DataFrame:
     """Each node with its fleet's lowest address and size, and its number of direct links.
 
     Two nodes are linked if they share events at ``min_seconds`` or more different seconds. A
-    fleet is everything connected by links; a node without any is a fleet of one.
+    fleet is everything connected by links; a node without any is a fleet of one. An event of
+    ``crowd_size`` requests or more is a crowd, which changes the cost but not the result.
     """
-    visits = materialize(_shared_visits(requests))
-    habits = materialize(_habits(visits, min_seconds))
-    twins = materialize(
-        habits.groupBy(*_HABIT).agg(
-            F.min("first_request").alias("vertex"),
-            F.min("dproc").alias("dproc"),
-            F.count("*").alias("twins"),
-        )
+    visits = materialize(_shared_visits(requests, crowd_size))
+    members = materialize(_members(visits, min_seconds))
+    present = materialize(salted_join(visits, members, ["dproc"], spread_by="event").drop("dproc"))
+    links = materialize(
+        _links_at_small_events(present, min_seconds).union(_links_in_crowds(present, min_seconds))
     )
-    links = materialize(_links(visits, twins, min_seconds))
-    placed = salted_join(habits, _fleets(twins, links), _HABIT, spread_by="dproc")
     return (
         requests.select(node())
         .distinct()
-        .join(placed, "dproc", "left")
+        .join(_with_fleet(_with_link_count(members, links), links), "dproc", "left")
         .select("dproc", F.coalesce("fleet", "dproc").alias("fleet"), "fleet_nodes", "links")
         .fillna({"fleet_nodes": 1, "links": 0})
     )
 
 
-def _shared_visits(requests: DataFrame) -> DataFrame:
+def _shared_visits(requests: DataFrame, crowd_size: int) -> DataFrame:
     """One row per node and event that it shares. An event is named by its first request."""
     moment = ["createdAt", *OFFER_COLUMNS]
     posts = timed(requests).select("dproc", "dpRequestId", *moment)
@@ -58,84 +56,126 @@ def _shared_visits(requests: DataFrame) -> DataFrame:
         posts.groupBy(*moment)
         .agg(
             F.min("dpRequestId").alias("event"),
-            F.count("*").alias("crowd"),
+            F.count("*").alias("event_size"),
             (F.min(wallet) != F.max(wallet)).alias("shared"),
         )
         .where("shared")
     )
     return (
         salted_join(posts, events, moment, spread_by="dpRequestId")
-        .groupBy("dproc", "event", "createdAt", "crowd")
+        .groupBy("dproc", "event", "event_size", F.col("createdAt").alias("second"))
         .agg(F.min("dpRequestId").alias("first_request"))
+        .withColumn("crowded", F.col("event_size") >= crowd_size)
     )
 
 
-def _habits(visits: DataFrame, min_seconds: int) -> DataFrame:
-    return (
+def _members(visits: DataFrame, min_seconds: int) -> DataFrame:
+    """The nodes that may have links. Nodes and cliques are named by their first request.
+
+    A node with too few seconds in crowds is a clique of its own.
+    """
+    crowded = F.col("crowded")
+    habit = [F.bit_xor(F.when(crowded, F.xxhash64(F.lit(name), "event"))) for name in _HABIT]
+    nodes = materialize(
         visits.groupBy("dproc")
         .agg(
-            *[F.bit_xor(F.xxhash64(F.lit(name), "event")).alias(name) for name in _HABIT],
-            F.min("first_request").alias("first_request"),
-            F.count_distinct("createdAt").alias("seconds"),
+            F.count("*").alias("visits"),
+            F.min("first_request").alias("node"),
+            F.count_distinct(F.when(crowded, F.col("second"))).alias("crowded_seconds"),
+            *[hashed.alias(name) for hashed, name in zip(habit, _HABIT)],
         )
-        .where(F.col("seconds") >= min_seconds)
+        .where(F.col("visits") >= min_seconds)
     )
+    cliques = (
+        nodes.where(F.col("crowded_seconds") >= min_seconds)
+        .groupBy(*_HABIT)
+        .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    )
+    member = F.struct(
+        "visits",
+        "node",
+        F.coalesce("leader", "node").alias("clique"),
+        F.coalesce("size", F.lit(1)).alias("clique_size"),
+    )
+    return salted_join(nodes, cliques, _HABIT, spread_by="node", how="left").select(
+        "dproc", member.alias("member"), F.col("node").eqNullSafe(F.col("leader")).alias("leads")
+    )
+
+
+def _links_at_small_events(present: DataFrame, min_seconds: int) -> DataFrame:
+    """The links between single nodes that crowds alone would not make."""
+    pairs = _shared_seconds(present.withColumn("aside", F.col("crowded")))
+    linked = (F.col("seconds") >= min_seconds) & (F.col("crowded_seconds") < min_seconds)
+    return pairs.where(linked).select("a", "b", F.lit(False).alias("whole_cliques"))
 
 
-def _links(visits: DataFrame, twins: DataFrame, min_seconds: int) -> DataFrame:
-    """The linked pairs ``a < b`` of sets of twins, with the size of each."""
-    most_crowded = Window.partitionBy("dproc").orderBy(F.desc("crowd"), "event")
-    visit = F.struct("event", "createdAt")
+def _links_in_crowds(present: DataFrame, min_seconds: int) -> DataFrame:
+    """The pairs of cliques in which every node of one is linked to every node of the other."""
+    crowds = present.where(F.col("crowded") & F.col("leads"))
+    costliest = Window.partitionBy("member").orderBy(F.desc("cost"), "second")
     set_aside = (
-        visits.withColumn("place", F.row_number().over(most_crowded))
-        .where(F.col("place") <= min_seconds)
-        .groupBy("dproc")
-        .agg(F.collect_list(F.when(F.col("place") < min_seconds, visit)).alias("aside"))
+        crowds.groupBy("member", "second")
+        .agg(F.sum("event_size").alias("cost"))
+        .withColumn("place", F.row_number().over(costliest))
+        .where(F.col("place") < min_seconds)
     )
-    members = twins.join(set_aside, "dproc").select(
-        "dproc", F.struct("vertex", "twins").alias("member"), "aside"
-    )
-    present = materialize(
-        salted_join(visits, members, ["dproc"], spread_by="event").select(
-            "event", "createdAt", "member", "aside"
-        )
+    marked = salted_join(crowds, set_aside, ["member", "second"], spread_by="event", how="left")
+    pairs = _shared_seconds(materialize(marked.withColumn("aside", F.col("place").isNotNull())))
+    linked = pairs.where(F.col("seconds") >= min_seconds)
+    return linked.select("a", "b", F.lit(True).alias("whole_cliques"))
+
+
+def _shared_seconds(present: DataFrame) -> DataFrame:
+    """Count all the seconds shared by members that meet at an event not set ``aside`` by both.
+
+    Members compare by their number of visits, so lookups start from the one with fewer.
+    """
+    seekers = present.where(~F.col("aside")).select("event", F.col("member").alias("seeker"))
+    pair = [F.least("member", "seeker").alias("a"), F.greatest("member", "seeker").alias("b")]
+    met = materialize(
+        salted_join(present, seekers, ["event"], spread_by="member")
+        .where((F.col("member") < F.col("seeker")) | F.col("aside"))
+        .select(*pair, "second", "crowded")
     )
-    seeking = present.where(~F.array_contains("aside", visit)).select(
-        "event", F.col("member").alias("seeker"), F.col("aside").alias("seeker_aside")
+    aside = present.where("aside").select("member", "event", "second", "crowded")
+    pairs = met.select("a", "b").distinct()
+    guesses = salted_join(pairs, aside.withColumnRenamed("member", "a"), ["a"], spread_by="b")
+    confirmed = salted_join(
+        guesses, aside.withColumnRenamed("member", "b"), ["b", "event"], "a", "left_semi"
     )
-    # An event that both have set aside is not found by the join, so it is added here.
-    both_aside = F.array_intersect("aside", "seeker_aside")["createdAt"]
     return (
-        salted_join(present, seeking, ["event"], spread_by="member")
-        .where(F.col("member") != F.col("seeker"))
-        .withColumn("second", F.explode(F.array_append(both_aside, F.col("createdAt"))))
-        .groupBy(F.least("member", "seeker").alias("a"), F.greatest("member", "seeker").alias("b"))
-        .agg(F.count_distinct("second").alias("seconds"))
-        .where(F.col("seconds") >= min_seconds)
+        met.unionByName(confirmed.drop("event"))
+        .groupBy("a", "b", "second")
+        .agg(F.bool_or("crowded").alias("crowded"))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("seconds"), F.count_if("crowded").alias("crowded_seconds"))
     )
 
 
-def _fleets(twins: DataFrame, links: DataFrame) -> DataFrame:
-    """The fleet, its size and the number of links, for the members of each set of twins."""
-    components = connected_components(links.select("a.vertex", "b.vertex").toDF("a", "b"))
-    ends = F.stack(F.lit(2), "a.vertex", "b.twins", "b.vertex", "a.twins")
-    partners = (
-        links.select(ends.alias("vertex", "partners"))
-        .groupBy("vertex")
-        .agg(F.sum("partners").alias("partners"))
+def _with_link_count(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member's ``clique`` and ``links``: within the clique, of the clique, and its own."""
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("one", "other")
+    ends = links.select("whole_cliques", both_ways)
+    of_cliques = (
+        ends.where("whole_cliques")
+        .groupBy("one.clique")
+        .agg(F.sum("other.clique_size").alias("of_clique"))
     )
-    members = materialize(
-        twins.join(components, "vertex", "left")
-        .join(partners, "vertex", "left")
-        .withColumns(
-            {
-                "component": F.coalesce("component", "vertex"),
-                "links": F.col("twins") - 1 + F.coalesce("partners", F.lit(0)),
-            }
-        )
+    of_nodes = ends.where("NOT whole_cliques").groupBy("one.node").agg(F.count("*").alias("own"))
+    count = F.col("clique_size") - 1 + F.col("of_clique") + F.col("own")
+    return (
+        salted_join(members.select("dproc", "member.*"), of_cliques, ["clique"], "node", "left")
+        .join(of_nodes, "node", "left")
+        .fillna(0)
+        .select("dproc", "clique", count.alias("links"))
     )
-    sizes = members.groupBy("component").agg(
-        F.min("dproc").alias("fleet"), F.sum("twins").alias("fleet_nodes")
+
+
+def _with_fleet(members: DataFrame, links: DataFrame) -> DataFrame:
+    components = connected_components(links.select("a.clique", "b.clique").toDF("a", "b"))
+    labelled = salted_join(members, components.toDF("clique", "label"), ["clique"], "dproc", "left")
+    placed = materialize(labelled.withColumn("label", F.coalesce("label", "clique")))
+    fleets = placed.groupBy("label").agg(
+        F.min("dproc").alias("fleet"), F.count("*").alias("fleet_nodes")
     )
-    placed = salted_join(members, sizes, ["component"], spread_by="vertex")
-    return placed.select(*_HABIT, "fleet", "fleet_nodes", "links")
+    return salted_join(placed, fleets, ["label"], spread_by="dproc")

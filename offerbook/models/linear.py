@@ -40,10 +40,14 @@ def log_scaled(value: Column | str) -> Column:
 
 
 def _examples(training: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
-    """Equal examples are folded into one with a weight, so iterations see each only once."""
+    """Equal examples are folded into one with a weight, so iterations see each only once.
+
+    They are sorted, so that the floating-point sums do not depend on the order of the input.
+    """
     inputs = [feature.cast("double").alias(f"x{place}") for place, feature in enumerate(features)]
-    folded = training.groupBy(*inputs, label.cast("double").alias("label"))
-    return materialize(folded.agg(F.count("*").alias("weight")))
+    answer = label.cast("double").alias("label")
+    folded = training.groupBy(*inputs, answer).agg(F.count("*").alias("weight"))
+    return materialize(folded.sortWithinPartitions(*folded.columns))
 
 
 def _linear_score(estimator: Estimator, examples: DataFrame, features: Sequence[Column]) -> Column:

@@ -43,6 +43,7 @@ def spark(tmp_path_factory):
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -3,6 +3,8 @@
 import random
 from itertools import product
 
+import pytest
+
 from offerbook.analytics.fleets import lockstep_fleets
 from offerbook.queries import nodes
 from tests.support import NEW_YEAR, assert_matches_sql, frame, request, tuples, write_tables
@@ -17,7 +19,8 @@ def test_offer_versions_are_joined_up_across_slices(spark, as_if_large, tmp_path
     assert_matches_sql(history, nodes.NODE_OFFER_HISTORY_SQL, data_dir)
 
 
-def test_fleets_among_crowds_twins_and_several_offers_per_second(spark, tmp_path):
+@pytest.mark.parametrize("crowd_size", [2, 4])
+def test_fleets_do_not_depend_on_what_counts_as_a_crowd(spark, tmp_path, crowd_size):
     chance = random.Random(0)
     posts = [(node, second, 0) for node in range(60) for second in range(2 + (node < 6))]
     for node in range(6, 50):
@@ -29,13 +32,14 @@ def test_fleets_among_crowds_twins_and_several_offers_per_second(spark, tmp_path
         for index, (node, second, price) in enumerate(posts)
     ]
     data_dir = write_tables(tmp_path, {"dp_requests": rows})
-    assert_matches_sql(nodes.lockstep_fleets(spark, data_dir), nodes.LOCKSTEP_FLEETS_SQL, data_dir)
+    fleets = lockstep_fleets(frame(spark, rows), crowd_size=crowd_size)
+    assert_matches_sql(fleets, nodes.LOCKSTEP_FLEETS_SQL, data_dir)
 
 
 def test_a_vast_fleet_and_a_vast_crowd_are_not_paired_up(spark):
     """Pairing either would make hundreds of millions of rows."""
     size = 20_000
-    posts = [(f"fleet{n:05}", second) for n in range(size) for second in (1, 2, 3)]
+    posts = [(f"fleet{n:05}", at) for n in range(size) for at in (1, 2, 3, 10**6 + n // 2)]
     posts += [(f"crowd{n:05}", at) for n in range(size) for at in (4, 10 + n, 10 + (n + 1) % size)]
     rows = (request(index, at=at, dproc=node) for index, (node, at) in enumerate(posts))
     sizes = lockstep_fleets(frame(spark, rows)).groupBy("fleet_nodes", "links").count()
