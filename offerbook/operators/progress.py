@@ -30,7 +30,7 @@ def sync_progress(stored: DataFrame, ledger_length: Column) -> DataFrame:
     length, done = F.col("ledger_length"), F.col("done")
     far_to_go = (length - done >= NEARLY_DONE_RECORDS).cast("long")
     percent = F.when((done == 0) | (length == 0), 0).otherwise(
-        ceil_div(100 * done, length) - far_to_go
+        ceil_div(100 * done.cast("decimal(19, 0)"), length) - far_to_go
     )
     return (
         store_stats(stored)

@@ -13,7 +13,7 @@ from offerbook.operators.conform import (
     split_by_validity,
 )
 from offerbook.operators.fetches import fetch_outcomes
-from offerbook.scratch import materialize
+from offerbook.scratch import materialize, scratch_scope
 from offerbook.sources.tables import Storage, Table
 
 
@@ -22,7 +22,8 @@ def append_new_requests(store: Storage, records: DataFrame, ingested_at: int | N
 
     The first write wins, so stored rows never change and a replay adds nothing.
     """
-    return store.append(new_requests(conform_requests(records, ingested_at), store.read()))
+    with scratch_scope(records.sparkSession):
+        return store.append(new_requests(conform_requests(records, ingested_at), store.read()))
 
 
 def ingest_payloads(
@@ -30,11 +31,11 @@ def ingest_payloads(
 ) -> int:
     """Store the new requests among raw answers, and quarantine the answers that are invalid."""
     valid = F.col("valid")
-    decoded = materialize(
-        decode_requests(payloads).withColumn("payload", F.when(~valid, F.col("payload")))
-    )
-    quarantine.append(decoded.where(~valid), delivery)
-    return append_new_requests(store, decoded.where(valid), ingested_at)
+    answers = decode_requests(payloads).withColumn("payload", F.when(~valid, F.col("payload")))
+    with scratch_scope(payloads.sparkSession):
+        decoded = materialize(answers)
+        quarantine.append(decoded.where(~valid), delivery)
+        return append_new_requests(store, decoded.where(valid), ingested_at)
 
 
 def validate_feed(accepted: Table, quarantine: Table, feed: DataFrame, delivery: str) -> None:
@@ -46,6 +47,7 @@ def validate_feed(accepted: Table, quarantine: Table, feed: DataFrame, delivery:
 
 def split_fetches(successes: Table, dead_letters: Table, calls: DataFrame, delivery: str) -> None:
     """Write each logged fetch to one table or the other, by how it ended."""
-    outcomes = materialize(fetch_outcomes(calls))
-    successes.append(outcomes.where(F.col("outcome") == "ok"), delivery)
-    dead_letters.append(outcomes.where(F.col("outcome") != "ok"), delivery)
+    with scratch_scope(calls.sparkSession):
+        outcomes = materialize(fetch_outcomes(calls))
+        successes.append(outcomes.where(F.col("outcome") == "ok"), delivery)
+        dead_letters.append(outcomes.where(F.col("outcome") != "ok"), delivery)

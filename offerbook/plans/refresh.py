@@ -16,6 +16,7 @@ from offerbook.operators.nodes import (
 from offerbook.operators.progress import sync_progress
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.schemas import NODES, REQUESTS
+from offerbook.scratch import scratch_scope
 from offerbook.sources.database import Database, DatabaseTable
 from offerbook.sources.ledger import Ledger
 from offerbook.sources.reports import read_report, report_name, write_report
@@ -99,7 +100,8 @@ def refresh_report(
     report: ReportSettings = ReportSettings(),
 ) -> RunSummary:
     """Sync the store, repair its gaps, refresh the node table and report yesterday's nodes."""
-    added = Sync(site.create().store, ledger, as_of, sync).catch_up()
+    with scratch_scope(site.store.spark):
+        added = Sync(site.create().store, ledger, as_of, sync).catch_up()
     percent = sync_progress(site.store.read(), F.lit(ledger.length())).first().percent_done
     log.info("added %d requests; the store has come through %d%% of the ledger", added, percent)
     return replace(export_report(site, as_of, report), added_requests=added, percent_done=percent)
@@ -137,4 +139,5 @@ def follow_store(rollup: KeyedTable, store: Table) -> None:
     def changed_nodes(added: DataFrame) -> DataFrame:
         return combine_rollups(rollup.with_current(node_rollup(added)))
 
-    rollup.follow(store, node_rollup, changed_nodes)
+    with scratch_scope(store.spark):
+        rollup.follow(store, node_rollup, changed_nodes)

@@ -101,8 +101,7 @@ class Sync:
         if settings.hours_back is None:
             return 0
         blocks = lookback_blocks(settings.hours_back, settings.block_seconds)
-        block = self.ledger.head_block() - blocks
-        return self.ledger.length(block) if block >= 0 else 0
+        return self.ledger.length(self.ledger.head_block() - blocks)
 
     def _repair(self, span: range) -> Iterator[int]:
         if span:

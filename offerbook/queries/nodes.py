@@ -117,7 +117,7 @@ NODE_OFFER_HISTORY_SQL = f"""
                   lag([{sql.OFFER}]) OVER (PARTITION BY dproc ORDER BY dpRequestId) AS begins
         FROM {sql.STORED}),
     numbered AS (
-        SELECT *, count(*) FILTER (begins) OVER (PARTITION BY dproc ORDER BY dpRequestId)
+        SELECT *, sum(begins::INTEGER) OVER (PARTITION BY dproc ORDER BY dpRequestId)::BIGINT
                   AS version_no
         FROM marked),
     versions AS (

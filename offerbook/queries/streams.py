@@ -145,7 +145,7 @@ STREAM_NODE_SESSIONS_SQL = f"""
         FROM {sql.TIMED})
     SELECT dproc, min(createdAt) AS session_start, max(createdAt) AS session_end,
            count(*) AS requests
-    FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY dproc ORDER BY createdAt)
+    FROM (SELECT *, sum(if(after_pause, 1, 0)) OVER (PARTITION BY dproc ORDER BY createdAt)
                     AS pauses
           FROM marked)
     GROUP BY dproc, pauses"""

@@ -35,7 +35,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block its own scratch folder and remove it afterwards, as endless jobs must."""
+    """Give a block a new scratch folder, and remove that folder when the block ends.
+
+    No frame that was materialized inside the block can be read afterwards.
+    """
     with Folder(spark, _application_folder(spark)).draft() as folder:
         token = _scoped_folder.set(folder.path)
         try:

@@ -103,7 +103,8 @@ class RemoteLedger:
         return self.connect().head_block()
 
     def length(self, block: int | None = None) -> int:
-        return self.connect().length(block)
+        is_before_the_chain = block is not None and block < 0
+        return 0 if is_before_the_chain else self.connect().length(block)
 
     def span_from(self, start: int) -> range:
         return range(start, self.length())
@@ -116,7 +117,8 @@ class RemoteLedger:
         if ids is None:
             wanted = self.spark.range(span.start, span.stop, 1, self.connections)
         else:
-            wanted = within(ids, span).repartition(self.connections, "dpRequestId")
+            shares = within(ids, span).repartitionByRange(self.connections, "dpRequestId")
+            wanted = shares.sortWithinPartitions("dpRequestId")
         return fetch_records(wanted.toDF("dpRequestId"), self.connect, self.policy)
 
     def read(self, span: range, ids: DataFrame | None = None) -> DataFrame:

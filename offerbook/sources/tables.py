@@ -28,6 +28,8 @@ Derivation = Callable[[DataFrame], DataFrame]
 class Storage(Protocol):
     """What the sync and report jobs need of a table, be it files or a database."""
 
+    spark: SparkSession
+
     def create(self) -> Self:
         """Create the table if it is absent. Existing rows stay."""
 

@@ -2,9 +2,10 @@ from pathlib import Path
 
 import pytest
 
+from offerbook.analytics.history import daily_report_history
 from offerbook.operators import nodes
 from offerbook.schemas import NODES
-from offerbook.sources.reports import read_report, report_name, write_report
+from offerbook.sources.reports import read_report, report_name, write_daily_reports, write_report
 from tests.awkward import ODD_ADDRESSES
 from tests.support import DAY, HOUR, NEW_YEAR, address, column, frame, request, tuples
 
@@ -93,6 +94,15 @@ def test_report_file_has_tabs_and_crlf_and_is_replaced_as_a_whole(spark, stored,
     assert line.encode() in report_bytes(earlier)
 
 
+def test_a_second_run_replaces_each_days_report(stored, tmp_path):
+    write_daily_reports(daily_report_history(stored.where("id < 4")), str(tmp_path))
+    days = Path(write_daily_reports(daily_report_history(stored), str(tmp_path))).glob("utc_day=*")
+    reports = {day.name: report_bytes(day) for day in days}
+    assert all(report.startswith(HEADER) for report in reports.values())
+    lines = {name: report.count(b"\r\n") for name, report in reports.items()}
+    assert lines == {"utc_day=2024-01-02": 3, "utc_day=2024-01-03": 2}
+
+
 def test_odd_addresses_survive_the_report_file(spark, tmp_path):
     # Made-up addresses that are damaged on purpose.
     odd = [*ODD_ADDRESSES, '"', '""', "\r", "a\r\nb", "\n", " ", "#x", "\0", '\\"']

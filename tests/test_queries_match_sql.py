@@ -18,7 +18,8 @@ UNSCALABLE_STEPS = {
 
 def pytest_generate_tests(metafunc):
     if "sample" in metafunc.fixturenames:
-        metafunc.parametrize("sample", [None, *metafunc.config.getoption("--sample")])
+        chosen = metafunc.config.getoption("--sample")
+        metafunc.parametrize("sample", [None, *chosen], ids=["awkward", *chosen])
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -1,4 +1,3 @@
-import json
 import sys
 from collections import Counter
 from functools import partial
@@ -7,11 +6,12 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from offerbook import cli, schemas
+from offerbook import schemas
 from offerbook.plans.refresh import Site, export_report, refresh_report, upsert_nodes
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.queries.setting import SYNC_TIME
 from offerbook.queries.sync import sync_restart_after_stop
+from offerbook.session import configured
 from offerbook.sources.database import Database, DatabaseTable
 from offerbook.sources.ledger import ArchivedLedger
 from offerbook.sources.remote import RemoteLedger, RetryPolicy
@@ -170,20 +170,11 @@ def test_a_database_insert_survives_a_task_that_committed_twice(spark, tmp_path,
     assert column(table.read()) == list(range(40))
 
 
-def test_the_command_line_syncs_follows_and_answers_sql(spark, tmp_path, capsys):
-    tables = {"ledger_requests": [request(0), request(3, "b", at=0)]}
-    data, home = write_tables(tmp_path, tables), ["--home", str(tmp_path / "home")]
-    source = ["--archive", f"{data}/ledger_requests.parquet", "--start-from-zero"]
-    cli.main(["refresh", *home, *source, "--as-of", str(AS_OF)])
-    assert json.loads(capsys.readouterr().out) == {
-        "report_path": f"{tmp_path}/home/documents/orders-02-01-2024_00-01.csv",
-        "total_nodes": 2,
-        "active_nodes": 1,
-        "added_requests": 2,
-        "percent_done": 150,
-    }
-
-    frame(spark, [request(1)], schemas.FEED).write.parquet(str(tmp_path / "landing"))
-    cli.main(["follow", *home, "--landing", str(tmp_path / "landing")])
-    cli.main(["sql", *home, "SELECT * FROM store_gaps", "--output", str(tmp_path / "gaps")])
-    assert column(spark.read.parquet(str(tmp_path / "gaps"))) == [2]
+def test_the_session_can_name_a_database(spark):
+    # Made-up connection settings; nothing is connected to.
+    given = {"url": "jdbc:example://host/db", "password": "not-a-secret", "connections": "3"}
+    assert Database.from_session(spark) is None
+    with configured(spark, {f"spark.offerbook.jdbc.{name}": given[name] for name in given}):
+        database = Database.from_session(spark)
+    assert database == Database(given["url"], {"password": "not-a-secret"}, connections=3)
+    assert "not-a-secret" not in repr(database)

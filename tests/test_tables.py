@@ -1,11 +1,12 @@
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerbook.schemas import LONG, schema_of
-from offerbook.scratch import materialize, scratch_scope
+from offerbook.scratch import materialize, scratch_path, scratch_scope
 from offerbook.sources.tables import ConcurrentWriteError, KeyedTable, Table
 from offerbook.streaming.batches import StreamSettings
 from tests.support import frame, tuples
@@ -113,3 +114,11 @@ def test_intermediate_rows_go_to_the_shared_folder_and_leave_with_their_scope(sp
         assert written.exists()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert written.is_relative_to(shared.removeprefix("file:")) and not written.exists()
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "step")
