@@ -3,10 +3,11 @@
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from offerbook.functions.numbers import total
+from offerbook.functions.numbers import constant_array, total
 from offerbook.functions.records import node
 from offerbook.functions.times import HOUR, day_number
 from offerbook.models.linear import log_scaled
@@ -28,29 +29,34 @@ def unusual_node_scores(requests: DataFrame) -> DataFrame:
     traits = [name for name in nodes.columns if name not in ("dproc", "requests")]
     means, covariance = _moments(nodes, traits)
     precision = np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(traits))).tolist()
-    offsets = [F.col(name) - mean for name, mean in zip(traits, means)]
-    shares = nodes.select(
-        "dproc",
-        "requests",
-        *[
-            (offset * total(weight * other for weight, other in zip(row, offsets))).alias(name)
-            for name, offset, row in zip(traits, offsets, precision)
-        ],
-    )
-    largest = F.greatest(
-        *[F.struct(F.col(name).alias("share"), F.lit(name).alias("trait")) for name in traits]
-    )
-    distance = F.sqrt(F.greatest(total(map(F.col, traits)), F.lit(0.0)))
-    scores = shares.select(
-        "dproc",
-        "requests",
-        F.round(distance, 6).alias("unusual_score"),
-        largest["trait"].alias("main_reason"),
+    values = F.array(*traits)
+    offsets = F.zip_with(values, constant_array(means, DoubleType()), lambda x, mean: x - mean)
+    matrix = constant_array(precision, ArrayType(DoubleType()))
+    shares = F.zip_with("offsets", matrix, lambda offset, row: offset * _dot(row, F.col("offsets")))
+    distance = F.sqrt(F.greatest(_sum(F.col("shares")), F.lit(0.0)))
+    largest = F.array_position("shares", F.array_max("shares")).cast("int")
+    scores = (
+        nodes.withColumn("offsets", offsets)
+        .withColumn("shares", shares)
+        .select(
+            "dproc",
+            "requests",
+            F.round(distance, 6).alias("unusual_score"),
+            F.element_at(F.lit(traits), largest).alias("main_reason"),
+        )
     )
     ranked = with_rank(scores, [F.desc("unusual_score"), "dproc"], "rank_no")
     return ranked.select("rank_no", *scores.columns)
 
 
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return _sum(F.zip_with(one, other, lambda x, y: x * y))
+
+
 def _traits(requests: DataFrame) -> DataFrame:
     """Each node's timing, offers and prices as log-scaled numbers."""
     time = F.nullif(F.col("createdAt"), F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from offerbook.functions.numbers import clamp
 from offerbook.functions.payloads import payload_error, payload_field
 from offerbook.functions.records import fits_source_type, names_where
-from offerbook.operators.idsets import id_span, only_unstored, within
+from offerbook.operators.idsets import near, only_unstored
 from offerbook.schemas import NARROW_RANGES, NUMBER_COLUMNS, RECORD, REQUESTS, VALUE_COLUMNS
 
 
@@ -67,8 +67,5 @@ def first_writes(requests: DataFrame) -> DataFrame:
 
 
 def new_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:
-    """What an insert of conformed rows adds to a store in which the first write wins.
-
-    Only the part of the store that the batch's ids span is read.
-    """
-    return only_unstored(requests, within(stored, id_span(requests)), per_id=first_writes)
+    """What an insert of conformed rows adds to a store in which the first write wins."""
+    return only_unstored(requests, near(stored, requests), per_id=first_writes)

@@ -5,35 +5,64 @@ sixty-fourth of its ids, and none of its payload.
 """
 
 from collections.abc import Callable
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerbook.functions.numbers import floor_div
 from offerbook.operators import bitsets
 from offerbook.operators.bitsets import WORD_BITS
 from offerbook.operators.sizes import is_small
 from offerbook.scratch import materialize
 
+INDEX = "dpRequestId"
 
-def id_span(rows: DataFrame) -> range:
-    """The range from the lowest to the highest ``dpRequestId``; empty if there is none."""
-    lowest, highest = rows.agg(F.min("dpRequestId"), F.max("dpRequestId")).first()
+# A batch's ids are looked at in this many buckets, and described by at most this many ranges.
+_BUCKETS = 1024
+_MOST_RANGES = 8
+
+
+def id_span(rows: DataFrame, key: str = INDEX) -> range:
+    """The range from the lowest to the highest id; empty if there is none."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
     return range(0) if lowest is None else range(lowest, highest + 1)
 
 
 def split_span(span: range, parts: int) -> list[range]:
     """Cut a range into at most ``parts`` consecutive, non-empty ranges of about equal length."""
     cuts = [span.start + (span.stop - span.start) * part // parts for part in range(parts + 1)]
-    return [range(start, stop) for start, stop in zip(cuts, cuts[1:]) if start < stop]
+    return [range(start, stop) for start, stop in pairwise(cuts) if start < stop]
+
+
+def within(rows: DataFrame, span: range, key: str = INDEX) -> DataFrame:
+    """The rows whose id lies in a range, by a filter that reaches the scan."""
+    return rows.where(F.col(key).between(span.start, span.stop - 1))
 
 
-def within(rows: DataFrame, span: range) -> DataFrame:
-    """The rows whose ``dpRequestId`` lies in a range, by a filter that reaches the scan."""
-    return rows.where(F.col("dpRequestId").between(span.start, span.stop - 1))
+def near(stored: DataFrame, batch: DataFrame, key: str = INDEX) -> DataFrame:
+    """The parts of a store in which the ids of a batch can lie, by a filter that reaches the scan.
+
+    A few late ids stretch a batch's span over the whole store. So for a large store, the widest
+    stretches without any id of the batch are left out, and the files in them are skipped.
+    """
+    span = id_span(batch, key)
+    if not span or is_small(stored):
+        return within(stored, span, key)
+    bucket = floor_div(F.col(key), (span.stop - span.start) // _BUCKETS + 1)
+    filled = sorted(batch.groupBy(bucket).agg(F.min(key), F.max(key)).dropna().collect())
+    stretches = [(after, before) for (_, _, after), (_, before, _) in pairwise(filled)]
+    for after, before in nlargest(_MOST_RANGES - 1, stretches, key=lambda ends: ends[1] - ends[0]):
+        stored = stored.where((F.col(key) <= after) | (F.col(key) >= before))
+    return within(stored, span, key)
 
 
 def only_unstored(
-    rows: DataFrame, stored: DataFrame, per_id: Callable[[DataFrame], DataFrame] = lambda same: same
+    rows: DataFrame,
+    stored: DataFrame,
+    per_id: Callable[[DataFrame], DataFrame] = lambda same: same,
+    key: str = INDEX,
 ) -> DataFrame:
     """The rows whose id ``stored`` lacks, reduced to one row per id by ``per_id``.
 
@@ -41,9 +70,8 @@ def only_unstored(
     broadcast and spares ``per_id`` the other rows. A large one is joined afterwards, when no
     id is hot any more.
     """
-    wanted = materialize(bitsets.difference(_marks(rows), _marks(stored)))
-    index = F.col("dpRequestId")
-    is_wanted = (F.col("word") == bitsets.word_of(index)) & bitsets.has_bit_of(index)
+    wanted = materialize(bitsets.difference(bitsets.marks(rows, key), bitsets.marks(stored, key)))
+    is_wanted = (F.col("word") == bitsets.word_of(F.col(key))) & bitsets.has_bit_of(F.col(key))
     if is_small(wanted):
         return per_id(rows.join(wanted, is_wanted, "left_semi"))
     return per_id(rows).join(wanted, is_wanted, "left_semi")
@@ -51,15 +79,16 @@ def only_unstored(
 
 def id_difference(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ids of ``rows`` that do not occur in ``stored``."""
-    return bitsets.unpacked(bitsets.difference(_marks(rows), _marks(stored)), "dpRequestId")
+    absent = bitsets.difference(bitsets.marks(rows, INDEX), bitsets.marks(stored, INDEX))
+    return bitsets.unpacked(absent, INDEX)
 
 
 def span_difference(span: range, stored: DataFrame) -> DataFrame:
     """The ids of a range that do not occur in ``stored``."""
     words = stored.sparkSession.range(span.start // WORD_BITS, -(-span.stop // WORD_BITS))
     everything = words.select(F.col("id").alias("word"), F.lit(-1).cast("long").alias("bits"))
-    absent = bitsets.difference(everything, _marks(within(stored, span)))
-    return within(bitsets.unpacked(absent, "dpRequestId"), span)
+    absent = bitsets.difference(everything, bitsets.marks(within(stored, span), INDEX))
+    return within(bitsets.unpacked(absent, INDEX), span)
 
 
 def run_edges(rows: DataFrame) -> DataFrame:
@@ -74,12 +103,8 @@ def run_edges(rows: DataFrame) -> DataFrame:
 
     at = F.try_add(F.col("word") * WORD_BITS, offset)
     return (
-        bitsets.packed(rows, "dpRequestId")
+        bitsets.packed(rows, INDEX)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS))))
         .select(at.alias("at"), (is_set(offset) - is_set(offset - 1)).alias("step"))
         .where((F.col("step") != 0) & F.col("at").isNotNull())
     )
-
-
-def _marks(rows: DataFrame) -> DataFrame:
-    return bitsets.marks(rows, "dpRequestId")

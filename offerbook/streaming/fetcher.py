@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerbook.functions.numbers import floor_div, floor_to
 from offerbook.functions.records import is_aborted
 from offerbook.functions.times import HOUR
+from offerbook.operators.idsets import near, only_unstored
 from offerbook.operators.skew import salted_join
 from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize
@@ -41,9 +42,8 @@ def stream_fetch_health(
     )
 
     def count_batch(batch: DataFrame, _label: str) -> None:
-        lowest, highest = batch.agg(F.min("call_id"), F.max("call_id")).first()
-        known = counted.read().where(F.col("call_id").between(lowest, highest)).select("call_id")
-        counted.append(batch.dropDuplicates(["call_id"]).join(known, "call_id", "left_anti"))
+        known = near(counted.read(), batch, "call_id")
+        counted.append(only_unstored(batch, known, lambda rows: rows.distinct(), "call_id"))
         hours.follow(counted, _hourly, lambda new: _hourly(hours.with_current(_hourly(new))))
 
     return settings.start(tallies, count_batch)

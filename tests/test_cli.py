@@ -1,6 +1,8 @@
 import json
+from pathlib import Path
 
 from offerbook import cli, schemas
+from offerbook.queries.catalog import all_queries
 from tests.support import DAY, NEW_YEAR, column, frame, request, write_tables
 
 AS_OF = NEW_YEAR + DAY + 60
@@ -36,3 +38,8 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     data = write_tables(tmp_path, {"dp_requests": [request(4711)]})
     cli.main(["query", "missing_count", "--data", data])
     assert "|4711 " in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []

@@ -40,6 +40,11 @@ def test_packed_difference_is_set_difference(spark, wanted, held):
     assert column(idsets.only_unstored(rows, stored)) == sorted(wanted - held)
 
 
+def test_a_late_id_does_not_make_a_batch_read_the_whole_store(spark, as_if_large):
+    batch = store_of(spark, [3, None, 996, 998])
+    assert column(idsets.near(store_of(spark, range(1000)), batch)) == [3, 996, 998]
+
+
 def test_a_vast_hole_is_never_listed_id_by_id(spark):
     highest = 2**63 - 1
     stored = frame(spark, [{"dpRequestId": index} for index in (0, 2, highest)], REQUEST_ID)
