@@ -74,6 +74,21 @@ def test_a_replayed_batch_is_stored_once(rig):
     assert column(requests.read()) == [1, 5]
 
 
+def test_a_running_job_takes_shuffled_deliveries_in_many_small_batches(rig, awkward):
+    rows, landing = awkward["dp_requests"], rig.table("landing", schemas.REQUESTS)
+    nodes = rig.table("nodes", schemas.NODES, "dproc")
+    settings = StreamSettings(rig.settings.checkpoint, every="1 second", state_partitions=2)
+    query = store.running_node_state(landing.read_stream(max_bytes_per_trigger=1), nodes, settings)
+    for start in range(3):
+        landing.append(frame(rig.spark, rows[start::3]).coalesce(1))
+    query.processAllAvailable()
+    query.stop()
+    expected = node_rollup(frame(rig.spark, rows), pick="latest")
+    assert len(nodes.batches()) == 3
+    assert tuples(nodes.read().drop("status")) == tuples(expected.drop("status"))
+    assert rig.spark.conf.get("spark.sql.shuffle.partitions") != "2"
+
+
 def test_node_state_counts_a_late_request_once_and_keeps_the_offer(rig):
     nodes = rig.table("nodes", schemas.NODES, "dproc")
     job = partial(store.running_node_state, nodes=nodes)

@@ -1,5 +1,6 @@
 import sys
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -111,6 +112,16 @@ def test_starting_from_zero_also_fills_in_below_a_kept_store(spark, store):
     assert column(store.read()) == list(range(8))
 
 
+def test_gaps_that_stay_open_are_listed_and_second_runs_write_nothing(spark, store, tmp_path):
+    still_missing = Table(spark, tmp_path / "missing", schemas.ID_RANGES)
+    store.append(frame(spark, [request(1), request(6)]))
+    sync = Sync(store, archive(spark, [0, 2, 5, 6, 7]), AS_OF)
+    assert [sync.incremental_sync(), sync.incremental_sync()] == [1, 0]
+    assert [sync.backfill_gaps(still_missing), sync.backfill_gaps()] == [2, 0]
+    assert tuples(still_missing.read()) == [(3, 4, 2)]
+    assert len(store.batches()) == 3
+
+
 def test_looking_back_needs_the_head_of_the_chain(spark, store):
     with pytest.raises(LookupError, match="latest block"):
         Sync(store, archive(spark, range(3)), AS_OF).catch_up()
@@ -156,7 +167,8 @@ def test_the_main_job_runs_on_a_database_and_a_second_run_changes_nothing(spark,
 
 
 def test_a_database_insert_survives_a_task_that_committed_twice(spark, tmp_path, monkeypatch):
-    database = Database.embedded(spark, str(tmp_path / "db"))
+    embedded = Database.embedded(spark, str(tmp_path / "db"))
+    database = replace(embedded, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     table = DatabaseTable(spark, database, "requests", schemas.REQUESTS).create()
     insert, repeats = DatabaseTable._insert, [frame(spark, [request(0)])]
 
