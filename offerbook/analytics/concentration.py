@@ -51,6 +51,7 @@ def request_concentration(requests: DataFrame) -> DataFrame:
     )
     nodes, made, above = F.col("nodes"), F.col("requests"), F.col("nodes_above")
     below = nodes - above - peers
+    # The sum of (2i - n - 1) * x(i) over the places i that the level takes among the n nodes.
     imbalance = (each * peers).cast("decimal(19, 0)") * (below - above)
     short_of_majority = floor_div(made, 2) + 1 - F.col("requests_above")
     return placed.groupBy("week_start", "nodes", "requests").agg(

@@ -76,6 +76,7 @@ def node_offer_history(requests: DataFrame) -> DataFrame:
 
 
 def _runs_in_slices(requests: DataFrame) -> DataFrame:
+    """The runs of each node and slice. The last of them has no ``next_start``."""
     offer = F.struct(*OFFER_COLUMNS).alias("offer")
     rows = requests.select(node(), "dpRequestId", "createdAt", offer)
     in_order = Window.partitionBy("dproc", SLICE).orderBy("dpRequestId")

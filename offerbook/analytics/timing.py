@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from offerbook.functions.numbers import ceil_div, floor_div, floor_to
 from offerbook.functions.records import node
-from offerbook.functions.times import DAY, HOUR, day_number, utc_date
+from offerbook.functions.times import DAY, HOUR, LAST_SECOND, day_number, utc_date
 from offerbook.operators.ordering import with_preceding
 
 
@@ -51,6 +51,9 @@ def request_bursts(requests: DataFrame, seconds: int = 900, threshold: int = 10)
         so_far = F.sum(made).over(in_day.rangeBetween(Window.unboundedPreceding, offset))
         return F.coalesce(so_far, F.lit(0))
 
+    # The highest load wins, and then the earliest time. One number for both avoids a sort.
+    worst_of_day = load * DAY - time
+    worst_ever = load.cast("decimal(19, 0)") * (LAST_SECOND + 1) - time
     days = (
         _moments(requests)
         .withColumn("day", F.explode(days_reached))
@@ -59,7 +62,7 @@ def request_bursts(requests: DataFrame, seconds: int = 900, threshold: int = 10)
         .groupBy("dproc", "day")
         .agg(
             F.max(load).alias("load"),
-            F.max_by(time, load * DAY - time).alias("createdAt"),
+            F.max_by(time, worst_of_day).alias("createdAt"),
             F.sum(F.when(load >= threshold, made)).alias("in_bursts"),
             F.sum(made).alias("made"),
         )
@@ -68,7 +71,7 @@ def request_bursts(requests: DataFrame, seconds: int = 900, threshold: int = 10)
         days.groupBy("dproc")
         .agg(
             F.max(load).alias("peak_load"),
-            F.max_by(time, load.cast("decimal(19, 0)") * 2**34 - time).alias("peak_at"),
+            F.max_by(time, worst_ever).alias("peak_at"),
             F.sum("in_bursts").alias("burst_requests"),
             F.sum(made).alias("requests"),
         )

@@ -41,6 +41,7 @@ def best_covering(
     answers = _with_best_so_far(timeline, cell, swept, count).where(
         F.col("cost").isNull() & (F.size("best") > 0)
     )
+    # A need lies in one cell per combination of its blocks: at most 8 for each one-byte dimension.
     best_of_cells = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, count)
     return asked.join(answers, spot).groupBy(*dimensions).agg(best_of_cells.alias("best"))
 
@@ -67,6 +68,7 @@ def _blocks_around(rank: int, ranks: int) -> list[int]:
 def _in_cells(
     rows: DataFrame, levels: Mapping[str, list[int]], blocks_of: Callable[[int, int], list[int]]
 ) -> DataFrame:
+    """Repeat each row once for every combination of the blocks that ``blocks_of`` gives it."""
     for name, values in levels.items():
         higher = F.size(F.filter(constant_array(values, LONG), _exceeds(name)))
         blocks = [blocks_of(rank, len(values)) for rank in range(1, len(values) + 2)]

@@ -31,6 +31,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
     ordered = sliced(rows, order).sortWithinPartitions(*order)
     slices = materialize(ordered.withColumn(_SERIAL, F.monotonically_increasing_id()))
     sizes = slices.groupBy(SLICE).count().collect()
+    # The low 33 bits of that id count the rows of a partition.
     place_in_slice = F.col(_SERIAL).bitwiseAND(2**33 - 1)
     rank = _carried(sizes, "count", sum, 0, LONG) + place_in_slice + 1
     return slices.withColumn(name, rank).drop(SLICE, _SERIAL)

@@ -43,6 +43,7 @@ def stream_sliding_activity(
     def add_batch(batch: DataFrame, label: str) -> None:
         per_slot = batch.groupBy("slot").agg(F.count("*").alias("requests"))
         made = materialize(per_slot.select(its_windows.alias("window"), "requests"))
+        # One number per 64 windows, so the calendar bounds the list.
         words = made.agg(F.collect_set(bitsets.word_of(F.col("window")))).first()[0]
         present = bitsets.marks(batch.withColumn("window", its_windows), "window", "dproc")
         known = counted.read().where(F.col("word").isin(words))
