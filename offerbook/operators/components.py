@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
 
+_ORDERED_STEPS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``vertex`` of the bigint edges ``(a, b)``.
 
-    In each step, the vertices that pick the same neighbour by a fresh hash become one. A constant
-    share of them goes each time, so even a long chain takes only logarithmically many steps.
+    In each step, the vertices that pick the same neighbour become one. The first steps pick the
+    lowest, which finishes stars and other shallow graphs at once. Later ones pick by a fresh hash.
+    That removes a constant share each time, so a long chain takes logarithmically many steps.
     """
     steps = []
     while not steps or not edges.isEmpty():
-        merges = materialize(_pick_neighbours(edges, seed=len(steps)))
+        merges = materialize(_pick_neighbours(edges, len(steps)))
         steps.append(merges)
         edges = materialize(_contract(edges, merges))
     labels = steps.pop()
@@ -24,12 +27,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _pick_neighbours(edges: DataFrame, step: int) -> DataFrame:
     ends = F.explode(F.array("a", "b"))
     options = edges.withColumn("vertex", ends).withColumn("option", ends)
-    return options.groupBy("vertex").agg(
-        F.min_by("option", F.xxhash64(F.lit(seed), "option")).alias("component")
-    )
+    rank = F.col("option") if step < _ORDERED_STEPS else F.xxhash64(F.lit(step), "option")
+    return options.groupBy("vertex").agg(F.min_by("option", rank).alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

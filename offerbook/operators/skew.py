@@ -1,14 +1,14 @@
-"""An equi-join that stays balanced when a few keys hold a large share of the rows."""
+"""Equi-joins that stay balanced when a few keys hold a large share of the rows."""
 
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from offerbook.functions.numbers import constant_array
-from offerbook.operators.sizes import is_small
+from offerbook.session import shuffle_partitions
 
 _SALT = "_salt"
 _MOST_SHARES = 1024
@@ -19,26 +19,45 @@ def salted_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` side that has few rows per key.
 
-    If a side is below the broadcast threshold, skew does no harm and this is a plain join.
-    Otherwise one pass over the keys finds the hot ones. Their rows are dealt out by the hash of
+    One pass over the keys finds the hot ones. Their rows are dealt out by the hash of
     ``spread_by``, and their lookup rows are repeated once per share; other keys join as usual.
     The salt depends only on the row, so a retried task deals the same way.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, list(keys), how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_shares = min(4 * partitions, _MOST_SHARES)
-    hot_hashes = _frequent_values(rows, F.hash(*keys), hot_shares)
-    shares = F.when(F.hash(*keys).isin(hot_hashes), hot_shares).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shares))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt, repeated = _salted(rows, lookup, keys, spread_by)
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
-def _frequent_values(rows: DataFrame, value: Column, steps: int) -> list[int]:
-    """The values that fill more than one of ``steps`` evenly spaced quantiles."""
+def spread_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """A salted inner join in which both sides may have many rows per key.
+
+    Its result can be far larger than its inputs, by which Spark would size it. So it always runs
+    in as many tasks as the session has shuffle partitions.
+    """
+    dealt, repeated = _salted(rows, others, keys, spread_by)
+    spread = dealt.repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT)
+    return spread.join(repeated, [*keys, _SALT]).drop(_SALT)
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    steps = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
+    hot = _frequent_values(rows, F.hash(*keys), steps)
+    shares = F.lit(1)
+    if hot:
+        hashes, counts = (constant_array(list(part), IntegerType()) for part in zip(*hot.items()))
+        own_count = F.map_from_arrays(hashes, counts)[F.hash(*keys)]
+        shares = F.when(F.hash(*keys).isin(list(hot)), own_count).otherwise(1)
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shares))
+    return dealt, lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+def _frequent_values(rows: DataFrame, value: Column, steps: int) -> dict[int, int]:
+    """The values that fill more than one of ``steps`` evenly spaced quantiles, and how many."""
     fractions = constant_array([(step + 0.5) / steps for step in range(steps)], DoubleType())
     quantiles = rows.agg(F.percentile_approx(value, fractions, 4 * steps)).first()[0]
-    return [found for found, times in Counter(quantiles or []).items() if times > 1]
+    return {found: times for found, times in Counter(quantiles or []).items() if times > 1}
