@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, Phase, settings
 
 from offerbook.session import build_session, configured
 from tests.awkward import awkward_tables
+from tests.events import Events, logging_settings
 from tests.support import write_tables
 
 # Each example is a Spark job, so there are few of them and failures are not shrunk.
@@ -44,6 +45,7 @@ def spark(tmp_path_factory):
             "spark.sql.ui.retainedExecutions": "10",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            **logging_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -61,6 +63,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def events(spark) -> Events:
+    """The plans, jobs and tasks that run during a test."""
+    return Events(spark)
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at several scales."""

@@ -1,19 +1,20 @@
-"""Every query that SQL can state is compared with that statement, and its plan is checked."""
+"""Every query that SQL can state is compared with that statement, and its plans are checked."""
 
 import re
 
 import pytest
 
 from offerbook.queries.catalog import all_queries, sql_statement
+from offerbook.scratch import materialize
 from tests.support import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_statement(query)}
 
-UNSCALABLE_STEPS = {
-    "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python on the executors": r"EvalPython|MapInArrow|InPandas",
-    "a window over all rows": r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC))",
-}
+# The jobs that write, whose work lies in plans other than that of the frame they return.
+MAIN_JOBS = """
+    refresh_report export_report backfill_gaps append_new_requests fetch_outcomes sql_surface
+    node_offer_history stream_sync running_node_state stream_fetch_health
+""".split()
 
 
 def pytest_generate_tests(metafunc):
@@ -23,12 +24,23 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, samples, awkward_dir, name, sample):
-    data_dir = str(samples / sample) if sample else awkward_dir
-    result = STATED[name](spark, data_dir)
-    assert_matches_sql(result, sql_statement(STATED[name]), data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step, pattern in UNSCALABLE_STEPS.items() if re.search(pattern, plan)]
+def test_query_matches_its_sql(spark, request, awkward_dir, events, name, sample):
+    data_dir = str(request.getfixturevalue("samples") / sample) if sample else awkward_dir
+    assert_matches_sql(STATED[name](spark, data_dir), sql_statement(STATED[name]), data_dir)
+    assert events.unscalable_steps() == []
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_job_matches_its_sql_when_planned_as_large(spark, as_if_large, awkward_dir, events, name):
+    assert_matches_sql(STATED[name](spark, awkward_dir), sql_statement(STATED[name]), awkward_dir)
+    assert events.unscalable_steps() == []
+    assert any("Exchange" in plan for plan in events.plans())
+
+
+def test_the_plan_guard_sees_steps_that_the_returned_frame_hides(spark, events):
+    pairs = spark.range(3).crossJoin(spark.range(3).toDF("other"))
+    materialize(pairs.selectExpr("rank() OVER (ORDER BY id) AS place")).collect()
+    assert events.unscalable_steps() == ["a cross join", "a window over all rows"]
 
 
 @pytest.mark.parametrize("name", ["refresh_report", "active_nodes", "missing_ids"])
