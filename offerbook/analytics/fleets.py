@@ -6,9 +6,11 @@ crowd, so links are found in two ways that together are exact:
 * At small events, which give a bounded number of pairs per request. What such a pair shares in
   crowds is then looked up.
 * In crowds alone. Nodes that attend exactly the same crowds form a *clique*, and one stands for
-  them all. Linked cliques share more seconds than either can set aside, so each sets aside its
-  most crowded seconds and seeks partners only in the rest (prefix filtering; Chaudhuri, Ganti
-  and Kaushik, ICDE 2006).
+  them all. Two cliques that attend a and b of the same k seconds share at least a + b - k, so
+  those that attend most of one set of seconds form a *bloc*, which is linked throughout without
+  being paired. Only cliques of different blocs are paired. Linked ones share more seconds than
+  either can set aside, so each sets aside its most crowded seconds and seeks partners only in the
+  rest (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from offerbook.analytics.timing import timed
 from offerbook.functions.records import node
 from offerbook.operators.components import connected_components
-from offerbook.operators.skew import salted_join
+from offerbook.operators.skew import salted_join, spread_join
 from offerbook.schemas import OFFER_COLUMNS
 from offerbook.scratch import materialize
 
 # Two independent 64-bit hashes of the set of crowds that a node attends.
 _HABIT = ["habit_0", "habit_1"]
+# How often groups with nearly the same customs get a chance to merge.
+_REGROUPINGS = 3
+_MEETING = ["second", "crowded"]
 
 
 def lockstep_fleets(requests: DataFrame, min_seconds: int = 3, crowd_size: int = 16) -> DataFrame:
@@ -35,13 +40,18 @@ def lockstep_fleets(requests: DataFrame, min_seconds: int = 3, crowd_size: int =
     visits = materialize(_shared_visits(requests, crowd_size))
     members = materialize(_members(visits, min_seconds))
     present = materialize(salted_join(visits, members, ["dproc"], spread_by="event").drop("dproc"))
-    links = materialize(
-        _links_at_small_events(present, min_seconds).union(_links_in_crowds(present, min_seconds))
-    )
+    links = _links_at_small_events(present, min_seconds)
+    crowds = present.where(F.col("crowded") & F.col("leads"))
+    if not crowds.isEmpty():
+        blocs = materialize(_blocs(crowds, min_seconds))
+        members, crowds = (materialize(_in_blocs(rows, blocs)) for rows in (members, crowds))
+        links = links.union(_links_in_crowds(crowds, min_seconds))
+    links = materialize(links)
     return (
         requests.select(node())
         .distinct()
-        .join(_with_fleet(_with_link_count(members, links), links), "dproc", "left")
+        .join(_link_counts(members, links), "dproc", "left")
+        .join(_fleets(members, links), "dproc", "left")
         .select("dproc", F.coalesce("fleet", "dproc").alias("fleet"), "fleet_nodes", "links")
         .fillna({"fleet_nodes": 1, "links": 0})
     )
@@ -72,7 +82,7 @@ def _shared_visits(requests: DataFrame, crowd_size: int) -> DataFrame:
 def _members(visits: DataFrame, min_seconds: int) -> DataFrame:
     """The nodes that may have links. Nodes and cliques are named by their first request.
 
-    A node with too few seconds in crowds is a clique of its own.
+    A node with too few seconds in crowds is a clique of its own. Each clique starts as a bloc.
     """
     crowded = F.col("crowded")
     habit = [F.bit_xor(F.when(crowded, F.xxhash64(F.lit(name), "event"))) for name in _HABIT]
@@ -91,57 +101,106 @@ def _members(visits: DataFrame, min_seconds: int) -> DataFrame:
         .groupBy(*_HABIT)
         .agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     )
-    member = F.struct(
-        "visits",
-        "node",
-        F.coalesce("leader", "node").alias("clique"),
-        F.coalesce("size", F.lit(1)).alias("clique_size"),
+    clique = F.struct(
+        F.coalesce("leader", "node").alias("name"), F.coalesce("size", F.lit(1)).alias("size")
     )
+    leads = F.col("node").eqNullSafe(F.col("leader")).alias("leads")
     return salted_join(nodes, cliques, _HABIT, spread_by="node", how="left").select(
-        "dproc", member.alias("member"), F.col("node").eqNullSafe(F.col("leader")).alias("leads")
+        "dproc", "visits", "node", leads, clique.alias("clique"), clique.alias("bloc")
     )
 
 
+def _blocs(crowds: DataFrame, min_seconds: int) -> DataFrame:
+    """The ``new_bloc`` of each clique that attends enough of its group's customary events.
+
+    Groups are guessed: those whose customs have the same lowest hash merge. A poor guess leaves
+    more cliques to be paired, but cannot change the result.
+    """
+    attended = crowds.select("clique", "event", "second", F.col("node").alias("group"))
+    for seed in range(_REGROUPINGS):
+        lowest = F.min(F.xxhash64(F.lit(seed), "event")).alias("lowest")
+        names = _customs(attended).groupBy("group").agg(lowest)
+        named = salted_join(attended, names, ["group"], spread_by="event", how="left")
+        attended = materialize(named.withColumn("group", F.nvl("lowest", "group")).drop("lowest"))
+
+    customs = materialize(_customs(attended))
+    kept = salted_join(attended, customs, ["group", "event"], spread_by="clique", how="left_semi")
+    kept = materialize(kept.groupBy("group", "clique").agg(F.count("*").alias("kept")))
+    measured = salted_join(kept, customs.groupBy("group").count(), ["group"], spread_by="clique")
+    regulars = materialize(measured.where(2 * F.col("kept") - F.col("count") >= min_seconds))
+    bloc = F.struct(F.min("clique.name").alias("name"), F.sum("clique.size").alias("size"))
+    blocs = regulars.groupBy("group").agg(bloc.alias("new_bloc"))
+    return salted_join(regulars, blocs, ["group"], spread_by="clique").select("clique", "new_bloc")
+
+
+def _customs(attended: DataFrame) -> DataFrame:
+    """The events that most cliques of a ``group`` attend, at most one per second."""
+    sizes = attended.groupBy("group").agg(F.count_distinct("clique").alias("cliques"))
+    return (
+        salted_join(attended, sizes, ["group"], spread_by="event")
+        .groupBy("group", "cliques", "second", "event")
+        .count()
+        .where(2 * F.col("count") > F.col("cliques"))
+        .groupBy("group", "second")
+        .agg(F.min("event").alias("event"))
+    )
+
+
+def _in_blocs(rows: DataFrame, blocs: DataFrame) -> DataFrame:
+    lots = rows.withColumn("lot", F.hash(*rows.columns))
+    joined = salted_join(lots, blocs, ["clique"], spread_by="lot", how="left")
+    return joined.withColumn("bloc", F.nvl("new_bloc", "bloc")).select(*rows.columns)
+
+
 def _links_at_small_events(present: DataFrame, min_seconds: int) -> DataFrame:
     """The links between single nodes that crowds alone would not make."""
-    pairs = _shared_seconds(present.withColumn("aside", F.col("crowded")))
+    pairs = _shared_seconds(present.withColumns({"aside": F.col("crowded"), "host": F.lit(False)}))
     linked = (F.col("seconds") >= min_seconds) & (F.col("crowded_seconds") < min_seconds)
     return pairs.where(linked).select("a", "b", F.lit(False).alias("whole_cliques"))
 
 
-def _links_in_crowds(present: DataFrame, min_seconds: int) -> DataFrame:
-    """The pairs of cliques in which every node of one is linked to every node of the other."""
-    crowds = present.where(F.col("crowded") & F.col("leads"))
-    costliest = Window.partitionBy("member").orderBy(F.desc("cost"), "second")
+def _links_in_crowds(crowds: DataFrame, min_seconds: int) -> DataFrame:
+    """The pairs of cliques, of different blocs, whose nodes are all linked to one another."""
+    costliest = Window.partitionBy("node").orderBy(F.desc("cost"), "second")
     set_aside = (
-        crowds.groupBy("member", "second")
+        crowds.groupBy("node", "second")
         .agg(F.sum("event_size").alias("cost"))
         .withColumn("place", F.row_number().over(costliest))
         .where(F.col("place") < min_seconds)
     )
-    marked = salted_join(crowds, set_aside, ["member", "second"], spread_by="event", how="left")
-    pairs = _shared_seconds(materialize(marked.withColumn("aside", F.col("place").isNotNull())))
-    linked = pairs.where(F.col("seconds") >= min_seconds)
+    largest = F.max_by("bloc", F.struct("count", "bloc")).alias("largest")
+    hosts = crowds.groupBy("event", "bloc").count().groupBy("event").agg(largest)
+    hosted = materialize(salted_join(crowds, hosts, ["event"], spread_by="node"))
+    marked = salted_join(hosted, set_aside, ["node", "second"], "event", "left").withColumns(
+        {"aside": F.col("place").isNotNull(), "host": F.col("bloc") == F.col("largest")}
+    )
+    linked = _shared_seconds(materialize(marked)).where(F.col("seconds") >= min_seconds)
     return linked.select("a", "b", F.lit(True).alias("whole_cliques"))
 
 
 def _shared_seconds(present: DataFrame) -> DataFrame:
-    """Count all the seconds shared by members that meet at an event not set ``aside`` by both.
+    """Count all the seconds shared by nodes of different blocs that meet at some event.
 
-    Members compare by their number of visits, so lookups start from the one with fewer.
+    Two nodes do not meet where both have set the event ``aside``. Nor do two ``host`` nodes, which
+    are of one bloc. Of a pair, ``a`` has fewer visits, so lookups start from there.
     """
-    seekers = present.where(~F.col("aside")).select("event", F.col("member").alias("seeker"))
-    pair = [F.least("member", "seeker").alias("a"), F.greatest("member", "seeker").alias("b")]
+    member = F.struct("visits", "node", F.col("bloc.name").alias("bloc"))
+    sought = F.when(F.col("host"), F.lit([False])).otherwise(F.lit([False, True]))
+    seekers = present.where(~F.col("aside")).select(
+        "event", member.alias("seeker"), F.explode(sought).alias("host")
+    )
     met = materialize(
-        salted_join(present, seekers, ["event"], spread_by="member")
-        .where((F.col("member") < F.col("seeker")) | F.col("aside"))
-        .select(*pair, "second", "crowded")
+        spread_join(present, seekers, ["event", "host"], spread_by="node")
+        .where(member["bloc"] != F.col("seeker.bloc"))
+        .where((member < F.col("seeker")) | F.col("aside"))
+        .select(F.least(member, "seeker").node, F.greatest(member, "seeker").node, *_MEETING)
+        .toDF("a", "b", *_MEETING)
     )
-    aside = present.where("aside").select("member", "event", "second", "crowded")
-    pairs = met.select("a", "b").distinct()
-    guesses = salted_join(pairs, aside.withColumnRenamed("member", "a"), ["a"], spread_by="b")
+    aside = present.where("aside").select("node", "event", *_MEETING)
+    pairs = materialize(met.select("a", "b").distinct())
+    guesses = salted_join(pairs, aside.withColumnRenamed("node", "a"), ["a"], spread_by="b")
     confirmed = salted_join(
-        guesses, aside.withColumnRenamed("member", "b"), ["b", "event"], "a", "left_semi"
+        guesses, aside.withColumnRenamed("node", "b"), ["b", "event"], "a", "left_semi"
     )
     return (
         met.unionByName(confirmed.drop("event"))
@@ -152,29 +211,30 @@ def _shared_seconds(present: DataFrame) -> DataFrame:
     )
 
 
-def _with_link_count(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Each member's ``clique`` and ``links``: within the clique, of the clique, and its own."""
-    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("one", "other")
-    ends = links.select("whole_cliques", both_ways)
+def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Each member's ``links``: within its bloc, of its clique, and its own."""
+    ends = links.select("whole_cliques", F.stack(F.lit(2), "a", "b", "b", "a").alias("name", "node"))
     of_cliques = (
-        ends.where("whole_cliques")
-        .groupBy("one.clique")
-        .agg(F.sum("other.clique_size").alias("of_clique"))
+        salted_join(ends.where("whole_cliques"), members, ["node"], spread_by="name")
+        .groupBy("name")
+        .agg(F.sum("clique.size").alias("of_clique"))
     )
-    of_nodes = ends.where("NOT whole_cliques").groupBy("one.node").agg(F.count("*").alias("own"))
-    count = F.col("clique_size") - 1 + F.col("of_clique") + F.col("own")
+    of_nodes = ends.where("NOT whole_cliques").groupBy("node").agg(F.count("*").alias("own"))
+    count = F.col("size") - 1 + F.col("of_clique") + F.col("own")
+    named = members.select("dproc", "node", "clique.name", "bloc.size")
     return (
-        salted_join(members.select("dproc", "member.*"), of_cliques, ["clique"], "node", "left")
+        salted_join(named, of_cliques, ["name"], spread_by="node", how="left")
         .join(of_nodes, "node", "left")
         .fillna(0)
-        .select("dproc", "clique", count.alias("links"))
+        .select("dproc", count.alias("links"))
     )
 
 
-def _with_fleet(members: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("a.clique", "b.clique").toDF("a", "b"))
-    labelled = salted_join(members, components.toDF("clique", "label"), ["clique"], "dproc", "left")
-    placed = materialize(labelled.withColumn("label", F.coalesce("label", "clique")))
+def _fleets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``fleet`` and ``fleet_nodes`` of each member that has a link."""
+    ties = members.select("node", "bloc.name").where("node != name")
+    components = connected_components(links.select("a", "b").union(ties))
+    placed = materialize(members.select("dproc", "node").join(components.toDF("node", "label"), "node"))
     fleets = placed.groupBy("label").agg(
         F.min("dproc").alias("fleet"), F.count("*").alias("fleet_nodes")
     )

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from offerbook.functions.numbers import constant_array
+from offerbook.scratch import materialize
 from offerbook.session import shuffle_partitions
 
 _SALT = "_salt"
+_SHARES = "_shares"
 _MOST_SHARES = 1024
+_ROWS_PER_SHARE = 128
 
 
 def salted_join(
@@ -25,35 +28,43 @@ def salted_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    dealt, repeated = _salted(rows, lookup, keys, spread_by)
-    return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    steps = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
+    hot, shares = _frequent_values(rows, F.hash(*keys), steps), F.lit(1)
+    if hot:
+        hashes, counts = (constant_array(list(part), IntegerType()) for part in zip(*hot.items()))
+        own_count = F.map_from_arrays(hashes, counts)[F.hash(*keys)]
+        shares = F.when(F.hash(*keys).isin(list(hot)), own_count).otherwise(1)
+    dealt = _dealt(rows, spread_by, shares)
+    return dealt.join(_repeated(lookup, shares), [*keys, _SALT], how).drop(_SALT)
 
 
 def spread_join(
     rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str
 ) -> DataFrame:
-    """A salted inner join in which both sides may have many rows per key.
+    """An inner join in which both sides may have many rows per key.
 
-    Its result can be far larger than its inputs, by which Spark would size it. So it always runs
-    in as many tasks as the session has shuffle partitions.
+    Its result can be far larger than its inputs, by which Spark would size it. So every key with
+    more than a few rows is salted, however small a part of the table it is, and the join always
+    runs in as many tasks as the session has shuffle partitions.
     """
-    dealt, repeated = _salted(rows, others, keys, spread_by)
-    spread = dealt.repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT)
-    return spread.join(repeated, [*keys, _SALT]).drop(_SALT)
+    wanted = F.least(F.ceil(F.count("*") / _ROWS_PER_SHARE), F.lit(_MOST_SHARES)).alias(_SHARES)
+    crowded = materialize(rows.groupBy(*keys).agg(wanted).where(F.col(_SHARES) > 1))
+    rows, others = (side.join(crowded, list(keys), "left") for side in (rows, others))
+    shares = F.coalesce(_SHARES, F.lit(1))
+    return (
+        _dealt(rows, spread_by, shares)
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, _SALT)
+        .join(_repeated(others, shares).hint("merge"), [*keys, _SALT])
+        .drop(_SALT, _SHARES)
+    )
 
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    steps = min(4 * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
-    hot = _frequent_values(rows, F.hash(*keys), steps)
-    shares = F.lit(1)
-    if hot:
-        hashes, counts = (constant_array(list(part), IntegerType()) for part in zip(*hot.items()))
-        own_count = F.map_from_arrays(hashes, counts)[F.hash(*keys)]
-        shares = F.when(F.hash(*keys).isin(list(hot)), own_count).otherwise(1)
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shares))
-    return dealt, lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+def _dealt(rows: DataFrame, spread_by: str, shares: Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.hash(spread_by), shares))
+
+
+def _repeated(rows: DataFrame, shares: Column) -> DataFrame:
+    return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
 
 
 def _frequent_values(rows: DataFrame, value: Column, steps: int) -> dict[int, int]:

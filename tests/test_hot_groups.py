@@ -7,6 +7,7 @@ import pytest
 
 from offerbook.analytics.fleets import lockstep_fleets
 from offerbook.queries import nodes
+from tests.events import Events
 from tests.support import NEW_YEAR, assert_matches_sql, frame, request, tuples, write_tables
 
 
@@ -44,3 +45,36 @@ def test_a_vast_fleet_and_a_vast_crowd_are_not_paired_up(spark):
     rows = (request(index, at=at, dproc=node) for index, (node, at) in enumerate(posts))
     sizes = lockstep_fleets(frame(spark, rows)).groupBy("fleet_nodes", "links").count()
     assert tuples(sizes) == [(1, 0, size), (size, size - 1, size)]
+
+
+def ragged_fleet(wallets, seconds, presence, name="w"):
+    """Wallets that each miss some of their fleet's seconds at random."""
+    chance = random.Random(name)
+    posts = product(range(wallets), seconds)
+    return [(f"{name}{wallet:04}", at) for wallet, at in posts if chance.random() < presence]
+
+
+def as_requests(posts):
+    return [request(index, at=at, dproc=node) for index, (node, at) in enumerate(posts)]
+
+
+def test_the_work_on_a_fleet_with_holes_grows_in_proportion(spark):
+    work = {}
+    for size in (500, 2000):
+        events = Events(spark)
+        rows = frame(spark, as_requests(ragged_fleet(size, range(1, 41), 0.9)))
+        sizes = lockstep_fleets(rows).groupBy("fleet_nodes", "links").count()
+        assert tuples(sizes) == [(size, size - 1, size)]
+        work[size] = sum(map(sum, events.rows_written()))
+    assert work[2000] < 4.5 * work[500]
+
+
+def test_blocs_stragglers_and_overlapping_fleets_equal_brute_force(spark, tmp_path, events):
+    posts = ragged_fleet(60, range(1, 13), 0.8, "a") + ragged_fleet(50, range(9, 21), 0.8, "b")
+    posts += ragged_fleet(400, range(15, 35), 0.35, "c")
+    posts += [(f"twin of {node}", at) for node, at in posts[:100]]
+    data_dir = write_tables(tmp_path, {"dp_requests": as_requests(posts)})
+    assert_matches_sql(nodes.lockstep_fleets(spark, data_dir), nodes.LOCKSTEP_FLEETS_SQL, data_dir)
+
+    pairing = next(tasks for tasks in events.rows_written() if sum(tasks) > 20 * len(posts))
+    assert max(pairing) < sum(pairing) / 2
