@@ -11,7 +11,13 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from offerbook.operators.nodes import PICKS
-from offerbook.plans.refresh import ReportSettings, Site, export_report, refresh_report
+from offerbook.plans.refresh import (
+    ReportSettings,
+    Site,
+    archive_old_requests,
+    export_report,
+    refresh_report,
+)
 from offerbook.plans.sync import SyncSettings
 from offerbook.queries.catalog import all_queries
 from offerbook.schemas import CHAIN_HEADS, DEAD_LETTERS, FEED, LEDGER
@@ -41,9 +47,12 @@ def _refresh(options: argparse.Namespace) -> None:
         block_seconds=options.block_seconds,
         narrow=options.narrow,
         commits=options.commits,
+        ids_per_commit=options.ids_per_commit,
     )
     site, ledger = _site(spark, options), _ledger(spark, options)
-    print(json.dumps(asdict(refresh_report(site, ledger, options.as_of, sync, _report(options)))))
+    failures = Table(spark, f"{options.home}/dead_letters", DEAD_LETTERS) if options.client else None
+    run = refresh_report(site, ledger, options.as_of, sync, _report(options), failures)
+    print(json.dumps(asdict(run)))
 
 
 def _export(options: argparse.Namespace) -> None:
@@ -66,6 +75,10 @@ def _compact(options: argparse.Namespace) -> None:
             print(path)
 
 
+def _archive(options: argparse.Namespace) -> None:
+    archive_old_requests(_site(build_session(), options), options.before)
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     site = _site(spark, options)
@@ -91,9 +104,7 @@ def _site(spark: SparkSession, options: argparse.Namespace) -> Site:
 
 def _ledger(spark: SparkSession, options: argparse.Namespace) -> Ledger:
     if options.client:
-        connect = pkgutil.resolve_name(options.client)
-        dead_letters = Table(spark, f"{options.home}/dead_letters", DEAD_LETTERS)
-        return RemoteLedger(spark, connect, dead_letters, options.connections)
+        return RemoteLedger(spark, pkgutil.resolve_name(options.client), options.connections)
     heads = spark.read.schema(CHAIN_HEADS).parquet(options.heads) if options.heads else None
     return ArchivedLedger(spark.read.schema(LEDGER).parquet(options.archive), heads)
 
@@ -126,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--landing", required=True, help="folder in which Parquet files land")
     follow.add_argument("--every", help='keep running, with a batch every e.g. "1 minute"')
     command("compact", _compact, "merge the store's files; list those now unused", _add_home)
+    archive = command("archive", _archive, "move old requests out of the store", _add_home)
+    archive.add_argument("--before", type=int, required=True, help="epoch second of the cutoff")
     sql = command("sql", _sql, "run SQL over the store", _add_home, _add_output)
     sql.add_argument("statement")
     query = command("query", _query, "run a query over a folder of input tables", _add_output)
@@ -154,7 +167,8 @@ def _add_sync(parser: argparse.ArgumentParser) -> None:
     add("--hours-back", type=float, default=default.hours_back, help="a first run's look-back")
     add("--block-seconds", type=float, default=default.block_seconds, help="the chain's pace")
     add("--narrow", action="store_true", help="clip values to narrow column types")
-    add("--commits", type=int, default=default.commits, help="commits per pass")
+    add("--commits", type=int, default=default.commits, help="least commits per pass")
+    add("--ids-per-commit", type=int, help="ids to ask for between two commits")
 
 
 def _add_report(parser: argparse.ArgumentParser) -> None:

@@ -3,7 +3,9 @@
 import json
 from collections.abc import Iterable
 from functools import reduce
-from operator import add
+from heapq import nlargest
+from itertools import chain, pairwise
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +38,20 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def in_stretches(value: Column, stretches: Iterable[tuple[int, int]], most: int) -> Column:
+    """A filter that reaches the scan and passes some disjoint stretches, with inclusive ends.
+
+    It has at most ``most`` ranges, so all but the widest spaces between stretches pass too.
+    """
+    stretches = sorted(stretches)
+    if not stretches:
+        return F.lit(False)
+    spaces = [(end, start) for (_, end), (start, _) in pairwise(stretches) if start > end + 1]
+    widest = sorted(nlargest(most - 1, spaces, key=lambda ends: ends[1] - ends[0]))
+    edges = [stretches[0][0], *chain.from_iterable(widest), stretches[-1][1]]
+    return reduce(or_, map(value.between, edges[::2], edges[1::2]))
+
+
 def constant_array(values: list, element_type: DataType) -> Column:
     """An array literal, sent to the JVM in one piece and folded there once."""
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

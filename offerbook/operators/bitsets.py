@@ -29,7 +29,12 @@ def marks(rows: DataFrame, name: str, *keys: str) -> DataFrame:
 
 def packed(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     """The set of a column's non-null values."""
-    return marks(rows, name, *keys).groupBy(*keys, "word").agg(F.bit_or("bits").alias("bits"))
+    return merged(marks(rows, name, *keys))
+
+
+def merged(words: DataFrame) -> DataFrame:
+    """The same set with one row per word."""
+    return words.groupBy(*words.drop("bits").columns).agg(F.bit_or("bits").alias("bits"))
 
 
 def difference(members: DataFrame, others: DataFrame) -> DataFrame:
@@ -54,6 +59,24 @@ def unpacked(words: DataFrame, name: str) -> DataFrame:
     )
 
 
+def runs(words: DataFrame) -> DataFrame:
+    """The ``(first, last)`` members of each run inside each word of a merged set."""
+    bits = F.col("bits")
+
+    def members_without(neighbours: Column) -> Column:
+        lone = bits.bitwiseAND(F.bitwise_not(neighbours))
+        offsets = F.sequence(F.lit(0), F.lit(WORD_BITS - 1))
+        found = F.filter(offsets, lambda offset: F.getbit(lone, offset) == 1)
+        return F.transform(found, lambda offset: F.col("word") * WORD_BITS + offset)
+
+    ends = F.arrays_zip(
+        members_without(F.shiftleft(bits, 1)), members_without(F.shiftrightunsigned(bits, 1))
+    )
+    # Nearly all words are full, and are spared the look at each bit.
+    whole = F.arrays_zip(*[F.array(F.col("word") * WORD_BITS + end) for end in (0, WORD_BITS - 1)])
+    return words.select(F.inline(F.when(bits == -1, whole).otherwise(ends))).toDF("first", "last")
+
+
 def _bit_of(member: Column) -> Column:
     offset = member.bitwiseAND(WORD_BITS - 1).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), offset)

@@ -61,9 +61,9 @@ def clamp_to_storage(requests: DataFrame) -> DataFrame:
 
 def first_writes(requests: DataFrame) -> DataFrame:
     """One conformed row per index: the first to land, with ties going to the lowest values."""
-    first = F.min(F.struct("local_created_at", *VALUE_COLUMNS)).alias("first")
-    winners = requests.groupBy("id", "dpRequestId").agg(first)
-    return winners.select("id", "dpRequestId", "first.*").select(*REQUESTS.names)
+    first = F.min(F.struct("local_created_at", *VALUE_COLUMNS, "id")).alias("first")
+    winners = requests.groupBy("dpRequestId").agg(first)
+    return winners.select("dpRequestId", "first.*").select(*REQUESTS.names)
 
 
 def new_requests(requests: DataFrame, stored: DataFrame) -> DataFrame:

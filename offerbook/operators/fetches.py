@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerbook.functions.records import MAX_RETRIES, is_aborted
+from offerbook.functions.records import MAX_RETRIES, is_aborted, node
 from offerbook.operators.gaps import gap_count
 from offerbook.operators.idsets import id_span, only_unstored, within
 from offerbook.operators.ordering import with_preceding
 from offerbook.operators.skew import salted_join
+from offerbook.schemas import NUMBER_COLUMNS
 from offerbook.scratch import materialize
 
 
@@ -38,6 +39,15 @@ def fetch_outcomes(calls: DataFrame, max_retries: int = MAX_RETRIES) -> DataFram
     )
 
 
+def live_outcomes(fetched: DataFrame) -> DataFrame:
+    """A sync's log of fetches, each ``ok`` with its record, ``exhausted`` or ``failed``."""
+    error = F.col("error")
+    outcome = F.when(error.isNull(), "ok").when(is_aborted(error), "exhausted").otherwise("failed")
+    return fetched.select(
+        "dpRequestId", outcome.alias("outcome"), "attempts", error, node(), *NUMBER_COLUMNS
+    )
+
+
 def gap_causes(stored: DataFrame, calls: DataFrame) -> DataFrame:
     """The store's gaps, and the calls spent on them, by what the log says went wrong."""
     explained = (

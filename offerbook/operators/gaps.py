@@ -1,14 +1,22 @@
 """Gaps: the ids between a store's lowest and highest that it does not hold."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerbook.functions.numbers import floor_div
-from offerbook.operators.idsets import id_span, run_edges, span_difference
+from offerbook.operators import bitsets
+from offerbook.operators.idsets import id_span, id_words, span_difference
 from offerbook.operators.ordering import with_preceding, with_rank
+from offerbook.session import shuffle_partitions
 
 PAGE_SIZE = 30
 
+# Ids that agree in all but so many low bits form a block, at each of three levels.
+_BLOCK_BITS = (18, 33, 48)
+_IDS_PER_ROW = 2**16
+
 
 def gap_count(stored: DataFrame) -> Column:
     """The number of gaps, as a scalar subquery that lists none of them."""
@@ -19,12 +27,38 @@ def gap_count(stored: DataFrame) -> Column:
 def missing_ids(stored: DataFrame, floor: int | None = None) -> DataFrame:
     """One ``dpRequestId`` per gap. With a ``floor``, the search starts there instead."""
     span = id_span(stored)
-    return span_difference(span if floor is None else range(floor, span.stop), stored)
+    return span_difference(span if floor is None else range(floor, span.stop), id_words(stored))
 
 
 def gap_ranges(stored: DataFrame) -> DataFrame:
     """The longest runs of gaps. The cost does not depend on how long they are."""
-    return closed_ranges(uncovered_ranges(run_edges(stored)))
+    return ranges_between(id_words(stored))
+
+
+def ranges_between(held: DataFrame) -> DataFrame:
+    """`gap_ranges` of a packed set of ids. No job runs until the result is used.
+
+    The runs of one block of ids are put in order to find the gaps between them. Each block then
+    counts as a single run of a larger block, so no group has more than 2^17 members.
+    """
+    runs, found = bitsets.runs(bitsets.merged(held)), []
+    for block in [*([F.shiftright("first", bits)] for bits in _BLOCK_BITS), []]:
+        in_order = F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")
+        blocks, inner = runs.groupBy(*block).agg(in_order), F.greatest(F.size("runs") - 1, F.lit(0))
+        sides = F.arrays_zip(F.slice("runs.last", 1, inner), F.slice("runs.first", 2, inner))
+        found.append(blocks.select(F.inline(sides)).toDF("before", "after"))
+        runs = blocks.select(F.array_min("runs.first"), F.array_max("runs.last")).toDF(*runs.columns)
+    ranges = reduce(DataFrame.union, found).select(F.col("before") + 1, F.col("after") - 1)
+    return closed_ranges(ranges.toDF("first_id", "last_id")).where(F.col("missing") > 0)
+
+
+def listed_ids(ranges: DataFrame) -> DataFrame:
+    """One ``dpRequestId`` per id of some ranges. A long range is spread over many tasks."""
+    starts = F.explode(F.sequence("first_id", "last_id", F.lit(_IDS_PER_ROW).cast("long")))
+    tasks = shuffle_partitions(ranges.sparkSession)
+    parts = ranges.withColumn("first_id", starts).repartition(tasks, "first_id")
+    end = F.least("last_id", F.try_add("first_id", F.lit(_IDS_PER_ROW - 1)))
+    return parts.select(F.explode(F.sequence("first_id", end)).alias("dpRequestId"))
 
 
 def uncovered_ranges(edges: DataFrame) -> DataFrame:
@@ -85,7 +119,7 @@ def gap_page(stored: DataFrame, cursor: int, per_page: int = PAGE_SIZE) -> DataF
 def gap_pages(stored: DataFrame, per_page: int = PAGE_SIZE) -> DataFrame:
     """Every page that a walk with `gap_page` from the lowest stored id yields, computed at once."""
     span = id_span(stored)
-    numbered = with_rank(span_difference(span, stored), ["dpRequestId"], "place")
+    numbered = with_rank(span_difference(span, id_words(stored)), ["dpRequestId"], "place")
     place, gap = F.col("place"), F.col("dpRequestId")
     members = numbered.select((floor_div(place - 1, per_page) + 1).alias("page_no"), gap)
     cursors = numbered.where(place % per_page == 0).select(

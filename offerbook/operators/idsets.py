@@ -4,18 +4,18 @@ Ids are dense, so sets of them are packed. Comparing against a store then shuffl
 sixty-fourth of its ids, and none of its payload.
 """
 
-from collections.abc import Callable
-from heapq import nlargest
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from offerbook.functions.numbers import floor_div
+from offerbook.functions.numbers import constant_array, floor_div, in_stretches
 from offerbook.operators import bitsets
 from offerbook.operators.bitsets import WORD_BITS
-from offerbook.operators.sizes import is_small
-from offerbook.scratch import materialize
+from offerbook.scratch import materialize, observed
 
 INDEX = "dpRequestId"
 
@@ -24,6 +24,60 @@ _BUCKETS = 1024
 _MOST_RANGES = 8
 
 
+class Extent(NamedTuple):
+    """The range that some distinct ids span, and their number."""
+
+    span: range
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Extent":
+        named = [figure.alias(name) for name, figure in cls.figures().items()]
+        return cls.from_figures(**rows.agg(*named).first().asDict())
+
+    @staticmethod
+    def figures() -> dict[str, Column]:
+        """The aggregates from which an extent follows."""
+        return {"lowest": F.min(INDEX), "highest": F.max(INDEX), "count": F.count(INDEX)}
+
+    @classmethod
+    def from_figures(cls, lowest: int | None, highest: int | None, count: int) -> "Extent":
+        return cls(range(lowest, highest + 1) if count else range(0), count)
+
+    def plus(self, other: "Extent") -> "Extent":
+        """The extent of these ids together with some others."""
+        if not self.count or not other.count:
+            return self if self.count else other
+        start, stop = min(self.span.start, other.span.start), max(self.span.stop, other.span.stop)
+        return Extent(range(start, stop), self.count + other.count)
+
+
+def written_ids(ids: DataFrame) -> tuple[DataFrame, Extent]:
+    """Write some distinct ids down, learning their extent on the way."""
+    ids, figures = observed(ids, **Extent.figures())
+    return materialize(ids), Extent.from_figures(**figures.get)
+
+
+def packed_ids(stored: DataFrame) -> tuple[DataFrame, Extent]:
+    """Write a store's ids down as a packed set, learning their extent on the way."""
+    word = F.struct("word", "bits")
+    words, figures = observed(
+        bitsets.packed(stored, INDEX), low=F.min(word), high=F.max(word), n=F.sum(F.bit_count("bits"))
+    )
+    words = materialize(words)
+    low, high, count = figures.get.values()
+    if not count:
+        return words, Extent(range(0), 0)
+    start = low.word * WORD_BITS + (low.bits & -low.bits).bit_length() - 1
+    stop = high.word * WORD_BITS + (high.bits % 2**WORD_BITS).bit_length()
+    return words, Extent(range(start, stop), count)
+
+
+def id_words(rows: DataFrame) -> DataFrame:
+    """The ids of some rows as a packed set, whose words are not merged yet."""
+    return bitsets.marks(rows, INDEX)
+
+
 def id_span(rows: DataFrame, key: str = INDEX) -> range:
     """The range from the lowest to the highest id; empty if there is none."""
     lowest, highest = rows.agg(F.min(key), F.max(key)).first()
@@ -36,6 +90,22 @@ def split_span(span: range, parts: int) -> list[range]:
     return [range(start, stop) for start, stop in pairwise(cuts) if start < stop]
 
 
+def cut_span(span: range, size: int) -> Iterator[range]:
+    """Cut a non-empty range at the multiples of ``size``."""
+    multiples = range(span.start - span.start % size + size, span.stop, size)
+    return (range(*ends) for ends in pairwise(chain([span.start], multiples, [span.stop])))
+
+
+def even_parts(ids: DataFrame, span: range, parts: int) -> list[range]:
+    """Cut the span of some ids into at most ``parts`` ranges that hold about equally many."""
+    cuts = {span.start, span.stop}
+    if span and parts > 1:
+        shares = constant_array([part / parts for part in range(1, parts)], DoubleType())
+        lasts = ids.agg(F.percentile_approx(INDEX, shares, 100 * parts)).first()[0]
+        cuts.update(last + 1 for last in lasts if last in span)
+    return [range(*ends) for ends in pairwise(sorted(cuts))]
+
+
 def within(rows: DataFrame, span: range, key: str = INDEX) -> DataFrame:
     """The rows whose id lies in a range, by a filter that reaches the scan."""
     return rows.where(F.col(key).between(span.start, span.stop - 1))
@@ -44,18 +114,13 @@ def within(rows: DataFrame, span: range, key: str = INDEX) -> DataFrame:
 def near(stored: DataFrame, batch: DataFrame, key: str = INDEX) -> DataFrame:
     """The parts of a store in which the ids of a batch can lie, by a filter that reaches the scan.
 
-    A few late ids stretch a batch's span over the whole store. So for a large store, the widest
-    stretches without any id of the batch are left out, and the files in them are skipped.
+    A few late ids stretch a batch's span over the whole store. So the widest stretches without
+    any id of the batch are left out, and the files in them are skipped.
     """
     span = id_span(batch, key)
-    if not span or is_small(stored):
-        return within(stored, span, key)
     bucket = floor_div(F.col(key), (span.stop - span.start) // _BUCKETS + 1)
-    filled = sorted(batch.groupBy(bucket).agg(F.min(key), F.max(key)).dropna().collect())
-    stretches = [(after, before) for (_, _, after), (_, before, _) in pairwise(filled)]
-    for after, before in nlargest(_MOST_RANGES - 1, stretches, key=lambda ends: ends[1] - ends[0]):
-        stored = stored.where((F.col(key) <= after) | (F.col(key) >= before))
-    return within(stored, span, key)
+    filled = batch.groupBy(bucket).agg(F.min(key), F.max(key)).dropna().collect()
+    return stored.where(in_stretches(F.col(key), [ends[1:] for ends in filled], _MOST_RANGES))
 
 
 def only_unstored(
@@ -66,29 +131,24 @@ def only_unstored(
 ) -> DataFrame:
     """The rows whose id ``stored`` lacks, reduced to one row per id by ``per_id``.
 
-    The set of those ids is written down first, so that its size is known. A small set is
-    broadcast and spares ``per_id`` the other rows. A large one is joined afterwards, when no
-    id is hot any more.
+    Those ids are written down first, so that the planner knows their size. The join comes after
+    ``per_id``, when no id is hot any more, and shares its shuffle.
     """
-    wanted = materialize(bitsets.difference(bitsets.marks(rows, key), bitsets.marks(stored, key)))
-    is_wanted = (F.col("word") == bitsets.word_of(F.col(key))) & bitsets.has_bit_of(F.col(key))
-    if is_small(wanted):
-        return per_id(rows.join(wanted, is_wanted, "left_semi"))
-    return per_id(rows).join(wanted, is_wanted, "left_semi")
+    absent = bitsets.difference(bitsets.marks(rows, key), bitsets.marks(stored, key))
+    wanted = materialize(bitsets.unpacked(absent, "wanted_id"))
+    return per_id(rows).join(wanted, F.col(key) == F.col("wanted_id"), "left_semi")
 
 
-def id_difference(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ids of ``rows`` that do not occur in ``stored``."""
-    absent = bitsets.difference(bitsets.marks(rows, INDEX), bitsets.marks(stored, INDEX))
-    return bitsets.unpacked(absent, INDEX)
+def id_difference(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct ids of ``rows`` that the packed set ``held`` lacks."""
+    return bitsets.unpacked(bitsets.difference(id_words(rows), held), INDEX)
 
 
-def span_difference(span: range, stored: DataFrame) -> DataFrame:
-    """The ids of a range that do not occur in ``stored``."""
-    words = stored.sparkSession.range(span.start // WORD_BITS, -(-span.stop // WORD_BITS))
+def span_difference(span: range, held: DataFrame) -> DataFrame:
+    """The ids of a range that the packed set ``held`` lacks."""
+    words = held.sparkSession.range(span.start // WORD_BITS, -(-span.stop // WORD_BITS))
     everything = words.select(F.col("id").alias("word"), F.lit(-1).cast("long").alias("bits"))
-    absent = bitsets.difference(everything, bitsets.marks(within(stored, span), INDEX))
-    return within(bitsets.unpacked(absent, INDEX), span)
+    return within(bitsets.unpacked(bitsets.difference(everything, held), INDEX), span)
 
 
 def run_edges(rows: DataFrame) -> DataFrame:

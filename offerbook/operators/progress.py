@@ -27,18 +27,28 @@ def missing_count(stored: DataFrame) -> DataFrame:
 
 def sync_progress(stored: DataFrame, ledger_length: Column) -> DataFrame:
     """How far a store has come through a ledger of the given length, in whole percent."""
-    length, done = F.col("ledger_length"), F.col("done")
-    far_to_go = (length - done >= NEARLY_DONE_RECORDS).cast("long")
-    percent = F.when((done == 0) | (length == 0), 0).otherwise(
-        ceil_div(100 * done.cast("decimal(19, 0)"), length) - far_to_go
-    )
     return (
         store_stats(stored)
         .select(
             ledger_length.cast("long").alias("ledger_length"),
             F.greatest("row_count", "highest_request").alias("done"),
         )
-        .withColumn("percent_done", percent)
+        .withColumn("percent_done", percent_column(F.col("done"), F.col("ledger_length")))
+    )
+
+
+def percent_done(done: int, length: int) -> int:
+    """``done`` as a percentage of ``length``, taken up, and one less while much remains."""
+    if done == 0 or length == 0:
+        return 0
+    return -(-100 * done // length) - (length - done >= NEARLY_DONE_RECORDS)
+
+
+def percent_column(done: Column, length: Column) -> Column:
+    """`percent_done` of two columns."""
+    far_to_go = (length - done >= NEARLY_DONE_RECORDS).cast("long")
+    return F.when((done == 0) | (length == 0), 0).otherwise(
+        ceil_div(100 * done.cast("decimal(19, 0)"), length) - far_to_go
     )
 
 

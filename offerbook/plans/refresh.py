@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerbook.operators.nodes import (
     active_nodes,
@@ -13,13 +12,14 @@ from offerbook.operators.nodes import (
     node_rollup,
     report_rows,
 )
-from offerbook.operators.progress import sync_progress
+from offerbook.plans.archive import Archive
+from offerbook.plans.rollup import follow_store
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.schemas import NODES, REQUESTS
 from offerbook.scratch import scratch_scope
 from offerbook.sources.database import Database, DatabaseTable
 from offerbook.sources.ledger import Ledger
-from offerbook.sources.reports import read_report, report_name, write_report
+from offerbook.sources.reports import report_name, write_report
 from offerbook.sources.tables import KeyedTable, Storage, Table
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,7 @@ class Site:
     store: Storage
     nodes: Storage
     documents: str
+    archive: Archive
     rollup: KeyedTable | None = None
 
     @classmethod
@@ -45,6 +46,7 @@ class Site:
             Table(spark, f"{home}/dp_requests", REQUESTS),
             Table(spark, f"{home}/dp_unique_requests", NODES),
             f"{home}/documents",
+            Archive.in_folder(spark, f"{home}/archive"),
             KeyedTable(spark, f"{home}/rollup", NODES, ["dproc"]),
         )
 
@@ -55,6 +57,7 @@ class Site:
             DatabaseTable(spark, database, "dp_requests", REQUESTS),
             DatabaseTable(spark, database, "dp_unique_requests", NODES, keyed=False),
             f"{home}/documents",
+            Archive.in_folder(spark, f"{home}/archive"),
         )
 
     def create(self) -> "Site":
@@ -98,46 +101,52 @@ def refresh_report(
     as_of: int,
     sync: SyncSettings = SyncSettings(),
     report: ReportSettings = ReportSettings(),
+    dead_letters: Storage | None = None,
 ) -> RunSummary:
     """Sync the store, repair its gaps, refresh the node table and report yesterday's nodes."""
+    run = Sync(site.create().store, ledger, as_of, sync, dead_letters)
     with scratch_scope(site.store.spark):
-        added = Sync(site.create().store, ledger, as_of, sync).catch_up()
-    percent = sync_progress(site.store.read(), F.lit(ledger.length())).first().percent_done
+        added = run.catch_up()
+    percent = run.percent_done(ledger.length())
     log.info("added %d requests; the store has come through %d%% of the ledger", added, percent)
     return replace(export_report(site, as_of, report), added_requests=added, percent_done=percent)
 
 
 def export_report(site: Site, as_of: int, report: ReportSettings = ReportSettings()) -> RunSummary:
     """Refresh the node table from the store as it is, and report the nodes active yesterday."""
-    upsert_nodes(site.create(), report.pick)
-    nodes = site.nodes.read()
-    active = active_nodes(nodes, site.store.read(), as_of)
-    path = write_report(
+    total = upsert_nodes(site.create(), report.pick)
+    active = active_nodes(site.nodes.read(), site.store.read(), as_of)
+    written = write_report(
         report_rows(active, report.zone, report.updated_from),
         site.documents,
         report_name(as_of, report.zone),
         report.parts,
     )
-    summary = RunSummary(path, nodes.count(), read_report(nodes.sparkSession, path).count())
-    log.info("%d of %d nodes were active: %s", summary.active_nodes, summary.total_nodes, path)
-    return summary
+    log.info("%d of %d nodes were active: %s", written.rows, total, written.path)
+    return RunSummary(written.path, total, written.rows)
 
 
-def upsert_nodes(site: Site, pick: str = "default") -> None:
-    """Merge a fresh rollup of the store into the node table, all at once or not at all."""
+def upsert_nodes(site: Site, pick: str = "default") -> int:
+    """Merge a fresh rollup into the node table, all at once or not at all, and count its nodes."""
+    has_archive = not site.archive.requests.is_new()
+    if has_archive and pick != "default":
+        raise ValueError("archived requests are rolled up under the default pick only")
+    archived = site.archive.settled_rollup(site.store) if has_archive else None
     if site.rollup is not None and pick == "default":
         follow_store(site.rollup, site.store)
         fresh = site.rollup.read()
     else:
         fresh = node_rollup(site.store.read(), pick)
-    site.nodes.replace(merge_nodes(site.nodes.read(), fresh))
+    if has_archive:
+        fresh = combine_rollups(fresh.union(archived))
+    return site.nodes.replace(merge_nodes(site.nodes.read(), fresh))
 
 
-def follow_store(rollup: KeyedTable, store: Table) -> None:
-    """Keep a table equal to the store's default rollup, reading only what was added since."""
+def archive_old_requests(site: Site, cutoff: int) -> None:
+    """Move the requests made before ``cutoff`` to the archive, and refresh the node table.
 
-    def changed_nodes(added: DataFrame) -> DataFrame:
-        return combine_rollups(rollup.with_current(node_rollup(added)))
-
-    with scratch_scope(store.spark):
-        rollup.follow(store, node_rollup, changed_nodes)
+    Nodes keep their all-time figures. Reports look for activity in the store alone, so the cutoff
+    should lie before any day that is still to be reported.
+    """
+    site.archive.take_from(site.create().store, cutoff)
+    upsert_nodes(site)

@@ -4,8 +4,9 @@ All progress is read from the store itself, so a stopped run needs no clean-up.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,19 @@ from pyspark.sql import functions as F
 
 from offerbook.operators.chain import BLOCK_SECONDS, HOURS_BACK, lookback_blocks
 from offerbook.operators.conform import clamp_to_storage, conform_requests
-from offerbook.operators.gaps import gap_ranges
-from offerbook.operators.idsets import id_span, split_span
-from offerbook.operators.progress import resume_point
-from offerbook.scratch import materialize
+from offerbook.operators.gaps import ranges_between
+from offerbook.operators.idsets import (
+    Extent,
+    cut_span,
+    even_parts,
+    id_words,
+    packed_ids,
+    split_span,
+    within,
+    written_ids,
+)
+from offerbook.operators.progress import percent_done
+from offerbook.scratch import observed
 from offerbook.sources.ledger import Ledger
 from offerbook.sources.tables import Storage
 
@@ -32,7 +42,10 @@ class SyncSettings:
         hours_back: How far back an empty store starts; ``None`` for the whole ledger.
         block_seconds: The assumed time per block, which turns those hours into blocks.
         narrow: Clip values to the ranges of a store with narrow column types.
-        commits: How many commits each pass is split into; a stop loses at most one.
+        commits: The least number of commits that each pass is split into.
+        ids_per_commit: About the most ids to ask for between two commits, and so the most that a
+            stop loses. By default, what suits the ledger.
+        overlap: How many of the store's highest ids to ask for again. They are not stored again.
     """
 
     start_from_zero: bool = False
@@ -40,79 +53,133 @@ class SyncSettings:
     block_seconds: float = BLOCK_SECONDS
     narrow: bool = False
     commits: int = 1
+    ids_per_commit: int | None = None
+    overlap: int = 0
 
     def __post_init__(self):
-        if self.commits < 1 or self.block_seconds <= 0 or (self.hours_back or 0) < 0:
+        positive = (self.commits, self.block_seconds, self.ids_per_commit)
+        is_too_low = any(value is not None and value <= 0 for value in positive)
+        if is_too_low or min(self.hours_back or 0, self.overlap) < 0:
             raise ValueError(f"settings out of range: {self}")
 
 
-class Frontier(NamedTuple):
-    """The first index that a scan must read, and the first that gap repair looks at."""
+class Commit(NamedTuple):
+    """One step of a pass: the ids it covered, how many rows it added, and the fetches that failed."""
 
-    first_new: int
-    gap_floor: int
+    span: range
+    added: int
+    failed: DataFrame
 
 
-@dataclass(frozen=True)
+@dataclass
 class Sync:
-    """One run of the sync. Everything it stores is stamped with ``ingested_at``."""
+    """One run of the sync. Everything it writes is stamped with ``ingested_at``.
+
+    ``dead_letters`` gets a row for each fetch that fails, and ``fetch_log`` for every fetch.
+    ``extent`` is that of the store, as the run last knew it.
+    """
 
     store: Storage
     ledger: Ledger
     ingested_at: int
     settings: SyncSettings = SyncSettings()
+    dead_letters: Storage | None = None
+    fetch_log: Storage | None = None
+    extent: Extent = Extent(range(0), 0)
 
     def catch_up(self) -> int:
         """Append the new records and fill the gaps. Returns the number of rows added."""
-        return sum(self.commits())
-
-    def commits(self) -> Iterator[int]:
-        """`catch_up` one commit at a time, yielding the rows each added. Stop at will."""
-        frontier = self.frontier()
-        news = self.ledger.span_from(frontier.first_new)
-        yield from self._copy(news)
-        yield from self._repair(range(frontier.gap_floor, max(frontier.first_new, news.stop)))
+        return _added(self.commits())
+
+    def commits(self) -> Iterator[Commit]:
+        """`catch_up` one commit at a time. Stop at will."""
+        held, self.extent = packed_ids(self.store.read())
+        first_new = self._first_new()
+        floor = self._gap_floor(first_new)
+        news = self._news(first_new)
+        yield from self.scan(news)
+        scanned = self.store.read().where(F.col("dpRequestId") >= first_new)
+        yield from self.repair(range(floor, max(first_new, news.stop)), held.union(id_words(scanned)))
 
     def incremental_sync(self) -> int:
         """Append the records above the store's highest index, and leave its gaps open."""
-        return sum(self._copy(self.ledger.span_from(self.frontier().first_new)))
+        self.extent = Extent.of(self.store.read())
+        return _added(self.scan(self._news(self._first_new())))
 
     def backfill_gaps(self, still_missing: Storage | None = None) -> int:
         """Ask the ledger once for every gap.
 
         Those it cannot fill wait for the next run; ``still_missing`` gets them as ranges.
         """
-        held = id_span(self.store.read())
-        added = sum(self._repair(range(held.stop) if self.settings.start_from_zero else held))
+        held, self.extent = packed_ids(self.store.read())
+        gaps = self.ledger.unstored_ids(held, range(self._gap_floor(0), self.extent.span.stop))
+        due, extent = written_ids(gaps)
+        commits = list(self._fill(due, extent))
         if still_missing is not None:
-            still_missing.replace(gap_ranges(self.store.read()))
-        return added
-
-    def frontier(self) -> Frontier:
-        """Where this run begins. The ledger is consulted only if the store cannot tell."""
-        point = resume_point(self.store.read(), self.settings.start_from_zero, F.lit(None)).first()
-        if point.first_new is None:
-            start = self._lookback_start()
-            return Frontier(start, start)
-        return Frontier(point.first_new, point.gap_floor)
-
-    def _lookback_start(self) -> int:
+            failed = [commit.failed.select("dpRequestId") for commit in commits]
+            filled = due.join(reduce(DataFrame.union, failed, due.limit(0)), "dpRequestId", "anti")
+            still_missing.replace(ranges_between(held.union(id_words(filled))))
+        return _added(commits)
+
+    def scan(self, span: range) -> Iterator[Commit]:
+        """Ask for a whole range, and store the records above the store's ``extent``."""
+        size = self.settings.ids_per_commit or self.ledger.ids_per_commit
+        for share in split_span(span, self.settings.commits):
+            for part in cut_span(share, size) if size else [share]:
+                lowest = self.extent.span.stop if self.extent.count else part.start
+                commit = self._commit(self.ledger.fetch(part), part, lowest, "scan")
+                log.info("the scan has come through %d%%", self.percent_done(span.stop))
+                yield commit
+
+    def repair(self, span: range, held: DataFrame) -> Iterator[Commit]:
+        """Ask for the ids of a range that the packed set ``held`` lacks, and store what comes."""
+        if span:
+            yield from self._fill(*written_ids(self.ledger.unstored_ids(held, span)))
+
+    def percent_done(self, ledger_length: int) -> int:
+        """How far the store has come through a ledger."""
+        return percent_done(max(self.extent.count, self.extent.span.stop - 1), ledger_length)
+
+    def _first_new(self) -> int:
+        """Where the scan begins. The ledger is consulted only if the store cannot tell."""
         settings = self.settings
-        if settings.hours_back is None:
-            return 0
+        if self.extent.count or settings.start_from_zero or settings.hours_back is None:
+            return self.extent.span.stop
         blocks = lookback_blocks(settings.hours_back, settings.block_seconds)
         return self.ledger.length(self.ledger.head_block() - blocks)
 
-    def _repair(self, span: range) -> Iterator[int]:
-        if span:
-            due = materialize(self.ledger.unstored_ids(self.store.read(), span))
-            yield from self._copy(id_span(due), due)
-
-    def _copy(self, span: range, ids: DataFrame | None = None) -> Iterator[int]:
-        """Store records that are known to be absent, so no join with the store is needed."""
-        for part in split_span(span, self.settings.commits):
-            rows = conform_requests(self.ledger.read(part, ids), self.ingested_at)
-            added = self.store.append(clamp_to_storage(rows) if self.settings.narrow else rows)
-            log.info("stored %d requests between %d and %d", added, part.start, part.stop - 1)
-            if added:
-                yield added
+    def _news(self, first_new: int) -> range:
+        return self.ledger.span_from(first_new - min(self.settings.overlap, self.extent.count))
+
+    def _gap_floor(self, if_empty: int) -> int:
+        if self.settings.start_from_zero:
+            return 0
+        return self.extent.span.start if self.extent.count else if_empty
+
+    def _fill(self, due: DataFrame, extent: Extent) -> Iterator[Commit]:
+        size = self.settings.ids_per_commit or self.ledger.ids_per_commit
+        parts = max(self.settings.commits, -(-extent.count // size) if size else 1)
+        for part in even_parts(due, extent.span, parts):
+            yield self._commit(self.ledger.fetch(part, due), part, part.start, "repair")
+
+    def _commit(self, fetched: DataFrame, span: range, lowest: int, sync_pass: str) -> Commit:
+        """Store the records from ``lowest`` on, which are known to be absent and need no join."""
+        error = F.col("error")
+        stamps = {"run_at": F.lit(self.ingested_at), "sync_pass": F.lit(sync_pass)}
+        fetched = fetched.withColumns(stamps)
+        failed = fetched.where(error.isNotNull())
+        for table, rows in ((self.fetch_log, fetched), (self.dead_letters, failed)):
+            if table is not None:
+                table.append(rows)
+
+        new = fetched.where(error.isNull() & (F.col("dpRequestId") >= lowest))
+        rows, figures = observed(conform_requests(new, self.ingested_at), **Extent.figures())
+        added = self.store.append(clamp_to_storage(rows) if self.settings.narrow else rows)
+        if added:
+            self.extent = self.extent.plus(Extent.from_figures(**figures.get))
+        log.info("stored %d requests between %d and %d", added, span.start, span.stop - 1)
+        return Commit(span, added, failed)
+
+
+def _added(commits: Iterable[Commit]) -> int:
+    return sum(commit.added for commit in commits)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType
 
 from offerbook.analytics.activity import daily_summary, dated
+from offerbook.functions.numbers import in_stretches
 from offerbook.functions.times import DAY, day_number, utc_date
 from offerbook.operators.fetches import repair_attempts, repair_passes
 from offerbook.operators.gaps import gap_ranges
@@ -19,6 +20,8 @@ STORE_BY_DAY = schema_of(REQUESTS, utc_day=DateType())
 DAILY_SUMMARY = schema_of(utc_day=DateType(), requests=LONG, active_nodes=LONG, added=LONG)
 RECOVERED_IDS = schema_of(REQUEST_ID, round_no=INT)
 
+_MOST_DAY_RANGES = 64
+
 
 class CopyMismatchError(RuntimeError):
     """A rewritten table does not hold the rows that it was written from."""
@@ -95,6 +98,5 @@ def _on_days_of(requests: DataFrame) -> Column:
     """A filter for the days of ``requests``, of which 32-bit times allow fewer than 50,000."""
     time = F.col("createdAt")
     days = dated(requests).agg(F.collect_set(day_number(time))).first()[0]
-    if not days:
-        return F.lit(False)
-    return time.between(min(days) * DAY, (max(days) + 1) * DAY) & day_number(time).isin(days)
+    stretches = [(day * DAY, (day + 1) * DAY - 1) for day in days]
+    return in_stretches(time, stretches, _MOST_DAY_RANGES) & day_number(time).isin(days)

@@ -17,6 +17,8 @@ SYNC_TIME = 1706702400
 REPORT_TIME = 1706270400
 # 2024-01-12 00:00 UTC. Models learn from what came before.
 TRAINING_CUTOFF = 1705017600
+# 2024-01-01 00:00 UTC. What came before may leave the store.
+ARCHIVE_CUTOFF = 1704067200
 
 
 def stored_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ Each table lands unchanged in several deliveries, and the job restarts from its
 each of them. The result is what the job's written table holds at the end.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerbook.operators.sizes import estimated_bytes
 from offerbook.queries import fragments as sql
 from offerbook.queries.setting import (
     SYNC_TIME,
@@ -23,8 +23,6 @@ from offerbook.sources.datasets import SCHEMAS, read_dataset
 from offerbook.streaming import activity, fetcher, store
 from offerbook.streaming.batches import Recording, StreamSettings, replay
 
-_INPUT_BYTES_PER_PARTITION = 4 * 2**20
-
 
 def _recorded(
     spark: SparkSession, data_dir: str, name: str, arrived_at: str = "local_created_at"
@@ -33,21 +31,16 @@ def _recorded(
     return Recording(read_dataset(spark, data_dir, name), arrived_at, landing)
 
 
-def _new_stream(spark: SparkSession, state_partitions: int | None = None) -> StreamSettings:
-    return StreamSettings(scratch_path(spark, "checkpoint"), state_partitions=state_partitions)
-
-
-def _partitions_for(rows: DataFrame) -> int:
-    """Spark does not merge the partitions of a stream's state, so a small input asks for fewer."""
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(most, 1 + estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION)
+def _replay(job: Callable, *recordings: Recording) -> None:
+    checkpoint = scratch_path(recordings[0].rows.sparkSession, "checkpoint")
+    replay(job, *recordings, settings=StreamSettings(checkpoint))
 
 
 def stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing feed into a new store, each index once, and return the store."""
     requests = new_table(spark, "dp_requests", REQUESTS)
-    job = partial(store.stream_sync, store=requests, settings=_new_stream(spark))
-    replay(job, _recorded(spark, data_dir, "request_feed"))
+    job = partial(store.stream_sync, store=requests)
+    _replay(job, _recorded(spark, data_dir, "request_feed"))
     return requests.read()
 
 
@@ -57,9 +50,8 @@ STREAM_SYNC_SQL = f"SELECT * FROM {sql.first_landed(sql.CONFORMED_FEED)}"
 def running_node_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the node table current as stored requests arrive, and return it."""
     nodes = new_keyed_table(spark, "dp_unique_requests", NODES, ["dproc"])
-    requests = _recorded(spark, data_dir, "dp_requests")
-    settings = _new_stream(spark, _partitions_for(requests.rows))
-    replay(partial(store.running_node_state, nodes=nodes, settings=settings), requests)
+    job = partial(store.running_node_state, nodes=nodes)
+    _replay(job, _recorded(spark, data_dir, "dp_requests"))
     return nodes.read()
 
 
@@ -77,10 +69,9 @@ def stream_active_nodes(spark: SparkSession, data_dir: str, as_of: int = SYNC_TI
         store=table_from(spark, data_dir, "dp_requests"),
         nodes=new_keyed_table(spark, "dp_unique_requests", NODES, ["dproc"]),
         active=active,
-        as_of=as_of,
-        settings=_new_stream(spark),
+        clock=lambda: as_of,
     )
-    replay(job, _recorded(spark, data_dir, "request_feed"))
+    _replay(job, _recorded(spark, data_dir, "request_feed"))
     return active.read().drop("id", "local_created_at")
 
 
@@ -97,9 +88,8 @@ def stream_gap_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
         store.stream_gap_tracker,
         stored=stored_requests(spark, data_dir),
         unknown=unknown,
-        settings=_new_stream(spark),
     )
-    replay(job, _recorded(spark, data_dir, "request_feed"))
+    _replay(job, _recorded(spark, data_dir, "request_feed"))
     return store.open_holes(unknown)
 
 
@@ -116,9 +106,8 @@ def stream_sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         activity.stream_sliding_activity,
         counted=new_table(spark, "counted_windows", activity.COUNTED_WINDOWS),
         windows=windows,
-        settings=_new_stream(spark),
     )
-    replay(job, _recorded(spark, data_dir, "dp_requests"))
+    _replay(job, _recorded(spark, data_dir, "dp_requests"))
     return windows.read()
 
 
@@ -132,8 +121,8 @@ STREAM_SLIDING_ACTIVITY_SQL = f"""
 def stream_node_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's spells of activity, merged wherever a late request bridges two."""
     sessions = new_keyed_table(spark, "sessions", activity.SESSIONS, ["dproc"])
-    job = partial(activity.stream_node_sessions, sessions=sessions, settings=_new_stream(spark))
-    replay(job, _recorded(spark, data_dir, "dp_requests"))
+    job = partial(activity.stream_node_sessions, sessions=sessions)
+    _replay(job, _recorded(spark, data_dir, "dp_requests"))
     return sessions.read()
 
 
@@ -159,9 +148,8 @@ def stream_capacity_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame
         stored=stored_requests(spark, data_dir),
         baselines=new_table(spark, "baselines", activity.BASELINES),
         alerts=alerts,
-        settings=_new_stream(spark),
     )
-    replay(job, _recorded(spark, data_dir, "request_feed"))
+    _replay(job, _recorded(spark, data_dir, "request_feed"))
     return alerts.read()
 
 
@@ -181,11 +169,9 @@ def stream_lost_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful calls whose record did not land within ten minutes."""
     waiting = new_table(spark, "waiting", fetcher.OPEN_EVENTS)
     lost = new_keyed_table(spark, "lost_fetches", fetcher.LOST_FETCHES, ["call_id"])
-    job = partial(
-        fetcher.stream_lost_fetches, waiting=waiting, lost=lost, settings=_new_stream(spark)
-    )
+    job = partial(fetcher.stream_lost_fetches, waiting=waiting, lost=lost)
     calls = _recorded(spark, data_dir, "fetch_calls", "called_at")
-    replay(job, calls, _recorded(spark, data_dir, "request_feed"))
+    _replay(job, calls, _recorded(spark, data_dir, "request_feed"))
     fetcher.close_lost_fetches(waiting, lost)
     return lost.read()
 
@@ -205,9 +191,8 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
         fetcher.stream_fetch_health,
         counted=new_table(spark, "counted_calls", fetcher.COUNTED_CALLS),
         hours=hours,
-        settings=_new_stream(spark),
     )
-    replay(job, _recorded(spark, data_dir, "fetch_calls", "called_at"))
+    _replay(job, _recorded(spark, data_dir, "fetch_calls", "called_at"))
     return fetcher.fetch_health(hours)
 
 

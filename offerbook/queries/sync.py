@@ -118,7 +118,9 @@ def sync_restart_after_stop(
     """Stop a sync after its first commit, finish it in a later run, and return the store."""
     store, ledger = table_from(spark, data_dir, "dp_requests"), archived_ledger(spark, data_dir)
     settings = SyncSettings(hours_back=None, commits=2)
-    next(Sync(store, ledger, as_of, settings).commits(), None)
+    for commit in Sync(store, ledger, as_of, settings).commits():
+        if commit.added:
+            break
     reopened = Table(spark, store.folder.path, store.schema)
     Sync(reopened, ledger, as_of + pause_seconds, settings).catch_up()
     return reopened.read()

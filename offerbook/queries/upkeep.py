@@ -1,12 +1,20 @@
 """Auditing, merging and laying out stores."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offerbook.operators import reconcile
-from offerbook.plans import upkeep
+from offerbook.plans import refresh, upkeep
 from offerbook.plans.ingest import append_new_requests
 from offerbook.queries import fragments as sql
-from offerbook.queries.setting import new_keyed_table, new_table, stored_requests, table_from
+from offerbook.queries.setting import (
+    ARCHIVE_CUTOFF,
+    new_keyed_table,
+    new_site,
+    new_table,
+    stored_requests,
+    table_from,
+)
 from offerbook.scratch import scratch_path
 from offerbook.sources.datasets import dataset_path, read_dataset
 
@@ -149,3 +157,24 @@ REFRESH_DAILY_SUMMARY_SQL = f"""
            count(*) FILTER (dpRequestId NOT IN (SELECT dpRequestId FROM dp_requests)) AS added
     FROM {sql.with_days(sql.store_plus(sql.first_landed(sql.CONFORMED_FEED)))}
     GROUP BY utc_day"""
+
+
+def archive_old_requests(
+    spark: SparkSession, data_dir: str, cutoff: int = ARCHIVE_CUTOFF
+) -> DataFrame:
+    """Move old requests to an archive, and return the node table with its all-time figures."""
+    site = new_site(spark)
+    site.store.adopt(dataset_path(data_dir, "dp_requests"))
+    refresh.archive_old_requests(site, cutoff)
+    nodes, archived = site.nodes.read(), site.archive.rollup.read()
+    counts = archived.select("dproc", F.col("nodes_count").alias("archived_requests"))
+    return nodes.join(counts, "dproc", "left").fillna(0).select(*nodes.columns, "archived_requests")
+
+
+ARCHIVE_OLD_REQUESTS_SQL = f"""
+    SELECT * FROM {sql.rollup("dp_requests")} JOIN (
+        SELECT dproc, count(*) FILTER (dpRequestId < (
+                   SELECT coalesce(min(dpRequestId) FILTER (createdAt >= {ARCHIVE_CUTOFF}),
+                                   max(dpRequestId))
+                   FROM dp_requests)) AS archived_requests
+        FROM {sql.STORED} GROUP BY dproc) USING (dproc)"""

@@ -74,7 +74,7 @@ FETCH_CALLS = schema_of(
 )
 FETCH_OUTCOMES = schema_of(REQUEST_ID, run_no=LONG, outcome=TEXT, attempts=INT, error=TEXT)
 FETCHED = schema_of(RECORD, attempts=INT, error=TEXT)
-DEAD_LETTERS = schema_of(REQUEST_ID, attempts=INT, error=TEXT)
+DEAD_LETTERS = schema_of(REQUEST_ID, run_at=LONG, sync_pass=TEXT, attempts=INT, error=TEXT)
 
 ID_RANGES = schema_of(first_id=LONG, last_id=LONG, missing=LONG)
 ID_LOOKUPS = schema_of(lookup_no=LONG, wanted_id=LONG)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from offerbook.session import is_local
 from offerbook.sources.folders import Folder
@@ -33,6 +33,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and figures about them that writing them yields without a further job."""
+    figures = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.observe(figures, *named), figures
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give a block a new scratch folder, and remove that folder when the block ends.

@@ -50,6 +50,10 @@ class Folder:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def size(self) -> int:
+        """The bytes of all files inside the folder."""
+        return self._files.getContentSummary(self._handle).getLength()
+
     def rename(self, target: "Folder") -> None:
         if target.exists():
             raise FileExistsError(target.path)

@@ -10,7 +10,12 @@ from offerbook.schemas import RECORD
 
 
 class Ledger(Protocol):
-    """A list of records addressed by ``dpRequestId``."""
+    """A list of records addressed by ``dpRequestId``.
+
+    ``ids_per_commit`` is how many are worth fetching before they are stored; ``None`` for all.
+    """
+
+    ids_per_commit: int | None
 
     def head_block(self) -> int:
         """The chain's latest block."""
@@ -21,11 +26,14 @@ class Ledger(Protocol):
     def span_from(self, start: int) -> range:
         """A range that covers every record from ``start`` up to the head."""
 
-    def unstored_ids(self, stored: DataFrame, span: range) -> DataFrame:
-        """The ids in ``span`` that a store lacks and that are worth asking this ledger for."""
+    def unstored_ids(self, held: DataFrame, span: range) -> DataFrame:
+        """The ids in ``span`` that the packed set ``held`` lacks and that are worth asking for."""
 
-    def read(self, span: range, ids: DataFrame | None = None) -> DataFrame:
-        """The records in ``span``; with ``ids``, which are distinct, only the listed ones."""
+    def fetch(self, span: range, ids: DataFrame | None = None) -> DataFrame:
+        """The records in ``span``; with ``ids``, which are distinct, only the listed ones.
+
+        Each row has its number of ``attempts``, and an ``error`` if the record did not come.
+        """
 
 
 class ArchivedLedger:
@@ -34,6 +42,8 @@ class ArchivedLedger:
     ``heads`` holds polls of the chain's latest block. Only a first run's look-back needs it.
     """
 
+    ids_per_commit = None
+
     def __init__(self, records: DataFrame, heads: DataFrame | None = None):
         self.records = records
         self.heads = heads
@@ -52,9 +62,14 @@ class ArchivedLedger:
     def span_from(self, start: int) -> range:
         return id_span(self.records.where(F.col("dpRequestId") >= start))
 
-    def unstored_ids(self, stored: DataFrame, span: range) -> DataFrame:
-        return id_difference(within(self.records, span), within(stored, span))
+    def unstored_ids(self, held: DataFrame, span: range) -> DataFrame:
+        return id_difference(within(self.records, span), held)
+
+    def fetch(self, span: range, ids: DataFrame | None = None) -> DataFrame:
+        outcome = {"attempts": F.lit(1), "error": F.lit(None).cast("string")}
+        return self.read(span, ids).withColumns(outcome)
 
     def read(self, span: range, ids: DataFrame | None = None) -> DataFrame:
+        """As `fetch`, with the record columns only."""
         records = within(self.records, span).select(*RECORD.names)
         return records if ids is None else records.join(ids, "dpRequestId", "left_semi")

@@ -5,7 +5,7 @@ import sys
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,11 +15,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerbook.functions.records import MAX_RETRIES, RETRIED_ERROR, RETRY_DELAY_SECONDS
 from offerbook.operators.idsets import span_difference, within
-from offerbook.schemas import FETCHED, NUMBER_COLUMNS, RECORD, SOURCE_BITS
+from offerbook.schemas import FETCHED, NUMBER_COLUMNS, SOURCE_BITS
 from offerbook.scratch import materialize
-from offerbook.sources.tables import Storage
 
 CONNECTIONS = 30
+# About a minute of calls, if each takes a fifth of a second.
+IDS_PER_COMMIT = 9000
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,27 +43,58 @@ class LedgerClient(Protocol):
 class RetryPolicy:
     """What a failed call leads to.
 
-    An aborted connection is retried. A ``fatal`` error says that the source lacks the read
-    method, so it stops the job. Any other error costs just the one record.
+    An aborted connection is retried with a new client, also if it aborts while it is opened. A
+    ``fatal`` error says that the source lacks the read method, so it stops the job. Any other
+    error costs just the one record.
     """
 
     max_retries: int = MAX_RETRIES
     delay_seconds: float = RETRY_DELAY_SECONDS
     fatal: tuple[type[Exception], ...] = (NotImplementedError,)
 
-    def fetch(self, read: Callable[[int], Sequence], index: int) -> dict:
-        """One row with the record or the last error, and the number of calls made."""
+
+class _Answer(NamedTuple):
+    value: Any
+    error: Exception | None
+    attempts: int
+
+
+class _Connection:
+    """A client that is opened when it is needed, and given up after an abort."""
+
+    def __init__(self, connect: Callable[[], LedgerClient], policy: RetryPolicy):
+        self._connect, self._policy, self._client = connect, policy, None
+
+    def call(self, method: str, *arguments) -> _Answer:
         attempts = 0
         while True:
             attempts += 1
             try:
-                return {"dpRequestId": index, "attempts": attempts, **_checked(read(index))}
-            except self.fatal:
+                return _Answer(self._method(method)(*arguments), None, attempts)
+            except self._policy.fatal:
                 raise
             except Exception as error:
-                if RETRIED_ERROR not in str(error) or attempts > self.max_retries:
-                    return {"dpRequestId": index, "attempts": attempts, "error": repr(error)}
-            time.sleep(self.delay_seconds)
+                if RETRIED_ERROR in str(error):
+                    self._client = None
+                if RETRIED_ERROR not in str(error) or attempts > self._policy.max_retries:
+                    return _Answer(None, error, attempts)
+            time.sleep(self._policy.delay_seconds)
+
+    def fetch(self, index: int) -> dict:
+        """One row with the record or the last error, and the number of calls made."""
+        value, error, attempts = self.call("record", index)
+        row = {"dpRequestId": index, "attempts": attempts}
+        try:
+            return row | (_checked(value) if error is None else {"error": str(error)})
+        except (TypeError, ValueError) as malformed:
+            return row | {"error": str(malformed)}
+
+    def _method(self, name: str) -> Callable:
+        if self._client is None:
+            self._client = self._connect()
+        if not hasattr(self._client, name):
+            raise NotImplementedError(f"the client has no method {name!r}")
+        return getattr(self._client, name)
 
 
 def fetch_records(
@@ -76,10 +108,9 @@ def fetch_records(
     arrow_schema = to_arrow_schema(FETCHED)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = None
+        connection = _Connection(connect, policy)
         for batch in batches:
-            read = read or connect().record
-            rows = [policy.fetch(read, index) for index in batch.column(0).to_pylist()]
+            rows = [connection.fetch(index) for index in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return materialize(ids.select("dpRequestId").mapInArrow(fetch_partition, FETCHED))
@@ -90,30 +121,29 @@ class RemoteLedger:
     """A ledger behind a client. ``connect`` is called on the executors, so it must pickle.
 
     At most ``connections`` tasks call the source at once. A record that cannot be fetched
-    leaves a gap for the next repair, and a row in ``dead_letters`` if that table is given.
+    leaves a gap for the next repair.
     """
 
     spark: SparkSession
     connect: Callable[[], LedgerClient]
-    dead_letters: Storage | None = None
     connections: int = CONNECTIONS
     policy: RetryPolicy = RetryPolicy()
+    ids_per_commit: int = IDS_PER_COMMIT
 
     def head_block(self) -> int:
-        return self.connect().head_block()
+        return self._ask("head_block")
 
     def length(self, block: int | None = None) -> int:
         is_before_the_chain = block is not None and block < 0
-        return 0 if is_before_the_chain else self.connect().length(block)
+        return 0 if is_before_the_chain else self._ask("length", block)
 
     def span_from(self, start: int) -> range:
         return range(start, self.length())
 
-    def unstored_ids(self, stored: DataFrame, span: range) -> DataFrame:
-        return span_difference(range(max(span.start, 0), min(span.stop, self.length())), stored)
+    def unstored_ids(self, held: DataFrame, span: range) -> DataFrame:
+        return span_difference(range(max(span.start, 0), min(span.stop, self.length())), held)
 
     def fetch(self, span: range, ids: DataFrame | None = None) -> DataFrame:
-        """As `read`, but with ``attempts``, ``error`` and a row for each failure too."""
         if ids is None:
             wanted = self.spark.range(span.start, span.stop, 1, self.connections)
         else:
@@ -121,11 +151,11 @@ class RemoteLedger:
             wanted = shares.sortWithinPartitions("dpRequestId")
         return fetch_records(wanted.toDF("dpRequestId"), self.connect, self.policy)
 
-    def read(self, span: range, ids: DataFrame | None = None) -> DataFrame:
-        fetched = self.fetch(span, ids)
-        if self.dead_letters is not None:
-            self.dead_letters.append(fetched.where(F.col("error").isNotNull()))
-        return fetched.where(F.col("error").isNull()).select(*RECORD.names)
+    def _ask(self, method: str, *arguments) -> int:
+        value, error, _ = _Connection(self.connect, self.policy).call(method, *arguments)
+        if error is not None:
+            raise error
+        return value
 
 
 def _checked(answer: Sequence) -> dict:

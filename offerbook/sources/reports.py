@@ -1,12 +1,15 @@
 """Files for spreadsheets and dashboards: tab-separated reports and JSON documents."""
 
 from datetime import UTC, datetime
+from typing import NamedTuple
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from offerbook.schemas import REPORT, schema_of
+from offerbook.scratch import observed
 from offerbook.sources.folders import Folder
 
 # The report's name and dialect: tabs, a header, CRLF line ends and doubled quotes.
@@ -26,22 +29,30 @@ NODE_DOCUMENTS_NAME = "nodes"
 DAILY_REPORTS = schema_of(schema_of(utc_day=DateType()), REPORT)
 
 
+class Report(NamedTuple):
+    """Where a report lies, and how many rows it has."""
+
+    path: str
+    rows: int
+
+
 def report_name(as_of: int, zone: str = "UTC") -> str:
     """The name of the report made at the epoch second ``as_of``."""
     return datetime.fromtimestamp(as_of, UTC).astimezone(ZoneInfo(zone)).strftime(REPORT_NAME)
 
 
-def write_report(rows: DataFrame, documents: str, name: str, parts: int | None = None) -> str:
-    """Publish a report as the folder ``documents/name`` and return its path.
+def write_report(rows: DataFrame, documents: str, name: str, parts: int | None = None) -> Report:
+    """Publish a report as the folder ``documents/name``.
 
     Every part file starts with the header, and an empty report is just the header. ``parts``
     fixes the number of files, for consumers that need a certain number.
     """
     rows = rows.select(*REPORT.names)
+    rows, written = observed(rows.repartition(parts) if parts else rows, n=F.count("*"))
     folder = Folder(rows.sparkSession, documents)
     with folder.edition(name) as path:
-        (rows.repartition(parts) if parts else rows).write.options(**_WRITING).csv(path)
-    return (folder / name).path
+        rows.write.options(**_WRITING).csv(path)
+    return Report((folder / name).path, written.get["n"])
 
 
 def write_daily_reports(rows: DataFrame, documents: str) -> str:

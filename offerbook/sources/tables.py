@@ -3,25 +3,35 @@
 A table is a folder of numbered batches such as ``00000003-append``. A batch appears by a single
 rename, so a stopped job leaves the old table or the new one, never a mix. Batches are never
 changed or removed, so a job may read a table while it writes the next batch.
+
+Runs of small appends are copied into a *fold* such as ``00000016-fold-00000009``, which readers
+take in their place. So they open few folders however many appends there were.
 """
 
+import hashlib
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerbook.scratch import materialize
+from offerbook.scratch import materialize, observed
 from offerbook.sources.folders import Folder
 
-_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace|compact)(?:-(.+))?")
+_BATCH_NAME = re.compile(r"(\d+)-(adopt|append|replace|compact|fold)(?:-(.+))?")
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _ADOPTED_PATH_FILE = "_adopted_path"
+_STREAMED_PATHS_FILE = "paths"
 _POSITION_PREFIX = "source-batch-"
 
+# So many batches in a row are folded, if they hold about equally many appends and are all small.
+_FOLD_AT = 8
+_SMALL_BYTES = 64 * 2**20
+
 Derivation = Callable[[DataFrame], DataFrame]
 
 
@@ -39,22 +49,32 @@ class Storage(Protocol):
     def append(self, rows: DataFrame) -> int:
         """Add rows, and return how many."""
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, all at once."""
+    def replace(self, rows: DataFrame) -> int:
+        """Make ``rows`` the whole content, all at once, and return how many they are."""
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote to a table after this one had read it. Running again is safe."""
 
 
+class ReplacedSourceError(RuntimeError):
+    """A table's rows were replaced after a stream began to read it. It needs a new checkpoint."""
+
+
 class Batch(NamedTuple):
-    """One committed write."""
+    """The writes from ``first`` to ``number``, which are several only for a fold."""
 
     name: str
+    first: int
     number: int
     kind: str
     label: str | None
 
+    @property
+    def tier(self) -> int:
+        """About how many times the batch's rows have been folded."""
+        return ((self.number - self.first + 1).bit_length() - 1) // (_FOLD_AT.bit_length() - 1)
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
@@ -113,37 +133,42 @@ class Table:
 
     def read_appended(self) -> DataFrame:
         """The rows added since the table was adopted or last rewritten."""
-        return self._read([batch for batch in self._snapshot() if batch.kind == "append"])
+        return self._read([batch for batch in self._snapshot() if _adds_rows(batch)])
 
     def read_batch(self, label: str) -> DataFrame:
         """The rows that were appended under a label."""
         appends = [batch for batch in self.batches() if batch.kind == "append"]
         return self._read([batch for batch in appends if batch.label == label])
 
-    def read_stream(self, max_bytes_per_trigger: int | None = None) -> DataFrame:
-        """The adopted rows and every appended row, now and later, as a stream."""
+    def read_stream(self, checkpoint: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+        """The table's rows as of the stream's first start, and every row appended since.
+
+        That start is noted in the stream's ``checkpoint``, so a restart reads no row again that
+        was compacted or folded meanwhile. Let a batch expire only after all streams have read it.
+        """
+        start, *patterns = self._stream_start(Folder(self.spark, checkpoint)).splitlines()
+        later = [batch for batch in self.batches() if batch.number > int(start)]
+        if any(batch.kind in ("adopt", "replace") for batch in later):
+            raise ReplacedSourceError(self.folder.path)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-        appended = reader.parquet(f"{self.create().folder.path}/{'[0-9]' * 8}-append*")
-        adopted = [self._location(batch) for batch in self.batches() if batch.kind == "adopt"]
-        return reduce(DataFrame.union, map(reader.parquet, map(_as_glob, adopted)), appended)
+        return reduce(DataFrame.union, map(reader.parquet, patterns))
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, and return how many. An empty batch is kept only if it has a label."""
         if self.has(label):
             return 0
+        self._fold()
         with self.folder.draft() as draft:
-            self._write(rows, draft)
-            written = self.spark.read.schema(self.schema).parquet(draft.path).count()
+            written = self._write(rows, draft)
             if written or label:
                 self._commit(draft, "append", label)
         return written
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        if not self.has(label):
-            self._add_batch(rows, "replace", label)
+    def replace(self, rows: DataFrame, label: str | None = None) -> int:
+        """Make ``rows``, which may be derived from this table, its whole content, and count them."""
+        return 0 if self.has(label) else self._add_batch(rows, "replace", label)
 
     def compact(self, *order: str) -> None:
         """Rewrite the same rows as one batch of sorted files, so that filters can skip most.
@@ -154,15 +179,49 @@ class Table:
         self._add_batch(in_order, "compact", self._last_label())
 
     def batches(self) -> list[Batch]:
-        """Every committed write, oldest first."""
-        matches = filter(None, map(_BATCH_NAME.fullmatch, self.folder.names()))
-        return [Batch(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        """Every committed write, oldest first. A fold comes after all that it holds."""
+        found = []
+        for match in filter(None, map(_BATCH_NAME.fullmatch, self.folder.names())):
+            number, kind, suffix = match.groups()
+            first, label = (suffix, None) if kind == "fold" else (number, suffix)
+            found.append(Batch(match[0], int(first), int(number), kind, label))
+        return sorted(found, key=lambda batch: (batch.number, -batch.first))
 
     def superseded_paths(self) -> list[str]:
         """The batches that new readers no longer need, for a retention policy to expire."""
         batches = self.batches()
-        old = batches[: len(batches) - len(_live(batches))]
-        return [f"{self.folder.path}/{batch.name}" for batch in old]
+        live = set(_live(batches))
+        return [f"{self.folder.path}/{batch.name}" for batch in batches if batch not in live]
+
+    def _fold(self) -> None:
+        """Fold the latest small batches. A row is copied once per eightfold growth of its batch."""
+        while len(run := self._foldable()) >= _FOLD_AT:
+            with self.folder.draft() as draft:
+                self._write(self._read(run).coalesce(1), draft)
+                draft.rename(self.folder / f"{run[0].number:08d}-fold-{run[-1].first:08d}")
+
+    def _foldable(self) -> list[Batch]:
+        """The small batches of one tier with which the table ends, newest first."""
+        live = _live(self.batches())[::-1]
+        alike = list(takewhile(lambda one: _adds_rows(one) and one.tier <= live[0].tier, live))
+        if len(alike) < _FOLD_AT:
+            return []
+        return list(takewhile(lambda one: (self.folder / one.name).size() < _SMALL_BYTES, alike))
+
+    def _stream_start(self, checkpoint: Folder) -> str:
+        """The table's position when a stream first started, and then the paths that it reads."""
+        path = self.create().folder.absolute_path()
+        note = checkpoint / f"start-{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+        if not note.exists():
+            live = _live(self.batches())
+            adopted = [_as_glob(self._location(one)) for one in live if one.kind == "adopt"]
+            names = [one.name for one in live if one.kind != "adopt"]
+            names += [f"{number}-append*" for number in _numbers_above(_position(live))]
+            lines = [str(_position(live)), f"{path}/{{{','.join(names)}}}", *adopted]
+            with checkpoint.draft() as draft:
+                draft.write_text(_STREAMED_PATHS_FILE, "\n".join(lines))
+                draft.rename(note)
+        return note.read_text(_STREAMED_PATHS_FILE)
 
     def _snapshot(self) -> list[Batch]:
         batches = self.batches()
@@ -184,13 +243,16 @@ class Table:
         locations = map(self._location, batches)
         return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder.path)
+    def _write(self, rows: DataFrame, folder: Folder) -> int:
+        rows, written = observed(rows.select(*self.schema.names).to(self.schema), n=F.count("*"))
+        rows.write.parquet(folder.path)
+        return written.get["n"]
 
-    def _add_batch(self, rows: DataFrame, kind: str, label: str | None) -> None:
+    def _add_batch(self, rows: DataFrame, kind: str, label: str | None) -> int:
         with self.folder.draft() as draft:
-            self._write(rows, draft)
+            written = self._write(rows, draft)
             self._commit(draft, kind, label)
+        return written
 
     def _commit(self, draft: Folder, kind: str, label: str | None = None) -> None:
         position = _position(self.batches())
@@ -234,6 +296,9 @@ class KeyedTable(Table):
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.to(self.schema)
 
+    def read_stream(self, checkpoint: str, max_bytes_per_trigger: int | None = None) -> DataFrame:
+        raise TypeError("a stream cannot take back the rows that an upsert replaces")
+
     def with_current(self, changes: DataFrame) -> DataFrame:
         """``changes`` together with the current rows of the same keys, ready to be combined."""
         if self.is_new():
@@ -248,44 +313,68 @@ class KeyedTable(Table):
         if len(_live(self.batches())) > self.max_batches:
             self.compact(*self.keys)
 
-    def follow(self, source: Table, build: Derivation, update: Derivation) -> None:
+    def follow(self, source: Table, build: Derivation, update: Derivation, topic: str = "") -> None:
         """Bring this table, which is derived from ``source``, level with it.
 
         ``update`` turns the rows appended to the source since the last call into rows to upsert.
-        The first time, and if the source was replaced, ``build`` turns all of the source into
-        the whole content. The position in the source is committed together with the rows.
+        The first time, if the source was replaced, and if the ``topic`` is not that of the last
+        call, ``build`` turns all of the source into the whole content. The position in the source
+        is committed together with the rows.
         """
-        batches, reached = source.batches(), self._position_in_source()
-        label = f"{_POSITION_PREFIX}{_position(batches)}"
-        appends = None if reached is None else _appends_after(batches, reached)
+        batches, prefix = source.batches(), f"{topic}{_POSITION_PREFIX}"
+        label, reached = f"{prefix}{_position(batches)}", self._last_label() or ""
+        appends = None
+        if reached.startswith(prefix):
+            appends = _appends_after(batches, int(reached.removeprefix(prefix)))
         if appends is None:
             self._add_batch(build(source._read(_live(batches))), "replace", label)
         elif appends:
             self.upsert(update(source._read(appends)), label)
 
-    def _position_in_source(self) -> int | None:
-        label = self._last_label()
-        if label and label.startswith(_POSITION_PREFIX):
-            return int(label.removeprefix(_POSITION_PREFIX))
-        return None
+    def _foldable(self) -> list[Batch]:
+        """None, because a key's rows are told from its older ones by their batch."""
+        return []
 
 
 def _position(batches: list[Batch]) -> int:
     return batches[-1].number if batches else 0
 
 
+def _adds_rows(batch: Batch) -> bool:
+    return batch.kind in ("append", "fold")
+
+
 def _live(batches: list[Batch]) -> list[Batch]:
-    """The last batch that holds the whole table, and the appends since."""
-    fresh_starts = [place for place, batch in enumerate(batches) if batch.kind != "append"]
-    return batches[max(fresh_starts, default=0) :]
+    """The last batch that holds the whole table, and what was added since."""
+    base = [batch for batch in batches if not _adds_rows(batch)][-1:]
+    added = _appends_after(batches, _position(base))
+    if added is None:
+        raise FileNotFoundError(f"a batch before {batches[-1].name} is needed but was removed")
+    return base + added
 
 
 def _appends_after(batches: list[Batch], position: int) -> list[Batch] | None:
-    """The appends after a position; ``None`` if rows were replaced or batches have expired."""
-    steps = [one for one in batches if one.number > position and one.kind in ("append", "compact")]
-    if len(steps) != _position(batches) - position:
-        return None
-    return [one for one in steps if one.kind == "append"]
+    """The fewest batches with the appends after a position; ``None`` if rows were replaced.
+
+    It is ``None`` too if some of those appends are to be had only together with earlier rows.
+    """
+    steps, reached = [], _position(batches)
+    for batch in reversed(batches):
+        keeps_rows = batch.kind not in ("adopt", "replace")
+        if keeps_rows and batch.number == reached and batch.first > position:
+            steps.append(batch)
+            reached = batch.first - 1
+    return list(filter(_adds_rows, reversed(steps))) if reached == position else None
+
+
+def _numbers_above(number: int) -> list[str]:
+    """Patterns for the higher batch numbers: those that first differ by a higher digit."""
+    digits = f"{number:08d}"
+    return [
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    ]
 
 
 def _as_glob(path: str) -> str:

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from offerbook.operators.gaps import gap_ranges, missing_ids
+from offerbook.operators.gaps import gap_ranges, listed_ids
 from offerbook.operators.nodes import node_rollup
-from offerbook.operators.ordering import with_preceding
 from offerbook.operators.progress import store_stats
 
 _MISSING_COUNT = """
@@ -12,32 +11,34 @@ CREATE OR REPLACE TEMPORARY FUNCTION missing_count() RETURNS BIGINT
 RETURN SELECT max(missing_count) FROM store_stats
 """
 
-# Ranges know how many gaps precede them, so only those on the page are expanded into ids.
+# Each of 64 groups offers its lowest ranges, and only those on the page are expanded into ids.
 _MISSING_IDS = """
 CREATE OR REPLACE TEMPORARY FUNCTION missing_ids(page_cursor BIGINT, per_page INT)
 RETURNS TABLE (place BIGINT, dpRequestId BIGINT)
 RETURN
 WITH ahead AS (
-    SELECT greatest(first_id, page_cursor) AS first_id, last_id,
-           gaps_before + greatest(page_cursor - first_id, 0) AS gaps_before
+    SELECT greatest(first_id, page_cursor) AS low, last_id AS high,
+           row_number() OVER (PARTITION BY pmod(hash(last_id), 64) ORDER BY last_id) AS turn
     FROM store_gap_ranges
     WHERE last_id >= page_cursor
-), placed AS (
-    SELECT first_id, last_id, gaps_before - (SELECT min(gaps_before) FROM ahead) AS taken
-    FROM ahead
-), on_page AS (
-    SELECT first_id, taken, least(last_id, first_id + per_page - taken - 1) AS last_id
-    FROM placed
-    WHERE taken < per_page
+), offered AS (
+    SELECT sort_array(collect_list(struct(low, high))) AS ranges FROM ahead WHERE turn <= per_page
+), page AS (
+    SELECT aggregate(ranges, CAST(array() AS ARRAY<BIGINT>), (taken, next) -> if(
+        size(taken) < per_page,
+        taken || sequence(next.low, least(next.high, next.low + per_page - size(taken) - 1)),
+        taken)) AS gaps
+    FROM offered
 )
-SELECT taken + gap - first_id + 1, gap
-FROM on_page LATERAL VIEW explode(sequence(first_id, last_id)) AS gap
+SELECT earlier + 1, gap FROM page LATERAL VIEW posexplode(gaps) AS earlier, gap
 """
 
 
 def register_sql_surface(stored: DataFrame, nodes: DataFrame | None = None) -> None:
     """Expose a store, as it is now, to the session's SQL. Call again after a sync.
 
+    Nothing is computed until a statement asks for it.
+
     Views:
         ``store_requests``, ``store_stats``, ``store_gaps``, ``store_gap_ranges``,
         ``node_rollup`` and, if the node table is given, ``store_nodes``.
@@ -46,13 +47,12 @@ def register_sql_surface(stored: DataFrame, nodes: DataFrame | None = None) -> N
         ``missing_count()``, and ``missing_ids(page_cursor, per_page)``, which returns the lowest
         gaps at or above the cursor with their place on the page.
     """
+    ranges = gap_ranges(stored)
     views = {
         "store_requests": stored,
         "store_stats": store_stats(stored),
-        "store_gaps": missing_ids(stored),
-        "store_gap_ranges": with_preceding(
-            gap_ranges(stored), ["first_id"], sums={"gaps_before": "missing"}
-        ),
+        "store_gaps": listed_ids(ranges),
+        "store_gap_ranges": ranges,
         "node_rollup": node_rollup(stored),
     }
     if nodes is not None:

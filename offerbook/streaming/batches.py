@@ -89,13 +89,18 @@ class Recording:
         return [self.rows.where(begun & open_) for begun, open_ in zip(after, until)]
 
 
-def replay(job: Callable[..., StreamingQuery], *recordings: Recording, deliveries: int = 3) -> None:
+def replay(
+    job: Callable[..., StreamingQuery],
+    *recordings: Recording,
+    settings: StreamSettings,
+    deliveries: int = 3,
+) -> None:
     """Feed recorded rows, in order of arrival, to a job that takes one stream per recording.
 
     The job is started from its checkpoint after each delivery, as a scheduled run would be.
     """
-    streams = [recording.landing.read_stream() for recording in recordings]
+    streams = [recording.landing.read_stream(settings.checkpoint) for recording in recordings]
     for parts in zip(*[recording.deliveries(deliveries) for recording in recordings]):
         for recording, part in zip(recordings, parts):
             recording.landing.append(part)
-        job(*streams).awaitTermination()
+        job(*streams, settings=settings).awaitTermination()

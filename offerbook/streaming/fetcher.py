@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from offerbook.functions.numbers import floor_div, floor_to
 from offerbook.functions.records import is_aborted
 from offerbook.functions.times import HOUR
-from offerbook.operators.idsets import near, only_unstored
+from offerbook.operators import bitsets
+from offerbook.operators.idsets import near
 from offerbook.operators.skew import salted_join
 from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize
@@ -17,7 +18,7 @@ from offerbook.streaming.batches import StreamSettings
 _COUNTERS = ("calls", "aborted", "failed", "timed_calls", "total_ms")
 
 HOURLY_COUNTERS = schema_of(hour_start=LONG, **dict.fromkeys(_COUNTERS, LONG))
-COUNTED_CALLS = schema_of(schema_of(call_id=LONG), HOURLY_COUNTERS)
+COUNTED_CALLS = schema_of(word=LONG, bits=LONG)
 LOST_FETCHES = schema_of(call_id=LONG, dpRequestId=LONG, called_at=LONG)
 # A waiting call, or, where ``call_id`` is null, a landed record that may still serve one.
 OPEN_EVENTS = schema_of(call_id=LONG, dpRequestId=LONG, at=LONG)
@@ -28,7 +29,8 @@ def stream_fetch_health(
 ) -> StreamingQuery:
     """Keep hourly counters of the source's errors and latency; `fetch_health` reads them.
 
-    ``counted`` holds each call once, so a row that is logged again is ignored however late.
+    ``counted`` is the packed set of all call ids, so a row that is logged again is ignored
+    however late it comes.
     """
     error, elapsed = F.col("error"), F.col("elapsed_ms")
     tallies = calls.select(
@@ -41,10 +43,13 @@ def stream_fetch_health(
         F.coalesce(elapsed, F.lit(0)).alias("total_ms"),
     )
 
-    def count_batch(batch: DataFrame, _label: str) -> None:
-        known = near(counted.read(), batch, "call_id")
-        counted.append(only_unstored(batch, known, lambda rows: rows.distinct(), "call_id"))
-        hours.follow(counted, _hourly, lambda new: _hourly(hours.with_current(_hourly(new))))
+    def count_batch(batch: DataFrame, label: str) -> None:
+        logged = bitsets.marks(batch, "call_id")
+        unseen = bitsets.difference(logged, near(counted.read(), logged, "word"))
+        counted.append(unseen.sortWithinPartitions("word"), label)
+        first_seen = materialize(bitsets.unpacked(counted.read_batch(label), "call_id"))
+        gains = _hourly(batch.dropDuplicates(["call_id"]).join(first_seen, "call_id", "left_semi"))
+        hours.upsert(_hourly(hours.with_current(gains)), label)
 
     return settings.start(tallies, count_batch)
 

@@ -1,10 +1,15 @@
 """The sync as a stream: landing records keep the store, its holes and its nodes current."""
 
+import time
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerbook.functions.records import latest, node
+from offerbook.functions.times import Day
 from offerbook.operators.gaps import closed_ranges, uncovered_ranges
 from offerbook.operators.idsets import run_edges
 from offerbook.operators.nodes import active_addresses, active_nodes
@@ -55,25 +60,29 @@ def stream_active_nodes(
     store: Table,
     nodes: KeyedTable,
     active: KeyedTable,
-    as_of: int,
     settings: StreamSettings,
+    clock: Callable[[], float] = time.time,
 ) -> StreamingQuery:
-    """Keep the store, the node table and one day's list of active nodes current together.
+    """Keep the store, the node table and the list of yesterday's active nodes current together.
 
     The two derived tables each record how much of the store they reflect, so after a stop
-    between any two writes they catch up. Use a new ``active`` table for each reported day.
+    between any two writes they catch up. The first batch or start after midnight, by the epoch
+    seconds of ``clock``, builds the list anew.
     """
 
-    def all_active_nodes(stored: DataFrame) -> DataFrame:
-        return active_nodes(nodes.read(), stored, as_of)
-
-    def changed_active_nodes(added: DataFrame) -> DataFrame:
+    def changed_active_nodes(added: DataFrame, as_of: int) -> DataFrame:
         listed = active.read(matching=added.select(node()).distinct()).select("dproc")
         return nodes.read(matching=materialize(listed.union(active_addresses(added, as_of))))
 
     def catch_up() -> None:
         follow_store(nodes, store)
-        active.follow(store, all_active_nodes, changed_active_nodes)
+        as_of = int(clock())
+        active.follow(
+            store,
+            lambda stored: active_nodes(nodes.read(), stored, as_of),
+            partial(changed_active_nodes, as_of=as_of),
+            topic=f"{Day.before(as_of).date}.",
+        )
 
     def take_in(records: DataFrame, _label: str) -> None:
         append_new_requests(store, records)

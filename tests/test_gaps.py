@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -36,11 +38,20 @@ def test_gaps_and_stored_ids_partition_the_span(spark, as_if_large, ids):
 @given(ID_SETS, ID_SETS)
 def test_packed_difference_is_set_difference(spark, wanted, held):
     rows, stored = store_of(spark, wanted), store_of(spark, held)
-    assert column(idsets.id_difference(rows, stored)) == sorted(wanted - held)
+    assert column(idsets.id_difference(rows, idsets.id_words(stored))) == sorted(wanted - held)
     assert column(idsets.only_unstored(rows, stored)) == sorted(wanted - held)
+    assert idsets.packed_ids(stored)[1] == (range(min(held), max(held) + 1), len(held))
+
+
+def test_gaps_are_found_inside_and_between_blocks_of_every_level(spark):
+    edges = [sign * 2**bits for sign in (-1, 1) for bits in (6, 18, 33, 48, 60)]
+    ids = sorted({edge + step for edge in edges for step in (-3, -1, 0, 2)})
+    expected = [(a + 1, b - 1, b - a - 1) for a, b in pairwise(ids) if b > a + 1]
+    assert tuples(gaps.gap_ranges(store_of(spark, ids))) == expected
+    assert idsets.packed_ids(store_of(spark, [-1, 63]))[1] == (range(-1, 64), 2)
 
 
-def test_a_late_id_does_not_make_a_batch_read_the_whole_store(spark, as_if_large):
+def test_a_late_id_does_not_make_a_batch_read_the_whole_store(spark):
     batch = store_of(spark, [3, None, 996, 998])
     assert column(idsets.near(store_of(spark, range(1000)), batch)) == [3, 996, 998]
 
@@ -67,8 +78,9 @@ def test_pages_skip_no_gap(spark, as_if_large):
     assert [row.dpRequestId for row in gaps.gap_page(stored, 5, per_page=2).collect()] == [5, 7]
 
 
-def test_sql_users_choose_the_cursor_and_the_page_size(spark):
+def test_sql_users_choose_the_cursor_and_the_page_size(spark, events):
     register_sql_surface(store_of(spark, [1, 2, 6, 8, 10**15]))
+    assert events.job_count() == 0
     assert tuples(spark.sql("SELECT * FROM missing_ids(4, 4)")) == [(1, 4), (2, 5), (3, 7), (4, 9)]
     assert tuples(spark.sql(f"SELECT * FROM missing_ids({10**15}, 4)")) == []
     assert tuples(spark.sql("SELECT missing_count()")) == [(10**15 - 4,)]
@@ -77,7 +89,9 @@ def test_sql_users_choose_the_cursor_and_the_page_size(spark):
 
 def test_progress_is_exact_and_held_back_while_much_remains(spark):
     def percent(highest_ids, length):
-        return progress.sync_progress(store_of(spark, highest_ids), F.lit(length)).first()[-1]
+        row = progress.sync_progress(store_of(spark, highest_ids), F.lit(length)).first()
+        assert progress.percent_done(row.done, length) == row.percent_done
+        return row.percent_done
 
     assert percent([7], 100) == 7
     assert percent([1001], 2000) == 51

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,6 +9,7 @@ from offerbook.operators import conform
 from offerbook.operators.reconcile import merge_status_updates
 from offerbook.plans import ingest, upkeep
 from offerbook.sources.tables import KeyedTable, Table
+from tests.events import Events
 from tests.support import DAY, NEW_YEAR, column, dicts, encode, frame, request, tuples
 
 RECORDS = st.fixed_dictionaries(
@@ -92,6 +95,27 @@ def test_the_daily_summary_rewrites_only_the_days_that_gain_requests(spark, stor
     assert column(summary.read(), "requests") == [1, 1, 2]
 
 
+def test_a_late_and_a_new_day_are_both_pushed_down_to_the_scan(spark, store, tmp_path):
+    summary = KeyedTable(spark, tmp_path / "summary", upkeep.DAILY_SUMMARY, ["utc_day"])
+    store.append(frame(spark, [request(day, at=NEW_YEAR + day * DAY + 1) for day in range(30)]))
+    upkeep.refresh_daily_summary(summary, store)
+    starts = [NEW_YEAR, NEW_YEAR + 30 * DAY]
+    store.append(frame(spark, [request(start, at=start + 5) for start in starts]))
+    events = Events(spark)
+    upkeep.refresh_daily_summary(summary, store)
+    late, new = (
+        f"And(GreaterThanOrEqual(createdAt,{start}),LessThanOrEqual(createdAt,{start + DAY - 1}))"
+        for start in starts
+    )
+    pushed = re.findall(r"PushedFilters: \[.*?\], ReadSchema", "".join(events.plans()))
+    assert any(f"Or({late},{new})" in filters for filters in pushed)
+
+
+def test_an_insert_shuffles_its_payload_once(spark, as_if_large, store, events):
+    ingest.append_new_requests(store, frame(spark, map(request, range(9)), schemas.FEED))
+    assert len(re.findall(r"Exchange hashpartitioning\((?!wanted_id)", events.plans()[-1])) == 1
+
+
 def test_partitioning_again_doubles_no_rows(spark, tmp_path):
     stored = frame(spark, [request(0, at=0), request(1, at=NEW_YEAR), request(2, at=NEW_YEAR - 1)])
     for _ in range(2):

@@ -83,7 +83,7 @@ def test_report_times_follow_the_settings(stored):
 
 def test_report_file_has_tabs_and_crlf_and_is_replaced_as_a_whole(spark, stored, tmp_path):
     rows = nodes.report_rows(nodes.node_rollup(stored)).where("id = 3")
-    path = write_report(rows, str(tmp_path / "documents"), "orders.csv", parts=1)
+    path = write_report(rows, str(tmp_path / "documents"), "orders.csv", parts=1).path
     line = f"3\t2\t{address('a')}\t4\t8\t80\t2\t60\t1\t2\t2024-01-01T00:00:00\t2024-01-02T00:00:01"
     assert report_bytes(path) == HEADER + line.encode() + b"\r\n"
 
@@ -109,5 +109,5 @@ def test_odd_addresses_survive_the_report_file(spark, tmp_path):
     odd += ["null", "x" * 9000]
     stored = frame(spark, [request(index, dproc=text) for index, text in enumerate(odd)])
     rows = nodes.report_rows(nodes.node_rollup(stored))
-    path = write_report(rows, str(tmp_path), "orders.csv")
+    path = write_report(rows, str(tmp_path), "orders.csv").path
     assert tuples(read_report(spark, path)) == tuples(rows)

@@ -1,5 +1,6 @@
 """Streams under late rows, repeats, and stops between any two of their writes."""
 
+import re
 from functools import partial
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from offerbook import schemas
 from offerbook.operators.nodes import node_rollup
+from offerbook.queries import streams as stream_queries
 from offerbook.sources.tables import KeyedTable, Table
 from offerbook.streaming import activity, fetcher, store
 from offerbook.streaming.batches import StreamSettings
@@ -32,7 +34,7 @@ class Rig:
             landing = self.table(f"landing_{number}", schema)
             if rows:
                 landing.append(frame(self.spark, rows, schema).coalesce(1))
-            streams.append(landing.read_stream())
+            streams.append(landing.read_stream(self.settings.checkpoint))
         job(*streams, settings=self.settings).awaitTermination()
 
     def deliver_with_stop(self, job, table, *deliveries):
@@ -78,7 +80,8 @@ def test_a_running_job_takes_shuffled_deliveries_in_many_small_batches(rig, awkw
     rows, landing = awkward["dp_requests"], rig.table("landing", schemas.REQUESTS)
     nodes = rig.table("nodes", schemas.NODES, "dproc")
     settings = StreamSettings(rig.settings.checkpoint, every="1 second", state_partitions=2)
-    query = store.running_node_state(landing.read_stream(max_bytes_per_trigger=1), nodes, settings)
+    stream = landing.read_stream(settings.checkpoint, max_bytes_per_trigger=1)
+    query = store.running_node_state(stream, nodes, settings)
     for start in range(3):
         landing.append(frame(rig.spark, rows[start::3]).coalesce(1))
     query.processAllAvailable()
@@ -101,14 +104,23 @@ def test_node_state_counts_a_late_request_once_and_keeps_the_offer(rig):
 def test_store_nodes_and_active_list_agree_after_stops_between_their_writes(rig):
     requests = rig.table("store", schemas.REQUESTS)
     nodes, active = (rig.table(name, schemas.NODES, "dproc") for name in ("nodes", "active"))
-    job = partial(
-        store.stream_active_nodes, store=requests, nodes=nodes, active=active, as_of=NEW_YEAR + DAY
-    )
+    tables = {"store": requests, "nodes": nodes, "active": active}
+    job = partial(store.stream_active_nodes, **tables, clock=lambda: NEW_YEAR + DAY)
     rig.deliver_with_stop(job, requests, feed(request(1, "a"), request(2, "b", at=5)))
     rig.deliver_with_stop(job, nodes, feed(request(3, "a", at=NEW_YEAR + DAY), request(1, "c")))
     assert tuples(nodes.read()) == tuples(node_rollup(requests.read()))
     assert tuples(active.read(), "dpRequestId", "nodes_count") == [(3, 2)]
 
+    next_day = partial(job, clock=lambda: NEW_YEAR + 2 * DAY)
+    rig.deliver(next_day, feed(request(4, "b", at=NEW_YEAR + DAY + 1)))
+    assert tuples(active.read(), "dpRequestId", "nodes_count") == [(4, 2)]
+
+
+def test_node_state_is_spread_over_the_partitions_of_the_session(spark, awkward_dir):
+    files = stream_queries.running_node_state(spark, awkward_dir).inputFiles()
+    tasks = {re.search(r"part-(\d+)", file)[1] for file in files}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def test_holes_open_split_and_close(rig):
     unknown = rig.table("unknown", store.UNKNOWN_RANGES)

@@ -1,3 +1,4 @@
+import logging
 import sys
 from collections import Counter
 from dataclasses import replace
@@ -8,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from offerbook import schemas
+from offerbook.plans.journal import JOURNAL, journaled_commits
 from offerbook.plans.refresh import Site, export_report, refresh_report, upsert_nodes
 from offerbook.plans.sync import Sync, SyncSettings
 from offerbook.queries.setting import SYNC_TIME
@@ -17,7 +19,7 @@ from offerbook.sources.database import Database, DatabaseTable
 from offerbook.sources.ledger import ArchivedLedger
 from offerbook.sources.remote import RemoteLedger, RetryPolicy
 from offerbook.sources.reports import read_report
-from offerbook.sources.tables import Table
+from offerbook.sources.tables import KeyedTable, Table
 from tests.support import DAY, NEW_YEAR, column, frame, request, tuples, write_tables
 
 AS_OF = NEW_YEAR + DAY + 60
@@ -26,11 +28,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class ScriptedClient:
-    """A made-up source of ten records. ``script`` lists what an index meets before it succeeds."""
+    """A connection to a made-up source of ten records, which is useless once it has aborted.
 
-    def __init__(self, script=None):
-        self.script = script or {}
-        self.calls = Counter()
+    ``script`` lists what an index, or ``"connect"``, meets before it succeeds.
+    """
+
+    def __init__(self, script, calls):
+        self.script, self.calls, self.is_broken = script, calls, False
+        self._turn("connect")
 
     def head_block(self):
         return 13292 + 4
@@ -39,15 +44,20 @@ class ScriptedClient:
         return 10 if block is None else block
 
     def record(self, index):
-        turns = self.script.get(index, [])[self.calls[index] :]
-        self.calls[index] += 1
+        assert not self.is_broken
+        return self._turn(index) or ("0xAB", 1, 2, 3, 4, 600, 5, index, NEW_YEAR + 1)
+
+    def _turn(self, key):
+        turns = self.script.get(key, [])[self.calls[key] :]
+        self.calls[key] += 1
         if turns and isinstance(turns[0], Exception):
+            self.is_broken = isinstance(turns[0], ConnectionError)
             raise turns[0]
-        return turns[0] if turns else ("0xAB", 1, 2, 3, 4, 600, 5, index, NEW_YEAR + 1)
+        return turns[0] if turns else None
 
 
 def remote(spark, script=None, **settings):
-    connect = partial(ScriptedClient, script)
+    connect = partial(ScriptedClient, script or {}, Counter())
     policy = RetryPolicy(delay_seconds=0)
     return RemoteLedger(spark, connect, connections=2, policy=policy, **settings)
 
@@ -92,11 +102,62 @@ def test_a_missing_read_method_stops_the_sync(spark, store):
     assert store.is_new()
 
 
+def test_an_abort_while_connecting_is_retried_too(spark):
+    ledger = remote(spark, {"connect": [ConnectionError("Connection aborted.")] * 2})
+    fetched = tuples(ledger.fetch(range(4)), "dpRequestId", "attempts", "error")
+    assert fetched == [(0, 3, None), (1, 1, None), (2, 3, None), (3, 1, None)]
+    assert ledger.length() == 10
+
+
+def test_a_stop_keeps_earlier_commits_and_the_restart_asks_only_for_the_rest(
+    spark, store, tmp_path, caplog
+):
+    from_zero = SyncSettings(start_from_zero=True)
+    stopping = remote(spark, {9: [NotImplementedError("power cut")]}, ids_per_commit=4)
+    with caplog.at_level(logging.INFO, "offerbook"), pytest.raises(PythonException):
+        Sync(store, stopping, AS_OF, from_zero).catch_up()
+    assert column(store.read()) == list(range(8))
+    assert [line[-3:] for line in caplog.messages if line.endswith("%")] == ["40%", "80%"]
+
+    log = Table(spark, tmp_path / "log", schemas.FETCHED)
+    assert Sync(store, remote(spark), AS_OF, from_zero, fetch_log=log).catch_up() == 2
+    assert column(log.read()) == [8, 9]
+
+
+def test_a_repair_commits_by_the_number_of_gaps_and_lists_those_that_fail(spark, store, tmp_path):
+    store.append(frame(spark, map(request, [0, 4, 5, 6, 7, 9])))
+    still_missing = Table(spark, tmp_path / "missing", schemas.ID_RANGES)
+    ledger = remote(spark, {3: [LookupError()]}, ids_per_commit=2)
+    assert Sync(store, ledger, AS_OF).backfill_gaps(still_missing) == 3
+    assert len(store.batches()) == 3 and tuples(still_missing.read()) == [(3, 3, 1)]
+
+
+def test_store_and_journal_agree_after_a_stop_between_their_writes(spark, store, tmp_path):
+    log = Table(spark, tmp_path / "log", schemas.FETCHED)
+    ledger = remote(spark, {n: [LookupError()] for n in (5, 6, 7, 8)}, ids_per_commit=5)
+    sync = Sync(store, ledger, AS_OF, fetch_log=log)
+    journal, stopping = (KeyedTable(spark, tmp_path / "j", JOURNAL, ["batch_no"]) for _ in range(2))
+    stopping.upsert = lambda rows: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        list(journaled_commits(sync, stopping, batch_size=3))
+    list(journaled_commits(sync, journal, batch_size=3))
+    assert tuples(journal.read()) == [
+        (1, 0, 2, 3, 0, 3, 3, 30),
+        (2, 3, 5, 2, 1, 5, 5, 50),
+        (3, 6, 8, 0, 3, 5, 5, 50),
+        (4, 9, 9, 1, 0, 6, 9, 90),
+    ]
+    assert column(log.read()) == sorted([*range(10), 5, 6, 7, 8])
+
+
 def test_a_live_sync_looks_back_and_a_later_run_fills_its_gaps(spark, store, tmp_path):
     dead_letters = Table(spark, tmp_path / "dead", schemas.DEAD_LETTERS)
-    flaky = remote(spark, {6: [LookupError("reverted")]}, dead_letters=dead_letters)
-    assert Sync(store, flaky, AS_OF).catch_up() == 5
-    assert set(tuples(dead_letters.read())) == {(6, 1, "LookupError('reverted')")}
+    flaky = remote(spark, {6: [LookupError("reverted")]})
+    assert Sync(store, flaky, AS_OF, dead_letters=dead_letters).catch_up() == 5
+    assert tuples(dead_letters.read()) == [
+        (6, AS_OF, "repair", 1, "reverted"),
+        (6, AS_OF, "scan", 1, "reverted"),
+    ]
 
     assert Sync(store, remote(spark), AS_OF, SyncSettings(narrow=True)).catch_up() == 1
     assert tuples(store.read(), "dpRequestId", "dproc", "duration") == [

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize, scratch_path, scratch_scope
-from offerbook.sources.tables import ConcurrentWriteError, KeyedTable, Table
+from offerbook.sources import tables
+from offerbook.sources.folders import Folder
+from offerbook.sources.tables import ConcurrentWriteError, KeyedTable, ReplacedSourceError, Table
 from offerbook.streaming.batches import StreamSettings
 from tests.support import frame, tuples
 
@@ -18,6 +21,26 @@ def pairs(spark, *rows):
     return frame(spark, [{"key": key, "value": value} for key, value in rows], PAIRS).coalesce(1)
 
 
+def streamed(table, checkpoint) -> list[tuple]:
+    """The rows that a stream takes from a table until it has caught up."""
+    rows, settings = [], StreamSettings(str(checkpoint))
+    stream = table.read_stream(settings.checkpoint)
+    settings.start(stream, lambda batch, _: rows.extend(tuples(batch))).awaitTermination()
+    return sorted(rows)
+
+
+def live_names(table) -> list[str]:
+    superseded = {Path(path).name for path in table.superseded_paths()}
+    return [batch.name for batch in table.batches() if batch.name not in superseded]
+
+
+def only_live_batches(table, folder) -> Table:
+    """A copy of a table as a retention policy would leave it."""
+    for name in live_names(table):
+        shutil.copytree(Path(table.folder.path, name), folder / name)
+    return Table(table.spark, folder, table.schema)
+
+
 def test_an_absent_table_reads_as_empty_with_its_schema(spark, tmp_path):
     rows = Table(spark, tmp_path / "absent", PAIRS).read()
     assert rows.schema == PAIRS and rows.isEmpty()
@@ -67,11 +90,66 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, tmp_path):
     superseded = [Path(path).name for path in table.superseded_paths()]
     assert superseded == ["00000001-adopt", "00000002-append"]
 
-    streamed = []
-    settings = StreamSettings(str(tmp_path / "checkpoint"))
-    query = settings.start(table.read_stream(), lambda rows, _: streamed.extend(tuples(rows)))
-    query.awaitTermination()
-    assert streamed == [(1, 1), (2, 2)]
+    assert streamed(table, tmp_path / "checkpoint") == [(1, 0), (2, 0)]
+
+
+def test_a_stream_takes_every_row_once_across_a_compaction(spark, tmp_path):
+    pairs(spark, (1, 1)).write.parquet(str(tmp_path / "export"))
+    table = Table(spark, tmp_path / "table", PAIRS).adopt(tmp_path / "export")
+    table.append(pairs(spark, (2, 2)))
+    assert streamed(table, tmp_path / "early") == [(1, 1), (2, 2)]
+
+    table.append(pairs(spark, (3, 3)))
+    table.compact("key")
+    table.append(pairs(spark, (4, 4)))
+    assert streamed(table, tmp_path / "early") == [(3, 3), (4, 4)]
+    expired = only_live_batches(table, tmp_path / "expired")
+    assert streamed(table, tmp_path / "late") == tuples(table.read())
+    assert streamed(expired, tmp_path / "later") == tuples(table.read())
+
+    table.replace(pairs(spark, (5, 5)))
+    with pytest.raises(ReplacedSourceError):
+        streamed(table, tmp_path / "early")
+
+
+def test_many_small_appends_leave_few_live_batches_and_the_base_alone(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", PAIRS)
+    copy = KeyedTable(spark, tmp_path / "copy", PAIRS, ["key"])
+    table.replace(pairs(spark, (0, 0)))
+    seen = []
+    for key in range(1, 76):
+        table.append(pairs(spark, (key, 0)), f"delivery.{key}")
+        assert len(live_names(table)) <= 16
+        if key in (5, 75):
+            seen += streamed(table, tmp_path / "checkpoint")
+            copy.follow(table, lambda rows: rows, lambda rows: rows)
+    assert live_names(table)[:3] == [
+        "00000001-replace",
+        "00000065-fold-00000002",
+        "00000073-fold-00000066",
+    ]
+    assert table.append(pairs(spark, (3, 0)), "delivery.3") == 0
+    expected, expired = [(key, 0) for key in range(76)], only_live_batches(table, tmp_path / "rest")
+    assert tuples(table.read()) == tuples(expired.read()) == seen == expected
+    assert streamed(expired, tmp_path / "new") == expected
+    assert tuples(copy.read_appended()) == expected[6:]
+
+
+def test_a_stop_during_a_fold_changes_nothing_and_large_batches_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_BYTES", 10_000)
+    table = Table(spark, tmp_path, PAIRS)
+    table.append(spark.range(5000).selectExpr("id AS key", "id AS value"))
+    for key in range(8):
+        table.append(pairs(spark, (key, -1)))
+    before = tuples(table.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "rename", Mock(side_effect=OSError("power cut")))
+        table.append(pairs(spark, (-1, -1)))
+    assert tuples(table.read()) == before
+
+    table.append(pairs(spark, (-1, -1)))
+    assert tuples(table.read()) == [(-1, -1), *before]
+    assert live_names(table) == ["00000001-append", "00000009-fold-00000002", "00000010-append"]
 
 
 def test_upserts_replace_all_rows_of_a_key_and_get_folded(spark, tmp_path):
