@@ -8,7 +8,7 @@ combination of blocks, a cell. The dimension with the most values is not split;
 inside each cell. The work grows with needs plus offers, times a logarithm per split dimension.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from offerbook.functions.numbers import constant_array
 from offerbook.schemas import INT, LONG
+from offerbook.scratch import materialize
 
 
 def best_covering(
@@ -26,15 +27,20 @@ def best_covering(
     ``cost`` is any orderable column of ``offers``. The dimensions are integers of small types:
     the distinct values of each one become a constant of the plan.
     """
-    needs = needs.select(*dimensions)
+    needs = materialize(needs.select(*dimensions).distinct())
     levels = needs.agg(*[F.collect_set(name).alias(name) for name in dimensions]).first().asDict()
     swept = max(dimensions, key=lambda name: len(levels[name]))
     del levels[swept]
     cell = [f"{name}_block" for name in levels]
     spot = [*cell, swept]
 
-    asked = _in_cells(needs.distinct(), levels, _blocks_up_to)
-    offered = _in_cells(_cheapest(offers, dimensions, count), levels, _blocks_around)
+    # Each split repeats the offers, so those that cannot matter go before the next one.
+    asked, offered, fixed = needs, _cheapest(offers, dimensions, count), list(levels)
+    for done, (name, values) in enumerate(levels.items()):
+        asked = _in_blocks(asked, name, values, _blocks_up_to)
+        offered = _in_blocks(_unbeaten(offered, fixed, swept, count), name, values, _blocks_around)
+        fixed[done], blocks = cell[done], cell[: done + 1]
+        offered = offered.join(materialize(asked.select(*blocks).distinct()), blocks, "left_semi")
     timeline = _cheapest(offered, spot, count).unionByName(
         asked.select(*spot).distinct(), allowMissingColumns=True
     )
@@ -51,6 +57,13 @@ def _cheapest(offers: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return offers.withColumn("place", place).where(F.col("place") <= count).select(*keys, "cost")
 
 
+def _unbeaten(offers: DataFrame, fixed: Sequence[str], swept: str, count: int) -> DataFrame:
+    """Drop each offer for which ``count`` others, equal in ``fixed``, are as large and as cheap."""
+    to_beat = F.get("best", count - 1)
+    ranked = _with_best_so_far(offers, fixed, swept, count)
+    return ranked.where(to_beat.isNull() | (F.col("cost") < to_beat)).drop("best")
+
+
 def _blocks_up_to(rank: int, ranks: int) -> list[int]:
     """The blocks, each named by its last rank, that together hold the ranks up to ``rank``."""
     return [rank >> bit << bit for bit in range(ranks.bit_length()) if rank >> bit & 1]
@@ -65,20 +78,14 @@ def _blocks_around(rank: int, ranks: int) -> list[int]:
     return blocks
 
 
-def _in_cells(
-    rows: DataFrame, levels: Mapping[str, list[int]], blocks_of: Callable[[int, int], list[int]]
+def _in_blocks(
+    rows: DataFrame, name: str, levels: list[int], blocks_of: Callable[[int, int], list[int]]
 ) -> DataFrame:
-    """Repeat each row once for every combination of the blocks that ``blocks_of`` gives it."""
-    for name, values in levels.items():
-        higher = F.size(F.filter(constant_array(values, LONG), _exceeds(name)))
-        blocks = [blocks_of(rank, len(values)) for rank in range(1, len(values) + 2)]
-        own_blocks = constant_array(blocks, ArrayType(INT))[higher]
-        rows = rows.withColumn(f"{name}_block", F.explode(own_blocks))
-    return rows
-
-
-def _exceeds(name: str) -> Callable:
-    return lambda level: level > F.col(name)
+    """Repeat each row once for every block that ``blocks_of`` gives it in one dimension."""
+    higher = F.size(F.filter(constant_array(levels, LONG), lambda level: level > F.col(name)))
+    blocks = [blocks_of(rank, len(levels)) for rank in range(1, len(levels) + 2)]
+    own_blocks = constant_array(blocks, ArrayType(INT))[higher]
+    return rows.withColumn(f"{name}_block", F.explode(own_blocks))
 
 
 def _with_best_so_far(

@@ -72,6 +72,12 @@ def active_nodes(nodes: DataFrame, requests: DataFrame, as_of: int) -> DataFrame
     return active.select(*nodes.columns)
 
 
+def active_rollup(requests: DataFrame, as_of: int) -> DataFrame:
+    """`active_nodes` straight from the requests, by one scan and one aggregation."""
+    active = F.bool_or(Day.before(as_of).contains(F.col("createdAt"))).alias("active")
+    return _node_figures(requests, active).where("active").select(*_profile("default"))
+
+
 def report_rows(nodes: DataFrame, zone: str = "UTC", updated_from: str = "updated_at") -> DataFrame:
     """Profiles in the report's twelve columns, with readable times.
 
@@ -105,7 +111,7 @@ def node_summary(requests: DataFrame, nodes: DataFrame, as_of: int) -> DataFrame
     )
 
 
-def _node_figures(requests: DataFrame) -> DataFrame:
+def _node_figures(requests: DataFrame, *more: Column) -> DataFrame:
     """Everything any pick needs. The optimizer drops the aggregates that go unused."""
     return requests.groupBy(node()).agg(
         *[F.max(name).alias(name) for name in ("id", "dpRequestId", "status")],
@@ -114,6 +120,7 @@ def _node_figures(requests: DataFrame) -> DataFrame:
         F.min("createdAt").alias("earliest_time"),
         F.max("createdAt").alias("updated_at"),
         F.count("*").alias("nodes_count"),
+        *more,
     )
 
 

@@ -50,8 +50,7 @@ ACTIVE_ADDRESSES_SQL = f"SELECT DISTINCT dproc FROM {sql.STORED} WHERE {sql.yest
 
 def active_nodes(spark: SparkSession, data_dir: str, as_of: int = REPORT_TIME) -> DataFrame:
     """Which nodes were active yesterday, and what they offer."""
-    stored = stored_requests(spark, data_dir)
-    return nodes.active_nodes(nodes.node_rollup(stored), stored, as_of)
+    return nodes.active_rollup(stored_requests(spark, data_dir), as_of)
 
 
 ACTIVE_NODES_SQL = f"SELECT * FROM {sql.rollup('dp_requests', sql.yesterday(REPORT_TIME))}"
