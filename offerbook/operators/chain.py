@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerbook.functions.numbers import floor_div
+from offerbook.functions.records import node
 from offerbook.functions.times import HOUR
 from offerbook.operators.ordering import with_preceding
+from offerbook.operators.skew import salted_join
 
 # A first run reads this far back, assuming this pace of the chain.
 HOURS_BACK = 24
@@ -62,6 +65,43 @@ def lookback_calibration(
     )
 
 
+def date_undated_requests(ledger: DataFrame, heads: DataFrame) -> DataFrame:
+    """Estimate when each request without a time was made, from the blocks around its own.
+
+    A block is an anchor if one of its requests has a time or, failing that, if it was polled. The
+    estimate lies on the line between the nearest anchors on either side, or is the time of the
+    only one.
+    """
+    block, made = F.col("block_number"), F.col("createdAt")
+    polls = heads.where((block > 0) & (F.col("block_time") > 0)).select(block, "block_time")
+    time = F.coalesce(F.min(F.when(made != 0, made)), F.min("block_time"))
+    blocks = (
+        ledger.select(block, made)
+        .unionByName(polls, allowMissingColumns=True)
+        .groupBy(block)
+        .agg(time.alias("time"), F.bool_or(made == 0).alias("wanted"))
+    )
+    # Inverting the bits reverses the order, so that the next anchor is a running maximum too.
+    for side, place in (("before", block), ("after", F.bitwise_not(block))):
+        own = blocks.withColumn("own", F.when(F.col("time").isNotNull(), F.array(place, "time")))
+        swept = with_preceding(own, [place], maxima={side: "own"})
+        blocks = swept.withColumn(side, F.coalesce("own", side))
+
+    before, after = F.col("before"), F.col("after")
+    low, high = before[0], F.bitwise_not(after[0])
+    rise = (after[1] - before[1]).cast("decimal(19, 0)") * (block - low)
+    estimate = F.when(high > low, before[1] + floor_div(rise, high - low))
+    estimates = blocks.where("wanted").select(
+        block,
+        low.alias("block_before"),
+        high.alias("block_after"),
+        F.coalesce(estimate, before[1], after[1]).alias("estimated_at"),
+    )
+    undated = ledger.where(made == 0).select("dpRequestId", node(), block)
+    dated = salted_join(undated, estimates, ["block_number"], spread_by="dpRequestId")
+    return dated.select("dpRequestId", "dproc", *estimates.columns)
+
+
 def _with_ledger_length(probes: DataFrame, ledger: DataFrame, key: Sequence[str]) -> DataFrame:
     """Count the records up to each probe's ``block``, by sorting probes in among the blocks."""
     blocks = ledger.groupBy(F.col("block_number").alias("block")).agg(F.count("*").alias("added"))

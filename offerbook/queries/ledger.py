@@ -145,3 +145,31 @@ SYNC_PROGRESS_SQL = """
                 ELSE (100 * done + ledger_length - 1) // ledger_length
                      - CAST(ledger_length - done >= 1000 AS BIGINT) END AS percent_done
     FROM (SELECT *, (SELECT count(*) FROM ledger_requests) AS ledger_length FROM stores)"""
+
+
+def date_undated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from block numbers when the requests without a creation time were made."""
+    tables = (read_dataset(spark, data_dir, name) for name in ("ledger_requests", "chain_heads"))
+    return chain.date_undated_requests(*tables)
+
+
+DATE_UNDATED_REQUESTS_SQL = """
+    WITH anchors AS (
+        SELECT block_number AS block, coalesce(min(createdAt), min(block_time)) AS time
+        FROM (SELECT block_number, createdAt FROM ledger_requests WHERE createdAt <> 0
+              UNION ALL BY NAME
+              SELECT block_number, block_time FROM chain_heads
+              WHERE block_number > 0 AND block_time > 0)
+        GROUP BY block),
+    placed AS (
+        SELECT dpRequestId, lower(dproc) AS dproc, block_number, low.block AS block_before,
+               high.block AS block_after, coalesce(low.time, high.time) AS base,
+               CAST(high.time - low.time AS HUGEINT) * (block_number - low.block) AS rise,
+               nullif(high.block - low.block, 0) AS run
+        FROM (SELECT * FROM ledger_requests WHERE createdAt = 0)
+        ASOF LEFT JOIN anchors low ON block_number >= low.block
+        ASOF LEFT JOIN anchors high ON block_number <= high.block)
+    SELECT * EXCLUDE (base, rise, run),
+           CAST(base + coalesce((rise - (rise % run + run) % run) // run, 0) AS BIGINT)
+               AS estimated_at
+    FROM placed"""
