@@ -28,8 +28,8 @@ def whole_text() -> Column:
 
 
 def row_key() -> Column:
-    """Tells rows apart even if their ids repeat or are null. Equal rows have equal keys."""
-    return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A row's id and a hash of its text, which tell rows apart even if ids repeat or are null."""
+    return F.array("doc_id", F.xxhash64("text"))
 
 
 def spare_name(rows: DataFrame, name: str = "_found") -> str:

@@ -44,7 +44,7 @@ def drop_repeated_lines(
         raise ValueError("a repeated line occurs in at least two documents")
     choose = {"first": F.min, "last": F.max}[keep]
     suspects = materialize(suspected_lines(docs, min_length, filter_bytes))
-    doc_id = F.col("key.doc_id")
+    doc_id = F.col("key")[0]
     repeated = (
         suspects.groupBy("line")
         .agg(F.count_distinct(doc_id).alias("documents"), choose(doc_id).alias("keeper"))
@@ -77,8 +77,7 @@ def suspected_lines(docs: DataFrame, min_length: int, filter_bytes: int) -> Data
             for lines in _long_lines(batch, min_length):
                 yield lines.filter(may_hold(repeats.value, _hashes(lines)))
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(suspect, f"key {key_type}, line_no int, line string")
+    return texts.mapInArrow(suspect, "key array<bigint>, line_no int, line string")
 
 
 def _long_lines(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
