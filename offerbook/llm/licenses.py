@@ -6,8 +6,9 @@ times the size of the other. That rules out every template too large for the kno
 text has, and bounds the passages to try for the rest. Nothing is shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -89,7 +90,7 @@ class _Matcher:
             starts, ends = words.starts[offset:], words.ends[offset:]
             yield [
                 (self._names[p.template], p.similarity, starts[p.first_word], ends[p.last_word])
-                for p in _best_disjoint(list(self._passages(own)), len(own) + 1)
+                for p in _best_disjoint(self._passages(own), "evidence", len(own) + 1)
             ]
 
     def _bigrams(self, texts: list[str]) -> tuple[Words, list[np.ndarray]]:
@@ -112,7 +113,8 @@ class _Matcher:
         for template in np.flatnonzero(shared * self._ratio >= self._sizes[:small_enough]):
             agrees = np.zeros(len(bigrams), bool)
             agrees[places] = self._holds[rows, template]
-            yield from self._passages_like(template, bigrams, agrees)
+            alike = self._passages_like(template, bigrams, agrees)
+            yield from _best_disjoint(alike, "similarity", len(bigrams) + 1)
 
     def _passages_like(
         self, template: int, bigrams: np.ndarray, agrees: np.ndarray
@@ -132,9 +134,9 @@ class _Matcher:
                 yield _Passage(evidence, template, similarity, start, fresh[best] + 1)
 
 
-def _best_disjoint(passages: list[_Passage], word_count: int) -> list[_Passage]:
+def _best_disjoint(passages: Iterable[_Passage], by: str, word_count: int) -> list[_Passage]:
     kept, is_taken = [], np.zeros(word_count, bool)
-    for passage in sorted(passages, key=lambda passage: -passage.evidence):
+    for passage in sorted(passages, key=attrgetter(by), reverse=True):
         covered = is_taken[passage.first_word : passage.last_word + 1]
         if not covered.any():
             covered[:] = True
