@@ -5,6 +5,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+
+_BYTES_PER_ENTRY = 130
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -54,26 +58,35 @@ def in_portions(batches: Iterable[pa.Array], most_bytes: int = 2**19) -> Iterato
             yield texts[portion]
 
 
-class WordMemo:
-    """Applies a costly function once per distinct word, remembering up to ``most_bytes`` of them.
+class WordMemo(dict):
+    """Applies a costly function once per distinct word, remembering about ``most_bytes``.
 
     The words met first are the ones kept, since the frequent ones are among them.
     """
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], most_bytes: int = 2**24):
-        self._compute = compute
-        self._most_bytes = most_bytes
-        self._words = pa.array([], pa.string())
-        self._values = compute([])
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType, most_bytes: int = 2**27):
+        self._compute, self._kind, self._room = compute, kind, most_bytes
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        known = len(self._words)
-        fresh = [
-            self._compute(encoded.dictionary[start : start + 4096].to_pylist())
-            for start in range(known, len(encoded.dictionary), 4096)
-        ]
-        values = pa.concat_arrays([self._values, *fresh])
-        if encoded.dictionary.nbytes <= self._most_bytes:
-            self._words, self._values = encoded.dictionary, values
-        return values.take(encoded.indices[known:])
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array([self[word] for word in distinct], self._kind).take(encoded.indices)
+
+    def __missing__(self, word: str) -> object:
+        value = self._compute(word)
+        if self._room > 0:
+            self[word] = value
+            self._room -= _BYTES_PER_ENTRY + 2 * len(word)
+        return value
+
+
+def once_per_worker[Made](spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """Broadcast a way to make a helper, which then serves all of a job's tasks on one worker."""
+    shared = spark.sparkContext.broadcast({"make": cloudpickle.dumps(make)})
+
+    def helper():
+        if "made" not in shared.value:
+            shared.value["made"] = cloudpickle.loads(shared.value["make"])()
+        return shared.value["made"]
+
+    return helper

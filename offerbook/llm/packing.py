@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offerbook.functions.numbers import constant_array
-from offerbook.llm.arrays import offsets_of, portions, run_offsets
+from offerbook.llm.arrays import offsets_of, once_per_worker, portions, run_offsets
 from offerbook.llm.corpus import whole_text
 from offerbook.llm.round_robin import DeficitRoundRobin
 from offerbook.llm.token_ids import Encoder
@@ -101,12 +101,12 @@ def _quanta(weights: Mapping[str, float] | None, lengths: list[int]) -> list[int
 
 def _tokenized(docs: DataFrame, sources: list[str], definition: str, end_id: int) -> DataFrame:
     """Each document's ids, with its ``position`` in its queue within one ``part`` of the input."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    own_encoder = once_per_worker(docs.sparkSession, lambda: Encoder(definition, end_id))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, queued = None, np.zeros(len(sources) + 1, np.int64)
+        queued = np.zeros(len(sources) + 1, np.int64)
         for rows in (batch[at] for batch in batches for at in portions(batch["text"], 2**22)):
-            encoder = encoder or Encoder(shared.value, end_id)
+            encoder = own_encoder()
             ids, queues = encoder.encode(rows["text"]), rows["queue"].to_numpy()
             tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
             position = np.zeros_like(tokens)

@@ -2,7 +2,7 @@
 
 Aho-Corasick lists every piece of the vocabulary that occurs in a word. A Viterbi pass over those
 matches keeps only the best score and its number of pieces at each position, so there is no
-lattice and no way back. Each distinct word is solved once per task, and nothing is shuffled.
+lattice and no way back. Each distinct word is solved once per worker, and nothing is shuffled.
 
 The rules are those of the Unigram model of the ``tokenizers`` library. Scores add up as doubles,
 and of two equal scores the one with the longer last piece wins. A character that is no piece
@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import WordMemo, in_portions, offsets_of
+from offerbook.llm.arrays import WordMemo, in_portions, offsets_of, once_per_worker
 from offerbook.llm.corpus import whole_text
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -58,14 +58,17 @@ class UnigramVocabulary:
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add the bigint ``n_tokens``, without any start or end token. A null or empty text has 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(dict(vocabulary.scores))
-    byte_fallback, normalize = vocabulary.byte_fallback, vocabulary.normalize
+
+    def tools() -> tuple[Callable[[str], str], WordMemo]:
+        counter = _PieceCounter(vocabulary.scores, vocabulary.byte_fallback)
+        return vocabulary.normalize, WordMemo(counter.count, pa.int64())
+
+    own_tools = once_per_worker(docs.sparkSession, tools)
     spans_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.scores)
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = _PieceCounter(shared.value, byte_fallback)
-        counts_of = WordMemo(lambda words: pa.array(map(counter.count, words), pa.int64()))
+        normalize, counts_of = own_tools()
         for texts in in_portions(batches, 2**22):
             prepared = [normalize(text).encode() for text in texts.to_pylist()]
             words, offsets = _independent_parts(prepared, spans_words)

@@ -1,16 +1,19 @@
 """Encoding many texts with a tokenizer of the ``tokenizers`` library, each distinct word once."""
 
+import re
 import string
-from itertools import batched, pairwise
+from array import array
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from offerbook.llm.arrays import WordMemo, offsets_of
+from offerbook.llm.arrays import WordMemo
 
 _MARKS = ".,;:!?"
+# The letters of one or two bytes in UTF-8. No two of them combine under normalisation.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
 
 
 class Encoder:
@@ -24,67 +27,70 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        highest = max(end_id, *vocabulary.values())
-        self.dtype = np.min_scalar_type(highest)
+        self.dtype = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
         self._end = self._packed([end_id])
-
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._ends_word = np.zeros(highest + 1, bool)
         self._memo = None
-        if suffix and self._ignores_context():
-            self._ends_word[[n for piece, n in vocabulary.items() if piece.endswith(suffix)]] = True
-            self._memo = WordMemo(self._encode_words)
+        if self._ignores_context():
+            self._memo = WordMemo(self._encode_word, pa.binary())
+            self._pieces = self._tokenizer.model.tokenize
+            self._spellings = self._model_spellings()
+            letters = "".join(map(chr, self._spellings))
+            self._is_plain = re.compile(f"[{letters}]+").fullmatch
+            self._ends_in_letter = _endings(letters)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._memo is None:
-            ids = pa.array(map(self._packed, self._ids(texts.to_pylist())), pa.binary())
+            ids = pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
         else:
-            words, offsets = _split(texts.cast(pa.string()))
+            words, offsets = self._split(texts.cast(pa.string()))
             ids = pc.binary_join(pa.ListArray.from_arrays(offsets, self._memo(words)), b"")
         return pc.binary_join_element_wise(ids, self._end, b"")
 
     def _ignores_context(self) -> bool:
-        spaced = [f"a {mark} b" for mark in _MARKS]
-        tight = [f"a{mark}{space}b" for mark, space in zip(_MARKS, string.whitespace, strict=True)]
-        apart = [sum(self._ids(text.split()), []) for text in spaced]
-        return self._ids(spaced) == self._ids(tight) == apart
-
-    def _encode_words(self, words: list[str]) -> pa.Array:
-        """Plain words go through the tokenizer together and are parted at their word ends."""
-        encoded = {}
-        for plain in batched(filter(str.isalpha, words), 256):
-            ids = np.array(self._ids([" ".join(plain)])[0], self.dtype)
-            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * ids.itemsize
-            if len(ends) == len(plain):
-                packed, edges = ids.tobytes(), pairwise([0, *ends.tolist()])
-                encoded.update(zip(plain, [packed[start:end] for start, end in edges]))
-        others = [word for word in words if word not in encoded]
-        encoded.update(zip(others, map(self._packed, self._ids(others))))
-        return pa.array([encoded[word] for word in words], pa.binary())
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        # One text at a time, since a batch would start threads beside Spark's own.
-        encode = self._tokenizer.encode_batch_fast
-        return [encode([text], add_special_tokens=False)[0].ids for text in texts]
+        tokenizer, encode = self._tokenizer, self._encode_text
+        marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
+        return bool(marks_ends and tokenizer.normalizer and tokenizer.pre_tokenizer) and all(
+            encode(f"a{mark}{space}b") == encode("a") + encode(mark) + encode("b")
+            for mark, space in zip(_MARKS, string.whitespace, strict=True)
+        )
+
+    def _model_spellings(self) -> dict[int, str]:
+        """How each letter reaches the model, unless the steps before it would cut a word there."""
+        normalize = self._tokenizer.normalizer.normalize_str
+        cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        probes = {ord(letter): cut(normalize(f"a{letter}a")) for letter in _LETTERS}
+        return {point: parts[0][0][1:-1] for point, parts in probes.items() if len(parts) == 1}
+
+    def _encode_word(self, word: str) -> bytes:
+        """A plain word goes straight to the model, as the steps before that cost the most."""
+        if self._is_plain(word):
+            return self._packed([piece.id for piece in self._pieces(word.translate(self._spellings))])
+        return self._encode_text(word)
+
+    def _encode_text(self, text: str) -> bytes:
+        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _packed(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut at ASCII white space, and before a closing punctuation mark that follows a letter."""
-    chunks = pc.ascii_split_whitespace(texts)
-    _, edges, data = chunks.values.buffers()
-    edges, raw = np.frombuffer(edges, np.int32, len(chunks.values) + 1), np.frombuffer(data, "B")
-    long_enough = np.flatnonzero(np.diff(edges) >= 2)
-    last = edges[long_enough + 1] - 1
-    closes = _is_among(raw[last], _MARKS) & _is_among(raw[last - 1], string.ascii_letters)
-    edges = np.insert(edges, long_enough[closes] + 1, last[closes])
-    words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
-    offsets = chunks.offsets.to_numpy()
-    return words, offsets + np.searchsorted(long_enough[closes], offsets)
-
-
-def _is_among(values: np.ndarray, characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))[values]
+        return array(self.dtype.char, ids).tobytes()
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut at ASCII white space, and before a closing punctuation mark that follows a letter."""
+        chunks = pc.ascii_split_whitespace(texts)
+        _, edges, data = chunks.values.buffers()
+        edges, raw = np.frombuffer(edges, "i4", len(chunks.values) + 1), np.frombuffer(data, "u1")
+        cut = np.flatnonzero(np.diff(edges) >= 3)
+        cut = cut[np.isin(raw[edges[cut + 1] - 1], list(_MARKS.encode()))]
+        cut = cut[self._ends_in_letter[raw[edges[cut + 1] - 3], raw[edges[cut + 1] - 2]]]
+        edges = np.insert(edges, cut + 1, edges[cut + 1] - 1)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
+        offsets = chunks.offsets.to_numpy()
+        return words, offsets + np.searchsorted(cut, offsets)
+
+
+def _endings(letters: str) -> np.ndarray:
+    """For each two last bytes of a text, whether it then ends in one of the letters."""
+    table = np.zeros((256, 256), bool)
+    for letter in letters:
+        *lead, last = letter.encode()
+        table[lead or slice(None), last] = True
+    return table

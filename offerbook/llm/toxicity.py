@@ -9,11 +9,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions
+from offerbook.llm.arrays import in_portions, once_per_worker
 from offerbook.llm.corpus import narrowed_to, whole_text, with_findings
 from offerbook.llm.textcnn import Settings, TextCNN
 from offerbook.scratch import materialize
@@ -88,13 +87,12 @@ class ToxicityFilter:
 
 def with_scores(docs: DataFrame, model: TextCNN) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1. Texts without words all score the same."""
-    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
+    own_model = once_per_worker(docs.sparkSession, lambda: model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = cloudpickle.loads(shared.value)
         for texts in in_portions(batches):
-            yield pa.array(classifier.score(texts.to_pylist()))
+            yield pa.array(own_model().score(texts.to_pylist()))
 
     return docs.withColumn("score", score(whole_text()))
 
