@@ -5,9 +5,9 @@ letters, which ties its inflections together. Filters of several widths slide ov
 each keeps its strongest response in the whole text, and a logistic layer weighs those responses.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, compress, pairwise
 
 import numpy as np
 
@@ -16,11 +16,18 @@ from offerbook.llm.words import hash_words
 
 _BLANK = 0
 _STRETCH = 2**15
+_LEAK = 0.2
+# The share of texts that is taken to have the label for no reason found in their words.
+_STRAY_LABELS = 0.01
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of the network and how it is trained."""
+    """The shape of the network and how it is trained.
+
+    Training hides words at random: a share ``dropout`` of all, and more of the rare ones, by which
+    it could learn its examples by heart. A word found in ``rare_texts`` is hidden half the time.
+    """
 
     table_rows: int = 2**18
     dimensions: int = 8
@@ -28,11 +35,12 @@ class Settings:
     filters_per_width: int = 8
     stem_length: int = 5
     epochs: int = 4
-    least_steps: int = 300
+    least_steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.01
     dropout: float = 0.1
+    rare_texts: int = 4
     seed: int = 0
 
 
@@ -46,8 +54,7 @@ class TextCNN:
         # A row answers only to the hash that owns it. Under max pooling, one word that merely
         # collided with a telling one would decide a whole text.
         self._owners = np.zeros(settings.table_rows, np.uint64)
-        self._table = self._noise(0.01, settings.table_rows, settings.dimensions)
-        self._table[_BLANK] = 0
+        self._table = np.zeros((settings.table_rows, settings.dimensions), np.float32)
 
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self._taps = (np.arange(self._span) < widths[:, None])[:, :, None]
@@ -68,8 +75,12 @@ class TextCNN:
             labels = np.asarray(labels, bool)
             model._claim_rows(texts, labels)
             examples = [rows for some in batched(texts, 128) for rows in model._encode(some)]
-            model._table[:, 0] = _blame(examples, labels, settings.table_rows)
-            model._descend(examples, labels)
+            texts_with = np.zeros(settings.table_rows, np.float32)
+            for rows in examples:
+                texts_with[rows] += 1
+            texts_with[_BLANK] = 0
+            model._start_weights(examples, labels, texts_with)
+            model._descend(examples, labels, texts_with)
         return model
 
     def score(self, texts: Sequence[str]) -> np.ndarray:
@@ -101,6 +112,15 @@ class TextCNN:
         blanks = np.full((self._span, 2), _BLANK, rows.dtype)
         return (np.concatenate([rows[start:end], blanks]) for start, end in pairwise(offsets))
 
+    def _start_weights(self, examples: list, labels: np.ndarray, texts_with: np.ndarray) -> None:
+        """Frequent words start with longer vectors, so that pooling tries their phrases first."""
+        lengths = np.sqrt(texts_with / len(examples))[:, None]
+        self._table[:] = lengths * self._noise(1, *self._table.shape)
+        if labels.any():
+            self._table[:, 0] = _blame(compress(examples, labels), texts_with)
+        windows = np.array([self._strongest_windows(rows) for rows in examples[:256]])
+        self._biases -= np.median(self._forward(windows)[1], axis=0)
+
     def _strongest_windows(self, rows: np.ndarray) -> np.ndarray:
         """Convolve and pool: for each filter, the table rows where it responds most."""
         filters = self._filters.reshape(len(self._filters), -1)
@@ -118,22 +138,25 @@ class TextCNN:
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         vectors = self._table[windows].sum(axis=3)
-        pooled = np.maximum((vectors * self._filters).sum(axis=(2, 3)) + self._biases, 0)
+        peaks = (vectors * self._filters).sum(axis=(2, 3)) + self._biases
+        pooled = np.maximum(peaks, _LEAK * peaks)
         logits = (pooled * self._weights).sum(axis=1, dtype=np.float64) + self._intercept
         return vectors, pooled, np.exp(-np.logaddexp(0, -logits))
 
-    def _descend(self, examples: list[np.ndarray], labels: np.ndarray) -> None:
+    def _descend(self, examples: list, labels: np.ndarray, texts_with: np.ndarray) -> None:
         """Lower the log loss, by Adam for the layers and by plain steps for the embeddings."""
         settings = self._settings
         layers = _Adam([self._filters, self._biases, self._weights, self._intercept])
         steps = max(settings.epochs * len(examples) // settings.batch_size, settings.least_steps)
+        shown = (1 - settings.dropout) * texts_with / (texts_with + settings.rare_texts)
         for step in range(steps):
             batch = self._random.integers(len(examples), size=settings.batch_size)
-            windows = np.array([self._strongest_windows(self._thinned(examples[n])) for n in batch])
+            thinned = [self._thinned(examples[number], shown) for number in batch]
+            windows = np.array([self._strongest_windows(rows) for rows in thinned])
             vectors, pooled, scores = self._forward(windows)
 
             errors = scores - labels[batch]
-            by_filter = errors[:, None] * self._weights * (pooled > 0)
+            by_filter = errors[:, None] * self._weights * np.where(pooled > 0, 1, _LEAK)
             by_vector = by_filter[:, :, None, None] * self._filters
             by_tap = (by_filter[:, :, None, None] * vectors).sum(axis=0) * self._taps
             pace = 1 - step / steps
@@ -143,8 +166,8 @@ class TextCNN:
             gradients = [by_tap, by_filter.sum(axis=0), errors @ pooled, errors.sum()]
             layers.step(gradients, pace * settings.learning_rate)
 
-    def _thinned(self, rows: np.ndarray) -> np.ndarray:
-        return rows * (self._random.random(rows.shape, np.float32) >= self._settings.dropout)
+    def _thinned(self, rows: np.ndarray, shown: np.ndarray) -> np.ndarray:
+        return rows * (self._random.random(rows.shape, np.float32) < shown[rows])
 
     def _noise(self, spread: float, *shape: int) -> np.ndarray:
         return spread * self._random.standard_normal(shape, np.float32)
@@ -164,7 +187,7 @@ class _Adam:
             values -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _blame(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+def _blame(labelled: Iterable[np.ndarray], texts_with: np.ndarray) -> np.ndarray:
     """A start for one dimension of the embeddings: how likely a row alone brings the label.
 
     Max pooling passes gradients to one window per filter, so from a random start it rarely finds
@@ -172,15 +195,10 @@ def _blame(examples: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndar
     expectation maximisation, in which the rows that explain many texts take the blame from the
     rows that only stand beside them.
     """
-    present = [np.unique(rows) for rows in examples]
-    texts_with = np.bincount(np.concatenate(present), minlength=size)
-    suspects = [rows for rows, label in zip(present, labels) if label]
-    if not suspects:
-        return np.zeros(size)
+    suspects = [rows[rows != _BLANK] for rows in map(np.unique, labelled)]
     rows, texts = np.concatenate(suspects), owners_of(offsets_of([len(s) for s in suspects]))
-    chances = np.full(size, 1e-3)
-    chances[_BLANK] = 0
+    chances = np.full(len(texts_with), 1e-3)
     for _ in range(20):
-        explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[rows]) - 1e-3)
-        chances *= np.bincount(rows, 1 / explained[texts], size) / (texts_with + 2)
+        explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[rows]) - _STRAY_LABELS)
+        chances *= np.bincount(rows, 1 / explained[texts], len(chances)) / (texts_with + 2)
     return chances

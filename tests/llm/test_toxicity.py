@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerbook.llm import queries
-from offerbook.llm.textcnn import Settings, TextCNN
+from offerbook.llm.textcnn import TextCNN
 from offerbook.llm.toxicity import ToxicityFilter, language_thresholds
 from tests.llm.support import (
     LABELS,
@@ -43,7 +43,7 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     phrases = ["you rotten egg", "egg you rotten", "rotten egg you", "you egg rotten"]
     texts = [example(n, phrases[n % 4]) for n in range(1200)]
     labels = np.arange(1200) % 4 == 0
-    model = TextCNN.fit(texts[:1000], labels[:1000], Settings(least_steps=600))
+    model = TextCNN.fit(texts[:1000], labels[:1000])
     assert np.mean((model.score(texts[1000:]) >= 0.5) == labels[1000:]) > 0.95
 
 
