@@ -5,6 +5,7 @@ without spaces, so each of their characters is a word.
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 # The kana and the unified ideographs of the basic plane.
 _UNSPACED = range(0x3040, 0xA000)
+_STRETCH = 2**18
 
 
 @dataclass(frozen=True)
@@ -28,30 +30,17 @@ class Words:
     offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    stems: np.ndarray | None
+    stems: np.ndarray | None = None
 
 
 def hash_words(texts: list[str], stem_length: int | None = None) -> Words:
     """Hash every word and, if asked, its first ``stem_length`` characters."""
+    parts = [_hash_stretch(*part, stem_length) for part in _stretches(" ".join(["", *texts, ""]))]
+    starts, ends, hashes, *stems = map(np.concatenate, zip(*parts))
     text_starts = offsets_of(np.array([len(text) + 1 for text in texts])) + 1
-    letters = _fold(np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32))
-    inside = letters != 0
-    joins = inside & ((letters < _UNSPACED.start) | (letters >= _UNSPACED.stop))
-    breaks = ~(joins[:-1] & joins[1:])
-    starts = np.flatnonzero(breaks & inside[1:]) + 1
-    ends = np.flatnonzero(breaks & inside[:-1]) + 1
-
-    # The polynomial hash of any stretch follows from two running sums and one inverse power.
-    sums = np.cumsum(letters * _powers(_BASE, len(letters)))
-    before, scale = sums[starts - 1], _powers(_INVERSE, len(letters))[starts]
-
-    def hashes_up_to(stops: np.ndarray) -> np.ndarray:
-        return mix((sums[stops - 1] - before) * scale)
-
     offsets = np.searchsorted(starts, text_starts)
     origins = np.repeat(text_starts[:-1], np.diff(offsets))
-    stems = hashes_up_to(np.minimum(ends, starts + stem_length)) if stem_length else None
-    return Words(hashes_up_to(ends), offsets, starts - origins, ends - origins, stems)
+    return Words(hashes, offsets, starts - origins, ends - origins, *stems)
 
 
 def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -63,6 +52,31 @@ def hash_runs(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def _stretches(text: str) -> Iterator[tuple[str, int]]:
+    """Parts that begin and end with a space, and where they start. They bound the memory used."""
+    start = 0
+    while (stop := text.find(" ", start + _STRETCH)) >= 0:
+        yield text[start : stop + 1], start
+        start = stop
+    yield text[start:], start
+
+
+def _hash_stretch(text: str, origin: int, stem_length: int | None) -> list[np.ndarray]:
+    letters = _fold(np.frombuffer(text.encode("utf-32-le"), np.uint32))
+    inside = letters != 0
+    joins = inside & ((letters < _UNSPACED.start) | (letters >= _UNSPACED.stop))
+    breaks = ~(joins[:-1] & joins[1:])
+    starts = np.flatnonzero(breaks & inside[1:]) + 1
+    ends = np.flatnonzero(breaks & inside[:-1]) + 1
+
+    # The polynomial hash of any substring follows from two running sums and one inverse power.
+    sums = np.cumsum(letters * _powers(_BASE, len(letters)))
+    before, scale = sums[starts - 1], _powers(_INVERSE, len(letters))[starts]
+    stops = [ends, np.minimum(ends, starts + stem_length)] if stem_length else [ends]
+    hashes = [mix((sums[stop - 1] - before) * scale) for stop in stops]
+    return [origin + starts, origin + ends, *hashes]
+
+
 def _fold(points: np.ndarray) -> np.ndarray:
     """Lower-case the code points that words are made of, and turn the others into 0."""
     points = points.astype(np.intp)

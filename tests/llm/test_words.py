@@ -17,7 +17,7 @@ def test_words_are_letters_marks_and_digits_or_single_ideographs():
 
 
 def test_a_word_hashes_alike_in_any_case_place_and_batch():
-    texts = [text or "" for text in ODD_TEXTS] + [prose(0, 500), "ÉTÉ, été"]
+    texts = [text or "" for text in ODD_TEXTS] + [prose(0, 150_000), "ÉTÉ, été"]
     together = hash_words(texts, stem_length=2)
     alone = [hash_words([text]).hashes for text in texts]
     assert np.array_equal(together.hashes, np.concatenate(alone))
