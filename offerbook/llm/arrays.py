@@ -1,6 +1,7 @@
 """Small NumPy and Arrow steps that the tasks of several operators share."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ class WordMemo(dict):
     The words met first are the ones kept, since the frequent ones are among them.
     """
 
-    def __init__(self, compute: Callable[[str], object], kind: pa.DataType, most_bytes: int = 2**27):
+    def __init__(self, compute: Callable[[str], Any], kind: pa.DataType, most_bytes: int = 2**27):
         self._compute, self._kind, self._room = compute, kind, most_bytes
 
     def __call__(self, words: pa.Array) -> pa.Array:
@@ -72,7 +73,7 @@ class WordMemo(dict):
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
         return pa.array([self[word] for word in distinct], self._kind).take(encoded.indices)
 
-    def __missing__(self, word: str) -> object:
+    def __missing__(self, word: str) -> Any:
         value = self._compute(word)
         if self._room > 0:
             self[word] = value

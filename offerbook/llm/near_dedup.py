@@ -126,9 +126,11 @@ def _sketch(texts: list[str], settings: Settings) -> dict:
     bands = hash_runs(signatures.ravel(), settings.band_rows)[:: settings.band_rows]
     buckets = mix(bands + np.arange(len(bands), dtype=np.uint64) % settings.bands).view(np.int64)
     contents = (words.hashes[start:end].tobytes() for start, end in pairwise(words.offsets))
+    digests = [xxhash.xxh3_128_digest(own or raw.encode()) for own, raw in zip(contents, texts)]
+    least_load = settings.block_shingles // settings.block_texts
     return {
-        "digest": [xxhash.xxh3_128_digest(own or raw.encode()) for own, raw in zip(contents, texts)],
-        "load": sizes.clip(settings.block_shingles // settings.block_texts, settings.block_shingles),
+        "digest": digests,
+        "load": sizes.clip(least_load, settings.block_shingles),
         "buckets": pa.ListArray.from_arrays(offsets_of((sizes > 0) * settings.bands), buckets),
     }
 

@@ -170,6 +170,7 @@ class _Schedule:
 
         owners = stretches.drop_columns("ids").take(stretch).combine_chunks().to_batches()[0]
         buffers = [4 * edges.astype(np.int32), np.frombuffer(packed, f"u{width}").astype("<u4")]
+        ids = pa.Array.from_buffers(pa.binary(), len(take), [None, *map(pa.py_buffer, buffers)])
         pieces = {
             "doc_id": owners["doc_id"],
             "source": owners["source"],
@@ -177,7 +178,7 @@ class _Schedule:
             "length": np.diff(edges),
             "doc_tokens": owners["doc_tokens"],
             "offset": offset,
-            "ids": pa.Array.from_buffers(pa.binary(), len(take), [None, *map(pa.py_buffer, buffers)]),
+            "ids": ids,
         }
         order = np.argsort(sequence, kind="stable")
         in_order = pa.record_batch(pieces).take(order).to_struct_array()

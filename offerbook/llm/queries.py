@@ -70,7 +70,7 @@ REPEATED_LINES_SQL = rf"""
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the shaped ones."""
+    """Each document's secrets as ``kind:start:end``, with figures on those found by shape."""
 
     def of_kinds(kinds: Sequence[str]) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -114,7 +114,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return with_contamination(docs, benchmark).select(

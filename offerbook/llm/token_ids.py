@@ -64,7 +64,8 @@ class Encoder:
     def _encode_word(self, word: str) -> bytes:
         """A plain word goes straight to the model, as the steps before that cost the most."""
         if self._is_plain(word):
-            return self._packed([piece.id for piece in self._pieces(word.translate(self._spellings))])
+            pieces = self._pieces(word.translate(self._spellings))
+            return self._packed([piece.id for piece in pieces])
         return self._encode_text(word)
 
     def _encode_text(self, text: str) -> bytes:

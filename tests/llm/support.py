@@ -22,8 +22,8 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 # The names that operators give their working columns, and one that needs quoting.
 CLASHING_NAMES = """
-    _found _FOUND_ _bucket _salt key row hash words line line_no bucket bytes path count word bits
-    label home block queue position start length text_hash a b odd.name
+    _found _FOUND_ _bucket _key _salt key row hash words line line_no bucket bytes path count word
+    bits label home block queue position start length text_hash a b odd.name
 """.split()
 
 ODD_TEXTS = [
@@ -42,7 +42,8 @@ def prose(seed, count: int) -> str:
     """Words that no other seed gives in the same order."""
     chance = random.Random(seed)
     syllables = [first + second for first in "klmnprst" for second in "aeiou"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(count))
+    words = (chance.choices(syllables, k=chance.randint(1, 3)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def table(rows, schema=DOCUMENTS) -> pa.Table:

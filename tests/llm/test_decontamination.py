@@ -76,7 +76,8 @@ def test_cutting_spans_leaves_the_rest_as_it_was(spark):
     texts = [f"  Keep: É!\n{PASSAGE}.\nAnd, THIS ", PASSAGE, "Clean.", None]
     docs = cluttered(frame(spark, enumerate(texts)))
     cut = cut_contaminated_spans(docs, frame(spark, ITEMS, BENCHMARK)).sort("doc_id")
-    assert [row.text for row in collect_cluttered(cut)] == ["  Keep: É!\nAnd, THIS ", "", *texts[2:]]
+    kept = [row.text for row in collect_cluttered(cut)]
+    assert kept == ["  Keep: É!\nAnd, THIS ", "", *texts[2:]]
 
 
 def test_either_table_may_be_empty(spark):

@@ -39,7 +39,9 @@ def by_brute_force(docs, choose):
     for doc_id, text in docs:
         for line in (text or "").split("\n"):
             holders[key(line)] |= {doc_id} - {None}
-    keepers = {line: choose(ids) for line, ids in holders.items() if len(line) > 19 and len(ids) > 2}
+    keepers = {
+        line: choose(ids) for line, ids in holders.items() if len(line) >= 20 and len(ids) >= 3
+    }
     for doc_id, text in docs:
         lines = (text or "").split("\n")
         kept = [line for line in lines if keepers.get(key(line), doc_id) == doc_id]
@@ -59,7 +61,8 @@ def test_kept_lines_equal_brute_force(spark, as_if_large, keep, choose):
 def test_filters_pass_every_repeat_and_few_other_lines(spark, filter_bytes, false_share):
     docs = [(n, "\n".join(f"line {n} {at}" for at in range(1000))) for n in range(100)]
     docs += [(100, "\n".join(f"line {n} 7" for n in range(100)))]
-    suspects = Counter(row.line for row in suspected_lines(frame(spark, docs), 1, filter_bytes).collect())
+    passed = suspected_lines(frame(spark, docs), 1, filter_bytes).collect()
+    suspects = Counter(row.line for row in passed)
     assert all(suspects.pop(f"line {n} 7") == 2 for n in range(100))
     assert len(suspects) < false_share * 100_000
 
@@ -72,9 +75,11 @@ def test_an_empty_table_and_a_senseless_setting(spark):
 
 def test_the_query_matches_its_sql(spark, tmp_path):
     data_dir = write_corpus(tmp_path, awkward_documents())
-    assert_matches_sql(queries.repeated_lines(spark, data_dir), queries.REPEATED_LINES_SQL, data_dir)
+    kept = queries.repeated_lines(spark, data_dir)
+    assert_matches_sql(kept, queries.REPEATED_LINES_SQL, data_dir)
 
 
 def test_the_query_matches_its_sql_on_the_sample_tables(spark, samples):
     data_dir = str(samples / "sf0.01")
-    assert_matches_sql(queries.repeated_lines(spark, data_dir), queries.REPEATED_LINES_SQL, data_dir)
+    kept = queries.repeated_lines(spark, data_dir)
+    assert_matches_sql(kept, queries.REPEATED_LINES_SQL, data_dir)

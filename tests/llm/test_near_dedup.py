@@ -54,7 +54,8 @@ def edited(text, changes, chance):
 
 def weighted_texts(count):
     chance = random.Random(0)
-    return [" ".join(chance.choices("abcdefghijkl", range(12, 0, -1), k=4 + 9 * n)) for n in range(count)]
+    draws = (chance.choices("abcdefghijkl", range(12, 0, -1), k=4 + 9 * n) for n in range(count))
+    return list(map(" ".join, draws))
 
 
 def test_exact_similarity_follows_the_definition_and_signatures_estimate_it():
@@ -71,7 +72,7 @@ def test_stopping_early_changes_no_signature():
     texts = ["one", "", prose(0, 9) * 3, prose(1, 300)]
     for text, signature in zip(texts, shingles_of(texts).signatures(16)):
         alone = shingles_of([text])
-        bits = mix(alone.hashes[:, None] + np.uint64(0x9E3779B97F4A7C15) * np.arange(400, dtype="u8"))
+        bits = mix(alone.hashes[:, None] + 0x9E3779B97F4A7C15 * np.arange(400, dtype="u8"))
         times = np.cumsum(-np.log(((bits >> 24) + 0.5) / 2**40), axis=1) / alone.weights[:, None]
         places = (bits & 0xFFFFFF) >> 20
         for place in range(16 * bool(text)):

@@ -113,7 +113,8 @@ def test_every_sequence_has_the_target_mixture_while_its_sources_last(spark, pat
 
 def test_repeated_rows_are_packed_again_and_an_empty_table_gives_nothing(spark, path):
     [row] = pack_sequences(frame(spark, [(1, "a b")] * 2), path, END).collect()
-    assert [(piece.start, piece.length, piece.offset) for piece in row.pieces] == [(0, 3, 0), (0, 3, 3)]
+    places = [(piece.start, piece.length, piece.offset) for piece in row.pieces]
+    assert places == [(0, 3, 0), (0, 3, 3)]
     assert pack_sequences(frame(spark, []), path, END).collect() == []
     with pytest.raises(ValueError, match="positive"):
         pack_sequences(frame(spark, []), path, END, weights={"web": 0})

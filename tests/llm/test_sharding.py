@@ -37,7 +37,8 @@ def by_inserting_one_at_a_time(rows, most_bytes):
 
 @pytest.mark.parametrize("level_bits", [12, 4])
 def test_shards_equal_plain_extendible_hashing(spark, as_if_large, level_bits):
-    docs = [*DOCS, *[(None, text) for text in ODD_TEXTS], (-1, "é" * 500_000), *[(-2, "x" * 90)] * 30]
+    docs = [*DOCS, *[(None, text) for text in ODD_TEXTS]]
+    docs += [(-1, "é" * 500_000), *[(-2, "x" * 90)] * 30]
     rows = cluttered(frame(spark, docs)).withColumnRenamed("lang", "shard")
     hashed = rows.withColumn("digits", F.lpad(F.bin(F.xxhash64("doc_id", "text")), 64, "0"))
     placed = collect_cluttered(with_shards(hashed, 2000, level_bits=level_bits))
@@ -48,7 +49,8 @@ def test_shards_equal_plain_extendible_hashing(spark, as_if_large, level_bits):
         for prefix, held in by_inserting_one_at_a_time(sizes, 2000).items()
         for bits, _ in held
     )
-    assert Counter((row.digits, row.shard, row.depth, row.shard_bytes) for row in placed) == expected
+    found = Counter((row.digits, row.shard, row.depth, row.shard_bytes) for row in placed)
+    assert found == expected
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(docs)
     assert {row.doc_id for row in placed if row.oversized} == {-1, -2}
 

@@ -27,8 +27,9 @@ def test_ties_and_unknown_characters_count_as_in_the_tokenizer(spark, byte_fallb
     pieces = [lead + tail for lead in ("", SPACE, 2 * SPACE) for tail in chance.sample(tails, 50)]
     pieces += ["a", "b", SPACE, *[f"a{SPACE}b"] * across_words]
     # Scores so coarse that most words have several best cuts, of different lengths.
-    scores = {piece: -len(piece) - chance.choice([0.0, 0.0, 1.0]) for piece in pieces}
-    vocabulary = UnigramVocabulary({p: s for p, s in scores.items() if p not in "é"}, byte_fallback)
+    scores = {piece: -len(piece) - chance.choice([0.0, 0.0, 1.0]) for piece in pieces if piece}
+    scores.pop("é", None)
+    vocabulary = UnigramVocabulary(scores, byte_fallback)
     texts = ["".join(chance.choices("aaabbbé😀 ", k=chance.randrange(25))) for _ in range(3000)]
     counted = with_token_counts(frame(spark, enumerate(texts)), vocabulary)
     assert [row.n_tokens for row in counted.collect()] == counts_by_tokenizer(vocabulary, texts)
