@@ -213,7 +213,8 @@ def _shared_seconds(present: DataFrame) -> DataFrame:
 
 def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     """Each member's ``links``: within its bloc, of its clique, and its own."""
-    ends = links.select("whole_cliques", F.stack(F.lit(2), "a", "b", "b", "a").alias("name", "node"))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("name", "node")
+    ends = links.select("whole_cliques", both_ways)
     of_cliques = (
         salted_join(ends.where("whole_cliques"), members, ["node"], spread_by="name")
         .groupBy("name")
@@ -233,8 +234,8 @@ def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
 def _fleets(members: DataFrame, links: DataFrame) -> DataFrame:
     """The ``fleet`` and ``fleet_nodes`` of each member that has a link."""
     ties = members.select("node", "bloc.name").where("node != name")
-    components = connected_components(links.select("a", "b").union(ties))
-    placed = materialize(members.select("dproc", "node").join(components.toDF("node", "label"), "node"))
+    labels = connected_components(links.select("a", "b").union(ties)).toDF("node", "label")
+    placed = materialize(members.select("dproc", "node").join(labels, "node"))
     fleets = placed.groupBy("label").agg(
         F.min("dproc").alias("fleet"), F.count("*").alias("fleet_nodes")
     )

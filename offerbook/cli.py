@@ -50,7 +50,8 @@ def _refresh(options: argparse.Namespace) -> None:
         ids_per_commit=options.ids_per_commit,
     )
     site, ledger = _site(spark, options), _ledger(spark, options)
-    failures = Table(spark, f"{options.home}/dead_letters", DEAD_LETTERS) if options.client else None
+    dead_letters = Table(spark, f"{options.home}/dead_letters", DEAD_LETTERS)
+    failures = dead_letters if options.client else None
     run = refresh_report(site, ledger, options.as_of, sync, _report(options), failures)
     print(json.dumps(asdict(run)))
 

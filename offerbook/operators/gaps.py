@@ -47,7 +47,8 @@ def ranges_between(held: DataFrame) -> DataFrame:
         blocks, inner = runs.groupBy(*block).agg(in_order), F.greatest(F.size("runs") - 1, F.lit(0))
         sides = F.arrays_zip(F.slice("runs.last", 1, inner), F.slice("runs.first", 2, inner))
         found.append(blocks.select(F.inline(sides)).toDF("before", "after"))
-        runs = blocks.select(F.array_min("runs.first"), F.array_max("runs.last")).toDF(*runs.columns)
+        ends = F.array_min("runs.first").alias("first"), F.array_max("runs.last").alias("last")
+        runs = blocks.select(*ends)
     ranges = reduce(DataFrame.union, found).select(F.col("before") + 1, F.col("after") - 1)
     return closed_ranges(ranges.toDF("first_id", "last_id")).where(F.col("missing") > 0)
 

@@ -60,10 +60,9 @@ def written_ids(ids: DataFrame) -> tuple[DataFrame, Extent]:
 
 def packed_ids(stored: DataFrame) -> tuple[DataFrame, Extent]:
     """Write a store's ids down as a packed set, learning their extent on the way."""
-    word = F.struct("word", "bits")
-    words, figures = observed(
-        bitsets.packed(stored, INDEX), low=F.min(word), high=F.max(word), n=F.sum(F.bit_count("bits"))
-    )
+    word, size = F.struct("word", "bits"), F.sum(F.bit_count("bits"))
+    words = bitsets.packed(stored, INDEX)
+    words, figures = observed(words, low=F.min(word), high=F.max(word), count=size)
     words = materialize(words)
     low, high, count = figures.get.values()
     if not count:

@@ -22,7 +22,14 @@ from offerbook.sources.tables import KeyedTable, Storage
 BATCH_SIZE = 900
 
 JOURNAL = schema_of(
-    **dict.fromkeys("batch_no first_id last_id stored lost store_rows done percent_done".split(), LONG)
+    batch_no=LONG,
+    first_id=LONG,
+    last_id=LONG,
+    stored=LONG,
+    lost=LONG,
+    store_rows=LONG,
+    done=LONG,
+    percent_done=LONG,
 )
 
 

@@ -64,7 +64,7 @@ class SyncSettings:
 
 
 class Commit(NamedTuple):
-    """One step of a pass: the ids it covered, how many rows it added, and the fetches that failed."""
+    """One step of a pass: the ids it covered, how many rows it added, and its failed fetches."""
 
     span: range
     added: int
@@ -99,7 +99,8 @@ class Sync:
         news = self._news(first_new)
         yield from self.scan(news)
         scanned = self.store.read().where(F.col("dpRequestId") >= first_new)
-        yield from self.repair(range(floor, max(first_new, news.stop)), held.union(id_words(scanned)))
+        covered = range(floor, max(first_new, news.stop))
+        yield from self.repair(covered, held.union(id_words(scanned)))
 
     def incremental_sync(self) -> int:
         """Append the records above the store's highest index, and leave its gaps open."""

@@ -167,7 +167,7 @@ class Table:
         return written
 
     def replace(self, rows: DataFrame, label: str | None = None) -> int:
-        """Make ``rows``, which may be derived from this table, its whole content, and count them."""
+        """Make ``rows``, which may come from this table, its whole content, and count them."""
         return 0 if self.has(label) else self._add_batch(rows, "replace", label)
 
     def compact(self, *order: str) -> None:

@@ -21,7 +21,7 @@ def run(spark, tmp_path):
 
 
 def poll(poll_id, block_number, polled_at=0, block_time=None):
-    return dict(poll_id=poll_id, polled_at=polled_at, block_number=block_number, block_time=block_time)
+    return dict(zip(schemas.CHAIN_HEADS.names, (poll_id, polled_at, block_number, block_time)))
 
 
 def in_blocks(*blocks):
@@ -65,7 +65,8 @@ def test_lookups_are_by_id_and_not_by_index(run):
 
 def test_each_fetch_goes_to_the_table_of_its_outcome(spark, tmp_path):
     scripts = [[ABORTED, None, "late"], [ABORTED, ""], [ABORTED] * 31 + [None], [ABORTED] * 2]
-    calls = [call(100 * n + at, n, error) for n, own in enumerate(scripts) for at, error in enumerate(own)]
+    answers = [(index, error) for index, script in enumerate(scripts) for error in script]
+    calls = [call(call_id, *answer) for call_id, answer in enumerate(answers)]
     good, bad = (Table(spark, tmp_path / name, schemas.FETCH_OUTCOMES) for name in ("good", "bad"))
     ingest.split_fetches(good, bad, frame(spark, calls * 2, schemas.FETCH_CALLS), "log")
     assert tuples(good.read()) == [(0, 1, "ok", 2, None)]
@@ -78,7 +79,7 @@ def test_each_fetch_goes_to_the_table_of_its_outcome(spark, tmp_path):
 
 def test_a_gap_is_explained_by_any_success_or_else_by_its_last_call(run):
     calls = [call(1, 1), call(2, 1, "x"), call(3, 2, "x"), call(4, 2, ABORTED), call(5, 0, "x")]
-    calls += [call(6, 3, ABORTED), call(7, 3, "connection aborted"), call(7, 3, "connection aborted")]
+    calls += [call(6, 3, ABORTED), *[call(7, 3, "connection aborted")] * 2]
     assert tuples(run("gap_causes", dp_requests=[request(0), request(6)], fetch_calls=calls)) == [
         ("aborted", 1, 2),
         ("failed", 1, 2),
@@ -100,8 +101,8 @@ def test_repeated_repair_writes_what_it_recovered_and_what_is_left(spark, tmp_pa
 
 
 def test_reconciling_tells_clipping_from_real_differences(run):
-    main = [request(0), request(2, "A"), request(3, duration=600), request(4, duration=600, status=1)]
-    main += [request(999, status=1, minPrice=9), request(1000)]
+    main = [request(0), request(2, "A"), request(3, duration=600)]
+    main += [request(4, duration=600, status=1), request(999, status=1, minPrice=9), request(1000)]
     mirror = [request(1), request(2, local_created_at=0), request(3, duration=255)]
     mirror += [request(4, duration=255), request(999)]
     classes = run("reconcile_stores", dp_requests=main, mirror_requests=mirror)
