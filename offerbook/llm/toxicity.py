@@ -75,7 +75,7 @@ class ToxicityFilter:
             threshold = F.coalesce(found["threshold"], F.lit(DEFAULT_THRESHOLD))
             return {"threshold": threshold, "rejected": F.col("score") >= threshold}
 
-        language = F.struct("lang")
+        language = F.array("lang")
         thresholds = self.thresholds.select(language.alias("key"), "threshold")
         return with_findings(with_scores(docs, self.model), thresholds, language, verdict)
 
