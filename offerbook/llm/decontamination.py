@@ -78,7 +78,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, most_hashes: int)
     count, lengths = windows.agg(F.count("*"), F.collect_set("length")).first()
     probes = _document_windows(docs, sorted(lengths) or [width])
     sets = count // most_hashes + 1
-    hash_sets = [windows.where(F.pmod("hash", sets) == part).select("hash") for part in range(sets)]
+    known = windows.select("hash").distinct()
+    hash_sets = [known.where(F.pmod("hash", sets) == part) for part in range(sets)]
     hits = reduce(
         DataFrame.union,
         [probes.join(F.broadcast(hashes), "hash", "left_semi") for hashes in hash_sets],
