@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple, Protocol, Self
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,8 +58,8 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to a table after this one had read it. Running again is safe."""
 
 
-class ReplacedSourceError(RuntimeError):
-    """A table's rows were replaced after a stream began to read it. It needs a new checkpoint."""
+class BrokenStreamError(RuntimeError):
+    """Rows were replaced, or expired before a stream had read them. It needs a new checkpoint."""
 
 
 class Batch(NamedTuple):
@@ -144,12 +145,12 @@ class Table:
         """The table's rows as of the stream's first start, and every row appended since.
 
         That start is noted in the stream's ``checkpoint``, so a restart reads no row again that
-        was compacted or folded meanwhile. Let a batch expire only after all streams have read it.
+        was compacted or folded meanwhile. A restart that would miss rows is refused.
         """
-        start, *patterns = self._stream_start(Folder(self.spark, checkpoint)).splitlines()
-        later = [batch for batch in self.batches() if batch.number > int(start)]
-        if any(batch.kind in ("adopt", "replace") for batch in later):
-            raise ReplacedSourceError(self.folder.path)
+        folder = Folder(self.spark, checkpoint)
+        start, *patterns = self._stream_start(folder).splitlines()
+        if not self._can_resume(folder, int(start)):
+            raise BrokenStreamError(self.folder.path)
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if max_bytes_per_trigger:
             reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
@@ -223,6 +224,20 @@ class Table:
                 draft.rename(note)
         return note.read_text(_STREAMED_PATHS_FILE)
 
+    def _can_resume(self, checkpoint: Folder, start: int) -> bool:
+        """Whether every change since a stream's start is an append that it has read or can read."""
+        later = [one for one in self.batches() if one.number > start and one.kind != "fold"]
+        if any(one.kind in ("adopt", "replace") for one in later):
+            return False
+        expired = set(range(start + 1, _position(later))) - {one.number for one in later}
+        file_log = checkpoint / "sources"
+        if not expired or not file_log.exists():
+            return not expired
+        append = rf"/{re.escape(quote(self.folder.path.rpartition('/')[2]))}/(\d+)-append"
+        number = F.regexp_extract("value", append, 1).try_cast("long")
+        files = self.spark.read.text(file_log.path, recursiveFileLookup=True)
+        return not files.where(number >= max(expired)).isEmpty()
+
     def _snapshot(self) -> list[Batch]:
         batches = self.batches()
         self._read_up_to = _position(batches)

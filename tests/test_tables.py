@@ -10,7 +10,7 @@ from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize, scratch_path, scratch_scope
 from offerbook.sources import tables
 from offerbook.sources.folders import Folder
-from offerbook.sources.tables import ConcurrentWriteError, KeyedTable, ReplacedSourceError, Table
+from offerbook.sources.tables import BrokenStreamError, ConcurrentWriteError, KeyedTable, Table
 from offerbook.streaming.batches import StreamSettings
 from tests.support import frame, tuples
 
@@ -108,10 +108,23 @@ def test_a_stream_takes_every_row_once_across_a_compaction(spark, tmp_path):
     assert streamed(expired, tmp_path / "later") == tuples(table.read())
 
     table.replace(pairs(spark, (5, 5)))
-    with pytest.raises(ReplacedSourceError):
+    with pytest.raises(BrokenStreamError):
         streamed(table, tmp_path / "early")
 
 
+def test_a_stream_is_refused_if_appends_expired_before_it_read_them(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", PAIRS)
+    assert streamed(table, tmp_path / "prompt") == streamed(table, tmp_path / "slow") == []
+    table.append(pairs(spark, (1, 1)))
+    assert streamed(table, tmp_path / "prompt") == [(1, 1)]
+    table.compact("key")
+    table.append(pairs(spark, (2, 2)))
+    shutil.rmtree(tmp_path / "table" / "00000001-append")
+    assert streamed(table, tmp_path / "prompt") == [(2, 2)]
+    with pytest.raises(BrokenStreamError):
+        streamed(table, tmp_path / "slow")
+
+
 def test_many_small_appends_leave_few_live_batches_and_the_base_alone(spark, tmp_path):
     table = Table(spark, tmp_path / "table", PAIRS)
     copy = KeyedTable(spark, tmp_path / "copy", PAIRS, ["key"])
