@@ -25,8 +25,9 @@ _STRAY_LABELS = 0.01
 class Settings:
     """The shape of the network and how it is trained.
 
-    Training hides words at random: a share ``dropout`` of all, and more of the rare ones, by which
-    it could learn its examples by heart. A word found in ``rare_texts`` is hidden half the time.
+    Training takes ``steps`` batches, or as many as keep it between the two numbers of ``epochs``.
+    It hides words at random: a share ``dropout`` of all, and more of the rare ones, by which it
+    could learn its examples by heart. A word found in ``rare_texts`` is hidden half the time.
     """
 
     table_rows: int = 2**18
@@ -34,8 +35,8 @@ class Settings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     stem_length: int = 5
-    epochs: int = 4
-    least_steps: int = 600
+    steps: int = 600
+    epochs: tuple[int, int] = (4, 100)
     batch_size: int = 32
     learning_rate: float = 0.02
     embedding_rate: float = 0.01
@@ -147,10 +148,12 @@ class TextCNN:
         """Lower the log loss, by Adam for the layers and by plain steps for the embeddings."""
         settings = self._settings
         layers = _Adam([self._filters, self._biases, self._weights, self._intercept])
-        steps = max(settings.epochs * len(examples) // settings.batch_size, settings.least_steps)
+        size = min(settings.batch_size, len(examples))
+        fewest, most = (epochs * len(examples) // size for epochs in settings.epochs)
+        steps = min(max(settings.steps, fewest), most)
         shown = (1 - settings.dropout) * texts_with / (texts_with + settings.rare_texts)
         for step in range(steps):
-            batch = self._random.integers(len(examples), size=settings.batch_size)
+            batch = self._random.choice(len(examples), size, replace=False)
             thinned = [self._thinned(examples[number], shown) for number in batch]
             windows = np.array([self._strongest_windows(rows) for rows in thinned])
             vectors, pooled, scores = self._forward(windows)
