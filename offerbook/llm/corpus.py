@@ -51,10 +51,11 @@ def with_findings(
     ``findings`` has at most one row for each value of its column ``key``. ``columns`` gets that
     row as a struct, which is null for a document without one.
     """
-    name = spare_name(docs)
-    found = F.col(name)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), key == found["key"], "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+    name, key_name = spare_name(docs), spare_name(docs, "_key")
+    found, packed = F.col(name), findings.select(F.struct("*").alias(name))
+    # With the key worked out first, texts that the caller drops afterwards are not shuffled.
+    joined = docs.withColumn(key_name, key).join(packed, F.col(key_name) == found["key"], "left")
+    return joined.withColumns(dict(columns(found))).drop(name, key_name)
 
 
 def narrowed_to(docs: DataFrame, wanted: DataFrame) -> DataFrame:

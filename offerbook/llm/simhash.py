@@ -1,7 +1,7 @@
 """64-bit SimHash fingerprints (Charikar, 2002) and the search for close ones (Manku et al., 2007).
 
-Everything here is made of built-in functions. A fingerprint is a plain column expression, so it
-needs no shuffle and works on streams too.
+Everything here is made of built-in functions. Votes are summed where a text is read, so only one
+row of sums per document is shuffled.
 """
 
 from collections.abc import Callable
@@ -10,53 +10,54 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.corpus import spare_name
-from offerbook.llm.expressions import let, positions
+from offerbook.functions.numbers import total
+from offerbook.llm.corpus import row_key, spare_name, whole_text, with_findings
+from offerbook.llm.expressions import positions
 from offerbook.operators.skew import salted_join, spread_join
 from offerbook.scratch import materialize
 
 BITS = 64
 
-# One 64-bit sum counts the votes on four bits, in lanes of 16. Terms are summed in runs that are
-# too short for a lane to overflow.
-_LANE = 16
-_LANE_ONES = sum(1 << bit for bit in range(0, BITS, _LANE))
-_MOST_WEIGHT = 31
-_RUN = (2 ** (_LANE - 1) - 1) // _MOST_WEIGHT
+Weight = Callable[[Column], Column]
 
 
-def simhash(
-    text: Column, term_words: int = 2, weight: Callable[[Column], Column] = F.length
-) -> Column:
-    """The bigint fingerprint of a whole text. One that is null or has no words gives 0.
+def by_length(term: Column) -> Column:
+    """A weight that needs no corpus, since longer terms are rarer. No blob outvotes a text."""
+    return F.least(F.length(term), F.lit(31))
+
+
+def with_fingerprints(
+    docs: DataFrame, term_words: int = 2, weight: Weight = by_length
+) -> DataFrame:
+    """Add the bigint ``fingerprint`` of each whole text. Equal texts have equal ones.
 
     A term is ``term_words`` consecutive lower-cased words, or all of a shorter text. Each time it
-    occurs, it votes for the bits that its hash has and against the others, with a whole
-    ``weight`` from 0 to 31. The default is its length, since longer terms are rarer.
+    occurs, it votes with its whole-number ``weight`` for the bits that its hash has and against
+    the others. A tied bit is 0, so a text that is null or has no words gives 0.
     """
-
-    def terms(words: Column) -> Column:
-        count = F.greatest(F.size(words) - term_words + 1, F.least(F.size(words), F.lit(1)))
-        return F.transform(
-            positions(count),
-            lambda at: F.concat_ws(" ", *[F.get(words, at + n) for n in range(term_words)]),
-        )
-
-    def ballot(term: Column) -> Column:
-        clamped = F.greatest(F.least(weight(term), F.lit(_MOST_WEIGHT)), F.lit(0))
-        return F.struct(F.xxhash64(term).alias("hash"), clamped.cast("bigint").alias("weight"))
-
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    margins = let(F.transform(let(words, terms), ballot), _margins)
-    return F.aggregate(
-        F.reverse(margins), _long(0), lambda bits, margin: _with_bit(bits, margin > 0)
+    found = fingerprints(docs, term_words, weight)
+    return with_findings(docs, found, row_key(), lambda own: {"fingerprint": own["fingerprint"]})
+
+
+def fingerprints(docs: DataFrame, term_words: int = 2, weight: Weight = by_length) -> DataFrame:
+    """As ``with_fingerprints``, but only ``(key, fingerprint)`` for each different ``row_key``."""
+    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    starts = positions(F.greatest(F.size("words") - term_words + 1, F.lit(1)))
+    term = F.concat_ws(" ", *[F.get("words", F.col("start") + n) for n in range(term_words)])
+    votes = F.when(F.size("words") > 0, weight(F.col("term"))).otherwise(0).cast("bigint")
+    ballots = (
+        docs.select(row_key()[0].alias("id"), row_key()[1].alias("variant"), words.alias("words"))
+        .withColumn("start", F.explode(starts))
+        .withColumn("term", term)
+        .select("id", "variant", F.xxhash64("term").alias("hash"), votes.alias("votes"))
     )
 
+    def outcome(bit: int) -> Column:
+        in_favour = F.sum(F.shiftright("hash", bit).bitwiseAND(1) * F.col("votes"))
+        return F.shiftleft((2 * in_favour > F.sum("votes")).cast("bigint"), bit)
 
-def with_fingerprints(docs: DataFrame, term_words: int = 2) -> DataFrame:
-    """Add the ``fingerprint`` of each text. Equal texts have equal ones."""
-    return docs.withColumn("fingerprint", simhash(F.col("text"), term_words))
+    elected = ballots.groupBy("id", "variant").agg(total(map(outcome, range(BITS))).alias("bits"))
+    return elected.select(F.array("id", "variant").alias("key"), F.col("bits").alias("fingerprint"))
 
 
 def hamming_distance(first: Column, second: Column) -> Column:
@@ -69,7 +70,7 @@ def likeness(first: Column, second: Column) -> Column:
     return 1 - hamming_distance(first, second) / BITS
 
 
-def close_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
+def close_fingerprints(rows: DataFrame, radius: int = 3, blocks: int = 6) -> DataFrame:
     """Every pair of different values of ``fingerprint`` within ``radius`` bits, in both orders.
 
     Returns ``(fingerprint, other, distance)``. Nulls and repeats are ignored, so copies cost
@@ -86,7 +87,7 @@ def close_fingerprints(fingerprints: DataFrame, radius: int = 3, blocks: int = 6
     masks = F.array(*map(_long, _table_masks(radius, blocks)))
     own, other = F.col("fingerprint"), F.col("other")
     tables = (
-        materialize(fingerprints.select(own).dropna().distinct())
+        materialize(rows.select(own).dropna().distinct())
         .select(own, F.posexplode(masks).alias("table", "mask"))
         .select(own, "table", own.bitwiseAND(F.col("mask")).alias("key"))
     )
@@ -118,38 +119,6 @@ def with_neighbour_counts(rows: DataFrame, radius: int = 3, blocks: int = 6) ->
     return unpacked.withColumn("n_near", F.col(name)).drop(name)
 
 
-def _margins(ballots: Column) -> Column:
-    """For each bit, the weight for it less the weight against it."""
-
-    def add_run(margins: Column, run: Column) -> Column:
-        more = let(F.slice(ballots, run * _RUN + 1, _RUN), _run_margins)
-        return F.zip_with(margins, more, lambda margin, change: margin + change)
-
-    runs = positions(F.ceil(F.size(ballots) / _RUN).cast("int"))
-    return F.aggregate(runs, F.array_repeat(_long(0), BITS), add_run)
-
-
-def _run_margins(ballots: Column) -> Column:
-    def weighted_sum(value: Callable[[Column], Column]) -> Column:
-        return F.aggregate(ballots, _long(0), lambda votes, ballot: votes + value(ballot))
-
-    def lanes(shift: int) -> Column:
-        return weighted_sum(
-            lambda ballot: F.shiftright(ballot["hash"], shift).bitwiseAND(_LANE_ONES)
-            * ballot["weight"]
-        )
-
-    def unpacked(sums: Column) -> Column:
-        def margin(bit: Column) -> Column:
-            lane = F.call_function("shiftright", sums[bit % _LANE], bit - bit % _LANE)
-            return 2 * lane.bitwiseAND(2**_LANE - 1) - sums[_LANE]
-
-        return F.transform(F.sequence(F.lit(0), F.lit(BITS - 1)), margin)
-
-    total = weighted_sum(lambda ballot: ballot["weight"])
-    return let(F.array(*map(lanes, range(_LANE)), total), unpacked)
-
-
 def _table_masks(radius: int, blocks: int) -> list[int]:
     """The leading bits of each table, as signed 64-bit masks."""
     edges = [BITS * number // blocks for number in range(blocks + 1)]
@@ -158,9 +127,5 @@ def _table_masks(radius: int, blocks: int) -> list[int]:
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in unsigned]
 
 
-def _with_bit(bits: Column, is_set: Column) -> Column:
-    return F.shiftleft(bits, 1).bitwiseOR(is_set.cast("bigint"))
-
-
 def _long(value: int) -> Column:
     return F.lit(value).cast("bigint")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from offerbook.llm.simhash import (
     close_fingerprints,
     likeness,
-    simhash,
     with_fingerprints,
     with_neighbour_counts,
 )
@@ -41,20 +40,24 @@ def by_plain_voting(text):
 
 
 def test_fingerprints_equal_plain_voting(spark):
-    texts = [*ODD_TEXTS, "ab cd ef", prose(0, 1058), prose(1, 40_000), ("x" * 40 + " ") * 5000]
+    texts = [*ODD_TEXTS, "ab cd ef", prose(1, 40_000), ("x" * 40 + " ") * 5000]
     docs = cluttered(frame(spark, [(None, text) for text in texts * 2]))
     found = collect_cluttered(with_fingerprints(docs.withColumnRenamed("lang", "fingerprint")))
-    assert [row.fingerprint for row in found] == [by_plain_voting(text) for text in texts] * 2
+    assert len(found) == 2 * len(texts)
+    expected = {(text, by_plain_voting(text)) for text in texts}
+    assert {(row.text, row.fingerprint) for row in found} == expected
 
 
 def test_likeness_falls_as_texts_grow_apart(spark):
-    pairs = [
-        (shared, prose(n, 400), f"{prose(n, shared)} {prose(n + 0.5, 400 - shared)}")
+    originals = with_fingerprints(frame(spark, [(n, prose(n, 400)) for n in range(20)]))
+    edits = [
+        (n, f"{prose(n, shared)} {prose(n + 0.5, 400 - shared)}", shared)
         for shared in (0, 200, 390, 400)
         for n in range(20)
     ]
-    rows = spark.createDataFrame(pairs, ["shared", "first", "second"])
-    means = rows.groupBy("shared").agg(F.avg(likeness(*map(simhash, (rows["first"], rows.second)))))
+    edited = with_fingerprints(spark.createDataFrame(edits, ["doc_id", "text", "shared"]))
+    alike = likeness(originals["fingerprint"], edited["fingerprint"])
+    means = originals.join(edited, "doc_id").groupBy("shared").agg(F.avg(alike))
     assert [mean for _, mean in tuples(means)] == pytest.approx([0.5, 0.67, 0.93, 1], abs=0.04)
 
 
