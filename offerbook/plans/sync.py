@@ -22,7 +22,6 @@ from offerbook.operators.idsets import (
     id_words,
     packed_ids,
     split_span,
-    within,
     written_ids,
 )
 from offerbook.operators.progress import percent_done

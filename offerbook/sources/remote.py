@@ -10,7 +10,6 @@ from typing import Any, NamedTuple, Protocol
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerbook.functions.records import MAX_RETRIES, RETRIED_ERROR, RETRY_DELAY_SECONDS
