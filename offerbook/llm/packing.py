@@ -25,6 +25,7 @@ from offerbook.llm.corpus import whole_text
 from offerbook.llm.round_robin import DeficitRoundRobin
 from offerbook.llm.token_ids import Encoder
 from offerbook.scratch import materialize
+from offerbook.session import shuffle_partitions
 
 _QUEUED = "doc_id bigint, source string, queue int, ids binary, doc_tokens bigint"
 _SEQUENCES = """
@@ -73,7 +74,8 @@ def pack_sequences(
         queued.join(parts, ["queue", "part"])
         .withColumn("position", F.col("before") + F.col("position"))
         .select("doc_id", "source", "queue", "ids", "doc_tokens", "position")
-        .mapInArrow(schedule.cut_at_blocks, f"{_QUEUED}, position long, start long, block long")
+        .mapInArrow(schedule.cut_at_blocks, f"{_QUEUED}, position long, start long, block int")
+        .repartitionById(shuffle_partitions(docs.sparkSession), "block")
         .groupBy("block")
         .applyInArrow(lambda block: schedule.fill_block(block), _SEQUENCES)
     )
@@ -146,7 +148,7 @@ class _Schedule:
                     ids = row["ids"][start * width : stop * width]
                     stretches.append(row | {"ids": ids, "start": start, "block": block})
                     start = stop
-            schema = pa.schema([*rows.schema, ("start", pa.int64()), ("block", pa.int64())])
+            schema = pa.schema([*rows.schema, ("start", pa.int64()), ("block", pa.int32())])
             yield pa.RecordBatch.from_pylist(stretches, schema)
 
     def fill_block(self, stretches: pa.Table) -> pa.Table:
