@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _BYTES_PER_ENTRY = 130
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -42,6 +43,15 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 4 MiB at a time, unless the session says otherwise.
+
+    By default it hands over up to 64 MiB, of which the JVM and the worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Cut a batch into slices of about ``most_bytes``, which bounds a task's working memory.
 
@@ -65,7 +75,7 @@ class WordMemo(dict):
     The words met first are the ones kept, since the frequent ones are among them.
     """
 
-    def __init__(self, compute: Callable[[str], Any], kind: pa.DataType, most_bytes: int = 2**27):
+    def __init__(self, compute: Callable[[str], Any], kind: pa.DataType, most_bytes: int = 2**26):
         self._compute, self._kind, self._room = compute, kind, most_bytes
 
     def __call__(self, words: pa.Array) -> pa.Array:

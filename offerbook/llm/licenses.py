@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions, offsets_of
+from offerbook.llm.arrays import in_portions, limit_batches, offsets_of
 from offerbook.llm.corpus import whole_text
 from offerbook.llm.license_texts import TEMPLATES, Template
 from offerbook.llm.words import Words, hash_runs, hash_words
@@ -52,6 +52,7 @@ def with_licenses(
         for texts in in_portions(batches):
             yield pa.array(matcher.find(texts.to_pylist()), _ARROW_FOUND)
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("licenses", scan(whole_text()))
 
 

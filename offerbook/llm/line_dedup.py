@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import portions
+from offerbook.llm.arrays import limit_batches, portions
 from offerbook.llm.bloom import may_hold, twice_seen
 from offerbook.llm.corpus import row_key, whole_text, with_findings
 from offerbook.llm.expressions import without_positions
@@ -61,6 +61,7 @@ def drop_repeated_lines(
 
 def suspected_lines(docs: DataFrame, min_length: int, filter_bytes: int) -> DataFrame:
     """``(key, line_no, line)`` for every line that repeats, and for a few that do not."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     line_count = texts.agg(F.sum(F.size(_lines()))).first()[0] or 0
 

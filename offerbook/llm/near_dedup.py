@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import mix, offsets_of, portions
+from offerbook.llm.arrays import limit_batches, mix, offsets_of, portions
 from offerbook.llm.corpus import narrowed_to, spare_name, whole_text, with_findings
 from offerbook.llm.probminhash import Shingles
 from offerbook.llm.words import hash_runs, hash_words
@@ -115,6 +115,7 @@ def _sketches(rows: DataFrame, settings: Settings) -> DataFrame:
             yield pa.record_batch({name: some[name] for name in _TEXT} | made)
 
     schema = "doc_id bigint, text_hash bigint, digest binary, load bigint, buckets array<bigint>"
+    limit_batches(rows.sparkSession)
     return rows.mapInArrow(sketch, schema)
 
 

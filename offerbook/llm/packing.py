@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offerbook.functions.numbers import constant_array
-from offerbook.llm.arrays import offsets_of, once_per_worker, portions, run_offsets
+from offerbook.llm.arrays import limit_batches, offsets_of, once_per_worker, portions, run_offsets
 from offerbook.llm.corpus import whole_text
 from offerbook.llm.round_robin import DeficitRoundRobin
 from offerbook.llm.token_ids import Encoder
@@ -103,6 +103,7 @@ def _quanta(weights: Mapping[str, float] | None, lengths: list[int]) -> list[int
 
 def _tokenized(docs: DataFrame, sources: list[str], definition: str, end_id: int) -> DataFrame:
     """Each document's ids, with its ``position`` in its queue within one ``part`` of the input."""
+    limit_batches(docs.sparkSession)
     own_encoder = once_per_worker(docs.sparkSession, lambda: Encoder(definition, end_id))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions
+from offerbook.llm.arrays import in_portions, limit_batches
 from offerbook.llm.corpus import whole_text
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -122,6 +122,7 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         for texts in in_portions(batches):
             yield pa.array([scanner.spans(text) for text in texts.to_pylist()], _ARROW_SPANS)
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("secrets", scan(whole_text()))
 
 
@@ -136,6 +137,7 @@ def redact_secrets(
         for texts in in_portions(batches):
             yield pa.array([mask.join(scanner.remains(text)) for text in texts.to_pylist()])
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text())))
 
 

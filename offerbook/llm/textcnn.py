@@ -11,7 +11,7 @@ from itertools import batched, compress, pairwise
 
 import numpy as np
 
-from offerbook.llm.arrays import mix, offsets_of, owners_of
+from offerbook.llm.arrays import mix
 from offerbook.llm.words import hash_words
 
 _BLANK = 0
@@ -199,9 +199,10 @@ def _blame(labelled: Iterable[np.ndarray], texts_with: np.ndarray) -> np.ndarray
     rows that only stand beside them.
     """
     suspects = [rows[rows != _BLANK] for rows in map(np.unique, labelled)]
-    rows, texts = np.concatenate(suspects), owners_of(offsets_of([len(s) for s in suspects]))
     chances = np.full(len(texts_with), 1e-3)
     for _ in range(20):
-        explained = -np.expm1(np.bincount(texts, np.log1p(-chances)[rows]) - _STRAY_LABELS)
-        chances *= np.bincount(rows, 1 / explained[texts], len(chances)) / (texts_with + 2)
+        innocence, credit = np.log1p(-chances), np.zeros(len(chances))
+        for rows in suspects:
+            credit[rows] -= 1 / np.expm1(innocence[rows].sum() - _STRAY_LABELS)
+        chances *= credit / (texts_with + 2)
     return chances

@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import WordMemo, in_portions, offsets_of, once_per_worker
+from offerbook.llm.arrays import WordMemo, in_portions, limit_batches, offsets_of, once_per_worker
 from offerbook.llm.corpus import whole_text
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -63,6 +63,7 @@ def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
         counter = _PieceCounter(vocabulary.scores, vocabulary.byte_fallback)
         return vocabulary.normalize, WordMemo(counter.count, pa.int64())
 
+    limit_batches(docs.sparkSession)
     own_tools = once_per_worker(docs.sparkSession, tools)
     spans_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.scores)
 

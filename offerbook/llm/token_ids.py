@@ -24,30 +24,61 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.dtype = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
-        self._end = self._packed([end_id])
-        self._memo = None
-        if self._ignores_context():
-            self._memo = WordMemo(self._encode_word, pa.binary())
-            self._pieces = self._tokenizer.model.tokenize
-            self._spellings = self._model_spellings()
-            letters = "".join(map(chr, self._spellings))
-            self._is_plain = re.compile(f"[{letters}]+").fullmatch
-            self._ends_in_letter = _endings(letters)
+        self._ids = _PackedIds(definition, end_id)
+        self.dtype, self._end = self._ids.dtype, self._ids.packed([end_id])
+        self._memo = WordMemo(self._ids.of_word, pa.binary())
+        self._ends_in_letter = _endings(self._ids.letters)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if self._memo is None:
-            ids = pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
-        else:
+        if self._ids.letters:
             words, offsets = self._split(texts.cast(pa.string()))
             ids = pc.binary_join(pa.ListArray.from_arrays(offsets, self._memo(words)), b"")
+        else:
+            ids = pa.array(map(self._ids.of_text, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut at ASCII white space, and before a closing punctuation mark that follows a letter."""
+        chunks = pc.ascii_split_whitespace(texts)
+        _, edges, data = chunks.values.buffers()
+        edges, raw = np.frombuffer(edges, "i4", len(chunks.values) + 1), np.frombuffer(data, "u1")
+        cut = np.flatnonzero(np.diff(edges) >= 3)
+        cut = cut[np.isin(raw[edges[cut + 1] - 1], list(_MARKS.encode()))]
+        cut = cut[self._ends_in_letter[raw[edges[cut + 1] - 3], raw[edges[cut + 1] - 2]]]
+        edges = np.insert(edges, cut + 1, edges[cut + 1] - 1)
+        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
+        offsets = chunks.offsets.to_numpy()
+        return words, offsets + np.searchsorted(cut, offsets)
+
+
+class _PackedIds:
+    """A tokenizer's ids as bytes. It has no plain ``letters`` unless words can go one by one."""
+
+    def __init__(self, definition: str, end_id: int):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.dtype = np.min_scalar_type(max(end_id, *self._tokenizer.get_vocab().values()))
+        self._pieces = self._tokenizer.model.tokenize
+        self._spellings = self._model_spellings() if self._ignores_context() else {}
+        self.letters = "".join(map(chr, self._spellings))
+        self._plain = re.compile(self.letters and f"[{self.letters}]+")
+
+    def of_word(self, word: str) -> bytes:
+        """A plain word goes straight to the model, as the steps before that cost the most."""
+        if self._plain.fullmatch(word):
+            pieces = self._pieces(word.translate(self._spellings))
+            return self.packed([piece.id for piece in pieces])
+        return self.of_text(word)
+
+    def of_text(self, text: str) -> bytes:
+        return self.packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return array(self.dtype.char, ids).tobytes()
+
     def _ignores_context(self) -> bool:
-        tokenizer, encode = self._tokenizer, self._encode_text
+        tokenizer, encode = self._tokenizer, self.of_text
         marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
         return bool(marks_ends and tokenizer.normalizer and tokenizer.pre_tokenizer) and all(
             encode(f"a{mark}{space}b") == encode("a") + encode(mark) + encode("b")
@@ -61,32 +92,6 @@ class Encoder:
         probes = {ord(letter): cut(normalize(f"a{letter}a")) for letter in _LETTERS}
         return {point: parts[0][0][1:-1] for point, parts in probes.items() if len(parts) == 1}
 
-    def _encode_word(self, word: str) -> bytes:
-        """A plain word goes straight to the model, as the steps before that cost the most."""
-        if self._is_plain(word):
-            pieces = self._pieces(word.translate(self._spellings))
-            return self._packed([piece.id for piece in pieces])
-        return self._encode_text(word)
-
-    def _encode_text(self, text: str) -> bytes:
-        return self._packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return array(self.dtype.char, ids).tobytes()
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut at ASCII white space, and before a closing punctuation mark that follows a letter."""
-        chunks = pc.ascii_split_whitespace(texts)
-        _, edges, data = chunks.values.buffers()
-        edges, raw = np.frombuffer(edges, "i4", len(chunks.values) + 1), np.frombuffer(data, "u1")
-        cut = np.flatnonzero(np.diff(edges) >= 3)
-        cut = cut[np.isin(raw[edges[cut + 1] - 1], list(_MARKS.encode()))]
-        cut = cut[self._ends_in_letter[raw[edges[cut + 1] - 3], raw[edges[cut + 1] - 2]]]
-        edges = np.insert(edges, cut + 1, edges[cut + 1] - 1)
-        words = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), data)
-        offsets = chunks.offsets.to_numpy()
-        return words, offsets + np.searchsorted(cut, offsets)
-
 
 def _endings(letters: str) -> np.ndarray:
     """For each two last bytes of a text, whether it then ends in one of the letters."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions, once_per_worker
+from offerbook.llm.arrays import in_portions, limit_batches, once_per_worker
 from offerbook.llm.corpus import narrowed_to, whole_text, with_findings
 from offerbook.llm.textcnn import Settings, TextCNN
 from offerbook.scratch import materialize
@@ -55,8 +55,7 @@ class ToxicityFilter:
         labels = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic)
         labels = materialize(labels)
         chosen = _choose_examples(docs, labels, most_examples, most_bytes)
-        examples = _texts_of(docs, chosen)
-        model = TextCNN.fit(examples["text"].to_pylist(), examples["toxic"].to_pylist(), settings)
+        model = TextCNN.fit(*_examples(docs, chosen), settings)
 
         unseen = narrowed_to(docs.select("doc_id", "lang", "text"), labels).join(
             F.broadcast(chosen), F.xxhash64(whole_text()) == F.col("text_hash"), "left_anti"
@@ -87,6 +86,7 @@ class ToxicityFilter:
 
 def with_scores(docs: DataFrame, model: TextCNN) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1. Texts without words all score the same."""
+    limit_batches(docs.sparkSession)
     own_model = once_per_worker(docs.sparkSession, lambda: model)
 
     @F.arrow_udf("double")
@@ -140,9 +140,10 @@ def _choose_examples(
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(chosen, schema))
 
 
-def _texts_of(docs: DataFrame, chosen: DataFrame) -> pa.Table:
+def _examples(docs: DataFrame, chosen: DataFrame) -> tuple[list[str], list[bool]]:
     texts = docs.select("doc_id", whole_text().alias("text"))
     found = texts.withColumn("text_hash", F.xxhash64("text")).join(
         F.broadcast(chosen), ["doc_id", "text_hash"]
     )
-    return found.distinct().toArrow().sort_by("text_hash")
+    rows = sorted(found.distinct().collect(), key=lambda row: row.text_hash)
+    return [row.text for row in rows], [row.toxic for row in rows]
