@@ -1,13 +1,18 @@
 """Small NumPy and Arrow steps that the tasks of several operators share."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from offerbook.llm.corpus import whole_text
+
+TextFunction = Callable[[list[str]], pa.Array]
 
 _BYTES_PER_ENTRY = 130
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -62,11 +67,24 @@ def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
-def in_portions(batches: Iterable[pa.Array], most_bytes: int = 2**19) -> Iterator[pa.Array]:
-    """The texts of all batches, in order, a portion at a time."""
-    for texts in batches:
-        for portion in portions(texts, most_bytes):
-            yield texts[portion]
+def of_texts(
+    docs: DataFrame, kind: str, make: Callable[[], TextFunction], most_bytes: int = 2**19
+) -> Column:
+    """A column of ``docs`` with one value of type ``kind`` for each whole text.
+
+    ``make`` is called once per worker, and gives the function that gets the texts in portions.
+    """
+    limit_batches(docs.sparkSession)
+    own_function = once_per_worker(docs.sparkSession, make)
+
+    @F.arrow_udf(kind)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in portions(texts, most_bytes):
+                yield own_function()(texts[portion].to_pylist())
+
+    # Or else a filter on the column would compute it again, in a second worker for each task.
+    return apply.asNondeterministic()(whole_text())
 
 
 class WordMemo(dict):

@@ -14,10 +14,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions, limit_batches, offsets_of
-from offerbook.llm.corpus import whole_text
+from offerbook.llm.arrays import of_texts, offsets_of
 from offerbook.llm.license_texts import TEMPLATES, Template
 from offerbook.llm.words import Words, hash_runs, hash_words
 
@@ -45,15 +43,8 @@ def with_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-
-    @F.arrow_udf(_FOUND)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = _Matcher(templates, threshold)
-        for texts in in_portions(batches):
-            yield pa.array(matcher.find(texts.to_pylist()), _ARROW_FOUND)
-
-    limit_batches(docs.sparkSession)
-    return docs.withColumn("licenses", scan(whole_text()))
+    found = of_texts(docs, _FOUND, lambda: _Matcher(templates, threshold).scan)
+    return docs.withColumn("licenses", found)
 
 
 class _Passage(NamedTuple):
@@ -85,7 +76,10 @@ class _Matcher:
         for template, number in enumerate(order):
             self._holds[np.searchsorted(self._known, bigrams[number]), template] = True
 
-    def find(self, texts: list[str]) -> Iterator[list[tuple]]:
+    def scan(self, texts: list[str]) -> pa.Array:
+        return pa.array(self._find(texts), _ARROW_FOUND)
+
+    def _find(self, texts: list[str]) -> Iterator[list[tuple]]:
         words, bigrams = self._bigrams(texts)
         for offset, own in zip(words.offsets, bigrams):
             starts, ends = words.starts[offset:], words.ends[offset:]

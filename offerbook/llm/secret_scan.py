@@ -12,14 +12,14 @@ import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions, limit_batches
-from offerbook.llm.corpus import whole_text
+from offerbook.llm.arrays import of_texts
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -115,30 +115,15 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     still uses up its text. Spans of different rules may overlap. They are ordered by start, and
     ties by the order of the rules. A null or empty text has none.
     """
-
-    @F.arrow_udf(_SPANS)
-    def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(rules)
-        for texts in in_portions(batches):
-            yield pa.array([scanner.spans(text) for text in texts.to_pylist()], _ARROW_SPANS)
-
-    limit_batches(docs.sparkSession)
-    return docs.withColumn("secrets", scan(whole_text()))
+    return docs.withColumn("secrets", of_texts(docs, _SPANS, lambda: _Scanner(rules).scan))
 
 
 def redact_secrets(
     docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[SECRET]"
 ) -> DataFrame:
     """Replace each secret in ``text`` by ``mask``. Overlapping ones share a mask; nulls stay."""
-
-    @F.arrow_udf("string")
-    def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = _Scanner(rules)
-        for texts in in_portions(batches):
-            yield pa.array([mask.join(scanner.remains(text)) for text in texts.to_pylist()])
-
-    limit_batches(docs.sparkSession)
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redact(whole_text())))
+    redacted = of_texts(docs, "string", lambda: partial(_Scanner(rules).redact, mask))
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 class _Scanner:
@@ -154,7 +139,13 @@ class _Scanner:
             self._keywords.add_word(keyword, (len(keyword), numbers))
         self._keywords.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def scan(self, texts: list[str]) -> pa.Array:
+        return pa.array(map(self._spans, texts), _ARROW_SPANS)
+
+    def redact(self, mask: str, texts: list[str]) -> pa.Array:
+        return pa.array([mask.join(self._remains(text)) for text in texts])
+
+    def _spans(self, text: str) -> list[tuple[str, int, int]]:
         found, used_up_to = [], [0] * len(self._rules)
         for last, (length, numbers) in self._keywords.iter(_folded(text)):
             start = last + 1 - length
@@ -166,10 +157,10 @@ class _Scanner:
                         found.append((start, number, match.end()))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
-    def remains(self, text: str) -> Iterator[str]:
+    def _remains(self, text: str) -> Iterator[str]:
         """The stretches of a text before, between and after its secrets."""
         position = 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self._spans(text):
             if start >= position:
                 yield text[position:start]
             position = max(position, end)

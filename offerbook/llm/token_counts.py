@@ -11,7 +11,7 @@ and otherwise a run of such characters counts as one token.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,10 +19,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import WordMemo, in_portions, limit_batches, offsets_of, once_per_worker
-from offerbook.llm.corpus import whole_text
+from offerbook.llm.arrays import TextFunction, WordMemo, of_texts, offsets_of
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _UNKNOWN_PENALTY = 10.0
@@ -58,24 +56,21 @@ class UnigramVocabulary:
 
 def with_token_counts(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Add the bigint ``n_tokens``, without any start or end token. A null or empty text has 0."""
+    counts = of_texts(docs, "bigint", lambda: _text_counter(vocabulary), most_bytes=2**22)
+    return docs.withColumn("n_tokens", counts)
 
-    def tools() -> tuple[Callable[[str], str], WordMemo]:
-        counter = _PieceCounter(vocabulary.scores, vocabulary.byte_fallback)
-        return vocabulary.normalize, WordMemo(counter.count, pa.int64())
 
-    limit_batches(docs.sparkSession)
-    own_tools = once_per_worker(docs.sparkSession, tools)
+def _text_counter(vocabulary: UnigramVocabulary) -> TextFunction:
+    counter = _PieceCounter(vocabulary.scores, vocabulary.byte_fallback)
+    counts_of = WordMemo(counter.count, pa.int64())
     spans_words = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in vocabulary.scores)
 
-    @F.arrow_udf("bigint")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        normalize, counts_of = own_tools()
-        for texts in in_portions(batches, 2**22):
-            prepared = [normalize(text).encode() for text in texts.to_pylist()]
-            words, offsets = _independent_parts(prepared, spans_words)
-            yield pa.array(np.diff(offsets_of(counts_of(words).to_numpy())[offsets]))
+    def count(texts: list[str]) -> pa.Array:
+        prepared = [vocabulary.normalize(text).encode() for text in texts]
+        words, offsets = _independent_parts(prepared, spans_words)
+        return pa.array(np.diff(offsets_of(counts_of(words).to_numpy())[offsets]))
 
-    return docs.withColumn("n_tokens", count(whole_text()))
+    return count
 
 
 def _independent_parts(texts: list[bytes], spans_words: bool) -> tuple[pa.Array, np.ndarray]:

@@ -5,14 +5,13 @@ for a document to go is then set for each language, from all the labelled docume
 sample. Texts are scored where they are read and are never shuffled.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import in_portions, limit_batches, once_per_worker
+from offerbook.llm.arrays import of_texts
 from offerbook.llm.corpus import narrowed_to, whole_text, with_findings
 from offerbook.llm.textcnn import Settings, TextCNN
 from offerbook.scratch import materialize
@@ -86,15 +85,11 @@ class ToxicityFilter:
 
 def with_scores(docs: DataFrame, model: TextCNN) -> DataFrame:
     """Add the ``score`` of each whole text, from 0 to 1. Texts without words all score the same."""
-    limit_batches(docs.sparkSession)
-    own_model = once_per_worker(docs.sparkSession, lambda: model)
 
-    @F.arrow_udf("double")
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in in_portions(batches):
-            yield pa.array(own_model().score(texts.to_pylist()))
+    def score(texts: list[str]) -> pa.Array:
+        return pa.array(model.score(texts))
 
-    return docs.withColumn("score", score(whole_text()))
+    return docs.withColumn("score", of_texts(docs, "double", lambda: score))
 
 
 def language_thresholds(scored: DataFrame, miss_cost: float = 1.0) -> DataFrame:

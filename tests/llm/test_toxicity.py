@@ -62,6 +62,11 @@ def test_odd_rows_are_scored_and_a_long_text_is_read_to_its_end(spark, fitted):
     assert fitted.drop_toxic(frame(spark, [])).isEmpty()
 
 
+def test_filtering_scores_each_text_once(spark, fitted, events):
+    fitted.drop_toxic(frame(spark, DOCS)).collect()
+    assert events.plans()[-1].count("ArrowEvalPython") == 1
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = frame(spark, DOCS)
     assert ToxicityFilter.fit(docs, frame(spark, [], LABELS)).drop_toxic(docs).count() == len(DOCS)
