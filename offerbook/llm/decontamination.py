@@ -40,13 +40,10 @@ def with_contamination(
     """
 
     def columns(found: Column) -> dict[str, Column]:
-        return {
-            "n_words": F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"),
-            "hit_words": F.coalesce(found["hit_words"], F.array()),
-            "item_ids": F.coalesce(found["item_ids"], F.array()),
-        }
+        return {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "item_ids")}
 
-    return with_findings(docs, _leaks(docs, benchmark, width, most_hashes), row_key(), columns)
+    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"))
+    return with_findings(counted, _leaks(docs, benchmark, width, most_hashes), row_key(), columns)
 
 
 def drop_contaminated(
