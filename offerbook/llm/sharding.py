@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offerbook.llm.corpus import spare_name, whole_text, with_findings
 from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
+from offerbook.session import shuffle_partitions
 
 _HASH_BITS = 62
 _KEYS = ("doc_id", "text")
@@ -60,7 +61,11 @@ def write_shards(
     Returns the rows as read back, with the columns of ``with_shards``.
     """
     sharded = with_shards(docs, most_bytes, keys)
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
+    # Shards are ranges of a uniform hash, so their leading bits deal them out evenly.
+    tasks = shuffle_partitions(docs.sparkSession)
+    leading = F.conv(F.rpad(F.substring("shard", 2, 32), 32, "0"), 2, 10).cast("bigint")
+    dealt = sharded.repartitionById(tasks, F.shiftright(leading * tasks, 32).cast("int"))
+    dealt.write.partitionBy("shard").parquet(path, compression="zstd")
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
