@@ -1,6 +1,6 @@
 """Small NumPy and Arrow steps that the tasks of several operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -67,6 +67,20 @@ def portions(texts: pa.Array, most_bytes: int) -> Iterator[slice]:
     return map(slice, edges, edges[1:])
 
 
+def in_portions[Batch: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Batch], most_bytes: int, column: str | None = None
+) -> Iterator[Batch]:
+    """All of a task's batches, cut into ``portions`` by their values or those of a ``column``.
+
+    Workers outlive their tasks, so the memory that they have freed is handed back at the end.
+    """
+    for batch in batches:
+        for portion in portions(batch[column] if column else batch, most_bytes):
+            yield batch[portion]
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def of_texts(
     docs: DataFrame, kind: str, make: Callable[[], TextFunction], most_bytes: int = 2**19
 ) -> Column:
@@ -79,9 +93,8 @@ def of_texts(
 
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for portion in portions(texts, most_bytes):
-                yield own_function()(texts[portion].to_pylist())
+        for texts in in_portions(batches, most_bytes):
+            yield own_function()(texts.to_pylist())
 
     # Or else a filter on the column would compute it again, in a second worker for each task.
     return apply.asNondeterministic()(whole_text())

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import limit_batches, portions
+from offerbook.llm.arrays import in_portions, limit_batches
 from offerbook.llm.bloom import may_hold, twice_seen
 from offerbook.llm.corpus import row_key, whole_text, with_findings
 from offerbook.llm.expressions import without_positions
@@ -66,30 +66,27 @@ def suspected_lines(docs: DataFrame, min_length: int, filter_bytes: int) -> Data
     line_count = texts.agg(F.sum(F.size(_lines()))).first()[0] or 0
 
     def hashes_of(batch: pa.RecordBatch) -> np.ndarray:
-        parts = [_hashes(lines) for lines in _long_lines(batch, min_length)]
-        return np.concatenate([np.empty(0, np.uint64), *parts])
+        return _hashes(_long_lines(batch, min_length))
 
     repeats = docs.sparkSession.sparkContext.broadcast(
         twice_seen(texts, hashes_of, line_count, filter_bytes)
     )
 
     def suspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lines in _long_lines(batch, min_length):
-                yield lines.filter(may_hold(repeats.value, _hashes(lines)))
+        for batch in in_portions(batches, 2**22, "text"):
+            lines = _long_lines(batch, min_length)
+            yield lines.filter(may_hold(repeats.value, _hashes(lines)))
 
     return texts.mapInArrow(suspect, "key array<bigint>, line_no int, line string")
 
 
-def _long_lines(batch: pa.RecordBatch, min_length: int) -> Iterator[pa.RecordBatch]:
-    for portion in portions(batch["text"], 2**22):
-        split = pc.split_pattern(batch["text"][portion].cast(pa.string()), "\n")
-        rows = pc.list_parent_indices(split).to_numpy()
-        line_nos = (np.arange(len(rows)) - split.offsets.to_numpy()[rows]).astype(np.int32)
-        lines = pc.ascii_lower(pc.ascii_trim_whitespace(split.flatten()))
-        keys = batch["key"][portion].take(rows)
-        numbered = pa.record_batch({"key": keys, "line_no": line_nos, "line": lines})
-        yield numbered.filter(pc.greater_equal(pc.utf8_length(lines), min_length))
+def _long_lines(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
+    split = pc.split_pattern(batch["text"].cast(pa.string()), "\n")
+    rows = pc.list_parent_indices(split).to_numpy()
+    line_nos = (np.arange(len(rows)) - split.offsets.to_numpy()[rows]).astype(np.int32)
+    lines = pc.ascii_lower(pc.ascii_trim_whitespace(split.flatten()))
+    numbered = pa.record_batch({"key": batch["key"].take(rows), "line_no": line_nos, "line": lines})
+    return numbered.filter(pc.greater_equal(pc.utf8_length(lines), min_length))
 
 
 def _hashes(lines: pa.RecordBatch) -> np.ndarray:

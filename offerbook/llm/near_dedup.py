@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerbook.llm.arrays import limit_batches, mix, offsets_of, portions
+from offerbook.llm.arrays import in_portions, limit_batches, mix, offsets_of
 from offerbook.llm.corpus import narrowed_to, spare_name, whole_text, with_findings
 from offerbook.llm.probminhash import Shingles
 from offerbook.llm.words import hash_runs, hash_words
@@ -110,7 +110,7 @@ def _sketches(rows: DataFrame, settings: Settings) -> DataFrame:
     """Each text's ``digest``, its ``buckets``, and the ``load`` it puts on a block."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[at] for batch in batches for at in portions(batch["text"], 2**18)):
+        for some in in_portions(batches, 2**18, "text"):
             made = _sketch(some["text"].to_pylist(), settings)
             yield pa.record_batch({name: some[name] for name in _TEXT} | made)
 

@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from offerbook.functions.numbers import constant_array
-from offerbook.llm.arrays import limit_batches, offsets_of, once_per_worker, portions, run_offsets
+from offerbook.llm.arrays import (
+    in_portions,
+    limit_batches,
+    offsets_of,
+    once_per_worker,
+    run_offsets,
+)
 from offerbook.llm.corpus import whole_text
 from offerbook.llm.round_robin import DeficitRoundRobin
 from offerbook.llm.token_ids import Encoder
@@ -108,7 +114,7 @@ def _tokenized(docs: DataFrame, sources: list[str], definition: str, end_id: int
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queued = np.zeros(len(sources) + 1, np.int64)
-        for rows in (batch[at] for batch in batches for at in portions(batch["text"], 2**22)):
+        for rows in in_portions(batches, 2**22, "text"):
             encoder = own_encoder()
             ids, queues = encoder.encode(rows["text"]), rows["queue"].to_numpy()
             tokens = pc.binary_length(ids).to_numpy().astype(np.int64) // encoder.dtype.itemsize
@@ -137,7 +143,7 @@ class _Schedule:
     def cut_at_blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each document its block, cutting those that reach into further blocks."""
         latest = [(0, range(0))] * len(self.lengths)
-        for rows in (batch[at] for batch in batches for at in portions(batch["ids"], 2**22)):
+        for rows in in_portions(batches, 2**22, "ids"):
             stretches = []
             for row in rows.to_pylist():
                 queue, start, width = row["queue"], 0, len(row["ids"]) // row["doc_tokens"]
