@@ -58,16 +58,35 @@ def with_findings(
     return joined.withColumns(dict(columns(found))).drop(name, key_name)
 
 
+def with_sparse_findings(
+    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """As ``with_findings`` by ``row_key``, but rows that have no finding go around the join.
+
+    That spares their texts a shuffle at the price of a second scan. ``findings`` should be stored.
+    """
+    affected, others = split_by(docs, findings.select(F.col("key")[0].alias("doc_id")))
+    nothing = F.lit(None).cast(findings.schema)
+    found = with_findings(affected, findings, row_key(), columns)
+    return found.union(others.withColumns(dict(columns(nothing))))
+
+
 def narrowed_to(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``doc_id`` is in ``wanted``, and perhaps others, without shuffling any text.
+    """All rows whose ``doc_id`` is in ``wanted``, and perhaps others; see ``split_by``."""
+    return split_by(docs, wanted)[0]
+
+
+def split_by(rows: DataFrame, wanted: DataFrame, by: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """The rows whose integer ``by`` may be in ``wanted``, and those where it certainly is not.
 
-    The ids are folded into a bitmap of fixed size, so at most 2^20 words of it are broadcast.
+    Equal values, nulls too, go the same way, and no row is shuffled. The wanted values are folded
+    into a bitmap of fixed size, so at most 2^20 words of it are broadcast.
     """
-    bit = F.pmod(F.col("doc_id"), F.lit(_BITMAP_BITS)).cast("int")
+    bit = F.pmod(F.coalesce(F.col(by), F.lit(0)), F.lit(_BITMAP_BITS)).cast("int")
     word = F.shiftright(bit, 6)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    name = spare_name(docs)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    entry = F.col(name)
+    name = spare_name(rows)
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    bitmap, entry = F.broadcast(words.select(F.struct("*").alias(name))), F.col(name)
     is_set = (word == entry["word"]) & (entry["bits"].bitwiseAND(mask) != 0)
-    return docs.join(F.broadcast(bitmap.select(F.struct("*").alias(name))), is_set, "left_semi")
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")

@@ -1,8 +1,9 @@
 """Removing the lines that many documents share, such as menus, footers and pasted passages.
 
 A first scan fills Bloom filters of the line hashes seen once and seen twice. A second scan lets
-through only the lines that the twice-seen filter suspects. Those alone are shuffled, with their
-text, so the filters decide how much work there is and never what the result is.
+through only the lines that the twice-seen filter suspects. Their text is shuffled once, to confirm
+that equal hashes mean equal lines, and all counting is then done on hashes. So neither filters nor
+hashes decide what the result is. Documents that lose no line stay where they are read.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerbook.llm.arrays import in_portions, limit_batches
 from offerbook.llm.bloom import may_hold, twice_seen
-from offerbook.llm.corpus import row_key, whole_text, with_findings
+from offerbook.llm.corpus import row_key, split_by, whole_text, with_sparse_findings
 from offerbook.llm.expressions import without_positions
 from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
@@ -43,24 +44,24 @@ def drop_repeated_lines(
     if min_documents < 2:
         raise ValueError("a repeated line occurs in at least two documents")
     choose = {"first": F.min, "last": F.max}[keep]
-    suspects = materialize(suspected_lines(docs, min_length, filter_bytes))
+    suspects = materialize(_confirmed(materialize(suspected_lines(docs, min_length, filter_bytes))))
     doc_id = F.col("key")[0]
     repeated = (
-        suspects.groupBy("line")
+        suspects.groupBy("hash", "line")
         .agg(F.count_distinct(doc_id).alias("documents"), choose(doc_id).alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
-    dropped = (
-        salted_join(suspects, repeated, ["line"], spread_by="key")
+    dropped = materialize(
+        salted_join(suspects, repeated, ["hash", "line"], spread_by="key")
         .where(~doc_id.eqNullSafe(F.col("keeper")))
         .groupBy("key")
         .agg(F.collect_set("line_no").alias("line_nos"))
     )
-    return with_findings(docs, dropped, row_key(), _rewritten)
+    return with_sparse_findings(docs, dropped, _rewritten)
 
 
 def suspected_lines(docs: DataFrame, min_length: int, filter_bytes: int) -> DataFrame:
-    """``(key, line_no, line)`` for every line that repeats, and for a few that do not."""
+    """``(key, line_no, line, hash)`` for every line that repeats, and for a few that do not."""
     limit_batches(docs.sparkSession)
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     line_count = texts.agg(F.sum(F.size(_lines()))).first()[0] or 0
@@ -75,9 +76,19 @@ def suspected_lines(docs: DataFrame, min_length: int, filter_bytes: int) -> Data
     def suspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, 2**22, "text"):
             lines = _long_lines(batch, min_length)
-            yield lines.filter(may_hold(repeats.value, _hashes(lines)))
+            hashes = _hashes(lines)
+            hashed = lines.append_column("hash", pa.array(hashes.view(np.int64)))
+            yield hashed.filter(may_hold(repeats.value, hashes))
 
-    return texts.mapInArrow(suspect, "key array<bigint>, line_no int, line string")
+    return texts.mapInArrow(suspect, "key array<bigint>, line_no int, line string, hash bigint")
+
+
+def _confirmed(suspects: DataFrame) -> DataFrame:
+    """Empty ``line`` where the hash is proven to stand for it. The two still identify a line."""
+    spellings = suspects.select("hash", "line").distinct().groupBy("hash").count()
+    collisions = materialize(spellings.where(F.col("count") > 1).select("hash"))
+    colliding, others = split_by(suspects, collisions, "hash")
+    return colliding.union(others.withColumn("line", F.lit("")))
 
 
 def _long_lines(batch: pa.RecordBatch, min_length: int) -> pa.RecordBatch:

@@ -3,8 +3,9 @@ import string
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from offerbook.llm import queries
+from offerbook.llm import line_dedup, queries
 from offerbook.llm.line_dedup import drop_repeated_lines, suspected_lines
 from tests.llm.support import (
     ODD_TEXTS,
@@ -57,6 +58,16 @@ def test_kept_lines_equal_brute_force(spark, as_if_large, keep, choose):
     assert actual == Counter(by_brute_force(docs, choose))
 
 
+def test_lines_whose_hashes_collide_are_told_apart(spark, monkeypatch):
+    def with_poor_hashes(*arguments):
+        return suspected_lines(*arguments).withColumn("hash", F.pmod("hash", 64))
+
+    monkeypatch.setattr(line_dedup, "suspected_lines", with_poor_hashes)
+    docs = awkward_documents()
+    kept = drop_repeated_lines(frame(spark, docs)).select("doc_id", "text", "n_lines", "n_dropped")
+    assert Counter(map(tuple, kept.collect())) == Counter(by_brute_force(docs, min))
+
+
 @pytest.mark.parametrize(("filter_bytes", "false_share"), [(2**26, 0.01), (1, 0.15)])
 def test_filters_pass_every_repeat_and_few_other_lines(spark, filter_bytes, false_share):
     docs = [(n, "\n".join(f"line {n} {at}" for at in range(1000))) for n in range(100)]
