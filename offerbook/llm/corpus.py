@@ -65,12 +65,20 @@ def with_sparse_findings(
 
     That spares their texts a shuffle at the price of a second scan. ``findings`` should be stored.
     """
-    affected, others = split_by(docs, findings.select(F.col("key")[0].alias("doc_id")))
+    affected, others = split_by(docs, _ids_of(findings))
     nothing = F.lit(None).cast(findings.schema)
     found = with_findings(affected, findings, row_key(), columns)
     return found.union(others.withColumns(dict(columns(nothing))))
 
 
+def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
+    """The rows whose ``row_key`` is no ``key`` of ``findings``; see ``with_sparse_findings``."""
+    affected, others = split_by(docs, _ids_of(findings))
+    name = spare_name(docs)
+    keys = findings.select(F.col("key").alias(name))
+    return affected.join(keys, row_key() == F.col(name), "left_anti").union(others)
+
+
 def narrowed_to(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows whose ``doc_id`` is in ``wanted``, and perhaps others; see ``split_by``."""
     return split_by(docs, wanted)[0]
@@ -90,3 +98,7 @@ def split_by(rows: DataFrame, wanted: DataFrame, by: str = "doc_id") -> tuple[Da
     bitmap, entry = F.broadcast(words.select(F.struct("*").alias(name))), F.col(name)
     is_set = (word == entry["word"]) & (entry["bits"].bitwiseAND(mask) != 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def _ids_of(findings: DataFrame) -> DataFrame:
+    return findings.select(F.col("key")[0].alias("doc_id"))

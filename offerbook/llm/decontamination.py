@@ -12,7 +12,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerbook.llm.corpus import row_key, spare_name, whole_text, with_findings
+from offerbook.llm.corpus import (
+    row_key,
+    whole_text,
+    with_findings,
+    with_sparse_findings,
+    without_findings,
+)
 from offerbook.llm.expressions import positions, without_positions
 from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
@@ -50,9 +56,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = _WIDTH, most_hashes: int = _MOST_HASHES
 ) -> DataFrame:
     """Keep the rows in which no benchmark window occurs; see ``with_contamination``."""
-    name = spare_name(docs)
-    leaks = _leaks(docs, benchmark, width, most_hashes).select(F.col("key").alias(name))
-    return docs.join(leaks, row_key() == F.col(name), "left_anti")
+    leaks = _leaks(docs, benchmark, width, most_hashes)
+    return without_findings(docs, materialize(leaks.select("key")))
 
 
 def cut_contaminated_spans(
@@ -66,7 +71,8 @@ def cut_contaminated_spans(
         kept = F.concat(lead, F.array_join(without_positions(words, found["hit_words"]), ""))
         return {"text": F.when(found.isNull(), F.col("text")).otherwise(kept)}
 
-    return with_findings(docs, _leaks(docs, benchmark, width, most_hashes), row_key(), columns)
+    leaks = _leaks(docs, benchmark, width, most_hashes)
+    return with_sparse_findings(docs, materialize(leaks), columns)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, most_hashes: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerbook.llm.arrays import in_portions, limit_batches, mix, offsets_of
-from offerbook.llm.corpus import narrowed_to, spare_name, whole_text, with_findings
+from offerbook.llm.corpus import narrowed_to, spare_name, split_by, whole_text, with_findings
 from offerbook.llm.probminhash import Shingles
 from offerbook.llm.words import hash_runs, hash_words
 from offerbook.operators.components import connected_components
@@ -70,19 +70,29 @@ def with_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Keep one row of each class: that with the lowest id and, if that repeats, the least text.
 
-    Of the rows without an id, one stays for each different text.
+    Of the rows without an id, one stays for each different text. Rows that are no duplicate and
+    have an id to themselves stay where they are read.
     """
-    name = spare_name(docs)
-    duplicates = _duplicates(docs, settings).select(F.col("key").alias(name))
-    # The join and the window have the same keys, so that texts are shuffled only once.
-    keys = _document(F.col("doc_id"), whole_text()), _document(F.col(name), F.lit(""))
-    firsts = docs.join(duplicates, keys[0] == keys[1], "left_anti")
-    rank = F.row_number().over(Window.partitionBy(keys[0]).orderBy("text"))
-    return firsts.withColumn(name, rank).where(F.col(name) == 1).drop(name)
+    duplicates = materialize(_duplicates(docs, settings).select(F.col("key").alias("doc_id")))
+    shared_ids = docs.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    affected, others = split_by(docs, duplicates.union(shared_ids))
+
+    key, rank, found = (spare_name(docs, name) for name in ("_key", "_rank", "_found"))
+    unwanted = duplicates.select(_document(F.lit("")).alias(found))
+    # Ranking comes first, so an id on very many rows is cut to one per task before the shuffle.
+    # The join has the same key and needs no shuffle of its own.
+    return (
+        affected.withColumn(key, _document(whole_text()))
+        .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+        .where(F.col(rank) == 1)
+        .join(unwanted, F.col(key) == F.col(found), "left_anti")
+        .drop(key, rank)
+        .union(others)
+    )
 
 
-def _document(doc_id: Column, text: Column) -> Column:
-    return F.coalesce(doc_id.cast("string"), F.sha2(text, 256))
+def _document(text: Column) -> Column:
+    return F.coalesce(F.col("doc_id").cast("string"), F.sha2(text, 256))
 
 
 def _duplicates(docs: DataFrame, settings: Settings) -> DataFrame:

@@ -23,7 +23,7 @@ BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 # The names that operators give their working columns, and one that needs quoting.
 CLASHING_NAMES = """
     _found _FOUND_ _bucket _key _salt key row hash words line line_no bucket bytes path count word
-    bits label home block queue position start length text_hash a b odd.name
+    bits label home block queue position start length text_hash a b odd.name _rank
 """.split()
 
 ODD_TEXTS = [
