@@ -7,6 +7,7 @@ writes they are simply written late, and nothing is asked for twice.
 
 from collections.abc import Iterator
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from offerbook.operators.ordering import with_preceding
 from offerbook.operators.progress import percent_column
 from offerbook.plans.sync import Commit, Sync
 from offerbook.schemas import LONG, schema_of
-from offerbook.scratch import scratch_scope
+from offerbook.scratch import observed, scratch_scope
 from offerbook.sources.tables import KeyedTable, Storage
 
 BATCH_SIZE = 900
@@ -33,6 +34,13 @@ JOURNAL = schema_of(
 )
 
 
+class _Totals(NamedTuple):
+    """The running figures of a journal row, from which the next rows go on."""
+
+    store_rows: int = 0
+    done: int = 0
+
+
 def journaled_commits(
     sync: Sync, journal: KeyedTable, batch_size: int = BATCH_SIZE
 ) -> Iterator[Commit]:
@@ -50,21 +58,24 @@ def journaled_commits(
     sync = replace(sync, settings=settings, extent=Extent.of(sync.store.create().read()))
 
     journaled = journal.read().agg(F.max(F.col("last_id") + 1)).first()[0] or 0
+    last_whole = journal.read().where(F.col("batch_no") == journaled // batch_size)
+    totals = _Totals(*(last_whole.select(*_Totals._fields).first() or ()))
     if sync.extent.span.stop > journaled:
         unjournaled = range(journaled, min(whole_batches(sync.extent.span.stop), length))
-        _extend(journal, sync.store, unjournaled, batch_size, length)
+        totals = _extend(journal, sync.store, unjournaled, totals, batch_size, length)
         journaled = unjournaled.stop
     for commit in sync.scan(range(journaled, length)):
-        _extend(journal, sync.store, commit.span, batch_size, length)
+        totals = _extend(journal, sync.store, commit.span, totals, batch_size, length)
         yield commit
     yield from sync.repair(range(length), id_words(sync.store.read()))
 
 
-def _extend(journal: KeyedTable, store: Storage, span: range, batch_size: int, length: int) -> None:
-    """Write the row of every batch that a range reaches into."""
+def _extend(
+    journal: KeyedTable, store: Storage, span: range, before: _Totals, batch_size: int, length: int
+) -> _Totals:
+    """Write the row of every batch that a range reaches into, and return the last one's totals."""
     earlier, last = span.start // batch_size, -(-span.stop // batch_size)
-    before = journal.read().where(F.col("batch_no") == earlier).select("store_rows", "done").first()
-    rows_before, done_before = before or (0, 0)
+    rows_before, done_before = before
 
     counts = (
         within(store.read(), range(earlier * batch_size, span.stop))
@@ -91,4 +102,7 @@ def _extend(journal: KeyedTable, store: Storage, span: range, batch_size: int, l
             sums={"stored_before": "stored"},
             maxima={"highest_before": "highest"},
         )
-        journal.upsert(running.withColumns(figures))
+        highest = {name: F.max(name) for name in _Totals._fields}
+        rows, totals = observed(running.withColumns(figures), **highest)
+        journal.upsert(rows)
+    return _Totals(**totals.get)

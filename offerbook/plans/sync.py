@@ -7,6 +7,8 @@ import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
+from time import monotonic
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,6 +33,9 @@ from offerbook.sources.tables import Storage
 
 log = logging.getLogger(__name__)
 
+# A paced commit is at most so many times the size of the one before it.
+_MOST_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class SyncSettings:
@@ -45,6 +50,9 @@ class SyncSettings:
         ids_per_commit: About the most ids to ask for between two commits, and so the most that a
             stop loses. By default, what suits the ledger.
         overlap: How many of the store's highest ids to ask for again. They are not stored again.
+        seconds_per_commit: About how long to work between two commits. Each pass then starts with
+            ``ids_per_commit`` and goes on with as many times that as the source serves in this
+            time, so that a fast source does not wait for the fixed cost of many commits.
     """
 
     start_from_zero: bool = False
@@ -54,9 +62,10 @@ class SyncSettings:
     commits: int = 1
     ids_per_commit: int | None = None
     overlap: int = 0
+    seconds_per_commit: float | None = None
 
     def __post_init__(self):
-        positive = (self.commits, self.block_seconds, self.ids_per_commit)
+        positive = (self.commits, self.block_seconds, self.ids_per_commit, self.seconds_per_commit)
         is_too_low = any(value is not None and value <= 0 for value in positive)
         if is_too_low or min(self.hours_back or 0, self.overlap) < 0:
             raise ValueError(f"settings out of range: {self}")
@@ -125,7 +134,7 @@ class Sync:
         """Ask for a whole range, and store the records above the store's ``extent``."""
         size = self.settings.ids_per_commit or self.ledger.ids_per_commit
         for share in split_span(span, self.settings.commits):
-            for part in cut_span(share, size) if size else [share]:
+            for part in self._paced(cut_span(share, size) if size else [share]):
                 lowest = self.extent.span.stop if self.extent.count else part.start
                 commit = self._commit(self.ledger.fetch(part), part, lowest, "scan")
                 log.info("the scan has come through %d%%", self.percent_done(span.stop))
@@ -158,9 +167,21 @@ class Sync:
 
     def _fill(self, due: DataFrame, extent: Extent) -> Iterator[Commit]:
         size = self.settings.ids_per_commit or self.ledger.ids_per_commit
-        parts = max(self.settings.commits, -(-extent.count // size) if size else 1)
-        for part in even_parts(due, extent.span, parts):
-            yield self._commit(self.ledger.fetch(part, due), part, part.start, "repair")
+        count = max(self.settings.commits, -(-extent.count // size) if size else 1)
+        parts = even_parts(due, extent.span, count)
+        for share in split_span(range(len(parts)), self.settings.commits):
+            for part in self._paced(parts[share.start : share.stop]):
+                yield self._commit(self.ledger.fetch(part, due), part, part.start, "repair")
+
+    def _paced(self, parts: Iterable[range]) -> Iterator[range]:
+        """Join consecutive ranges into commits, by how long the last commit took."""
+        parts, count, seconds = iter(parts), 1, self.settings.seconds_per_commit
+        while joined := list(islice(parts, count)):
+            began = monotonic()
+            yield range(joined[0].start, joined[-1].stop)
+            if seconds:
+                took = max(monotonic() - began, seconds / _MOST_GROWTH)
+                count = max(int(count * seconds / took), 1)
 
     def _commit(self, fetched: DataFrame, span: range, lowest: int, sync_pass: str) -> Commit:
         """Store the records from ``lowest`` on, which are known to be absent and need no join."""

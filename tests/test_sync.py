@@ -3,6 +3,7 @@ import sys
 from collections import Counter
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark import cloudpickle
@@ -150,6 +151,47 @@ def test_store_and_journal_agree_after_a_stop_between_their_writes(spark, store,
     assert column(log.read()) == sorted([*range(10), 5, 6, 7, 8])
 
 
+def test_paced_commits_grow_while_the_source_is_fast_and_shrink_when_it_slows(
+    spark, store, monkeypatch
+):
+    clock, sizes = Mock(return_value=0), []
+    monkeypatch.setattr("offerbook.plans.sync.monotonic", clock)
+    settings = SyncSettings(ids_per_commit=2, seconds_per_commit=60)
+    commits = Sync(store, archive(spark, range(35)), AS_OF, settings).scan(range(35))
+    for commit, seconds in zip(commits, [0, 30, 160, 600, 60, 60], strict=True):
+        sizes.append(commit.added)
+        clock.return_value += seconds
+    assert sizes == [2, 8, 16, 6, 2, 1]
+    assert column(store.read()) == list(range(35))
+
+
+def test_a_paced_repair_keeps_the_least_number_of_commits(spark, store):
+    store.append(frame(spark, map(request, [0, 10])))
+    settings = SyncSettings(commits=3, ids_per_commit=1, seconds_per_commit=DAY)
+    commits = Sync(store, archive(spark, range(11)), AS_OF, settings).commits()
+    assert [commit.added for commit in commits] == [1, 2] * 3
+    assert column(store.read()) == list(range(11))
+
+
+def test_a_restarted_journal_is_extended_without_being_read_at_each_commit(spark, store, tmp_path):
+    ledger = remote(spark, {n: [LookupError()] for n in (2, 3, 4, 5)}, ids_per_commit=2)
+    sync = Sync(store, ledger, AS_OF, SyncSettings(seconds_per_commit=DAY))
+    journal = KeyedTable(spark, tmp_path / "journal", JOURNAL, ["batch_no"])
+    next(journaled_commits(sync, journal, batch_size=2))
+    journal.read = Mock(wraps=journal.read)
+    commits = journaled_commits(sync, journal, batch_size=2)
+    spans, reads = zip(*[(commit.span, journal.read.call_count) for commit in commits])
+    assert spans == (range(2, 4), range(4, 10), range(2, 4), range(4, 6))
+    assert len(set(reads)) == 1
+    assert tuples(journal.read(), "batch_no", "store_rows", "done") == [
+        (1, 2, 2),
+        (2, 2, 2),
+        (3, 2, 2),
+        (4, 4, 7),
+        (5, 6, 9),
+    ]
+
+
 def test_a_live_sync_looks_back_and_a_later_run_fills_its_gaps(spark, store, tmp_path):
     dead_letters = Table(spark, tmp_path / "dead", schemas.DEAD_LETTERS)
     flaky = remote(spark, {6: [LookupError("reverted")]})
