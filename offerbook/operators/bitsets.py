@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 WORD_BITS = 64
 
+# A prime, so that members with a common stride still use the whole sieve.
+_SIEVE_BITS = 2**28 - 57
+_SIEVE_WORDS_PER_ROW = 16
+
 
 def word_of(member: Column) -> Column:
     """The word in which a member lies."""
@@ -49,6 +53,25 @@ def difference(members: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def sieved(rows: DataFrame, members: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose column ``name`` may be in ``members``, and those where it certainly is not.
+
+    No row is shuffled. The members are wrapped around a sieve of at most 32 MiB of bits, which is
+    broadcast. It is exact for values that are less than its 268 million bits apart.
+    """
+    place = F.pmod(F.col(name), F.lit(_SIEVE_BITS))
+    slot = (word_of(place) % _SIEVE_WORDS_PER_ROW).cast("int")
+    first_word = word_of(place) - slot
+    words = [
+        F.bit_or(F.when(slot == own, _bit_of(place)).otherwise(0))
+        for own in range(_SIEVE_WORDS_PER_ROW)
+    ]
+    sieve = members.groupBy(first_word.alias("_first_word")).agg(F.array(*words).alias("_words"))
+    is_set = F.get("_words", slot).bitwiseAND(_bit_of(place)) != 0
+    passes = (first_word == F.col("_first_word")) & is_set
+    return tuple(rows.join(F.broadcast(sieve), passes, how) for how in ("left_semi", "left_anti"))
+
+
 def unpacked(words: DataFrame, name: str) -> DataFrame:
     """One row per member, in a column of the given name."""
     return (

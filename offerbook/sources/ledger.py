@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerbook.operators.bitsets import sieved
 from offerbook.operators.idsets import id_difference, id_span, within
 from offerbook.schemas import RECORD
 
@@ -70,6 +71,12 @@ class ArchivedLedger:
         return self.read(span, ids).withColumns(outcome)
 
     def read(self, span: range, ids: DataFrame | None = None) -> DataFrame:
-        """As `fetch`, with the record columns only."""
+        """As `fetch`, with the record columns only.
+
+        Records are sieved before the join, which else shuffles them all once ``ids`` are many.
+        """
         records = within(self.records, span).select(*RECORD.names)
-        return records if ids is None else records.join(ids, "dpRequestId", "left_semi")
+        if ids is None:
+            return records
+        candidates, _ = sieved(records, within(ids, span), "dpRequestId")
+        return candidates.join(ids, "dpRequestId", "left_semi")

@@ -53,6 +53,10 @@ class Events:
     def job_count(self) -> int:
         return len(self._named("JobEnd"))
 
+    def rows_shuffled(self) -> int:
+        tasks = filter(None, (event.get("Task Metrics") for event in self._named("TaskEnd")))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
     def rows_written(self) -> list[list[int]]:
         """For each stage, how many rows each of its tasks wrote to a shuffle or to files."""
         stages = defaultdict(list)
