@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerbook.functions.numbers import floor_to
 from offerbook.functions.records import node
+from offerbook.operators.bitsets import sieved
 from offerbook.operators.idsets import only_unstored
 from offerbook.operators.ordering import with_previous
 from offerbook.schemas import NARROW_RANGES, OFFER_COLUMNS, REQUESTS, SOURCE_BITS
@@ -102,21 +103,22 @@ def merge_status_updates(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Give stored rows the latest status read after they were stored, and its ``status_read_at``.
 
     The store may be the result of an earlier merge; an older reading then changes nothing.
+    Rows without a reading go around the join, which spares them a shuffle but takes a second scan.
     """
     was_merged = "status_read_at" in stored.columns
     read_at = F.coalesce("status_read_at" if was_merged else F.lit(None), "local_created_at")
     current = F.struct(read_at.alias("local_created_at"), "status")
-    updates = (
-        feed.where(F.col("dpRequestId").isNotNull() & (F.col("status") >= 0))
-        .groupBy("dpRequestId")
-        .agg(F.max(F.struct("local_created_at", "status")).alias("update"))
-    )
+    readings = feed.where(F.col("dpRequestId").isNotNull() & (F.col("status") >= 0))
+    latest = F.max(F.struct("local_created_at", "status")).alias("update")
+    updates = readings.groupBy("dpRequestId").agg(latest)
+    reread, unread = sieved(stored, readings, "dpRequestId")
     later = F.when(F.col("update.local_created_at") > F.col("local_created_at"), F.col("update"))
     reading = F.greatest(current, later)
     return (
-        stored.join(updates, "dpRequestId", "left")
+        reread.join(updates, "dpRequestId", "left")
         .withColumns({"status": reading["status"], "status_read_at": reading["local_created_at"]})
         .select(*REQUESTS.names, "status_read_at")
+        .union(unread.select(*REQUESTS.names, read_at))
     )
 
 

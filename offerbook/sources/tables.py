@@ -33,6 +33,10 @@ _POSITION_PREFIX = "source-batch-"
 _FOLD_AT = 8
 _SMALL_BYTES = 64 * 2**20
 
+# Unless the session names a codec. Spark's default cannot shrink hex addresses, which make up most
+# of a row once they are too many for a file's dictionary.
+_CODEC = "zstd"
+
 Derivation = Callable[[DataFrame], DataFrame]
 
 
@@ -260,7 +264,8 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: Folder) -> int:
         rows, written = observed(rows.select(*self.schema.names).to(self.schema), n=F.count("*"))
-        rows.write.parquet(folder.path)
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+        rows.write.parquet(folder.path, compression=codec)
         return written.get["n"]
 
     def _add_batch(self, rows: DataFrame, kind: str, label: str | None) -> int:

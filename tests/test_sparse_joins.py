@@ -2,7 +2,7 @@
 
 from offerbook import schemas
 from offerbook.operators.bitsets import _SIEVE_BITS, sieved
-from offerbook.queries import sync
+from offerbook.queries import sync, upkeep
 from offerbook.sources.ledger import ArchivedLedger
 from tests.support import assert_matches_sql, column, frame, request, write_tables
 
@@ -34,3 +34,15 @@ def test_filling_gaps_does_not_shuffle_the_ledger(spark, as_if_large, tmp_path,
     store = sync.sync_narrow_store(spark, data_dir)
     assert_matches_sql(store, sync.SYNC_NARROW_STORE_SQL, data_dir)
     assert events.rows_shuffled() < SIZE / 5
+
+
+def test_a_status_merge_does_not_shuffle_the_store(spark, as_if_large, tmp_path, events):
+    readings = [(index, index % 3 + 9) for index in [*range(0, SIZE + 200, 100), 1 + _SIEVE_BITS]]
+    tables = {
+        "dp_requests": [request(index, local_created_at=10) for index in range(SIZE)],
+        "request_feed": [request(index, local_created_at=at, status=2) for index, at in readings],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    store = upkeep.merge_status_updates(spark, data_dir)
+    assert_matches_sql(store, upkeep.MERGE_STATUS_UPDATES_SQL, data_dir)
+    assert events.rows_shuffled() < SIZE / 5

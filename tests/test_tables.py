@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from offerbook.schemas import LONG, schema_of
 from offerbook.scratch import materialize, scratch_path, scratch_scope
+from offerbook.session import configured
 from offerbook.sources import tables
 from offerbook.sources.folders import Folder
 from offerbook.sources.tables import BrokenStreamError, ConcurrentWriteError, KeyedTable, Table
@@ -213,3 +214,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "step")
+
+
+def test_batches_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, tmp_path):
+    table = Table(spark, tmp_path / "table", PAIRS)
+    table.append(pairs(spark, (1, 1)))
+    with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        table.append(pairs(spark, (2, 2)))
+    assert [path.split(".")[-2] for path in sorted(table.read().inputFiles())] == ["zstd", "snappy"]
