@@ -80,8 +80,11 @@ def without_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def narrowed_to(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows whose ``doc_id`` is in ``wanted``, and perhaps others; see ``split_by``."""
-    return split_by(docs, wanted)[0]
+    """All rows whose ``doc_id`` is in ``wanted``, and perhaps others; see ``split_by``.
+
+    As in a join, a null id matches nothing.
+    """
+    return split_by(docs.where(F.col("doc_id").isNotNull()), wanted)[0]
 
 
 def split_by(rows: DataFrame, wanted: DataFrame, by: str = "doc_id") -> tuple[DataFrame, DataFrame]:
