@@ -13,6 +13,7 @@ from offerbook import schemas
 from offerbook.plans.journal import JOURNAL, journaled_commits
 from offerbook.plans.refresh import Site, export_report, refresh_report, upsert_nodes
 from offerbook.plans.sync import Sync, SyncSettings
+from offerbook.queries.ingest import database_store_io
 from offerbook.queries.setting import SYNC_TIME
 from offerbook.queries.sync import sync_restart_after_stop
 from offerbook.session import configured
@@ -285,6 +286,18 @@ def test_a_database_insert_survives_a_task_that_committed_twice(spark, tmp_path,
     assert column(table.read()) == list(range(40))
 
 
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_an_embedded_database_takes_its_folder_as_a_path_or_a_file_uri(spark, tmp_path, scheme):
+    tables = {
+        "mirror_requests": [request(index, status=1) for index in (0, 1)],
+        "dp_requests": [request(index) for index in (1, 2)],
+    }
+    database = Database.embedded(spark, f"{scheme}{tmp_path}/db")
+    rows = database_store_io(spark, write_tables(tmp_path, tables), database)
+    assert tuples(rows, "dpRequestId", "status") == [(0, 1), (1, 1), (2, 0)]
+    assert (tmp_path / "db").is_dir()
+
+
 def test_the_session_can_name_a_database(spark):
     # Made-up connection settings; nothing is connected to.
     given = {"url": "jdbc:example://host/db", "password": "not-a-secret", "connections": "3"}
