@@ -24,9 +24,12 @@ from offerbook.operators.skew import salted_join
 from offerbook.scratch import materialize
 
 # The ASCII characters that are neither letters nor digits.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_GAP = f"[{_SEPARATORS}]*"
+_SEPARATORS = "".join(char for char in map(chr, range(128)) if not char.isalnum())
+# Listed one by one, because Java looks single characters up in a table but tries ranges in turn.
+_ESCAPED_SEPARATORS = "".join(rf"\x{ord(char):02X}" for char in _SEPARATORS)
+_SEPARATOR = f"[{_ESCAPED_SEPARATORS}]"
+_WORD = f"[^{_ESCAPED_SEPARATORS}]+"
+_GAP = f"{_SEPARATOR}*"
 
 _WIDTH = 10
 _MOST_HASHES = 2**23
@@ -48,7 +51,7 @@ def with_contamination(
     def columns(found: Column) -> dict[str, Column]:
         return {name: F.coalesce(found[name], F.array()) for name in ("hit_words", "item_ids")}
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint"))
+    counted = docs.withColumn("n_words", _word_count(whole_text()))
     return with_findings(counted, _leaks(docs, benchmark, width, most_hashes), row_key(), columns)
 
 
@@ -111,11 +114,25 @@ def _document_windows(docs: DataFrame, lengths: list[int]) -> DataFrame:
 
 
 def _with_words(rows: DataFrame, key: Column) -> DataFrame:
-    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
-    worded = rows.select(key, F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
+    worded = rows.select(key, _words(whole_text()).alias("words"))
     return worded.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word)))
 
 
+def _words(text: Column) -> Column:
+    """The lower-cased words. Separators become spaces in the same pass, so no regex has to run."""
+    others = _SEPARATORS.replace(" ", "")
+    spaced = F.translate(
+        text, string.ascii_uppercase + others, string.ascii_lowercase + " " * len(others)
+    )
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _word_count(text: Column) -> Column:
+    """The number of words. Padded with spaces, a text splits into them and two empty ends."""
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    return (F.size(F.split(padded, f"{_SEPARATOR}+")) - 2).cast("bigint")
+
+
 def _windows(worded: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per ``start`` of a window of the row's ``length``, with the window's ``hash``."""
     starts = positions(F.size("words") - F.col("length") + 1)

@@ -66,6 +66,24 @@ def test_hits_equal_brute_force_however_the_benchmark_is_cut(spark, as_if_large,
     assert Counter(found) == Counter((doc_id, *by_brute_force(text)) for doc_id, text in DOCS)
 
 
+def test_every_character_either_separates_words_or_belongs_to_one(spark):
+    chars = [*map(chr, range(256)), "\u212a", "\u2028", "\U0001f600"]
+    texts = [form.format(char) for char in chars for form in ("{0}", "{0}NO{0}{0}id{0}7{0}")]
+    rows = [(1, text) for text in texts + ODD_TEXTS] + [(None, text) for text in ODD_TEXTS] * 2
+    marked = with_contamination(frame(spark, rows), frame(spark, ITEMS, BENCHMARK))
+    found = [
+        (row.doc_id, row.text, row.n_words, tuple(row.hit_words), tuple(row.item_ids))
+        for row in marked.collect()
+    ]
+    assert Counter(found) == Counter((*row, *by_brute_force(row[1])) for row in rows)
+
+
+def test_words_are_split_off_and_not_extracted_match_by_match(spark, tmp_path, events):
+    queries.benchmark_overlap(spark, write_corpus(tmp_path, DOCS[:3], benchmark=ITEMS)).collect()
+    plans = "\n".join(events.plans())
+    assert "split(" in plans and "regexp_extract_all" not in plans
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(cluttered(frame(spark, DOCS)), frame(spark, ITEMS, BENCHMARK))
     clean = [doc for doc in DOCS if not by_brute_force(doc[1])[1]]
