Shuffle most requests once in request_cadence

Symptom: request_cadence wrote and read 212 MB of shuffle for 0.03 GB of requests.
Evidence: Three shuffles (89, 85 and 38 MB) each carried about 2 million rows with whole addresses; the steps between them protect against busy nodes but hardly shrink the others.
Fix: Count requests per node first, then shuffle ordinary nodes once under a 64-bit hash and join their addresses back. Busy nodes and nodes that share a hash still go by address and day, so tasks stay even and results exact.
Effect: at 1 GB of input CPU 397 -> 377 s, shuffle 2.21 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.47 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 638 -> 143 MB; at 6 GB of input CPU 1421 -> 930 s, shuffle 14.19 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 2.78 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 640 -> 202 MB; with hot keys, at 1 GB of input CPU 358 -> 393 s, shuffle 1.89 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 705 -> 139 MB.

@@ -1,7 +1,8 @@
 """When nodes post, to the second: waits, bursts, time online and silences.
 
 Requests are first counted per node and second, and windows cover one node and day. A window
-thus holds about 86,400 rows at most, however busy the node is.
+thus holds about 86,400 rows at most, however busy the node is. Only a node that is known to fill
+a small part of a partition has its waits taken in one window.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,10 @@ from offerbook.functions.numbers import ceil_div, floor_div, floor_to
 from offerbook.functions.records import node
 from offerbook.functions.times import DAY, HOUR, LAST_SECOND, day_number, utc_date
 from offerbook.operators.ordering import with_preceding
+from offerbook.scratch import materialize
+from offerbook.session import configured, shuffle_partitions
+
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def timed(requests: DataFrame) -> DataFrame:
@@ -19,25 +24,19 @@ def timed(requests: DataFrame) -> DataFrame:
 
 
 def request_cadence(requests: DataFrame) -> DataFrame:
-    """Exact mean, median, 95th percentile and longest wait between a node's requests."""
-    each_node = Window.partitionBy("dproc")
-    ranked = _wait_counts(requests).withColumns(
-        {
-            "reached": F.sum("times").over(each_node.orderBy("wait")),
-            "waits": F.sum("times").over(each_node),
-        }
-    )
+    """Exact mean, median, 95th percentile and longest wait between a node's requests.
 
-    def percentile(percent: int) -> Column:
-        place = ceil_div(F.col("waits") * percent, 100)
-        return F.min(F.when(F.col("reached") >= place, F.col("wait")))
-
-    return ranked.groupBy("dproc", "waits").agg(
-        (F.sum(F.col("wait") * F.col("times")) / F.col("waits")).alias("mean_wait"),
-        percentile(50).alias("median_wait"),
-        percentile(95).alias("p95_wait"),
-        F.max("wait").alias("max_wait"),
-    )
+    Most requests are shuffled once, under a hash of their node that is far shorter than its
+    address. Nodes that are too busy for one task, or that share a hash, go by address and day.
+    """
+    nodes = materialize(timed(requests).groupBy("dproc").count()).select("*", _node_hash())
+    is_apart = F.xxhash64(node()).isin(_busy_or_shared_hashes(nodes))
+    by_address = _wait_figures(_wait_counts(requests.where(is_apart)), "dproc")
+    by_hash = _wait_figures(_waits_by_hash(requests.where(~is_apart)), "node_hash")
+    # Both kinds of rows shuffle so few bytes that merging partitions by size would overfill tasks.
+    with configured(requests.sparkSession, {_MERGE_PARTITIONS: "false"}):
+        by_address, by_hash = materialize(by_address), materialize(by_hash)
+    return by_address.unionByName(by_hash.join(nodes, "node_hash").drop("node_hash", "count"))
 
 
 def request_bursts(requests: DataFrame, seconds: int = 900, threshold: int = 10) -> DataFrame:
@@ -188,3 +187,53 @@ def _wait_counts(requests: DataFrame) -> DataFrame:
         .select("dproc", with_ties.alias("wait", "times"))
         .where(wait.isNotNull() & (F.col("times") > 0))
     )
+
+
+def _node_hash() -> Column:
+    return F.xxhash64("dproc").alias("node_hash")
+
+
+def _busy_or_shared_hashes(nodes: DataFrame) -> list[int]:
+    """The hashes whose requests fill over a quarter of a partition, or that several nodes have.
+
+    Fewer than four per shuffle partition can be that busy, and 64 bits are hardly ever shared.
+    """
+    most = nodes.agg(F.sum("count")).scalar() / (4 * shuffle_partitions(nodes.sparkSession))
+    hashes = nodes.groupBy("node_hash").agg(
+        F.sum("count").alias("requests"), F.count("*").alias("nodes")
+    )
+    apart = hashes.where((F.col("requests") > most) | (F.col("nodes") > 1))
+    return [row.node_hash for row in apart.collect()]
+
+
+def _waits_by_hash(requests: DataFrame) -> DataFrame:
+    """As `_wait_counts`, but by ``node_hash``, with one window per node and one row per wait."""
+    time = F.col("createdAt")
+    wait = time - F.lag(time).over(Window.partitionBy("node_hash").orderBy(time))
+    return (
+        timed(requests)
+        .select(_node_hash(), time)
+        .select("node_hash", wait.alias("wait"), F.lit(1).alias("times"))
+        .where(F.col("wait").isNotNull())
+    )
+
+
+def _wait_figures(wait_counts: DataFrame, key: str) -> DataFrame:
+    each_node = Window.partitionBy(key)
+    ranked = wait_counts.withColumns(
+        {
+            "reached": F.sum("times").over(each_node.orderBy("wait")),
+            "waits": F.sum("times").over(each_node),
+        }
+    )
+
+    def percentile(percent: int) -> Column:
+        place = ceil_div(F.col("waits") * percent, 100)
+        return F.min(F.when(F.col("reached") >= place, F.col("wait")))
+
+    return ranked.groupBy(key, "waits").agg(
+        (F.sum(F.col("wait") * F.col("times")) / F.col("waits")).alias("mean_wait"),
+        percentile(50).alias("median_wait"),
+        percentile(95).alias("p95_wait"),
+        F.max("wait").alias("max_wait"),
+    )

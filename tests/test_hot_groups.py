@@ -4,9 +4,10 @@ import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerbook.analytics.fleets import lockstep_fleets
-from offerbook.queries import nodes
+from offerbook.queries import nodes, timing
 from tests.events import Events
 from tests.support import NEW_YEAR, assert_matches_sql, frame, request, tuples, write_tables
 
@@ -78,3 +79,45 @@ def test_blocs_stragglers_and_overlapping_fleets_equal_brute_force(spark, tmp_pa
 
     pairing = next(tasks for tasks in events.rows_written() if sum(tasks) > 20 * len(posts))
     assert max(pairing) < sum(pairing) / 2
+
+
+def steady_posts(wallets, each):
+    chance = random.Random(0)
+    times = range(NEW_YEAR, NEW_YEAR + 10**6)
+    return [(f"w{wallet:04}", at) for wallet in range(wallets) for at in chance.sample(times, each)]
+
+
+def test_waits_are_exact_for_busy_quiet_and_odd_nodes(spark, as_if_large, tmp_path):
+    posts = steady_posts(100, 5) + [("busy", NEW_YEAR + n // 2 * 977) for n in range(600)]
+    posts += product((None, "", " ", "Mixed", "mIXED"), (-90_000, 0, 7, 7, NEW_YEAR))
+    posts += [("once", 5), ("once", 0), ("never", 0), ("never", 0)]
+    rows = as_requests(posts)
+    rows += rows[::50] + [row | {"createdAt": None} for row in rows[-30:]]
+    data_dir = write_tables(tmp_path, {"dp_requests": rows})
+    cadence = timing.request_cadence(spark, data_dir)
+    assert_matches_sql(cadence, timing.REQUEST_CADENCE_SQL, data_dir)
+
+
+def test_nodes_that_share_a_hash_keep_their_own_waits(spark, tmp_path):
+    # Made up for this test, so that their hashes are equal.
+    twins = [("twintwintwintwin", at) for at in (10, 30)]
+    twins += [("mx9d4due3s7x0xrs", at) for at in (20, 70)]
+    assert frame(spark, as_requests(twins)).select(F.xxhash64("dproc")).distinct().count() == 1
+    data_dir = write_tables(tmp_path, {"dp_requests": as_requests(steady_posts(100, 5) + twins)})
+    cadence = timing.request_cadence(spark, data_dir)
+    assert_matches_sql(cadence, timing.REQUEST_CADENCE_SQL, data_dir)
+
+
+@pytest.mark.parametrize("posts", [[], [("a", 0), ("a", 0)]])
+def test_a_store_without_times_has_no_waits(spark, tmp_path, posts):
+    data_dir = write_tables(tmp_path, {"dp_requests": as_requests(posts)})
+    assert timing.request_cadence(spark, data_dir).collect() == []
+
+
+def test_waits_shuffle_a_request_once_and_a_flooded_second_as_a_count(spark, tmp_path, events):
+    steady, flood = steady_posts(100, 50), [("flood", NEW_YEAR)] * 2500
+    data_dir = write_tables(tmp_path, {"dp_requests": as_requests(steady + flood)})
+    cadence = timing.request_cadence(spark, data_dir)
+    assert_matches_sql(cadence, timing.REQUEST_CADENCE_SQL, data_dir)
+    assert events.rows_shuffled() < 1.2 * len(steady)
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
